@@ -86,10 +86,6 @@ class Period:
         """True for the YYYYMM keys that overlap the period."""
         return F.col(name).between(month_of(self.first_day), month_of(self.last_day))
 
-    def days(self) -> Column:
-        """An array of the period's dates."""
-        return F.expr(f"sequence(DATE '{self.first_day}', DATE '{self.last_day}')")
-
 
 # The years that reports cover unless told otherwise.
 REPORT_PERIOD = Period(datetime(2019, 1, 1), datetime(2024, 1, 1))

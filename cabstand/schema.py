@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -108,3 +109,8 @@ def conform(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (),
 def conform_trips(rows: DataFrame, keep: Sequence[str] = (), cut_times: bool = True) -> DataFrame:
     """`source_month` and the declared trip columns."""
     return conform(rows, (SOURCE_MONTH, *TRIP_FIELDS), keep, cut_times)
+
+
+def with_unknown_dropoffs(stored_trips: DataFrame) -> DataFrame:
+    """Turn the stored stand-in for an unknown dropoff back into null, as analyses of dropoffs expect."""
+    return stored_trips.withColumn(DROPOFF, F.expr(f"nullif({DROPOFF}, {EPOCH})"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.operators.joins import join_lookup
-from cabstand.schema import ZONE_FIELDS, conform, conform_trips
+from cabstand.schema import DROPOFF, TRIP_FIELDS, ZONE_FIELDS, conform
 
 # One table for each layout that the monthly files have had, oldest first.
 TRIP_TABLES = ("trips_legacy", "trips_raw", "trips_recent")
@@ -37,8 +38,13 @@ def read_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_period(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, cut_times: bool = False
 ) -> DataFrame:
-    """The conformed trips of a period. Ask for `cut_times` where times are shown or compared."""
-    return conform_trips(read_table(spark, data_dir, "trips_raw").where(period.holds_pickup()), cut_times=cut_times)
+    """The trips of a period for analysis: conformed, except that an unknown dropoff stays null.
+
+    Ask for `cut_times` where times are shown or compared as they are.
+    """
+    fields = [replace(field, fill=None) if field.name == DROPOFF else field for field in TRIP_FIELDS]
+    trips = read_table(spark, data_dir, "trips_raw").where(period.holds_pickup())
+    return conform(trips, fields, ["source_month"], cut_times)
 
 
 def read_latest_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
