@@ -1,0 +1,58 @@
+"""The Louvain method (Blondel et al., 2008) for one block of the zone graph, run inside a task."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+_RESTARTS = 4
+
+
+def _move_nodes(src, dst, weight, share, groups, random) -> np.ndarray:
+    """Move one node at a time to its best group until none gains. `src` is sorted; weights are shares of all."""
+    bounds = np.searchsorted(src, np.arange(len(share) + 1))
+    group_share, moved = np.bincount(groups, share, len(share)), True
+    while moved:
+        moved = False
+        for node in random.permutation(len(share)):
+            links = slice(bounds[node], bounds[node + 1])
+            options, index = np.unique(np.append(groups[dst[links]], groups[node]), return_inverse=True)
+            group_share[groups[node]] -= share[node]
+            pull = np.bincount(index[:-1], weight[links] * (dst[links] != node), len(options))
+            gain = pull - share[node] * group_share[options]
+            if gain.max() > gain[index[-1]] + 1e-12:
+                groups[node], moved = options[gain.argmax()], True
+            group_share[groups[node]] += share[node]
+    return np.unique(groups, return_inverse=True)[1]
+
+
+def _louvain(src, dst, weight, share, groups, random) -> np.ndarray:
+    """Move nodes, then whole groups, and again, until no groups merge."""
+    while True:
+        groups = _move_nodes(src, dst, weight, share, groups, random)
+        order, size = np.argsort(groups[src], kind="stable"), groups.max() + 1
+        contracted = groups[src][order], groups[dst][order], weight[order], np.bincount(groups, share)
+        merged = _move_nodes(*contracted, np.arange(size), random)
+        if merged.max() + 1 == size:
+            return groups
+        groups = merged[groups]
+
+
+def regroup_block(links: pd.DataFrame) -> pd.DataFrame:
+    """Regroup a block's zones, never for the worse. Groups are named by their smallest `zone`.
+
+    `links` holds the block's inner links in both directions and an empty loop for each zone: `zone`, `other`,
+    `weight`, and the zone's `share` of all trip ends and present `community`.
+    """
+    links = links.sort_values(["zone", "other"])
+    zones = links.drop_duplicates("zone")
+    ids, share, weight = zones["zone"].to_numpy(), zones["share"].to_numpy(), links["weight"].to_numpy()
+    src, dst = np.searchsorted(ids, links["zone"]), np.searchsorted(ids, links["other"])
+
+    def modularity(groups: np.ndarray) -> float:
+        return weight[groups[src] == groups[dst]].sum() - (np.bincount(groups, share) ** 2).sum()
+
+    random = np.random.default_rng(0)
+    starts = [pd.factorize(zones["community"])[0], *(np.arange(len(ids)) for _ in range(_RESTARTS))]
+    best = max((_louvain(src, dst, weight, share, start, random) for start in starts), key=modularity)
+    return pd.DataFrame({"zone": ids, "community": pd.Series(ids).groupby(best).transform("min")})

@@ -45,7 +45,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, ident
     )
     vacancies = candidates.groupBy(*strata).agg(
         F.expr(
-            "CASE WHEN max(quota) BETWEEN count_if(sure) AND count(*) THEN max(quota) - count_if(sure) "
+            "CASE WHEN count_if(sure) <= max(quota) AND max(quota) <= count(*) THEN max(quota) - count_if(sure) "
             "ELSE raise_error('The row identity does not tell the rows of a stratum apart.') END AS vacancies"
         )
     )

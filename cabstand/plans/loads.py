@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import month_of, month_range
+from cabstand.session import small_frame
 from cabstand.sources.monthly_files import MonthlyFile, current_files, file_name, read_files
 from cabstand.warehouse.catalog import Warehouse, with_pickup_month
+from cabstand.warehouse.inspection import rows_and_revenue
 from cabstand.warehouse.table import Check, StoredTable
 from cabstand.warehouse.upkeep import pickup_partitions
 
@@ -130,3 +132,16 @@ def backfill(warehouse: Warehouse, source: str, first: int, last: int) -> LoadRe
         remaining.subtract(_count_by(strays.read(), "source_month", months))
         warehouse.trips.replace_where(reloaded, trips.where(in_month), check=_expect_rows(remaining))
     return LoadReport(rows, missing=sorted(set(wanted) - set(months)))
+
+
+def backfill_summary(warehouse: Warehouse, report: LoadReport) -> DataFrame:
+    """Per backfilled file: the rows read, the rows and revenue now stored, and the strays set aside."""
+    stored = rows_and_revenue(warehouse.trips.read(), "source_month")
+    strays = stray_table(warehouse).read().groupBy("source_month").agg(F.count("*").alias("stray_rows"))
+    return (
+        small_frame(warehouse.spark, report.rows.items(), "source_month int, rows_read bigint")
+        .join(stored, "source_month", "left")
+        .join(strays, "source_month", "left")
+        .selectExpr("source_month", "rows_read", "row_count AS rows_stored", "stray_rows", "total_revenue")
+        .fillna(0)
+    )

@@ -31,7 +31,7 @@ class MonthOutcome:
 
 def run_log(warehouse: Warehouse) -> StoredTable:
     """The attempts to load monthly files. An attempt is about the month in which its interval starts."""
-    return warehouse.table_for("load_runs", small_frame(warehouse.spark, [], RUN_LOG_COLUMNS))
+    return warehouse.table_for("load_runs", RUN_LOG_COLUMNS)
 
 
 def resume(warehouse: Warehouse, source: str) -> list[MonthOutcome]:

@@ -13,6 +13,9 @@ DROPOFF = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Tells apart the rows of a Parquet scan, equal ones too, and is the same when a task is run again.
+ROW_POSITION = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.row_index)"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -89,7 +92,7 @@ def _converted(field: Field, name: str, found_type: str, cut_times: bool) -> str
 
 
 def conform(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (), cut_times: bool = True) -> DataFrame:
-    """Project `rows` onto `fields`, after the columns named in `keep`.
+    """Project `rows` onto `fields`, after the columns or SQL expressions in `keep`.
 
     Names match ignoring case, undeclared columns are dropped, and times are cut to whole seconds.
     Cutting costs more than all the rest, so work that only looks at dates and hours turns it off.

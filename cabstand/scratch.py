@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.sources.storage import StoragePath, WorkFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +41,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and later joins are planned from the size really written rather than
     from an estimate.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but the copy is removed afterwards. For jobs that repeat without end."""
+    folder = WorkFolder(StoragePath(rows.sparkSession, shared_folder(rows.sparkSession)))
+    try:
+        yield _write_and_read(rows, str(folder.path))
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

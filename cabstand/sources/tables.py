@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -21,12 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_size: str = "256g") -> DataFrame:
-    """A table's files as a stream, about `batch_size` of them at a time. Added files are picked up."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 1024**4) -> DataFrame:
+    """A table's files as a stream, about `batch_bytes` of them at a time. Added files are picked up."""
     schema = read_table(spark, data_dir, name).schema
     # The file source refuses a path that is a single file, but accepts a pattern that matches one.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def read_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +36,20 @@ def read_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def read_period(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, cut_times: bool = False
+def trips_of_period(
+    raw: DataFrame, period: Period = REPORT_PERIOD, keep: Sequence[str] = (), cut_times: bool = False
 ) -> DataFrame:
     """The trips of a period for analysis: conformed, except that an unknown dropoff stays null.
 
     Ask for `cut_times` where times are shown or compared as they are.
     """
     fields = [replace(field, fill=None) if field.name == DROPOFF else field for field in TRIP_FIELDS]
-    trips = read_table(spark, data_dir, "trips_raw").where(period.holds_pickup())
-    return conform(trips, fields, ["source_month"], cut_times)
+    return conform(raw.where(period.holds_pickup()), fields, keep, cut_times)
+
+
+def read_period(spark: SparkSession, data_dir: str, cut_times: bool = False) -> DataFrame:
+    """The trips of `REPORT_PERIOD`, as by `trips_of_period`."""
+    return trips_of_period(read_table(spark, data_dir, "trips_raw"), cut_times=cut_times)
 
 
 def read_latest_reissues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,14 +41,18 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.database}.{name}", location, work, partition_by, sort_by)
 
     def table_for(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+        self, name: str, columns: DataFrame | str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> StoredTable:
-        """A further table with the columns of `rows`, created empty if absent."""
+        """A further table with the columns of a DataFrame or of a DDL list, created empty if absent."""
         table = self._table(name, partition_by, sort_by)
-        table.create(ddl([Field(*column) for column in rows.dtypes]))
+        table.create(columns if isinstance(columns, str) else ddl([Field(*column) for column in columns.dtypes]))
         table.recover()
         return table
 
+    def read(self, name: str) -> DataFrame:
+        """A table of this warehouse that the catalog knows."""
+        return self.spark.table(f"{self.database}.{name}")
+
     def publish(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store derived results as tables of these names, replacing earlier ones, and read them back."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.schema import ROW_POSITION
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.table import StoredTable
 
@@ -17,8 +18,7 @@ def write_shards(warehouse: Warehouse, trips: DataFrame, shards: int) -> StoredT
     """
     if shards < 1:
         raise ValueError(f"Cannot spread trips over {shards} shards.")
-    position = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.row_index)"
-    placed = warehouse.as_stored(trips, keep=[f"CAST(pmod({position}, {shards}) + 1 AS INT) AS shard"])
+    placed = warehouse.as_stored(trips, keep=[f"CAST(pmod({ROW_POSITION}, {shards}) + 1 AS INT) AS shard"])
     table = warehouse.table_for("sharded_trips", placed, partition_by=["shard"])
     table.write(placed, replacing=table.partitions(), rebalance=False)
     return table

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import broadcast_if_small
-from cabstand.schema import TRIP_KEY
+from cabstand.schema import ROW_POSITION, TRIP_KEY
 from cabstand.scratch import materialize
 from cabstand.session import small_frame
 from cabstand.warehouse.catalog import Warehouse
+from cabstand.warehouse.inspection import rows_and_revenue
 from cabstand.warehouse.table import Partition, StoredTable
 
 TARGET_FILE_BYTES = 256 * 1024**2
@@ -57,31 +59,40 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     return small_frame(warehouse.spark, counts, "pickup_month int, updated_rows bigint, inserted_rows bigint")
 
 
-def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def spread_over_tasks(rows: DataFrame, keys: Sequence[str], tasks: Mapping[Partition, int], position: Column) -> DataFrame:
+    """Give each value of the integer `keys` its own number of `tasks`, and deal its rows to them by `position`."""
+    firsts = accumulate(tasks.values(), initial=0)
+    shares = [(*key, first, count) for (key, count), first in zip(tasks.items(), firsts)]
+    columns = ", ".join(f"{name} int" for name in (*keys, "first_task", "tasks"))
+    return (
+        rows.withColumn("position", position)
+        .join(broadcast_if_small(small_frame(rows.sparkSession, shares, columns)), list(keys))
+        .repartitionById(max(sum(tasks.values()), 1), F.expr("CAST(first_task + pmod(position, tasks) AS INT)"))
+        .select(*rows.columns)
+    )
+
+
+def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
     """Rewrite each partition that has at least twice the files its size needs, keeping every row and the sort order.
 
-    A partition is shared among one task per `target_bytes` by row position, so equal rows cannot pile up.
-    Returns `files_before` for every partition.
+    Rows are dealt to one task per `target_bytes` by their position, so equal rows cannot pile up. Returns the
+    number of files that every partition had before.
     """
-    if not table.partition_by:
-        raise ValueError(f"{table.name} has no partitions to compact.")
     table.recover()
-    sizes = table.data_files().groupBy(*table.partition_by).agg(F.count("*"), F.sum("length")).collect()
-    keys = ", ".join(f"{column} int" for column in table.partition_by)
-
-    shares, tasks = [], 0
-    for *partition, files, size in sizes:
-        needed = size // target_bytes + 1
-        if files >= 2 * needed:
-            shares.append((*partition, tasks, needed))
-            tasks += needed
-    if shares:
-        fragmented = [share[:-2] for share in shares]
-        rows = (
-            table.read_partitions(fragmented)
-            .withColumn("position", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            .join(small_frame(table.spark, shares, f"{keys}, first_task int, tasks int"), list(table.partition_by))
-            .repartitionById(tasks, F.expr("CAST(first_task + pmod(position, tasks) AS INT)"))
-        )
+    listing = table.data_files().groupBy(*table.partition_by).agg(F.count("*"), F.expr("coalesce(sum(length), 0)"))
+    files, needed = {}, {}
+    for *values, count, size in listing.collect():
+        files[tuple(values)], needed[tuple(values)] = count, size // target_bytes + 1
+    if fragmented := {partition: count for partition, count in needed.items() if files[partition] >= 2 * count}:
+        rows = spread_over_tasks(table.read_partitions(fragmented), table.partition_by, fragmented, F.expr(ROW_POSITION))
         table.write(rows, replacing=fragmented, rebalance=False)
-    return small_frame(table.spark, (row[:-1] for row in sizes), f"{keys}, files_before bigint")
+    return files
+
+
+def compact_trips(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact the trip table. Returns each partition's control totals, `files_before` and `files_after`."""
+    trips, keys = warehouse.trips, list(warehouse.trips.partition_by)
+    counts = [(*partition, files) for partition, files in compact(trips, target_bytes).items()]
+    before = small_frame(warehouse.spark, counts, ", ".join([*(f"{key} int" for key in keys), "files_before bigint"]))
+    after = trips.data_files().groupBy(*keys).agg(F.count("*").alias("files_after"))
+    return rows_and_revenue(trips.read(), *keys).join(before, keys).join(after, keys)
