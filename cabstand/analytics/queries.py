@@ -80,4 +80,4 @@ def dropoff_to_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_outliers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that may have been overcharged, judged against their own route."""
-    return fare_outliers(read_period(spark, data_dir, cut_times=True))
+    return fare_outliers(read_period(spark, data_dir))

@@ -13,7 +13,7 @@ from cabstand.warehouse.catalog import scratch_warehouse
 
 def month_row_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly all rows fall over pickup months and zones."""
-    return files.month_distribution(conform_trips(read_table(spark, data_dir, "trips_raw"), cut_times=False))
+    return files.month_distribution(conform_trips(read_table(spark, data_dir, "trips_raw")))
 
 
 def stray_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips really sold in each reported month, once refunds have cancelled theirs."""
-    return charges.match_refunds(read_period(spark, data_dir, cut_times=True))
+    return charges.match_refunds(read_period(spark, data_dir))
 
 
 def zone_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

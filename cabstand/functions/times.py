@@ -8,13 +8,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabstand.schema import DROPOFF, PICKUP
+from cabstand.schema import DROPOFF, EPOCH, PICKUP
 
 SECONDS_PER_DAY = 86_400
 
-# Counting from before every plausible time makes the cast to whole seconds cut downwards.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-
 
 def month_of(moment: date) -> int:
     """The YYYYMM key of a date or time."""
@@ -44,19 +41,19 @@ def day_of_week(name: str = PICKUP) -> Column:
     return F.expr(f"weekday({name}) + 1")
 
 
-def clock_seconds(name: str) -> Column:
-    """A time as whole seconds since a fixed midnight, for differences and bucketing."""
-    return F.expr(f"CAST({name} - {_ORIGIN} AS BIGINT)")
+def epoch_seconds(name: str) -> Column:
+    """A conformed time as wall-clock seconds since 1970, for differences and bucketing."""
+    return F.expr(f"unix_timestamp({name})")
 
 
-def from_clock_seconds(name: str) -> Column:
-    """The time that `clock_seconds` counted."""
-    return F.expr(f"{_ORIGIN} + CAST({name} AS INTERVAL SECOND)")
+def from_epoch_seconds(name: str) -> Column:
+    """The time that `epoch_seconds` counted."""
+    return F.expr(f"{EPOCH} + CAST({name} AS INTERVAL SECOND)")
 
 
 def duration_seconds() -> Column:
-    """Dropoff minus pickup, both cut to whole seconds."""
-    return clock_seconds(DROPOFF) - clock_seconds(PICKUP)
+    """Dropoff minus pickup of a conformed trip."""
+    return epoch_seconds(DROPOFF) - epoch_seconds(PICKUP)
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.joins import broadcast_if_small
 from cabstand.scratch import materialize
 
-_STEPS_PER_CHECK = 10
+_STEPS_PER_CHECK = 12
+_EDGES_PER_TASK = 200_000
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -29,12 +31,19 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         .withColumn("pickups", F.sum("trips").over(Window.partitionBy("src")))
         .withColumn("followed", F.expr(f"{damping}D * trips / greatest(pickups, 1)"))
     )
-    zone, inflow = F.col("dst").alias("zone"), F.expr("sum(followed * score)")
+    tasks = edges.count() // _EDGES_PER_TASK + 1
+    edges = broadcast_if_small(edges)
+
+    def step(ranks: DataFrame, *extras: Column) -> DataFrame:
+        walks = ranks.coalesce(tasks).selectExpr("zone AS src", "score", "jump").join(edges, "src")
+        return walks.groupBy(zone).agg(*arrivals, *extras)
+
+    zone = F.col("dst").alias("zone")
+    arrivals = [F.expr("sum(followed * score) + max(jump) AS score"), F.expr("max(jump) AS jump")]
     traffic = [F.expr("max(pickups) FILTER (WHERE src = dst) AS pickups"), F.sum("trips").alias("dropoffs")]
     previous = F.expr("max(score) FILTER (WHERE src = dst) AS previous")
-    ranks = edges.groupBy(zone).agg(*traffic).selectExpr("*", "1D AS score", "0D AS previous")
 
-    jump = 0.0
+    ranks, jump = materialize(edges.groupBy(zone).agg(*traffic).selectExpr("*", "1D AS score", "0D AS previous")), 0.0
     while True:
         size, total, stuck, change = ranks.selectExpr(
             "count(*)", "sum(score)", "sum(if(pickups = 0, score, 0))", "sum(abs(score - previous))"
@@ -45,8 +54,8 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         last_jump, jump = jump, ((1 - damping) * total + damping * stuck) / size
         if (change + size * abs(jump - last_jump)) / (1 - damping) < tolerance * total:
             break
-        score = (inflow + jump).alias("score")
-        for _ in range(_STEPS_PER_CHECK):
-            ranks = edges.join(ranks.selectExpr("zone AS src", "score"), "src").groupBy(zone).agg(score, previous, *traffic)
-        ranks = materialize(ranks)
+        ranks = ranks.withColumn("jump", F.lit(jump))
+        for _ in range(_STEPS_PER_CHECK - 1):
+            ranks = step(ranks)
+        ranks = materialize(step(ranks, previous, *traffic))
     return ranks.select(F.col("zone").alias("locationid"), "pickups", "dropoffs", (F.col("score") / total).alias("score"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import duration_seconds
+from cabstand.operators.joins import broadcast_if_small
 from cabstand.operators.quantiles import exact_quantiles
 from cabstand.schema import ROUTE
 from cabstand.scratch import materialize
@@ -33,9 +34,12 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     paths = materialize(legs.selectExpr(*ROUTE, f"seconds * {_SECOND} + 1 AS cost", "seconds AS direct_seconds"))
     reach = 1
     while not (longest := paths.where(f"cost % {_SECOND} = {reach}")).isEmpty():
+        heads = broadcast_if_small(longest.selectExpr("pulocationid", "dolocationid AS via", "cost AS head"))
+        # The join multiplies rows, so it is spread over more tasks than the size of its input suggests.
         extended = (
-            longest.selectExpr("pulocationid", "dolocationid AS via", "cost AS head")
-            .join(paths.selectExpr("pulocationid AS via", "dolocationid", "cost AS tail"), "via")
+            paths.repartition(legs.sparkSession.sparkContext.defaultParallelism, "dolocationid")
+            .selectExpr("pulocationid AS via", "dolocationid", "cost AS tail")
+            .join(heads, "via")
             .where("pulocationid != dolocationid")
             .selectExpr(*ROUTE, "head + tail AS cost", "NULL AS direct_seconds")
         )

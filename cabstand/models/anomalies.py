@@ -1,16 +1,14 @@
 """How unusual a trip's combination of distance, duration, route and charges is.
 
-Normal trips are described by the means and covariances of a few log-like measures, separately for each
-tariff. A trip's score is its Mahalanobis distance from them, so a long, slow and dear trip is normal
-while a short one at the same price is not. The fit is repeated without the trips that the first fit finds
-far out, which would otherwise widen what counts as normal.
+Each measure of a normal trip follows from another: the distance from the route, the duration and the
+fare from the distance, and so on. A line is fitted to each such pair, separately for each tariff. A trip's
+score combines how many standard deviations it lies off all the lines, so a long, slow and dear trip is
+normal while a short one at the same price is not. The lines are fitted a second time without the points
+far off the first, which would otherwise widen what counts as normal.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,95 +16,97 @@ from cabstand.functions.times import duration_seconds
 from cabstand.models.features import TARIFF
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schema import ROUTE
-from cabstand.session import small_frame
-
-# asinh grows like a logarithm but is defined for the zero and negative values that need finding.
-MEASURES = {
-    "distance": "asinh(trip_distance)",
-    "duration": "coalesce(asinh(duration_seconds / 60), route_duration, 0)",
-    "route": "coalesce(route_distance, asinh(trip_distance))",
-    "fare": "asinh(fare_amount)",
-    "tip": "asinh(tip_amount / 5)",
-    "other_charges": "asinh((total_amount - fare_amount - tip_amount) / 5)",
-}
+from cabstand.scratch import materialize
+
 ANOMALY_SCORE = 7.0
 
+# Each checked measure and the one that it should follow from.
+PREDICTORS = {"distance": "route", "duration": "distance", "fare": "distance", "tip": "fare", "extras": "fare"}
+
+_TRIM_DEVIATIONS = 4
 # Added to every variance, so that a measure that never varies, such as a flat fare, tolerates small changes.
 _VARIANCE_FLOOR = 0.05**2
-_NORM_COLUMNS = "tariff string, trips bigint, mean array<double>, precision array<double>"
+
+
+def _scaled(value: str) -> str:
+    """Grows like a logarithm, but is defined for the zero and negative values that need finding."""
+    return f"signum({value}) * log1p(abs({value}))"
 
 
 def _measured(trips: DataFrame, path: str) -> DataFrame:
-    routes = broadcast_if_small(trips.sparkSession.read.parquet(f"{path}/routes"))
+    """Add the scaled measures. `route` is the usual distance of the trip's route."""
+    measures = {
+        "distance": "trip_distance",
+        "duration": "duration_seconds / 60",
+        "fare": "fare_amount",
+        "tip": "tip_amount / 5",
+        "extras": "(total_amount - fare_amount - tip_amount) / 5",
+    }
     return (
         trips.withColumn("duration_seconds", duration_seconds())
-        .join(routes, list(ROUTE), "left")
-        .selectExpr("*", f"{TARIFF} AS tariff", *(f"{sql} AS x{i}" for i, sql in enumerate(MEASURES.values())))
+        .join(broadcast_if_small(trips.sparkSession.read.parquet(f"{path}/routes")), list(ROUTE), "left")
+        .selectExpr("*", f"{TARIFF} AS tariff", *(f"{_scaled(value)} AS {name}" for name, value in measures.items()))
     )
 
 
-def _fit_norms(measured: DataFrame) -> DataFrame:
-    """The mean and the flattened inverse covariance for each tariff, of which there are three."""
-    size = len(MEASURES)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    means = F.expr(f"array({', '.join(f'sum(x{i}) / count(*)' for i in range(size))})")
-    products = F.expr(f"array({', '.join(f'sum(x{i} * x{j}) / count(*)' for i, j in pairs)})")
-    norms = []
-    for tariff, trips, mean, product in measured.groupBy("tariff").agg(F.count("*"), means, products).collect():
-        moments = np.zeros((size, size))
-        for (i, j), value in zip(pairs, product, strict=True):
-            moments[i, j] = moments[j, i] = value
-        covariance = moments - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(size)
-        norms.append((tariff, trips, mean, np.linalg.inv(covariance).ravel().tolist()))
-    return small_frame(measured.sparkSession, norms, _NORM_COLUMNS)
-
-
-def _scored(measured: DataFrame, norms: DataFrame) -> DataFrame:
-    size = len(MEASURES)
-    indexes = range(size)
-    pulls = [" + ".join(f"precision[{i * size + j}] * d{j}" for j in indexes) for i in indexes]
-    # How far each measure lies from what the other measures predict for it, in standard deviations.
-    surprises = [
-        f"struct(abs(p{i}) / sqrt(precision[{i * size + i}]) AS surprise, '{name}' AS name)"
-        for i, name in enumerate(MEASURES)
-    ]
-    return (
-        measured.join(norms, "tariff", "left")
-        .selectExpr("*", *(f"x{i} - mean[{i}] AS d{i}" for i in indexes))
-        .selectExpr("*", *(f"{pull} AS p{i}" for i, pull in enumerate(pulls)))
+def _deviation(name: str) -> str:
+    """Standard deviations off the measure's line; 0 where the measure, its predictor or the line is unknown."""
+    return f"coalesce(abs({name} - {name}_base - {name}_slope * {PREDICTORS[name]}) * {name}_scale, 0)"
+
+
+def _fit_lines(measured: DataFrame, trim: bool) -> DataFrame:
+    """Per tariff and measure: the line's `_base` and `_slope`, and `_scale`, one over the spread around it."""
+    points = [f"if({_deviation(name)} < {_TRIM_DEVIATIONS}, {name}, NULL)" if trim else name for name in PREDICTORS]
+    pairs = ", ".join(f"{i}, {x}, {y}" for i, (x, y) in enumerate(zip(PREDICTORS.values(), points, strict=True)))
+    lines = (
+        measured.selectExpr("tariff", f"stack({len(PREDICTORS)}, {pairs}) AS (measure, x, y)")
+        .dropna()
+        .groupBy("tariff", "measure")
+        .agg(*(F.expr(f"avg({' * '.join(term)}) AS {term}") for term in ("x", "y", "xx", "xy", "yy")))
         .selectExpr(
-            *measured.columns,
-            f"sqrt(abs({' + '.join(f'd{i} * p{i}' for i in indexes)})) AS anomaly_score",
-            f"greatest({', '.join(surprises)}).name AS oddest_measure",
+            "tariff",
+            "measure",
+            "(xy - x * y) / (xx - x * x + 1e-9) AS slope",
+            "y - slope * x AS base",
+            f"1 / sqrt(yy - y * y - slope * (xy - x * y) + {_VARIANCE_FLOOR}D) AS scale",
+        )
+    )
+    return lines.groupBy("tariff").agg(
+        *(
+            F.expr(f"max({part}) FILTER (WHERE measure = {i}) AS {name}_{part}")
+            for i, name in enumerate(PREDICTORS)
+            for part in ("base", "slope", "scale")
         )
     )
 
 
 def train(trips: DataFrame, path: str) -> None:
-    """Save each route's usual distance and duration, and the norms of each tariff."""
-    (
-        trips.withColumn("duration_seconds", duration_seconds())
-        .where("trip_distance BETWEEN 0.01 AND 100 AND duration_seconds BETWEEN 1 AND 6 * 3600")
-        .groupBy(*ROUTE)
-        .agg(F.expr("avg(asinh(trip_distance)) route_distance"), F.expr("avg(asinh(duration_seconds / 60)) route_duration"))
-        .write.parquet(f"{path}/routes")
-    )
+    """Save each route's usual distance and each tariff's lines."""
+    moved = trips.where("trip_distance > 0 AND trip_distance < 100")
+    moved.groupBy(*ROUTE).agg(F.expr(f"avg({_scaled('trip_distance')}) AS route")).write.parquet(f"{path}/routes")
     measured = _measured(trips, path)
-    normal = _scored(measured, _fit_norms(measured)).where("anomaly_score < 4.5")
-    _fit_norms(normal).coalesce(1).write.parquet(f"{path}/norms")
+    first_fit = broadcast_if_small(materialize(_fit_lines(measured, trim=False)))
+    _fit_lines(measured.join(first_fit, "tariff"), trim=True).write.parquet(f"{path}/lines")
 
 
 def predict(trips: DataFrame, path: str) -> DataFrame:
     """Add `duration_seconds`, `anomaly_score`, `is_anomaly` and, for anomalies, the measure most at odds as `reason`.
 
-    Ordinary trips score about 2. The score is null for a tariff that training never saw.
+    Ordinary trips score about 2.
     """
-    scored = _scored(_measured(trips, path), broadcast_if_small(trips.sparkSession.read.parquet(f"{path}/norms")))
-    flagged = f"anomaly_score > {ANOMALY_SCORE}"
-    return scored.selectExpr(
-        *trips.columns,
-        "duration_seconds",
-        "anomaly_score",
-        f"{flagged} AS is_anomaly",
-        f"if({flagged}, oddest_measure, NULL) AS reason",
+    lines = broadcast_if_small(trips.sparkSession.read.parquet(f"{path}/lines"))
+    deviations = [f"{name}_off" for name in PREDICTORS]
+    worst = " ".join(f"WHEN {name}_off = worst THEN '{name}'" for name in PREDICTORS)
+    return (
+        _measured(trips, path)
+        .join(lines, "tariff", "left")
+        .selectExpr(*trips.columns, "duration_seconds", *(f"{_deviation(name)} AS {name}_off" for name in PREDICTORS))
+        .selectExpr(
+            "*",
+            f"sqrt({' + '.join(f'{off} * {off}' for off in deviations)}) AS anomaly_score",
+            f"greatest({', '.join(deviations)}) AS worst",
+        )
+        .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_SCORE)
+        .withColumn("reason", F.expr(f"CASE WHEN NOT is_anomaly THEN NULL {worst} END"))
+        .drop("worst", *deviations)
     )

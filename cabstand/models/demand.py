@@ -37,8 +37,14 @@ def zone_days(trips: DataFrame, known_before: date, period: Period = REPORT_PERI
     counts = materialize(trips.groupBy("pulocationid", F.to_date(PICKUP).alias("trip_date")).agg(F.count("*").alias("trips")))
     city = fill_days(counts.groupBy("trip_date").agg(F.sum("trips").alias("trips")), [], period)
     zone = Window.partitionBy("pulocationid").orderBy("trip_date")
-    known = counts.withColumn("since", F.min("trip_date").over(zone)).where(F.col("since") < known_before).drop("since")
-    return (
+    known = (
+        # Filling in the empty days multiplies rows, so zones go to more tasks than their size suggests.
+        counts.repartition(trips.sparkSession.sparkContext.defaultParallelism, "pulocationid")
+        .withColumn("since", F.min("trip_date").over(zone))
+        .where(F.col("since") < known_before)
+        .drop("since")
+    )
+    return materialize(
         _trailing_means(fill_days(known, ["pulocationid"], period), ["pulocationid"], "zone")
         .withColumn("last_week_trips", F.lag("trips", 7, 0).over(zone))
         .withColumnRenamed("trips", "actual_trips")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabstand.functions.times import duration_seconds
 from cabstand.models import route_regression
@@ -20,24 +21,24 @@ def timed_trips(trips: DataFrame, shortest: int = 60, longest: int = 10_800) ->
     return timed.where(f"duration_seconds BETWEEN {shortest} AND {longest}")
 
 
-def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    zones = broadcast_if_small(zones.select("locationid", "borough"))
-    trips = with_zone(with_zone(trips, zones, "pulocationid", origin="borough"), zones, "dolocationid", goal="borough")
-    return trips.selectExpr(
-        "*",
-        "concat(origin, ' to ', goal) AS boroughs",
-        f"hour({PICKUP}) + if({WEEKEND}, 24, 0) AS traffic_hour",
-        "double(pulocationid = dolocationid) AS same_zone",
-    )
+def _with_traffic_hour(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("traffic_hour", F.expr(f"hour({PICKUP}) + if({WEEKEND}, 24, 0)"))
+
+
+def _with_geography(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    routes = with_zone(with_zone(routes, zones, "pulocationid", origin="borough"), zones, "dolocationid", goal="borough")
+    return routes.selectExpr("*", "concat(origin, ' to ', goal) AS boroughs", "double(pulocationid = dolocationid) AS same_zone")
 
 
 def train(trips: DataFrame, zones: DataFrame, path: str) -> None:
     """Learn the `duration_seconds` of `timed_trips`."""
-    examples = _with_features(trips, zones)
-    route_regression.train(examples, "duration_seconds", _CATEGORIES, _NUMBERS, route_prior=0.5, path=path)
+    situations = _with_traffic_hour(trips).groupBy(*ROUTE, "traffic_hour")
+    examples = situations.agg(F.expr("avg(log(duration_seconds)) AS label"), F.count("*").alias("trips"))
+    route_regression.train(_with_geography(examples, zones), _CATEGORIES, _NUMBERS, route_prior=0.5, path=path)
 
 
 def predict(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Add `predicted_seconds`."""
-    scored = route_regression.predict(_with_features(trips, zones), route_regression.load(path), path, "predicted_seconds")
+    rows = _with_geography(_with_traffic_hour(trips), broadcast_if_small(zones.select("locationid", "borough")))
+    scored = route_regression.predict(rows, route_regression.load(path), path, "predicted_seconds")
     return scored.select(*trips.columns, "predicted_seconds")

@@ -28,7 +28,8 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 def train(trips: DataFrame, path: str) -> None:
     """Learn `fare_amount`, which must be positive. Each month gets its own price level."""
-    route_regression.train(_with_features(trips), "fare_amount", _CATEGORIES, _NUMBERS, route_prior=30, path=path)
+    examples = _with_features(trips).selectExpr("*", "log(fare_amount) AS label", "1 AS trips")
+    route_regression.train(examples, _CATEGORIES, _NUMBERS, route_prior=30, path=path)
 
 
 def predict(trips: DataFrame, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cabstand.sources.tables import read_period, read_zones
 
 def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare estimates beside the real fares, for the trips of every fifth day, which training never sees."""
-    training, held_out = split_by_day(sold_trips(read_period(spark, data_dir, cut_times=True)))
+    training, held_out = split_by_day(sold_trips(read_period(spark, data_dir)))
     path = scratch_path(spark, "fare-model")
     fares.train(training, path)
     return fares.predict(held_out, path).select(PICKUP, *ROUTE, "trip_distance", "fare_amount", "predicted_fare")
@@ -25,7 +25,7 @@ def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted beside real durations, for the trips of every fifth day, which training never sees."""
-    training, held_out = split_by_day(durations.timed_trips(read_period(spark, data_dir, cut_times=True)))
+    training, held_out = split_by_day(durations.timed_trips(read_period(spark, data_dir)))
     zones, path = read_zones(spark, data_dir), scratch_path(spark, "duration-model")
     durations.train(training, zones, path)
     return durations.predict(held_out, zones, path).select(PICKUP, *ROUTE, "duration_seconds", "predicted_seconds")
@@ -33,7 +33,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generous_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a generous tip beside the outcome, for the card trips of every fifth day."""
-    training, held_out = split_by_day(tips.card_trips(read_period(spark, data_dir, cut_times=True)))
+    training, held_out = split_by_day(tips.card_trips(read_period(spark, data_dir)))
     path = scratch_path(spark, "tip-model")
     tips.train(training, path)
     return tips.predict(held_out, path).select(PICKUP, *ROUTE, "generous", "probability")
@@ -57,7 +57,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported trip with a score of how unusual it is and, if it stands out, the reason."""
-    trips, path = read_period(spark, data_dir, cut_times=True), scratch_path(spark, "anomaly-model")
+    trips, path = read_period(spark, data_dir), scratch_path(spark, "anomaly-model")
     anomalies.train(trips, path)
     figures = ("trip_distance", "duration_seconds", "fare_amount", "tip_amount", "total_amount")
     return anomalies.predict(trips, path).select(PICKUP, *ROUTE, *figures, "anomaly_score", "is_anomaly", "reason")

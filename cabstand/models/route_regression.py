@@ -17,30 +17,30 @@ from cabstand.models.features import encoding_stages, training_weight
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schema import ROUTE
 from cabstand.scratch import materialize
+from cabstand.session import run_concurrently
 
 
-def train(
-    examples: DataFrame, target: str, categories: Sequence[str], numbers: Sequence[str], route_prior: float, path: str
-) -> None:
-    """Fit and save the model. A route's correction counts half once the route has `route_prior` trips.
+def train(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str], route_prior: float, path: str) -> None:
+    """Fit and save the model. Each example stands for `trips` trips, and `label` is their mean logarithm.
 
-    Trips with equal features are averaged into one weighted cell first. Least squares gives the same fit,
-    and the cells do not grow with the trips.
+    Examples with equal features are averaged into one weighted cell. Least squares gives the same fit, and the
+    cells do not grow with the trips. A route's correction counts half once it has `route_prior` trips.
     """
     features = [*categories, *numbers]
 
     def cells_by(*keys: str) -> DataFrame:
-        return examples.groupBy(*keys).agg(F.avg(F.log(target)).alias("label"), F.count("*").alias("trips"))
+        return examples.groupBy(*keys).agg(F.expr("sum(label * trips) / sum(trips) AS label"), F.expr("sum(trips) AS trips"))
 
     cells = materialize(cells_by(*features))
     ridge = LinearRegression(weightCol="trips", regParam=0.5 / training_weight(cells), standardization=False)
     model = Pipeline(stages=[*encoding_stages(categories, numbers), ridge]).fit(cells)
-    model.save(f"{path}/regression")
 
     if ends := [end for end in ROUTE if end not in features]:
         cells = cells_by(*features, *ends)
     correction = F.expr(f"sum((label - prediction) * trips) / (sum(trips) + {route_prior}) AS correction")
-    model.transform(cells).groupBy(*ROUTE).agg(correction).write.parquet(f"{path}/routes")
+    routes = model.transform(cells).groupBy(*ROUTE).agg(correction)
+    outputs = {"regression": model.write(), "routes": routes.write.format("parquet")}
+    run_concurrently(examples.sparkSession, lambda name: outputs[name].save(f"{path}/{name}"), outputs)
 
 
 def load(path: str) -> PipelineModel:

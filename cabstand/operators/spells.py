@@ -16,7 +16,7 @@ def spell_pieces(events: DataFrame, keys: Sequence[str], second: Column, max_gap
     """
     return (
         events.select(*keys, second.alias("second"))
-        .groupBy(*keys, F.expr(f"second div {max(max_gap, 1)} AS slot"))
+        .groupBy(*keys, F.expr(f"floor(second / {max(max_gap, 1)}) AS slot"))
         .agg(F.min("second").alias("first_second"), F.max("second").alias("last_second"), F.count("*").alias("events"))
         .drop("slot")
     )

@@ -99,7 +99,7 @@ def costliest_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single trips by falling total, as many as a result may hold."""
     tie_breaks = [PICKUP, *ROUTE, "trip_distance"]
     order = [SortKey("total_amount", descending=True), *map(SortKey, tie_breaks)]
-    return table_query(read_period(spark, data_dir, cut_times=True), ["total_amount", *tie_breaks], order)
+    return table_query(read_period(spark, data_dir), ["total_amount", *tie_breaks], order)
 
 
 def payment_methods_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +139,8 @@ def materialize_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly dataset, then update only the months that corrected files touch."""
     warehouse = scratch_warehouse(spark)
-    refresh_monthly_trips(warehouse, conform_trips(read_table(spark, data_dir, "trips_raw"), cut_times=False))
-    return refresh_monthly_trips(warehouse, conform_trips(read_latest_reissues(spark, data_dir), cut_times=False))
+    refresh_monthly_trips(warehouse, conform_trips(read_table(spark, data_dir, "trips_raw")))
+    return refresh_monthly_trips(warehouse, conform_trips(read_latest_reissues(spark, data_dir)))
 
 
 def trip_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:

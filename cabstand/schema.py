@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PICKUP = "tpep_pickup_datetime"
@@ -75,7 +75,7 @@ def is_finite_sql(value: str) -> str:
     return f"abs({value}) < CAST('Infinity' AS DOUBLE)"
 
 
-def _converted(field: Field, name: str, found_type: str, cut_times: bool) -> str:
+def _converted(field: Field, name: str, found_type: str) -> str:
     """SQL that converts a file's column to the declared type; unusable values become null."""
     if found_type == field.type:
         value = f"`{name}`"
@@ -84,34 +84,36 @@ def _converted(field: Field, name: str, found_type: str, cut_times: bool) -> str
         value = f"({EPOCH} + unix_micros(`{name}`) * INTERVAL 1 MICROSECOND)"
     else:
         value = f"try_cast(`{name}` AS {field.type})"
-    if field.type == "double":
-        return f"CASE WHEN {is_finite_sql(value)} THEN {value} END"
-    if field.type == "timestamp_ntz" and cut_times:
-        return f"{value} - CAST(extract(SECOND FROM {value}) - second({value}) AS INTERVAL SECOND)"
-    return value
+    return f"CASE WHEN {is_finite_sql(value)} THEN {value} END" if field.type == "double" else value
 
 
-def conform(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (), cut_times: bool = True) -> DataFrame:
+def _whole_second(name: str) -> Column:
+    # Unlike date_trunc, a window is plain arithmetic that ignores the session's zone. It would drop null times.
+    return F.expr(f"CASE WHEN {name} IS NOT NULL THEN window(coalesce({name}, {EPOCH}), '1 second').start END")
+
+
+def conform(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Project `rows` onto `fields`, after the columns or SQL expressions in `keep`.
 
     Names match ignoring case, undeclared columns are dropped, and times are cut to whole seconds.
-    Cutting costs more than all the rest, so work that only looks at dates and hours turns it off.
     """
     found = {name.lower(): (name, found_type) for name, found_type in rows.dtypes}
     columns = list(keep)
     for field in fields:
-        value = f"CAST(NULL AS {field.type})"
-        if field.name in found:
-            value = _converted(field, *found[field.name], cut_times)
+        value = _converted(field, *found[field.name]) if field.name in found else f"CAST(NULL AS {field.type})"
         if field.fill is not None:
             value = f"coalesce({value}, {field.fill})"
         columns.append(f"{value} AS {field.name}")
-    return rows.selectExpr(*columns)
+    rows = rows.selectExpr(*columns)
+    for field in fields:
+        if field.type == "timestamp_ntz":
+            rows = rows.withColumn(field.name, _whole_second(field.name))
+    return rows
 
 
-def conform_trips(rows: DataFrame, keep: Sequence[str] = (), cut_times: bool = True) -> DataFrame:
+def conform_trips(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`source_month` and the declared trip columns."""
-    return conform(rows, (SOURCE_MONTH, *TRIP_FIELDS), keep, cut_times)
+    return conform(rows, (SOURCE_MONTH, *TRIP_FIELDS), keep)
 
 
 def with_unknown_dropoffs(stored_trips: DataFrame) -> DataFrame:

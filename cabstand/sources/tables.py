@@ -36,20 +36,15 @@ def read_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def trips_of_period(
-    raw: DataFrame, period: Period = REPORT_PERIOD, keep: Sequence[str] = (), cut_times: bool = False
-) -> DataFrame:
-    """The trips of a period for analysis: conformed, except that an unknown dropoff stays null.
-
-    Ask for `cut_times` where times are shown or compared as they are.
-    """
+def trips_of_period(raw: DataFrame, period: Period = REPORT_PERIOD, keep: Sequence[str] = ()) -> DataFrame:
+    """The trips of a period for analysis: conformed, except that an unknown dropoff stays null."""
     fields = [replace(field, fill=None) if field.name == DROPOFF else field for field in TRIP_FIELDS]
-    return conform(raw.where(period.holds_pickup()), fields, keep, cut_times)
+    return conform(raw.where(period.holds_pickup()), fields, keep)
 
 
-def read_period(spark: SparkSession, data_dir: str, cut_times: bool = False) -> DataFrame:
+def read_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of `REPORT_PERIOD`, as by `trips_of_period`."""
-    return trips_of_period(read_table(spark, data_dir, "trips_raw"), cut_times=cut_times)
+    return trips_of_period(read_table(spark, data_dir, "trips_raw"))
 
 
 def read_latest_reissues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.functions.amounts import exact_sum
-from cabstand.functions.times import clock_seconds, from_clock_seconds, month_key
+from cabstand.functions.times import epoch_seconds, from_epoch_seconds, month_key
 from cabstand.operators.joins import one_row_per_zone, with_zone
 from cabstand.operators.spells import merge_spells, spell_pieces
 from cabstand.operators.top_rows import SortKey, first_rows
@@ -100,7 +100,7 @@ def track_busy_spells(
     trips, keys = trips.select(PICKUP, "pulocationid"), ["month", "pulocationid"]
 
     def pieces(rows: DataFrame) -> DataFrame:
-        return spell_pieces(rows.withColumn("month", month_key()), keys, clock_seconds(PICKUP), max_gap)
+        return spell_pieces(rows.withColumn("month", month_key()), keys, epoch_seconds(PICKUP), max_gap)
 
     def join_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return merge_spells(stored.unionByName(fresh), keys, max_gap)
@@ -115,7 +115,7 @@ def busy_spells(warehouse: Warehouse, max_gap: int = MAX_SPELL_GAP_SECONDS) -> D
     """The spells tracked so far, open ones included, joined across month ends."""
     return merge_spells(warehouse.read("live_zone_spells"), ["pulocationid"], max_gap).select(
         "pulocationid",
-        from_clock_seconds("first_second").alias("first_pickup"),
-        from_clock_seconds("last_second").alias("last_pickup"),
+        from_epoch_seconds("first_second").alias("first_pickup"),
+        from_epoch_seconds("last_second").alias("last_pickup"),
         F.col("events").alias("trip_count"),
     )

@@ -80,6 +80,10 @@ class Warehouse:
         """Trips of any layout, with their `source_month`, as rows of the trip table."""
         return with_pickup_month(conform(trips, (SOURCE_MONTH, *self.trip_fields()), keep))
 
+    def append_trips(self, trips: DataFrame) -> None:
+        """Conform trips and add them all to the trip table: no filter, no deduplication."""
+        self.trips.append(self.as_stored(trips))
+
     def scan_trips(self, period: Period) -> DataFrame:
         """The stored trips of a period. Months outside it are pruned, which the time test alone cannot do."""
         return self.trips.read().where(period.holds_month("pickup_month") & period.holds_pickup())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +14,16 @@ from cabstand.schema import DROPOFF, PICKUP, ROUTE
 from cabstand.session import small_frame
 from cabstand.sources.tables import read_table, read_zones
 from cabstand.warehouse import upkeep
-from cabstand.warehouse.catalog import (
-    BY_PICKUP_MONTH,
-    DISTRICT_FEE_VERSION,
-    Warehouse,
-    open_warehouse,
-    scratch_warehouse,
-)
+from cabstand.warehouse.catalog import DISTRICT_FEE_VERSION, Warehouse, open_warehouse, scratch_warehouse
 from cabstand.warehouse.inspection import clustering_report, rows_and_revenue, table_health, trip_ledger
 from cabstand.warehouse.shards import shard_balance, write_shards
 
 log = logging.getLogger(__name__)
 
 
-def _append(warehouse: Warehouse, data_dir: str, table: str) -> None:
-    warehouse.trips.append(warehouse.as_stored(read_table(warehouse.spark, data_dir, table)))
-
-
-def warehouse_of_trips(spark: SparkSession, data_dir: str, layout: Sequence[str] = BY_PICKUP_MONTH) -> Warehouse:
-    """A new warehouse that holds all of `trips_raw`."""
-    warehouse = scratch_warehouse(spark, layout)
-    _append(warehouse, data_dir, "trips_raw")
+def _stored(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    warehouse.append_trips(read_table(spark, data_dir, "trips_raw"))
     return warehouse
 
 
@@ -49,7 +37,7 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = scratch_warehouse(spark)
     empty = verify(warehouse, "empty")
-    _append(warehouse, data_dir, "trips_raw")
+    warehouse.append_trips(read_table(spark, data_dir, "trips_raw"))
     warehouse.zones.replace_all(read_zones(spark, data_dir))
     rerun = verify(open_warehouse(spark, str(warehouse.root), warehouse.database), "rerun")
     times = "earliest_trip timestamp_ntz, latest_trip timestamp_ntz"
@@ -58,19 +46,19 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the recent files to the stored trips, unfiltered, and list the control totals."""
-    warehouse = warehouse_of_trips(spark, data_dir)
-    _append(warehouse, data_dir, "trips_recent")
+    warehouse = _stored(spark, data_dir)
+    warehouse.append_trips(read_table(spark, data_dir, "trips_recent"))
     return trip_ledger(warehouse)
 
 
 def write_clustered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store trips by pickup month, sorted by zone and time, and check that order in the files."""
-    return clustering_report(warehouse_of_trips(spark, data_dir))
+    return clustering_report(_stored(spark, data_dir))
 
 
 def drop_pickup_month(spark: SparkSession, data_dir: str, month: int = 202301) -> DataFrame:
     """Drop one pickup month from the stored trips, and list the control totals of the rest."""
-    warehouse = warehouse_of_trips(spark, data_dir)
+    warehouse = _stored(spark, data_dir)
     upkeep.drop_pickup_month(warehouse, month)
     return trip_ledger(warehouse)
 
@@ -79,13 +67,13 @@ def scan_trip_period(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2021, 11, 15, 6), end: datetime = datetime(2022, 3, 1)
 ) -> DataFrame:
     """The stored trips picked up from `start` until just before `end`, read from their own months only."""
-    trips = warehouse_of_trips(spark, data_dir).scan_trips(Period(start, end))
+    trips = _stored(spark, data_dir).scan_trips(Period(start, end))
     return trips.select("source_month", PICKUP, DROPOFF, *ROUTE, "trip_distance", "total_amount")
 
 
 def upsert_corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge reissued trips into the stored ones, and count each month's kept, updated and inserted rows."""
-    warehouse = warehouse_of_trips(spark, data_dir)
+    warehouse = _stored(spark, data_dir)
     merged = upkeep.merge_corrections(warehouse, read_table(spark, data_dir, "trips_reissued"))
     kept = "row_count - updated_rows - inserted_rows AS kept_rows"
     return (
@@ -98,9 +86,9 @@ def upsert_corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add `district_fee` to the stored table, append the files that carry it, and total it per file."""
-    warehouse = warehouse_of_trips(spark, data_dir)
+    warehouse = _stored(spark, data_dir)
     warehouse = open_warehouse(spark, str(warehouse.root), warehouse.database, DISTRICT_FEE_VERSION)
-    _append(warehouse, data_dir, "trips_recent")
+    warehouse.append_trips(read_table(spark, data_dir, "trips_recent"))
     fees = [F.count("district_fee").alias("fee_rows"), exact_sum("district_fee").alias("fee_total")]
     return warehouse.trips.read().groupBy("source_month").agg(F.count("*").alias("row_count"), *fees)
 
@@ -112,6 +100,6 @@ def rebalance_shards(spark: SparkSession, data_dir: str, shards: int = 2) -> Dat
 
 def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store trips and zones, and measure the rows, data files and bytes of each table."""
-    warehouse = warehouse_of_trips(spark, data_dir)
+    warehouse = _stored(spark, data_dir)
     warehouse.zones.replace_all(read_zones(spark, data_dir))
     return table_health(warehouse).select("table_name", "total_rows", "active_parts", "total_bytes", "total_disk_size")
