@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import join_lookup
+from cabstand.operators.joins import broadcast_if_small
 from cabstand.scratch import materialize
 
 # Each of the two bounds below fails with a chance under e to the minus this.
@@ -24,7 +24,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, ident
     """
     if one_in < 1:
         raise ValueError(f"Cannot draw one row in {one_in}.")
-    sizes = (
+    sizes = materialize(
         rows.groupBy(*strata)
         .agg(F.count("*").alias("size"))
         .selectExpr("*", f"(size + {one_in - 1}) div {one_in} AS quota")
@@ -39,21 +39,20 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, ident
     )
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
     candidates = materialize(
-        join_lookup(rows.withColumn("ticket", ticket), sizes, strata)
+        rows.withColumn("ticket", ticket)
+        .join(broadcast_if_small(sizes), list(strata))
         .where("ticket <= hopeless_above")
-        .selectExpr(*rows.columns, "size / quota AS weight", "quota", "ticket", "ticket < sure_below AS sure")
-    )
-    vacancies = candidates.groupBy(*strata).agg(
-        F.expr(
-            "CASE WHEN count_if(sure) <= max(quota) AND max(quota) <= count(*) THEN max(quota) - count_if(sure) "
-            "ELSE raise_error('The row identity does not tell the rows of a stratum apart.') END AS vacancies"
-        )
+        .selectExpr(*rows.columns, "size / quota AS weight", "ticket", "ticket < sure_below AS sure")
     )
+    tally = candidates.groupBy(*strata).agg(F.count_if("sure").alias("taken"), F.count("*").alias("offered"))
+    vacancies = sizes.join(tally, list(strata), "left")
+    if not vacancies.where("(quota BETWEEN taken AND offered) IS NOT TRUE").isEmpty():
+        raise ValueError("The identity does not tell the rows of every stratum apart.")
     runners_up = (
         candidates.where("NOT sure")
         .withColumn("place", F.row_number().over(Window.partitionBy(*strata).orderBy("ticket")))
         .join(vacancies, list(strata))
-        .where("place <= vacancies")
+        .where("place <= quota - taken")
     )
     columns = [*rows.columns, "weight"]
     return candidates.where("sure").select(*columns).union(runners_up.select(*columns))

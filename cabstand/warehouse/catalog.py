@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,7 +100,7 @@ def _create_database(warehouse: Warehouse) -> None:
     # The database gets a folder of its own, so that dropping it can never take the tables' files along.
     home = root / "_database"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse.database} LOCATION {home.as_sql()}")
-    found = spark.catalog.getDatabase(warehouse.database).locationUri
+    found = unquote(spark.catalog.getDatabase(warehouse.database).locationUri)
     if str(StoragePath(spark, found)) != str(home):
         raise ValueError(f"The database {warehouse.database} is at {found}; choose another name for {root}.")
 

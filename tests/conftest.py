@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.maxMetadataStringLength": "2000",
         # A zone with clock changes, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

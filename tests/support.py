@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results. All trips built here are made up for the tests."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabstand.definitions import sql_definition
 from cabstand.schema import DROPOFF, PICKUP, TRIP_FIELDS
@@ -48,7 +50,8 @@ def arrow_table(rows, columns):
 
 
 def trip_frame(spark, trips, **further_columns):
-    return spark.createDataFrame(arrow_table(trips, TABLE_COLUMNS | further_columns))
+    table = arrow_table(trips, TABLE_COLUMNS | further_columns)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def write_table(folder, name, rows, columns=TABLE_COLUMNS):
@@ -110,3 +113,24 @@ def assert_matches_definition(job, spark, data_dir):
             np.testing.assert_allclose(found[name].to_numpy(), expected[name].to_numpy(), 1e-12, 1e-10, err_msg=name)
         else:
             np.testing.assert_array_equal(found[name].to_pylist(), expected[name].to_pylist(), err_msg=name)
+
+
+def executed_plan(frame):
+    """Run the query and return its final physical plan as text."""
+    frame.toArrow()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark, values):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
