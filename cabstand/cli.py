@@ -50,7 +50,7 @@ def _publish(warehouse: Warehouse, args: Namespace) -> list[str]:
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    register_views(warehouse.trips.read(), warehouse.zones.read(), _period(args))
+    register_views(warehouse.trips.read(), warehouse.scan_trips(_period(args)), warehouse.zones.read())
     return run_sql(warehouse.spark, args.query, args.parameters)
 
 

@@ -53,16 +53,32 @@ def zone_days(trips: DataFrame, known_before: date, period: Period = REPORT_PERI
 
 
 def _with_features(days: DataFrame) -> DataFrame:
-    # A quiet zone's own last week is mostly noise. Its long-run share of the city's last week is steadier.
-    share = "coalesce(try_divide(zone_364, city_364), 0)"
-    levels = [f"zone_{n}" for n in _DAYS] + [f"{share} * city_{n}" for n in (1, 28)]
+    # A quiet zone's last four weeks are mostly noise, and its long-run share of the city is steadier. That
+    # share is trusted only as far as noise explains the difference, so an old surge does not linger in it.
+    long_run, noise = "coalesce(try_divide(zone_364, city_364), 0) * city_28", "3 * sqrt((zone_28 + 0.1) / 28)"
+    share = "coalesce(try_divide(level, city_28), 0)"
+    recent = ["level", "zone_1", "zone_7", "zone_28", f"{share} * city_1"]
     weekdays = [f"if(weekday(trip_date) = {weekday}, {share} * city_7, 0)" for weekday in range(7)]
-    return days.withColumn("features", array_to_vector(F.expr(f"array({', '.join(levels + weekdays)})")))
+    return (
+        days.withColumn("level", F.expr(f"least(greatest({long_run}, zone_28 - {noise}), zone_28 + {noise})"))
+        .withColumn("features", array_to_vector(F.expr(f"array({', '.join(recent + weekdays)})")))
+    )
 
 
 def train(days: DataFrame, path: str) -> None:
-    """Fit one linear model for all zones to rows of `zone_days`."""
-    LinearRegression(labelCol="actual_trips", regParam=1e-4, solver="normal").fit(_with_features(days)).save(path)
+    """Fit one linear model for all zones to rows of `zone_days`.
+
+    Days weigh by the inverse of their expected variance, and a surge counts as a few times the usual level,
+    so that neither the busiest zone nor a single freak day decides the fit.
+    """
+    if days.isEmpty():
+        raise ValueError("There are no days to learn from.")
+    examples = _with_features(days).selectExpr(
+        "features",
+        "least(actual_trips, 10 + 4 * level) AS label",
+        "1 / (1 + level + pow(greatest(level, zone_1, zone_7) / 10, 2)) AS weight",
+    )
+    LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(examples).save(path)
 
 
 def predict(days: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cabstand.scratch import materialize
 from cabstand.session import run_concurrently
 
 HOURS = range(24)
+_ZONES_PER_TASK = 100_000
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 24) -> DataFrame:
@@ -23,17 +24,21 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 24) -> DataFrame:
         .groupBy("pulocationid")
         .agg(F.sum("count").alias("trip_count"), F.expr(f"array({shares}) AS profile"))
         .where(f"trip_count >= {min_trips}")
-        # Seeded k-means picks its first centres by position, so reruns agree only on sorted rows.
-        .sortWithinPartitions("pulocationid")
     )
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
     """Add `prediction` from the best of several k-means runs, each continued until no zone changes cluster."""
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    zones, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    clusters = min(clusters, distinct)
     if clusters < 2:
         return profiles.withColumn("prediction", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    # Seeded k-means picks its first centres by position, so reruns agree only if rows keep their places.
+    points = (
+        profiles.repartition(zones // _ZONES_PER_TASK + 1, "pulocationid")
+        .sortWithinPartitions("pulocationid")
+        .withColumn("features", array_to_vector(F.col("profile")))
+    )
 
     def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
         model = KMeans(k=clusters, seed=seed, tol=0, maxIter=1000).fit(points)

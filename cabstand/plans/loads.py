@@ -26,6 +26,8 @@ from cabstand.warehouse.inspection import rows_and_revenue
 from cabstand.warehouse.table import Check, StoredTable
 from cabstand.warehouse.upkeep import pickup_partitions
 
+_IN_MONTH = "pickup_month = source_month"
+
 
 class RowCountError(RuntimeError):
     """The rows about to be published are not as many as the files hold."""
@@ -61,6 +63,15 @@ def _read(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> tuple[DataFrame
     return with_pickup_month(trips), sorted({file.month for file in files})
 
 
+def _gather_strays(trips: DataFrame) -> DataFrame:
+    """Arrange rows read from monthly files for writing, shuffling the strays only.
+
+    All other rows are already together by month. Scanning the files a second time for the strays is far
+    cheaper than shuffling everything, and it keeps every task from leaving tiny files in other months.
+    """
+    return trips.where(_IN_MONTH).union(trips.where(f"NOT {_IN_MONTH}").hint("rebalance", "pickup_month"))
+
+
 def catch_up(warehouse: Warehouse, source: str, first: int, last: int) -> LoadReport:
     """For each month from `first` to `last` that has a file: drop its pickups, then insert its whole file.
 
@@ -72,7 +83,8 @@ def catch_up(warehouse: Warehouse, source: str, first: int, last: int) -> LoadRe
     trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
     if months:
         dropped_later = F.col("pickup_month").isin(months) & (F.col("pickup_month") > F.col("source_month"))
-        warehouse.trips.write(trips.where(~dropped_later), replacing=pickup_partitions(warehouse, months))
+        surviving = _gather_strays(trips.where(~dropped_later))
+        warehouse.trips.write(surviving, replacing=pickup_partitions(warehouse, months), rebalance=False)
     return LoadReport(_count_by(warehouse.trips.read(), "pickup_month", months), sorted(set(wanted) - set(months)))
 
 
@@ -91,7 +103,8 @@ def reload_files(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> LoadRepo
     # No column of the files is needed for this count, so it comes from their footers.
     rows = _count_by(trips, "source_month", months)
     if months:
-        warehouse.trips.replace_where(F.col("source_month").isin(months), trips, check=_expect_rows(rows))
+        reloaded = F.col("source_month").isin(months)
+        warehouse.trips.replace_where(reloaded, _gather_strays(trips), check=_expect_rows(rows), rebalance=False)
     return LoadReport(rows)
 
 
@@ -125,12 +138,11 @@ def backfill(warehouse: Warehouse, source: str, first: int, last: int) -> LoadRe
     trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
     rows = _count_by(trips, "source_month", months)
     if months:
-        reloaded, in_month = F.col("source_month").isin(months), F.col("pickup_month") == F.col("source_month")
-        strays = stray_table(warehouse)
-        strays.replace_where(reloaded, trips.where(~in_month))
+        reloaded, strays = F.col("source_month").isin(months), stray_table(warehouse)
+        strays.replace_where(reloaded, trips.where(f"NOT {_IN_MONTH}"))
         remaining = Counter(rows)
         remaining.subtract(_count_by(strays.read(), "source_month", months))
-        warehouse.trips.replace_where(reloaded, trips.where(in_month), check=_expect_rows(remaining))
+        warehouse.trips.replace_where(reloaded, trips.where(_IN_MONTH), check=_expect_rows(remaining), rebalance=False)
     return LoadReport(rows, missing=sorted(set(wanted) - set(months)))
 
 

@@ -6,20 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.reports.chart_queries import MAX_RESULT_ROWS
 from cabstand.reports.datasets import DATASETS
 from cabstand.reports.facts import to_facts
 
 
-def register_views(trips: DataFrame, zones: DataFrame, period: Period = REPORT_PERIOD) -> None:
-    """Expose `trips`, `taxi_zones`, `report_trips` (those of `period`) and the ten datasets to SQL.
+def register_views(trips: DataFrame, reported: DataFrame, zones: DataFrame) -> None:
+    """Expose `trips`, `taxi_zones`, the `reported` trips as `report_trips`, and their ten datasets to SQL.
 
     The views belong to the session and replace earlier ones of the same names.
     """
-    reported = trips.where(period.holds_pickup())
-    if "pickup_month" in trips.columns:
-        reported = reported.where(period.holds_month("pickup_month"))
     facts = to_facts(reported)
     views = {"trips": trips, "taxi_zones": zones, "report_trips": reported}
     views |= {name: dataset.build(facts) for name, dataset in DATASETS.items()}

@@ -13,6 +13,7 @@ from cabstand.functions.times import day_of_week, month_start
 from cabstand.reports.facts import additive_sums, measures, to_facts
 from cabstand.schema import ROUTE
 from cabstand.scratch import materialize
+from cabstand.session import run_concurrently
 
 
 def monthly_trips(facts: DataFrame) -> DataFrame:
@@ -123,20 +124,16 @@ DATASETS = {
 
 
 def build_datasets(trips: DataFrame, names: Iterable[str] = tuple(DATASETS)) -> dict[str, DataFrame]:
-    """Several datasets from one scan of `trips`.
+    """Several datasets, from one narrow scan of `trips` for each grain among them: three for all ten.
 
-    The scan sums the facts once for each grain in use. That summary grows with days and zones, not with
-    trips, and all the datasets are read from it.
+    A scan sums the facts to its grain. That summary grows with days or zones, not with trips, and the
+    datasets are read from it.
     """
-    wanted = {name: DATASETS[name] for name in names}
+
+    def summarize(grain: tuple[str, ...]) -> DataFrame:
+        return materialize(facts.groupBy(*grain).agg(*additive_sums()))
+
+    facts, wanted = to_facts(trips), {name: DATASETS[name] for name in names}
     grains = sorted({dataset.grain for dataset in wanted.values()})
-    dimensions = [column for grain in grains for column in grain]
-    grain_number = F.coalesce(*(F.when(F.grouping(grain[0]) == 0, number) for number, grain in enumerate(grains)))
-    summary = materialize(
-        to_facts(trips)
-        .groupingSets([list(grain) for grain in grains], *dimensions)
-        .agg(grain_number.alias("grain"), *additive_sums())
-    )
-    return {
-        name: dataset.build(summary.where(f"grain = {grains.index(dataset.grain)}")) for name, dataset in wanted.items()
-    }
+    summaries = dict(zip(grains, run_concurrently(trips.sparkSession, summarize, grains), strict=True))
+    return {name: dataset.build(summaries[dataset.grain]) for name, dataset in wanted.items()}

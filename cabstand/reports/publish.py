@@ -14,7 +14,7 @@ from cabstand.warehouse.catalog import Warehouse
 
 
 def publish_datasets(warehouse: Warehouse, trips: DataFrame) -> dict[str, DataFrame]:
-    """Store all ten datasets, each as a table of its name, from one scan of `trips`."""
+    """Store all ten datasets of `trips`, each as a table of its name."""
     return warehouse.publish(build_datasets(trips))
 
 
@@ -25,7 +25,7 @@ def publish_charts(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def publish_report(warehouse: Warehouse, trips: DataFrame, report: str) -> dict[str, DataFrame]:
-    """Store the charts of one report, each as a table of its name, from one scan of `trips`."""
+    """Store the charts of one report on `trips`, each as a table of its name."""
     charts = charts_of(report)
     datasets = build_datasets(trips, {chart.dataset for chart in charts.values()})
     return warehouse.publish(build_charts(charts, datasets))

@@ -15,7 +15,7 @@ from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query, table
 from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_datasets, publish_report, refresh_monthly_trips
 from cabstand.schema import PICKUP, ROUTE, conform_trips
-from cabstand.sources.tables import read_latest_reissues, read_period, read_table, read_zones
+from cabstand.sources.tables import read_latest_reissues, read_period, read_table, read_zones, trips_of_period
 from cabstand.warehouse.catalog import scratch_warehouse
 
 PAYMENT_SHARE_IN_BUSIEST_ZONES = """
@@ -124,8 +124,8 @@ def hourly_fare_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_sql_over_datasets(spark: SparkSession, data_dir: str, payment_type: int = 2) -> DataFrame:
     """The share of one payment type, cash by default, in the busiest pickup zones, asked in SQL."""
-    trips = conform_trips(read_table(spark, data_dir, "trips_raw"))
-    register_views(trips, read_zones(spark, data_dir))
+    raw = read_table(spark, data_dir, "trips_raw")
+    register_views(conform_trips(raw), trips_of_period(raw), read_zones(spark, data_dir))
     return run_sql(spark, PAYMENT_SHARE_IN_BUSIEST_ZONES, {"payment_type": payment_type})
 
 

@@ -12,4 +12,9 @@ WITH sizes (dataset, trips) AS (
     UNION ALL SELECT 'distance_vs_fare', count(*) FROM reported WHERE good_total AND good_distance
               GROUP BY round_even(trip_distance, 0)
 )
-SELECT dataset, count(*) AS row_count, CAST(sum(trips) AS BIGINT) AS trip_total FROM sizes GROUP BY ALL
+SELECT dataset, count(trips) AS row_count, CAST(coalesce(sum(trips), 0) AS BIGINT) AS trip_total
+FROM unnest([
+    'monthly_trips', 'daily_revenue', 'payment_type_monthly', 'fare_distribution', 'hourly_patterns',
+    'top_pickup_locations', 'top_dropoff_locations', 'top_routes', 'passenger_analysis', 'distance_vs_fare'
+]) AS datasets (dataset)
+LEFT JOIN sizes USING (dataset) GROUP BY ALL

@@ -58,6 +58,9 @@ def read_lookup(spark: SparkSession, source: str) -> DataFrame:
     path = StoragePath(spark, source) / LOOKUP_FILE_NAME
     if not path.exists():
         raise FileNotFoundError(f"The zone lookup {path} does not exist.")
-    position = "struct(_metadata.file_block_start, monotonically_increasing_id())"
-    lines = spark.read.text(str(path)).selectExpr("1 AS edition", f"{position} AS line_id", "value AS line_text")
+    lines = spark.read.text(str(path)).selectExpr(
+        "_metadata.file_name AS edition",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_id",
+        "value AS line_text",
+    )
     return parse_editions(lines).drop("edition", "line_id")

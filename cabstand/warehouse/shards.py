@@ -20,7 +20,7 @@ def write_shards(warehouse: Warehouse, trips: DataFrame, shards: int) -> StoredT
         raise ValueError(f"Cannot spread trips over {shards} shards.")
     placed = warehouse.as_stored(trips, keep=[f"CAST(pmod({ROW_POSITION}, {shards}) + 1 AS INT) AS shard"])
     table = warehouse.table_for("sharded_trips", placed, partition_by=["shard"])
-    table.write(placed, replacing=table.partitions(), rebalance=False)
+    table.replace_all(placed, rebalance=False)
     return table
 
 

@@ -66,8 +66,10 @@ class StoredTable:
 
     def partitions(self) -> list[Partition]:
         """The stored partitions, from the catalog alone."""
+        if not self.location.exists():
+            return []
         if not self.partition_by:
-            return [()] if self.location.names() else []
+            return [()]
         specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [tuple(int(part.split("=")[1]) for part in spec.split("/")) for (spec,) in specs]
 
@@ -75,20 +77,20 @@ class StoredTable:
         """The partitions in which `rows` belong."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, *, check: Check | None = None, once: str | None = None) -> None:
-        """Add `rows`. See `write` for the options."""
-        self.write(rows, check=check, once=once)
+    def append(self, rows: DataFrame, **options) -> None:
+        """Add `rows`. Here and below, `options` are those of `write`."""
+        self.write(rows, **options)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, **options) -> None:
         """Make `rows` the table's whole content."""
-        self.write(rows, replacing=self.partitions())
+        self.write(rows, replacing=self.partitions(), **options)
 
-    def replace_where(self, condition: Column, rows: DataFrame, *, check: Check | None = None) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame, **options) -> None:
         """Swap the stored rows that meet `condition` for `rows`, rewriting only partitions that hold any."""
         touched = self.partitions_of(self.read().where(condition)) if self.location.exists() else []
         if touched:
             rows = self.read_partitions(touched).where(~condition | condition.isNull()).unionByName(rows)
-        self.write(rows, replacing=touched, check=check)
+        self.write(rows, replacing=touched, **options)
 
     def drop(self, partitions: Collection[Partition]) -> None:
         """Remove `partitions` from the catalog and their rows from storage."""

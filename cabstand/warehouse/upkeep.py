@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import broadcast_if_small
@@ -14,7 +14,7 @@ from cabstand.scratch import materialize
 from cabstand.session import small_frame
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.inspection import rows_and_revenue
-from cabstand.warehouse.table import Partition, StoredTable
+from cabstand.warehouse.table import MAX_ROWS_PER_FILE, Partition, StoredTable
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
@@ -75,18 +75,25 @@ def spread_over_tasks(rows: DataFrame, keys: Sequence[str], tasks: Mapping[Parti
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
     """Rewrite each partition that has at least twice the files its size needs, keeping every row and the sort order.
 
-    Rows are dealt to one task per `target_bytes` by their position, so equal rows cannot pile up. Returns the
-    number of files that every partition had before.
+    Rows are dealt to one task per file by their position, so equal rows cannot pile up. Returns the number of
+    files that every partition had before.
     """
+
+    def per_partition(rows: DataFrame, *figures: Column) -> dict[Partition, Row]:
+        return {row[:-1]: row[-1] for row in rows.groupBy(*table.partition_by).agg(F.struct(*figures)).collect()}
+
     table.recover()
-    listing = table.data_files().groupBy(*table.partition_by).agg(F.count("*"), F.expr("coalesce(sum(length), 0)"))
-    files, needed = {}, {}
-    for *values, count, size in listing.collect():
-        files[tuple(values)], needed[tuple(values)] = count, size // target_bytes + 1
-    if fragmented := {partition: count for partition, count in needed.items() if files[partition] >= 2 * count}:
+    stored = per_partition(table.data_files(), F.count("*").alias("files"), F.sum("length").alias("size"))
+    fragmented = {}
+    for partition, (row_count,) in per_partition(table.read(), F.count("*")).items():
+        # Repeated rows take next to no space, so bytes alone would put too many into one task.
+        needed = max(stored[partition].size // target_bytes, row_count // MAX_ROWS_PER_FILE) + 1
+        if stored[partition].files >= 2 * needed:
+            fragmented[partition] = needed
+    if fragmented:
         rows = spread_over_tasks(table.read_partitions(fragmented), table.partition_by, fragmented, F.expr(ROW_POSITION))
         table.write(rows, replacing=fragmented, rebalance=False)
-    return files
+    return {partition: found.files for partition, found in stored.items()}
 
 
 def compact_trips(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

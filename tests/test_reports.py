@@ -139,8 +139,8 @@ def test_a_correction_refreshes_only_its_months_and_can_empty_one(warehouse):
 
 
 def test_adhoc_sql_binds_parameters_caps_rows_and_only_reads(spark, raw):
-    register_views(conform_trips(raw.limit(0)), spark.range(1))
-    register_views(conform_trips(raw), spark.range(1))
+    for trips in (raw.limit(0), raw):
+        register_views(trips, trips_of_period(trips), spark.range(1))
     question = "SELECT month FROM monthly_trips WHERE trip_count >= :least ORDER BY month DESC;"
     assert tuples(run_sql(spark, question, {"least": 2})) == [(FEB,), (JAN,)]
     assert tuples(run_sql(spark, question, {"least": 1}, row_limit=1)) == [(DEC,)]
