@@ -17,7 +17,7 @@ def fare_outliers(trips: DataFrame, min_trips: int = 8, spreads: int = 3) -> Dat
 
     Only positive totals count, and only routes with at least `min_trips` of them.
     """
-    paid = trips.where("total_amount > 0").select(PICKUP, *ROUTE, "total_amount", hundredths("total_amount").alias("cents"))
+    paid = trips.where("total_amount > 0").withColumn("cents", hundredths("total_amount"))
     fences = (
         exact_quantiles(paid, ROUTE, "cents", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
         .where(f"trip_count >= {min_trips}")

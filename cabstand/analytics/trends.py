@@ -58,7 +58,8 @@ def demand_anomalies(trips: DataFrame, period: Period = REPORT_PERIOD, weeks: in
     """
     daily = trips.groupBy(F.to_date(PICKUP).alias("trip_date")).agg(F.count("*").alias("trip_count"))
     same_weekday = Window.partitionBy(day_of_week("trip_date")).orderBy("trip_date")
-    before, after = (F.collect_list("trip_count").over(same_weekday.rowsBetween(*w)) for w in [(-weeks, -1), (1, weeks)])
+    before = F.collect_list("trip_count").over(same_weekday.rowsBetween(-weeks, -1))
+    after = F.collect_list("trip_count").over(same_weekday.rowsBetween(1, weeks))
     median = "(get(nearby, int((size(nearby) - 1) / 2)) + get(nearby, int(size(nearby) / 2))) / 2"
     finding = (
         "CASE WHEN trip_count = 0 THEN 'missing' WHEN trip_count < expected_trips / 2 THEN 'slump' "

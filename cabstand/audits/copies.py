@@ -51,7 +51,8 @@ def reissue_diff(originals: DataFrame, reissued: DataFrame) -> DataFrame:
         materialize(
             reissued.select("source_month", "revision")
             .distinct()
-            .withColumns({"previous": F.lag("revision").over(by_revision), "next": F.lead("revision").over(by_revision)})
+            .withColumn("previous", F.lag("revision").over(by_revision))
+            .withColumn("next", F.lead("revision").over(by_revision))
         )
     )
     lowest = versions.where("previous IS NULL")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.functions.amounts import hundredths
 from cabstand.functions.times import month_key
 from cabstand.schema import TRIP_FIELDS, is_finite_sql
 from cabstand.session import small_frame
@@ -63,6 +64,32 @@ def stray_rows(trips: DataFrame) -> DataFrame:
     )
 
 
+def reload_risk(conformed_trips: DataFrame) -> DataFrame:
+    """What dropping each stored file's pickup month and inserting the same file again would do to the table.
+
+    The month's pickups that other files brought would be lost, and the file's own strays would be doubled.
+    """
+    stray = "pickup_month != source_month"
+    return (
+        conformed_trips.groupBy("source_month", month_key().alias("pickup_month"))
+        .agg(F.count("*").alias("rows"), F.sum(hundredths("total_amount")).alias("cents"))
+        .selectExpr(
+            "stack(2, source_month, 1, pickup_month, -1) AS (month, sign)",
+            f"if({stray}, rows, 0) AS rows",
+            f"if({stray}, cents, 0) AS cents",
+        )
+        .groupBy(F.col("month").alias("source_month"))
+        .agg(
+            F.expr("sum(if(sign < 0, rows, 0)) AS rows_lost"),
+            F.expr("sum(if(sign > 0, rows, 0)) AS rows_doubled"),
+            F.expr("sum(sign * cents) / 100 AS revenue_change"),
+            F.expr("bool_or(sign > 0) AS has_file"),
+        )
+        .where("has_file")
+        .drop("has_file")
+    )
+
+
 def column_profile(trips: DataFrame) -> DataFrame:
     """Per file and numeric column: nulls, non-finite values, and the range and mean of the rest.
 

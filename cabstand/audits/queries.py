@@ -21,6 +21,11 @@ def stray_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.stray_rows(read_all_layouts(spark, data_dir))
 
 
+def reload_risk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that repeating each month's drop-and-insert load would lose or double, and the revenue at stake."""
+    return files.reload_risk(conform_trips(read_table(spark, data_dir, "trips_raw")))
+
+
 def column_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, non-finite values and ranges of every measure and code in every file."""
     return files.column_profile(read_all_layouts(spark, data_dir))

@@ -13,55 +13,20 @@ from cabstand.audits.files import schema_drift
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.jobs import all_jobs
 from cabstand.plans import loads
-from cabstand.plans.application import files_to_reports
-from cabstand.plans.resume import resume
-from cabstand.plans.zones import refresh_zones
+from cabstand.plans.application import RunReport, files_to_reports
+from cabstand.plans.resume import MonthOutcome, resume
+from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.publish import publish_charts, publish_datasets
 from cabstand.session import build_session
 from cabstand.sources.monthly_files import current_files, group_by_layout, stream_files
 from cabstand.streaming.ingest import apply_revisions
 from cabstand.warehouse import catalog, upkeep
-from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.inspection import table_health
 
-
-def _period(args: Namespace) -> Period:
-    return Period(args.start, args.end)
-
-
-def _reload(warehouse: Warehouse, args: Namespace) -> loads.LoadReport:
-    files = current_files(warehouse.spark, args.source, args.months)
-    if missing := sorted(set(args.months) - {file.month for file in files}):
-        raise FileNotFoundError(f"{args.source} has no file for {missing}.")
-    return loads.reload_files(warehouse, files)
-
-
-def _watch(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    layouts = list(group_by_layout(warehouse.spark, current_files(warehouse.spark, args.source)))
-    if len(layouts) != 1:
-        raise ValueError(f"A watched folder must hold files of one layout; {args.source} has {len(layouts)}.")
-    apply_revisions(warehouse, stream_files(warehouse.spark, args.source, layouts[0]), args.every).awaitTermination()
-    return table_health(warehouse)
-
-
-def _publish(warehouse: Warehouse, args: Namespace) -> list[str]:
-    return [*publish_datasets(warehouse, warehouse.scan_trips(_period(args))), *publish_charts(warehouse)]
-
-
-def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    register_views(warehouse.trips.read(), warehouse.scan_trips(_period(args)), warehouse.zones.read())
-    return run_sql(warehouse.spark, args.query, args.parameters)
-
-
-def _open(spark: SparkSession, args: Namespace) -> Warehouse:
-    layout = catalog.BY_PICKUP_AND_SOURCE_MONTH if args.split_by_source else catalog.BY_PICKUP_MONTH
-    return catalog.open_warehouse(spark, args.root, args.database, args.schema_version, layout)
-
-
 _ARGUMENTS = {
     "root": {"help": "the warehouse's folder"},
-    "--database": {"default": "taxi", "help": "its name in the catalog"},
+    "--database": {"default": catalog.DEFAULT_DATABASE, "help": "its name in the catalog"},
     "--schema-version": {"type": int, "default": catalog.BASE_VERSION, "help": "apply schema steps up to this one"},
     "--split-by-source": {"action": "store_true", "help": "in a new warehouse, keep each file's rows apart"},
     "source": {"help": "the folder of monthly files and the zone lookup"},
@@ -75,74 +40,163 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "query": {"help": "a SELECT over trips, taxi_zones, report_trips and the ten datasets"},
     "--parameters": {"type": json.loads, "help": "a JSON object with values for the :name markers"},
+    "name": {"choices": all_jobs(), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "the folder of input tables"},
     "--show": {"type": int, "default": 50, "help": "the rows of a result table to print"},
     "--output": {"help": "write a result table to this new Parquet folder instead"},
 }
+_WAREHOUSE = ("root", "--database", "--schema-version", "--split-by-source")
+_PERIOD = ("--start", "--end")
+_TABLE_RESULT = ("--show", "--output")
 
+_COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
-def build_parser() -> ArgumentParser:
-    """All commands. Parsed arguments have `run(spark, args)`, which returns the command's result."""
-    parser = ArgumentParser(prog="cabstand", description="Load, audit and report on monthly taxi trip files.")
-    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, summary: str, arguments: Sequence[str], run: Callable) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        for argument in (*arguments, "--show", "--output"):
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
-        subparser.set_defaults(run=run)
-        return subparser
-
-    def on_warehouse(name: str, summary: str, arguments: Sequence[str], run: Callable) -> None:
-        arguments = ["root", *arguments, "--database", "--schema-version", "--split-by-source"]
-        command(name, summary, arguments, lambda spark, args: run(_open(spark, args), args))
-
-    months, period = ["source", "first", "last"], ["--start", "--end"]
-    on_warehouse("set-up", "create what is absent, then verify the tables", [], lambda w, a: table_health(w))
-    on_warehouse(
-        "run",
-        "load zones and all months, and publish the reports",
-        ["source", *period],
-        lambda w, a: files_to_reports(w, a.source, _period(a)),
-    )
-    on_warehouse(
-        "load-month",
-        "drop one pickup month and insert its file",
-        ["source", "interval_start"],
-        lambda w, a: loads.load_month(w, a.source, a.interval_start),
-    )
-    on_warehouse(
-        "catch-up", "load-month for a range of months", months, lambda w, a: loads.catch_up(w, a.source, a.first, a.last)
-    )
-    on_warehouse(
-        "backfill", "load a range, setting strays aside", months, lambda w, a: loads.backfill(w, a.source, a.first, a.last)
-    )
-    on_warehouse("load-new", "load the files not stored yet", ["source"], lambda w, a: loads.load_new_months(w, a.source))
-    on_warehouse("resume", "load the months that the run log has not finished", ["source"], lambda w, a: resume(w, a.source))
-    on_warehouse("reload", "replace source months with their newest revision", ["source", "months"], _reload)
-    on_warehouse("watch", "apply files and corrections as they appear", ["source", "--every"], _watch)
-    on_warehouse("refresh-zones", "replace the zones with the lookup", ["source"], lambda w, a: refresh_zones(w, a.source))
-    on_warehouse("drop-month", "remove one pickup month", ["month"], lambda w, a: upkeep.drop_pickup_month(w, a.month))
-    on_warehouse("compact", "merge the small files of the trip table", [], lambda w, a: upkeep.compact_trips(w))
-    on_warehouse("publish", "store the ten datasets and sixteen charts", period, _publish)
-    on_warehouse("sql", "answer an ad-hoc query", ["query", "--parameters", *period], _sql)
-
-    command(
-        "drift",
-        "list how files depart from the declared schema",
-        ["source"],
-        lambda spark, args: schema_drift(spark, current_files(spark, args.source)),
-    )
-    jobs = all_jobs()
-    command(
-        "job", "run a job on a folder of input tables", ["data_dir"], lambda spark, args: jobs[args.name](spark, args.data_dir)
-    ).add_argument("name", choices=jobs, metavar="name", help=", ".join(jobs))
-    return parser
+def _command(name: str, *arguments: str) -> Callable[[Callable], Callable]:
+    """Register a function of a session and parsed arguments. Its docstring is the command's help."""
+
+    def register(run: Callable) -> Callable:
+        _COMMANDS[name] = run, arguments
+        return run
+
+    return register
+
+
+def _warehouse_options(args: Namespace) -> dict[str, object]:
+    layout = catalog.BY_PICKUP_AND_SOURCE_MONTH if args.split_by_source else catalog.BY_PICKUP_MONTH
+    return {"database": args.database, "version": args.schema_version, "layout": layout}
+
+
+def _open(spark: SparkSession, args: Namespace) -> catalog.Warehouse:
+    return catalog.open_warehouse(spark, args.root, **_warehouse_options(args))
+
+
+@_command("set-up", *_WAREHOUSE, *_TABLE_RESULT)
+def _set_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Create what is absent, then verify the tables."""
+    return table_health(_open(spark, args))
+
+
+@_command("run", *_WAREHOUSE, "source", *_PERIOD)
+def _run(spark: SparkSession, args: Namespace) -> RunReport:
+    """Set up, load the zones and all months, and publish the reports."""
+    return files_to_reports(spark, args.source, args.root, Period(args.start, args.end), **_warehouse_options(args))
+
+
+@_command("load-month", *_WAREHOUSE, "source", "interval_start")
+def _load_month(spark: SparkSession, args: Namespace) -> int:
+    """Drop one pickup month, insert its file and count the month."""
+    return loads.load_month(_open(spark, args), args.source, args.interval_start)
+
+
+@_command("catch-up", *_WAREHOUSE, "source", "first", "last")
+def _catch_up(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Do as load-month for a range of months."""
+    return loads.catch_up(_open(spark, args), args.source, args.first, args.last)
+
+
+@_command("backfill", *_WAREHOUSE, "source", "first", "last")
+def _backfill(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Load a range of files, setting their strays aside."""
+    return loads.backfill(_open(spark, args), args.source, args.first, args.last)
+
+
+@_command("load-new", *_WAREHOUSE, "source")
+def _load_new(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Load the files that are not stored yet."""
+    return loads.load_new_months(_open(spark, args), args.source)
+
+
+@_command("resume", *_WAREHOUSE, "source")
+def _resume(spark: SparkSession, args: Namespace) -> list[MonthOutcome]:
+    """Load the months that the run log does not show as finished."""
+    return resume(_open(spark, args), args.source)
+
+
+@_command("reload", *_WAREHOUSE, "source", "months")
+def _reload(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Replace source months with their newest revision."""
+    files = current_files(spark, args.source, args.months)
+    if missing := sorted(set(args.months) - {file.month for file in files}):
+        raise FileNotFoundError(f"{args.source} has no file for {missing}.")
+    return loads.reload_files(_open(spark, args), files)
+
+
+@_command("watch", *_WAREHOUSE, "source", "--every", *_TABLE_RESULT)
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply files and corrections as they appear in a folder."""
+    layouts = list(group_by_layout(spark, current_files(spark, args.source)))
+    if len(layouts) != 1:
+        raise ValueError(f"A watched folder must hold files of one layout; {args.source} has {len(layouts)}.")
+    warehouse = _open(spark, args)
+    apply_revisions(warehouse, stream_files(spark, args.source, layouts[0]), args.every).awaitTermination()
+    return table_health(warehouse)
+
+
+@_command("refresh-zones", *_WAREHOUSE, "source")
+def _refresh_zones(spark: SparkSession, args: Namespace) -> ZoneReport:
+    """Replace the zones with the lookup file."""
+    return refresh_zones(_open(spark, args), args.source)
+
+
+@_command("drop-month", *_WAREHOUSE, "month")
+def _drop_month(spark: SparkSession, args: Namespace) -> None:
+    """Remove one pickup month."""
+    upkeep.drop_pickup_month(_open(spark, args), args.month)
+
+
+@_command("compact", *_WAREHOUSE, *_TABLE_RESULT)
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of the trip table."""
+    return upkeep.compact_trips(_open(spark, args))
+
+
+@_command("recover", *_WAREHOUSE)
+def _recover(spark: SparkSession, args: Namespace) -> list[str]:
+    """Finish changes that a stopped job left half published, and list the tables concerned."""
+    warehouse = _open(spark, args)
+    return [table.name for table in (warehouse.trips, warehouse.zones) if table.recover()]
+
+
+@_command("publish", *_WAREHOUSE, *_PERIOD)
+def _publish(spark: SparkSession, args: Namespace) -> list[str]:
+    """Store the ten datasets and sixteen charts."""
+    warehouse = _open(spark, args)
+    datasets = publish_datasets(warehouse, warehouse.scan_trips(Period(args.start, args.end)))
+    return [*datasets, *publish_charts(warehouse)]
+
+
+@_command("sql", *_WAREHOUSE, "query", "--parameters", *_PERIOD, *_TABLE_RESULT)
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer an ad-hoc query."""
+    warehouse = _open(spark, args)
+    register_views(warehouse.trips.read(), warehouse.scan_trips(Period(args.start, args.end)), warehouse.zones.read())
+    return run_sql(spark, args.query, args.parameters)
+
+
+@_command("drift", "source", *_TABLE_RESULT)
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List how monthly files depart from the declared schema."""
+    return schema_drift(spark, current_files(spark, args.source))
+
+
+@_command("job", "name", "data_dir", *_TABLE_RESULT)
+def _job(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made job on a folder of input tables."""
+    return all_jobs()[args.name](spark, args.data_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print or write its result."""
-    args = build_parser().parse_args(argv)
+    parser = ArgumentParser(prog="cabstand", description="Load, audit and report on monthly taxi trip files.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    args = parser.parse_args(argv)
     result = args.run(build_session(), args)
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)

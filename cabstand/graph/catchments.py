@@ -33,9 +33,7 @@ def link_components(links: DataFrame) -> DataFrame:
     component. Every zone looks twice as far ahead at each step, until its far end is on that cycle and has
     seen all of it; the cycle's smallest id then names the component.
     """
-    walks = materialize(
-        links.selectExpr("*", "coalesce(linked_to, locationid) AS far_end", "locationid AS lowest", "locationid AS cycle")
-    )
+    walks = materialize(links.selectExpr("*", "coalesce(linked_to, locationid) AS far_end", "locationid AS lowest"))
     while True:
         ahead = walks.selectExpr("locationid AS far_end", "far_end AS further", "lowest AS lowest_ahead")
         walks = materialize(
@@ -46,7 +44,9 @@ def link_components(links: DataFrame) -> DataFrame:
         neighbours = walks.selectExpr("locationid AS linked_to", "cycle AS neighbours_cycle")
         if walks.join(neighbours, "linked_to").where("cycle != neighbours_cycle").isEmpty():
             break
-    components = walks.groupBy("cycle").agg(F.min("locationid").alias("catchment"), F.count("*").alias("catchment_zones"))
+    components = walks.groupBy("cycle").agg(
+        F.min("locationid").alias("catchment"), F.count("*").alias("catchment_zones")
+    )
     return walks.join(components, "cycle").select(*links.columns, "catchment", "catchment_zones")
 
 

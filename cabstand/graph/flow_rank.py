@@ -12,50 +12,66 @@ _STEPS_PER_CHECK = 12
 _EDGES_PER_TASK = 200_000
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Every zone's `pickups`, `dropoffs` and `score`, with the scores' errors summing to under `tolerance`.
+def _edges(trips: DataFrame, damping: float) -> DataFrame:
+    """Each route's `trips`, its origin's `pickups`, and the chance that a cab there has `followed` it.
 
-    With probability `damping` the cab takes one of its zone's trips; otherwise, or if there is none, it
-    jumps to any zone.
+    An empty loop at both ends of each route keeps zones that nobody enters or leaves in every step.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"Damping must be at least 0 and below 1, not {damping}.")
-    # An empty loop at both ends of each route keeps zones that nobody enters or leaves in every step.
-    with_loops = "stack(3, src, dst, count, src, src, 0L, dst, dst, 0L) AS (src, dst, trips)"
-    edges = materialize(
+    return (
         trips.groupBy(F.col("pulocationid").alias("src"), F.col("dolocationid").alias("dst"))
         .count()
-        .selectExpr(with_loops)
+        .selectExpr("stack(3, src, dst, count, src, src, 0L, dst, dst, 0L) AS (src, dst, trips)")
         .groupBy("src", "dst")
         .agg(F.sum("trips").alias("trips"))
         .withColumn("pickups", F.sum("trips").over(Window.partitionBy("src")))
         .withColumn("followed", F.expr(f"{damping}D * trips / greatest(pickups, 1)"))
     )
-    tasks = edges.count() // _EDGES_PER_TASK + 1
-    edges = broadcast_if_small(edges)
 
-    def step(ranks: DataFrame, *extras: Column) -> DataFrame:
-        walks = ranks.coalesce(tasks).selectExpr("zone AS src", "score", "jump").join(edges, "src")
-        return walks.groupBy(zone).agg(*arrivals, *extras)
 
-    zone = F.col("dst").alias("zone")
+def _traffic() -> list[Column]:
+    """A zone's pickups and dropoffs, as aggregates over the edges into it."""
+    return [F.expr("max(pickups) FILTER (WHERE src = dst) AS pickups"), F.expr("sum(trips) AS dropoffs")]
+
+
+def _walk(ranks: DataFrame, edges: DataFrame, jump: float, tasks: int) -> DataFrame:
+    """Take several steps in which `jump` lands on every zone. `previous` is the score before the last one."""
+    zone = F.expr("dst AS locationid")
     arrivals = [F.expr("sum(followed * score) + max(jump) AS score"), F.expr("max(jump) AS jump")]
-    traffic = [F.expr("max(pickups) FILTER (WHERE src = dst) AS pickups"), F.sum("trips").alias("dropoffs")]
-    previous = F.expr("max(score) FILTER (WHERE src = dst) AS previous")
 
-    ranks, jump = materialize(edges.groupBy(zone).agg(*traffic).selectExpr("*", "1D AS score", "0D AS previous")), 0.0
+    def step(before: DataFrame, *extras: Column) -> DataFrame:
+        leaving = before.coalesce(tasks).selectExpr("locationid AS src", "score", "jump")
+        return leaving.join(edges, "src").groupBy(zone).agg(*arrivals, *extras)
+
+    ranks = ranks.withColumn("jump", F.lit(jump))
+    for _ in range(_STEPS_PER_CHECK - 1):
+        ranks = step(ranks)
+    return step(ranks, F.expr("max(score) FILTER (WHERE src = dst) AS previous"), *_traffic())
+
+
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Every zone's `pickups`, `dropoffs` and `score`, with the scores' errors summing to under `tolerance`.
+
+    With probability `damping` the cab takes one of its zone's trips; otherwise, or if there is none, it
+    jumps to any zone.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError(f"Damping must be at least 0 and below 1, not {damping}.")
+    edges = materialize(_edges(trips, damping))
+    ranks = materialize(
+        edges.groupBy(F.expr("dst AS locationid")).agg(*_traffic()).selectExpr("*", "1D AS score", "0D AS previous")
+    )
+    tasks, edges = edges.count() // _EDGES_PER_TASK + 1, broadcast_if_small(edges)
+
+    jump = 0.0
     while True:
-        size, total, stuck, change = ranks.selectExpr(
+        zones, total, stuck, change = ranks.selectExpr(
             "count(*)", "sum(score)", "sum(if(pickups = 0, score, 0))", "sum(abs(score - previous))"
         ).first()
-        if not size:
+        if not zones:
             break
         # Jumps are spread evenly, so their mass only scales the result and may stay fixed between checks.
-        last_jump, jump = jump, ((1 - damping) * total + damping * stuck) / size
-        if (change + size * abs(jump - last_jump)) / (1 - damping) < tolerance * total:
+        last_jump, jump = jump, ((1 - damping) * total + damping * stuck) / zones
+        if (change + zones * abs(jump - last_jump)) / (1 - damping) < tolerance * total:
             break
-        ranks = ranks.withColumn("jump", F.lit(jump))
-        for _ in range(_STEPS_PER_CHECK - 1):
-            ranks = step(ranks)
-        ranks = materialize(step(ranks, previous, *traffic))
-    return ranks.select(F.col("zone").alias("locationid"), "pickups", "dropoffs", (F.col("score") / total).alias("score"))
+        ranks = materialize(_walk(ranks, edges, jump, tasks))
+    return ranks.select("locationid", "pickups", "dropoffs", (F.col("score") / total).alias("score"))

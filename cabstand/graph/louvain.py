@@ -31,8 +31,8 @@ def _louvain(src, dst, weight, share, groups, random) -> np.ndarray:
     while True:
         groups = _move_nodes(src, dst, weight, share, groups, random)
         order, size = np.argsort(groups[src], kind="stable"), groups.max() + 1
-        contracted = groups[src][order], groups[dst][order], weight[order], np.bincount(groups, share)
-        merged = _move_nodes(*contracted, np.arange(size), random)
+        coarse = groups[src][order], groups[dst][order], weight[order], np.bincount(groups, share)
+        merged = _move_nodes(*coarse, np.arange(size), random)
         if merged.max() + 1 == size:
             return groups
         groups = merged[groups]

@@ -46,4 +46,6 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
         best = [F.min(name).alias(name) for name in ("cost", "direct_seconds")]
         paths = materialize(paths.union(extended).groupBy(*ROUTE).agg(*best))
         reach *= 2
-    return paths.selectExpr(*ROUTE, f"cost div {_SECOND} AS best_seconds", f"int(cost % {_SECOND}) AS legs", "direct_seconds")
+    return paths.selectExpr(
+        *ROUTE, f"cost div {_SECOND} AS best_seconds", f"int(cost % {_SECOND}) AS legs", "direct_seconds"
+    )

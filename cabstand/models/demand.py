@@ -34,7 +34,9 @@ def zone_days(trips: DataFrame, known_before: date, period: Period = REPORT_PERI
     Beside `actual_trips` it holds `last_week_trips` and trailing means of the zone and of the whole city, none
     of which look at the day itself or later.
     """
-    counts = materialize(trips.groupBy("pulocationid", F.to_date(PICKUP).alias("trip_date")).agg(F.count("*").alias("trips")))
+    counts = materialize(
+        trips.groupBy("pulocationid", F.to_date(PICKUP).alias("trip_date")).agg(F.count("*").alias("trips"))
+    )
     city = fill_days(counts.groupBy("trip_date").agg(F.sum("trips").alias("trips")), [], period)
     zone = Window.partitionBy("pulocationid").orderBy("trip_date")
     known = (
@@ -59,10 +61,8 @@ def _with_features(days: DataFrame) -> DataFrame:
     share = "coalesce(try_divide(level, city_28), 0)"
     recent = ["level", "zone_1", "zone_7", "zone_28", f"{share} * city_1"]
     weekdays = [f"if(weekday(trip_date) = {weekday}, {share} * city_7, 0)" for weekday in range(7)]
-    return (
-        days.withColumn("level", F.expr(f"least(greatest({long_run}, zone_28 - {noise}), zone_28 + {noise})"))
-        .withColumn("features", array_to_vector(F.expr(f"array({', '.join(recent + weekdays)})")))
-    )
+    days = days.withColumn("level", F.expr(f"least(greatest({long_run}, zone_28 - {noise}), zone_28 + {noise})"))
+    return days.withColumn("features", array_to_vector(F.array(*map(F.expr, recent + weekdays))))
 
 
 def train(days: DataFrame, path: str) -> None:

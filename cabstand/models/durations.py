@@ -26,8 +26,11 @@ def _with_traffic_hour(trips: DataFrame) -> DataFrame:
 
 
 def _with_geography(routes: DataFrame, zones: DataFrame) -> DataFrame:
-    routes = with_zone(with_zone(routes, zones, "pulocationid", origin="borough"), zones, "dolocationid", goal="borough")
-    return routes.selectExpr("*", "concat(origin, ' to ', goal) AS boroughs", "double(pulocationid = dolocationid) AS same_zone")
+    routes = with_zone(routes, zones, "pulocationid", origin="borough")
+    routes = with_zone(routes, zones, "dolocationid", destination="borough")
+    return routes.selectExpr(
+        "*", "concat(origin, ' to ', destination) AS boroughs", "double(pulocationid = dolocationid) AS same_zone"
+    )
 
 
 def train(trips: DataFrame, zones: DataFrame, path: str) -> None:

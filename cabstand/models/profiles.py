@@ -41,7 +41,7 @@ def _assign_clusters(profiles: DataFrame, clusters: int, restarts: int) -> DataF
     )
 
     def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
-        model = KMeans(k=clusters, seed=seed, tol=0, maxIter=1000).fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1000).fit(points)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
 
     return min(run_concurrently(profiles.sparkSession, fit, range(restarts)))[-1].transform(points)
@@ -61,7 +61,8 @@ def train(profiles: DataFrame, path: str, clusters: int = 4, restarts: int = 8)
 
 def predict(profiles: DataFrame, path: str) -> DataFrame:
     """Add the `cluster_id` of the nearest saved mean profile, and the `squared_distance` to it."""
-    means = profiles.sparkSession.read.parquet(path).agg(F.collect_list(F.struct("cluster_id", "mean_profile"))).scalar()
+    clusters = profiles.sparkSession.read.parquet(path)
+    means = clusters.agg(F.collect_list(F.struct("cluster_id", "mean_profile"))).scalar()
     distance = "aggregate(zip_with(profile, mean.mean_profile, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d)"
     nearest = f"array_min(transform(means, mean -> struct({distance} AS squared_distance, mean.cluster_id)))"
     return (

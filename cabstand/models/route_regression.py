@@ -20,7 +20,9 @@ from cabstand.scratch import materialize
 from cabstand.session import run_concurrently
 
 
-def train(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str], route_prior: float, path: str) -> None:
+def train(
+    examples: DataFrame, categories: Sequence[str], numbers: Sequence[str], route_prior: float, path: str
+) -> None:
     """Fit and save the model. Each example stands for `trips` trips, and `label` is their mean logarithm.
 
     Examples with equal features are averaged into one weighted cell. Least squares gives the same fit, and the
@@ -29,7 +31,8 @@ def train(examples: DataFrame, categories: Sequence[str], numbers: Sequence[str]
     features = [*categories, *numbers]
 
     def cells_by(*keys: str) -> DataFrame:
-        return examples.groupBy(*keys).agg(F.expr("sum(label * trips) / sum(trips) AS label"), F.expr("sum(trips) AS trips"))
+        mean_label = F.expr("sum(label * trips) / sum(trips) AS label")
+        return examples.groupBy(*keys).agg(mean_label, F.sum("trips").alias("trips"))
 
     cells = materialize(cells_by(*features))
     ridge = LinearRegression(weightCol="trips", regParam=0.5 / training_weight(cells), standardization=False)

@@ -40,7 +40,8 @@ def train(trips: DataFrame, path: str) -> None:
         .groupBy(*_CATEGORIES, *_NUMBERS, F.expr("double(generous) AS label"))
         .agg(F.count("*").alias("trips"))
     )
-    logistic = LogisticRegression(weightCol="trips", regParam=5 / training_weight(cells), standardization=False, tol=1e-4)
+    penalty = 5 / training_weight(cells)
+    logistic = LogisticRegression(weightCol="trips", regParam=penalty, standardization=False, tol=1e-4)
     Pipeline(stages=[*encoding_stages(_CATEGORIES, _NUMBERS), logistic]).fit(cells).save(path)
 
 

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
 
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.plans.loads import LoadReport, reload_files
 from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.reports.publish import publish_charts, publish_datasets
 from cabstand.sources.monthly_files import current_files
-from cabstand.warehouse.catalog import Warehouse
+from cabstand.warehouse.catalog import Warehouse, open_warehouse
 
 
 @dataclass(frozen=True)
 class RunReport:
+    """What a run loaded into its warehouse, and the names of the tables that it published there."""
+
+    warehouse: Warehouse = field(repr=False)
     zones: ZoneReport
     trips: LoadReport
     published: list[str]
 
 
-def files_to_reports(warehouse: Warehouse, source: str, period: Period = REPORT_PERIOD) -> RunReport:
-    """Refresh the zones, store and count the newest revision of every month, and publish datasets and charts.
+def files_to_reports(
+    spark: SparkSession, source: str, root: str, period: Period = REPORT_PERIOD, **options
+) -> RunReport:
+    """Set up the warehouse at `root`, load the folder `source` into it, and publish datasets and charts.
 
-    Each step replaces its own earlier output, so running twice is the same as running once.
+    The newest revision of every month is stored and counted against its file. Each step replaces its own
+    earlier output, so running twice is the same as running once. `options` are those of `open_warehouse`.
     """
+    warehouse = open_warehouse(spark, root, **options)
     zones = refresh_zones(warehouse, source)
-    trips = reload_files(warehouse, current_files(warehouse.spark, source))
+    trips = reload_files(warehouse, current_files(spark, source))
     datasets = publish_datasets(warehouse, warehouse.scan_trips(period))
-    return RunReport(zones, trips, [*datasets, *publish_charts(warehouse)])
+    return RunReport(warehouse, zones, trips, [*datasets, *publish_charts(warehouse)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import month_key
@@ -34,24 +35,25 @@ def run_log(warehouse: Warehouse) -> StoredTable:
     return warehouse.table_for("load_runs", RUN_LOG_COLUMNS)
 
 
+def _history(attempts: DataFrame) -> dict[int, Row]:
+    """One row per attempted month. It is `done` if the attempt that started last succeeded."""
+    months = attempts.groupBy(month_key("data_interval_start").alias("month")).agg(
+        F.count("*").alias("attempts"),
+        F.expr("max_by(run_state, struct(started_at, attempt_id)) <=> 'success' AS done"),
+        F.max("attempt_id").alias("last_id"),
+        F.max("started_at").alias("last_start"),
+    )
+    return {row.month: row for row in months.collect()}
+
+
 def resume(warehouse: Warehouse, source: str) -> list[MonthOutcome]:
     """Load every file in `source` whose latest attempt did not succeed, replacing what it left behind.
 
     Finished months are not read. The new successes are logged, so a further restart does nothing.
     """
     attempts, started = run_log(warehouse), datetime.now()
-    history = {
-        row.month: row
-        for row in attempts.read()
-        .groupBy(month_key("data_interval_start").alias("month"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.expr("max_by(run_state, struct(started_at, attempt_id)) <=> 'success' AS done"),
-            F.max("attempt_id").alias("last_id"),
-            F.max("started_at").alias("last_start"),
-        )
-        .collect()
-    }
+    attempts.recover()
+    history = _history(attempts.read())
 
     def outcome(month: int) -> MonthOutcome:
         if month not in history:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from cabstand.schema import ZONE_FIELDS, conform
-from cabstand.scratch import materialize
+from cabstand.scratch import temporarily_materialized
 from cabstand.sources.zone_lookup import read_lookup
 from cabstand.warehouse.catalog import Warehouse
 
@@ -20,6 +20,6 @@ class ZoneReport:
 
 def refresh_zones(warehouse: Warehouse, source: str) -> ZoneReport:
     """Replace all zones with the lookup in the folder `source`. The old rows stay if it cannot be read."""
-    lines = materialize(read_lookup(warehouse.spark, source))
-    warehouse.zones.replace_all(conform(lines.where("accepted"), ZONE_FIELDS).orderBy("locationid"))
-    return ZoneReport(*lines.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first())
+    with temporarily_materialized(read_lookup(warehouse.spark, source)) as lines:
+        warehouse.zones.replace_all(conform(lines.where("accepted"), ZONE_FIELDS).orderBy("locationid"))
+        return ZoneReport(*lines.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first())

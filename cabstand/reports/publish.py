@@ -46,6 +46,8 @@ def refresh_monthly_trips(warehouse: Warehouse, files: DataFrame, period: Period
     )
     shares = warehouse.table_for("monthly_trips_by_file", fresh)
     dataset = warehouse.table_for("current_monthly_trips", monthly_trips(fresh))
+    for table in (dataset, shares):
+        table.recover()
 
     outdated = shares.read().join(fresh, "source_month", "left_semi")
     touched = materialize(outdated.unionByName(fresh).selectExpr("trip_date AS month").dropna().distinct())

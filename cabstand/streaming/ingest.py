@@ -13,12 +13,10 @@ from cabstand.schema import EPOCH, PICKUP, TRIP_COLUMNS, TRIP_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.streaming.sinks import start_stream
 from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, Warehouse
-from cabstand.warehouse.table import StoredTable
 
 
 def ingest(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Conform every row of a stream and append it to the trip table."""
-    warehouse.trips.recover()
 
     def append(batch: DataFrame, name: str) -> None:
         warehouse.trips.append(batch, once=name)
@@ -26,18 +24,15 @@ def ingest(warehouse: Warehouse, trips: DataFrame, interval: str | None = None)
     return start_stream(warehouse, "ingest", warehouse.as_stored(trips), append, interval)
 
 
-def unique_trips(warehouse: Warehouse) -> StoredTable:
-    """The output of `pass_first_copies`. Rows are kept as delivered, since conforming can make two alike."""
-    return warehouse.table_for("unique_trips", f"{ddl(TRIP_FIELDS)}, pickup_month int", BY_PICKUP_MONTH, TRIP_ORDER)
-
-
 def pass_first_copies(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each distinct row of a stream to `unique_trips` once, however far apart its copies arrive.
 
     Streaming state would have to hold every trip ever seen, so the table itself is the memory. Copies share
-    their pickup, so a batch is compared only with the stored months that it has pickups in.
+    their pickup, so a batch is compared only with the stored months that it has pickups in. Rows are kept as
+    delivered, since conforming can make two different ones alike.
     """
-    table = unique_trips(warehouse)
+    table = warehouse.table_for("unique_trips", f"{ddl(TRIP_FIELDS)}, pickup_month int", BY_PICKUP_MONTH, TRIP_ORDER)
+    table.recover()
 
     def append_unseen(batch: DataFrame, name: str) -> None:
         seen = table.read_partitions(table.partitions_of(batch) if table.partitions() else [])
@@ -58,7 +53,7 @@ def apply_revisions(warehouse: Warehouse, files: DataFrame, interval: str | None
     """Keep the highest `revision` of each `source_month` in the trip table, from whole files in any order."""
     columns = "source_month int, revision int"
     applied = warehouse.table_for("applied_revisions", columns)
-    warehouse.trips.recover()
+    applied.recover()
 
     def highest(rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy("source_month").max("revision").collect())
@@ -94,8 +89,6 @@ class LateRowMonitor:
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Judge a stream of whole files that arrive in ascending `source_month`, any number at a time."""
-        for table in (self.accepted, self.diverted, self.cutoffs):
-            table.recover()
         return start_stream(self.warehouse, "late_rows", files, self._route, interval)
 
     def summary(self) -> DataFrame:

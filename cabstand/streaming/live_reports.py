@@ -22,6 +22,11 @@ from cabstand.warehouse.catalog import Warehouse
 
 MAX_SPELL_GAP_SECONDS = 900
 
+_BOARD_COLUMNS = (
+    "place int, pulocationid bigint, dolocationid bigint, pickup_zone string, dropoff_zone string, "
+    "trip_count bigint, avg_fare double"
+)
+
 
 def track_daily_revenue(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Upsert the dates whose trips, revenue or tips have changed into `live_daily_revenue`."""
@@ -33,12 +38,10 @@ def track_daily_revenue(warehouse: Warehouse, trips: DataFrame, interval: str |
     )
     table = warehouse.table_for("live_daily_revenue", days, partition_by=["year"], sort_by=["trip_date"])
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "trip_date", "left_anti").unionByName(changed)
+    def upsert(batch: DataFrame, name: str) -> None:
+        merge_batch(table, batch, name, lambda stored, new: stored.join(new, "trip_date", "left_anti").unionByName(new))
 
-    return start_stream(
-        warehouse, "daily_revenue", days, lambda batch, name: merge_batch(table, batch, name, upsert), interval, "update"
-    )
+    return start_stream(warehouse, "daily_revenue", days, upsert, interval, "update")
 
 
 def track_top_routes(
@@ -47,6 +50,7 @@ def track_top_routes(
     """Replace `live_top_routes`, the board of the busiest routes with their zone names, after every batch."""
     routes = to_facts(trips).groupBy(*ROUTE).agg(*measures("trip_count", "avg_fare"))
     names = one_row_per_zone(zones.select("locationid", "zone_name"))
+    table = warehouse.table_for("live_top_routes", _BOARD_COLUMNS, sort_by=["place"])
 
     def replace_board(all_routes: DataFrame, _: str) -> None:
         board = first_rows(all_routes, [SortKey("trip_count", descending=True), *map(SortKey, ROUTE)], places)
@@ -54,16 +58,15 @@ def track_top_routes(
         board = with_zone(board, names, "dolocationid", dropoff_zone="zone_name")
         table.replace_all(board)
 
-    columns = (
-        "place int, pulocationid bigint, dolocationid bigint, pickup_zone string, dropoff_zone string, "
-        "trip_count bigint, avg_fare double"
-    )
-    table = warehouse.table_for("live_top_routes", columns, sort_by=["place"])
     return start_stream(warehouse, "top_routes", routes, replace_board, interval, "complete")
 
 
 def track_zone_demand(
-    warehouse: Warehouse, trips: DataFrame, length: str = "1 hour", every: str = "30 minutes", interval: str | None = None
+    warehouse: Warehouse,
+    trips: DataFrame,
+    length: str = "1 hour",
+    every: str = "30 minutes",
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep trips and revenue per pickup zone and sliding window in `live_zone_demand`."""
     trips, keys = trips.select(PICKUP, "pulocationid", "total_amount"), ["window_start", "pulocationid"]

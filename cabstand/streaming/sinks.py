@@ -36,6 +36,7 @@ def merge_batch(
     table: StoredTable, batch: DataFrame, name: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Replace the partitions that a batch touches with `combine(their rows, the batch)`, at most once."""
+    table.recover()
     with temporarily_materialized(batch) as fresh:
         if touched := table.partitions_of(fresh):
             table.write(combine(table.read_partitions(touched), fresh), replacing=touched, once=name)

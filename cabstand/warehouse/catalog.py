@@ -16,6 +16,8 @@ from cabstand.session import run_concurrently
 from cabstand.sources.storage import StoragePath
 from cabstand.warehouse.table import StoredTable
 
+DEFAULT_DATABASE = "taxi"
+
 # The two ways to divide the trip table. The first gives the fewest files. The second also keeps the
 # rows of each monthly file apart, so that replacing a file rewrites no row of any other.
 BY_PICKUP_MONTH = ("pickup_month",)
@@ -47,7 +49,6 @@ class Warehouse:
         """A further table with the columns of a DataFrame or of a DDL list, created empty if absent."""
         table = self._table(name, partition_by, sort_by)
         table.create(columns if isinstance(columns, str) else ddl([Field(*column) for column in columns.dtypes]))
-        table.recover()
         return table
 
     def read(self, name: str) -> DataFrame:
@@ -87,6 +88,7 @@ class Warehouse:
 
     def scan_trips(self, period: Period) -> DataFrame:
         """The stored trips of a period. Months outside it are pruned, which the time test alone cannot do."""
+        self.trips.require_complete()
         return self.trips.read().where(period.holds_month("pickup_month") & period.holds_pickup())
 
 
@@ -133,7 +135,7 @@ DISTRICT_FEE_VERSION = 4
 def open_warehouse(
     spark: SparkSession,
     root: str,
-    database: str = "taxi",
+    database: str = DEFAULT_DATABASE,
     version: int = BASE_VERSION,
     layout: Sequence[str] = BY_PICKUP_MONTH,
 ) -> Warehouse:
@@ -155,8 +157,6 @@ def open_warehouse(
         SCHEMA_STEPS[number](warehouse)
     if version > recorded:
         (versions / str(version)).write_text(",".join(layout))
-    for table in (warehouse.trips, warehouse.zones):
-        table.recover()
     return warehouse
 
 

@@ -64,7 +64,10 @@ def drop_pickup_month(spark: SparkSession, data_dir: str, month: int = 202301) -
 
 
 def scan_trip_period(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2021, 11, 15, 6), end: datetime = datetime(2022, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2021, 11, 15, 6),
+    end: datetime = datetime(2022, 3, 1),
 ) -> DataFrame:
     """The stored trips picked up from `start` until just before `end`, read from their own months only."""
     trips = _stored(spark, data_dir).scan_trips(Period(start, end))
@@ -95,7 +98,8 @@ def evolve_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalance_shards(spark: SparkSession, data_dir: str, shards: int = 2) -> DataFrame:
     """Spread all trips over `shards` folders, and show how evenly rows and the busiest zone fell."""
-    return shard_balance(write_shards(scratch_warehouse(spark), read_table(spark, data_dir, "trips_raw"), shards), shards)
+    table = write_shards(scratch_warehouse(spark), read_table(spark, data_dir, "trips_raw"), shards)
+    return shard_balance(table, shards)
 
 
 def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

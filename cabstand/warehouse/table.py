@@ -2,10 +2,10 @@
 
 New rows are written to a staging folder and checked there, so a failed job leaves the table as it
 was. A small plan is then recorded and the staged files take the place of the partitions that they
-replace. If the job stops after that point, `recover` finishes it from the plan.
+replace. If the job stops after that point, the table's next writer finishes it from the plan.
 
-Stored rows are only ever removed by Spark's own overwrite of a partition. A table has one writer at
-a time, and plain Parquet gives readers no snapshot while partitions are being swapped.
+Stored rows are only ever removed by Spark's own overwrite of a partition. A table must have one writer
+at a time, and plain Parquet gives readers no snapshot while partitions are being swapped.
 """
 
 from __future__ import annotations
@@ -29,6 +29,29 @@ MAX_ROWS_PER_FILE = 20_000_000
 SMALL_PARTITION_BYTES = 4 * 1024**2
 
 
+class IncompleteChangeError(RuntimeError):
+    """A change to the table is only partly published."""
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """A change whose rows are staged and checked. Once recorded, it is always carried through."""
+
+    staging: StoragePath
+    name: str
+    replacing: list[Partition]
+
+    def record(self) -> None:
+        (self.staging / "plan.json").write_text(json.dumps({"name": self.name, "replacing": self.replacing}))
+
+    @classmethod
+    def recorded_in(cls, staging: StoragePath) -> _Plan | None:
+        if not (staging / "plan.json").exists():
+            return None
+        found = json.loads((staging / "plan.json").read_text())
+        return cls(staging, found["name"], [tuple(partition) for partition in found["replacing"]])
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table `name` with its files at `location`. `work` holds its staged changes."""
@@ -79,14 +102,17 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **options) -> None:
         """Add `rows`. Here and below, `options` are those of `write`."""
+        self.recover()
         self.write(rows, **options)
 
     def replace_all(self, rows: DataFrame, **options) -> None:
         """Make `rows` the table's whole content."""
+        self.recover()
         self.write(rows, replacing=self.partitions(), **options)
 
     def replace_where(self, condition: Column, rows: DataFrame, **options) -> None:
         """Swap the stored rows that meet `condition` for `rows`, rewriting only partitions that hold any."""
+        self.recover()
         touched = self.partitions_of(self.read().where(condition)) if self.location.exists() else []
         if touched:
             rows = self.read_partitions(touched).where(~condition | condition.isNull()).unionByName(rows)
@@ -111,10 +137,11 @@ class StoredTable:
         `check` is given the staged files and stops the change by raising. A change named by `once` is
         skipped if it was made before. With `rebalance`, rows are brought together by partition and
         adaptive execution splits the large ones, so that files are of even size.
+
+        Call `recover` before working out the arguments from the table.
         """
-        if self.recover():
-            raise RuntimeError(f"An interrupted change to {self.name} has now been completed. Run this job again.")
-        if once and self.has_applied(once):
+        self.require_complete()
+        if once and self._applied_marker(once).exists():
             return
         schema = self.read().schema
         rows = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))
@@ -129,47 +156,54 @@ class StoredTable:
         except Exception:
             staging.remove()
             raise
-        (staging.path / "plan.json").write_text(json.dumps({"name": once or staging.name, "replacing": list(replacing)}))
-        self._publish(staging.path, once or staging.name, replacing)
+        plan = _Plan(staging.path, once or staging.name, list(replacing))
+        plan.record()
+        self._publish(plan)
         staging.remove()
 
-    def has_applied(self, change: str) -> bool:
-        """Whether the change of this name has been made."""
-        return (self.work / "applied" / change).exists()
-
     def recover(self) -> bool:
-        """Finish a change that stopped while being published. Returns whether there was one."""
-        for name in (self.work / "staged").names():
-            staging = self.work / "staged" / name
-            if (staging / "plan.json").exists():
-                plan = json.loads((staging / "plan.json").read_text())
-                if not self.has_applied(plan["name"]):
-                    self._publish(staging, plan["name"], [tuple(partition) for partition in plan["replacing"]])
-                    return True
-        return False
-
-    def _publish(self, staging: StoragePath, change: str, replacing: Collection[Partition]) -> None:
+        """Finish a change that stopped while being published, and say if there was one. For the writer only."""
+        if plan := self._unfinished_plan():
+            self._publish(plan)
+        return plan is not None
+
+    def require_complete(self) -> None:
+        """Fail rather than let a job work from a table that lacks some of its rows."""
+        if self._unfinished_plan():
+            raise IncompleteChangeError(f"{self.name} is partly changed. If its writer has stopped, recover it.")
+
+    def _applied_marker(self, change: str) -> StoragePath:
+        return self.work / "applied" / change
+
+    def _unfinished_plan(self) -> _Plan | None:
+        staged = self.work / "staged"
+        plans = (_Plan.recorded_in(staged / name) for name in staged.names())
+        return next((plan for plan in plans if plan and not self._applied_marker(plan.name).exists()), None)
+
+    def _publish(self, plan: _Plan) -> None:
         """Bring staged files into the table. Every step is safe to repeat."""
-        staged, small = staging / "rows", []
-        for number, partition in enumerate(replacing):
-            folder, emptied = self._folder(partition), staging / f"emptied-{number}"
+        staged, small = plan.staging / "rows", []
+        for number, partition in enumerate(plan.replacing):
+            folder, emptied = self._folder(partition), plan.staging / f"emptied-{number}"
+            new_files, old_files = staged / folder, self.location / folder
             if not emptied.exists():
-                if (staged / folder).exists() and (staged / folder).size() < SMALL_PARTITION_BYTES:
+                if new_files.exists() and new_files.size() < SMALL_PARTITION_BYTES:
                     small.append(folder)
                     continue
-                if (self.location / folder).exists():
+                if old_files.exists():
                     self._empty(partition)
                 emptied.write_text("")
-            if (staged / folder).exists():
-                (staged / folder).move_into(self.location / folder)
+            if new_files.exists():
+                new_files.move_into(old_files)
         if small:
             reader = self.spark.read.schema(self.read().schema).option("basePath", str(staged))
             writer = self._writer(reader.parquet(*(str(staged / folder) for folder in small)))
             writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.location), mode="overwrite")
-        if staged.exists() and self._folder(()) not in small:
+        # What is left adds to partitions that are not being replaced.
+        if staged.exists() and (self.partition_by or not plan.replacing):
             staged.move_into(self.location, leave=small)
         self._sync()
-        (self.work / "applied" / change).write_text("")
+        self._applied_marker(plan.name).write_text("")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if order := [*self.partition_by, *self.sort_by]:

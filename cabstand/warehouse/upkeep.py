@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schema import ROW_POSITION, TRIP_KEY
-from cabstand.scratch import materialize
+from cabstand.scratch import temporarily_materialized
 from cabstand.session import small_frame
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.inspection import rows_and_revenue
@@ -27,6 +27,7 @@ def pickup_partitions(warehouse: Warehouse, months: Collection[int]) -> list[Par
 
 def drop_pickup_month(warehouse: Warehouse, month: int) -> None:
     """Remove every trip picked up in a YYYYMM month, whichever file brought it. An absent month is no error."""
+    warehouse.trips.recover()
     warehouse.trips.drop(pickup_partitions(warehouse, [month]))
 
 
@@ -37,35 +38,36 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     stored rows. The key includes the pickup, so only pickup months with corrections are rewritten.
     Returns their `updated_rows` and `inserted_rows`.
     """
-    trips, key = warehouse.trips, ["pickup_month", *TRIP_KEY]
+    trips, key, file = warehouse.trips, ["pickup_month", *TRIP_KEY], ["source_month", "revision"]
+    trips.recover()
     corrections = warehouse.as_stored(corrections, keep=["revision"])
-    latest = materialize(
-        corrections.groupBy(*key, "source_month", "revision")
+    last_files = (
+        corrections.groupBy(*key, *file)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
-        .agg(F.expr("max(struct(source_month, revision, copies)) AS file"))
-        .select(*key, "file.*")
+        .agg(F.max(F.struct(*file, "copies")).alias("last"))
+        .select(*key, "last.*")
     )
-    lookup = broadcast_if_small(latest)
-    merged = dict(latest.groupBy("pickup_month").sum("copies").collect())
-    touched = pickup_partitions(warehouse, merged)
-    stored = trips.read_partitions(touched)
-    known = stored.join(lookup, key).select(*key, "copies").distinct()
-    updated = dict(known.groupBy("pickup_month").sum("copies").collect())
-
-    winners = corrections.join(lookup, [*key, "source_month", "revision"], "left_semi").drop("revision")
-    trips.write(stored.join(lookup, key, "left_anti").unionByName(winners), replacing=touched)
+    with temporarily_materialized(last_files) as corrected_keys:
+        merged = dict(corrected_keys.groupBy("pickup_month").sum("copies").collect())
+        touched = pickup_partitions(warehouse, merged)
+        stored, lookup = trips.read_partitions(touched), broadcast_if_small(corrected_keys)
+        known = stored.join(lookup, key).select(*key, "copies").distinct()
+        updated = dict(known.groupBy("pickup_month").sum("copies").collect())
+
+        winners = corrections.join(lookup, [*key, *file], "left_semi").drop("revision")
+        trips.write(stored.join(lookup, key, "left_anti").unionByName(winners), replacing=touched)
     counts = [(month, updated.get(month, 0), rows - updated.get(month, 0)) for month, rows in merged.items()]
     return small_frame(warehouse.spark, counts, "pickup_month int, updated_rows bigint, inserted_rows bigint")
 
 
-def spread_over_tasks(rows: DataFrame, keys: Sequence[str], tasks: Mapping[Partition, int], position: Column) -> DataFrame:
-    """Give each value of the integer `keys` its own number of `tasks`, and deal its rows to them by `position`."""
+def spread_over_tasks(rows: DataFrame, keys: Sequence[str], tasks: Mapping[Partition, int]) -> DataFrame:
+    """Give each value of the integer `keys` its own number of `tasks`, and deal the rows of a scan evenly to them."""
     firsts = accumulate(tasks.values(), initial=0)
     shares = [(*key, first, count) for (key, count), first in zip(tasks.items(), firsts)]
     columns = ", ".join(f"{name} int" for name in (*keys, "first_task", "tasks"))
     return (
-        rows.withColumn("position", position)
+        rows.withColumn("position", F.expr(ROW_POSITION))
         .join(broadcast_if_small(small_frame(rows.sparkSession, shares, columns)), list(keys))
         .repartitionById(max(sum(tasks.values()), 1), F.expr("CAST(first_task + pmod(position, tasks) AS INT)"))
         .select(*rows.columns)
@@ -91,7 +93,7 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[P
         if stored[partition].files >= 2 * needed:
             fragmented[partition] = needed
     if fragmented:
-        rows = spread_over_tasks(table.read_partitions(fragmented), table.partition_by, fragmented, F.expr(ROW_POSITION))
+        rows = spread_over_tasks(table.read_partitions(fragmented), table.partition_by, fragmented)
         table.write(rows, replacing=fragmented, rebalance=False)
     return {partition: found.files for partition, found in stored.items()}
 

@@ -94,7 +94,7 @@ def _files(pick, months, trips_per_month):
 
 
 def _with_whole_codes(rows):
-    return [row | {name: None if row[name] is None or row[name] is NAN else int(row[name]) for name in _CODES} for row in rows]
+    return [row | {name: None if row[name] in (None, NAN) else int(row[name]) for name in _CODES} for row in rows]
 
 
 def _reissues(pick, raw):

@@ -18,8 +18,8 @@ from cabstand.sources.monthly_files import file_name
 NAN, INF = float("nan"), float("inf")
 TABLES = ("trips_raw", "trips_legacy", "trips_recent", "trips_reissued", "taxi_zones", "zone_csv_lines", "load_runs")
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
-FILE_COLUMNS = {field.name: _ARROW_TYPES[field.type] for field in TRIP_FIELDS}
+_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+FILE_COLUMNS = {field.name: _TYPES[field.type] for field in TRIP_FIELDS}
 TABLE_COLUMNS = {"source_month": pa.int32(), **FILE_COLUMNS}
 
 

@@ -32,8 +32,12 @@ def test_loading_querying_and_upkeep(run, source):
     assert "skipped=[202101]" in run("load-new", source)
     assert "files_after" in run("compact")
     run("drop-month", "202102")
-    question = "SELECT zone_name || count(*) FROM trips JOIN taxi_zones ON locationid = pulocationid WHERE payment_type = :type"
-    assert "Mill2" in run("sql", f"{question} GROUP BY zone_name", "--parameters", '{"type": 1}')
+    assert run("recover") == "[]\n"
+    question = """
+        SELECT zone_name || count(*) FROM trips JOIN taxi_zones ON locationid = pulocationid
+        WHERE payment_type = :type GROUP BY zone_name
+    """
+    assert "Mill2" in run("sql", question, "--parameters", '{"type": 1}')
     assert "{202102: 2}" in run("reload", source, "202102")
     with pytest.raises(FileNotFoundError, match="202103"):
         run("reload", source, "202102", "202103")
@@ -53,5 +57,5 @@ def test_other_loads(run, source, command, expected):
 
 
 def test_a_job_can_write_its_result(spark, small_dir, tmp_path):
-    main(["job", small_dir, "top_routes", "--output", str(tmp_path / "routes")])
+    main(["job", "top_routes", small_dir, "--output", str(tmp_path / "routes")])
     assert spark.read.parquet(str(tmp_path / "routes")).count() == 25

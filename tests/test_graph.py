@@ -82,7 +82,7 @@ def test_components_of_a_long_chain_a_cycle_and_a_loner(spark):
     ("tables", "max_block_links", "least_improvement"),
     [("small_dir", 10**6, 0.04), ("small_dir", 1000, 0.01), ("awkward_dir", 10**6, 0), ("awkward_dir", 1, 0)],
 )
-def test_communities_beat_boroughs_and_no_move_improves_them(spark, request, tables, max_block_links, least_improvement):
+def test_communities_beat_boroughs_and_no_move_helps(spark, request, tables, max_block_links, least_improvement):
     folder = request.getfixturevalue(tables)
     trips, zones = read_period(spark, folder), read_zones(spark, folder)
     boroughs = dict(zones.select("locationid", "borough").collect())

@@ -28,7 +28,8 @@ def error_against_median(scored, trips, actual, predicted):
 
 
 def test_fare_estimates_halve_the_error_of_the_median(spark, medium_dir):
-    scored, trips = to_pandas(queries.fare_estimate_model(spark, medium_dir)), sold_trips(read_period(spark, medium_dir))
+    scored = to_pandas(queries.fare_estimate_model(spark, medium_dir))
+    trips = sold_trips(read_period(spark, medium_dir))
     assert error_against_median(scored, trips, "fare_amount", "predicted_fare") < 0.5
 
 
@@ -41,7 +42,8 @@ def test_duration_estimates_beat_the_median(spark, medium_dir):
 def test_tip_probabilities_rank_trips_and_are_calibrated(spark, medium_dir):
     scored = to_pandas(queries.generous_tip_model(spark, medium_dir))
     generous, others = scored.generous.sum(), (~scored.generous).sum()
-    area_under_curve = (scored.probability.rank()[scored.generous].sum() - generous * (generous + 1) / 2) / (generous * others)
+    rank_sum = scored.probability.rank()[scored.generous].sum()
+    area_under_curve = (rank_sum - generous * (generous + 1) / 2) / (generous * others)
     assert area_under_curve > 0.68 and scored.probability.between(0, 1).all()
     assert scored.probability.mean() == pytest.approx(scored.generous.mean(), abs=0.03)
 
@@ -75,7 +77,8 @@ def test_training_without_trips_is_a_clear_error(spark, tmp_path):
 def test_forecasts_beat_last_week(spark, small_dir):
     scored = to_pandas(queries.zone_demand_forecast(spark, small_dir))
     trips = to_pandas(read_period(spark, small_dir))
-    zones, counts = set(trips.pulocationid[trips[PICKUP] < "2023"]), trips.groupby(["pulocationid", trips[PICKUP].dt.date]).size()
+    zones = set(trips.pulocationid[trips[PICKUP] < "2023"])
+    counts = trips.groupby(["pulocationid", trips[PICKUP].dt.date]).size()
     assert set(scored.pulocationid) == zones and len(scored) == 365 * len(zones)
     for column, days_back in [("actual_trips", 0), ("last_week_trips", 7)]:
         days = list(zip(scored.pulocationid, scored.trip_date - timedelta(days_back), strict=True))

@@ -22,7 +22,7 @@ from tests.support import NAN, executed_plan, settings, tuples
 def test_exact_quantiles_pick_by_position(spark):
     pick = random.Random(1).randrange
     groups = {size: sorted(pick(-5, 20) for _ in range(size)) for size in (1, 2, 3, 4, 9, 10, 11, 500)}
-    rows = small_frame(spark, ((key, value) for key, values in groups.items() for value in values), "key int, value bigint")
+    rows = small_frame(spark, ((key, value) for key in groups for value in groups[key]), "key int, value bigint")
     wanted = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
     assert sorted(tuples(exact_quantiles(rows, ["key"], "value", wanted))) == [
         (size, size, *(values[math.ceil(q * size) - 1] for q in wanted.values())) for size, values in groups.items()

@@ -3,10 +3,12 @@ from datetime import date, datetime
 import pyarrow as pa
 import pytest
 
+from cabstand.audits.files import reload_risk
 from cabstand.plans import loads
 from cabstand.plans.application import files_to_reports
 from cabstand.plans.resume import RUN_LOG_COLUMNS, MonthOutcome, resume, run_log
 from cabstand.plans.zones import ZoneReport, refresh_zones
+from cabstand.scratch import scratch_path
 from cabstand.session import small_frame
 from cabstand.sources.monthly_files import UnreadableFileError, current_files, file_name
 from cabstand.sources.zone_lookup import LOOKUP_FILE_NAME
@@ -39,6 +41,14 @@ def test_catching_up_equals_loading_month_by_month(any_warehouse, source):
     assert (202101, 202102) not in stored_counts(one_by_one)
 
 
+def test_repeating_a_monthly_load_does_what_the_risk_audit_foretells(warehouse, source):
+    reload(warehouse, source, 202101, 202102)
+    assert sorted(tuples(reload_risk(warehouse.trips.read()))) == [(202101, 1, 1, 0.0), (202102, 1, 2, 10.0)]
+    loads.load_month(warehouse, source, date(2021, 2, 1))
+    expected = {(202101, 202101): 2, (202102, 202101): 2, (202102, 202102): 1, (202102, 202103): 2}
+    assert stored_counts(warehouse) == expected
+
+
 def test_an_absent_or_damaged_file_fails_the_load_and_changes_nothing(warehouse, source, tmp_path):
     loads.catch_up(warehouse, source, 202101, 202102)
     files = data_files(warehouse.trips)
@@ -101,7 +111,10 @@ def test_a_backfill_sets_strays_aside_and_can_be_repeated(any_warehouse, source)
 def test_a_restart_redoes_unfinished_months_once(warehouse, source):
     warehouse.append_trips(trip_frame(warehouse.spark, [JANUARY, FEBRUARY]))
     ahead = datetime(2999, 1, 1)
-    attempts = [(month, datetime(2021, month, 3), "scheduled", 1, ahead, None, state) for month, state in [(1, "success"), (2, None)]]
+    attempts = [
+        (1, datetime(2021, 1, 3), "scheduled", 1, ahead, ahead, "success"),
+        (2, datetime(2021, 2, 3), "scheduled", 1, ahead, None, None),
+    ]
     run_log(warehouse).append(small_frame(warehouse.spark, attempts, RUN_LOG_COLUMNS))
 
     outcomes = [MonthOutcome(202101, 1, "kept"), MonthOutcome(202102, 1, "redone"), MonthOutcome(202104, 0, "loaded")]
@@ -121,11 +134,12 @@ def test_refreshing_replaces_all_zones_unless_the_lookup_is_absent(warehouse, tm
     assert tuples(warehouse.zones.read()) == [(0, "South", "", ""), (2, "North", "Mill", "N/A")]
 
 
-def test_running_the_application_again_replaces_its_outputs(warehouse, source, tmp_path):
+def test_running_the_application_again_replaces_its_outputs(spark, source, tmp_path):
     (tmp_path / LOOKUP_FILE_NAME).write_text("LocationID,Zone\n1,Mill\n")
-    assert len(set(files_to_reports(warehouse, source).published)) == 26
+    root = scratch_path(spark, "warehouse")
+    assert len(set(files_to_reports(spark, source, root).published)) == 26
     write_month(source, 202104, [APRIL, APRIL], revision=1)
-    report = files_to_reports(warehouse, source)
+    report = files_to_reports(spark, source, root)
     assert (report.zones.loaded, report.trips.rows) == (1, {202101: 3, 202102: 3, 202104: 2})
     counts = [(date(2021, month, 1), trips) for month, trips in enumerate([3, 2, 1, 2], start=1)]
-    assert tuples(warehouse.published("monthly_trip_count")) == counts
+    assert tuples(report.warehouse.published("monthly_trip_count")) == counts

@@ -58,7 +58,7 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    names = ("pickup", "passenger_count", "trip_distance", "route", "payment_type", "fare_amount", "tip_amount", "total")
+    names = "pickup passenger_count trip_distance route payment_type fare_amount tip_amount total".split()
     return trip_frame(spark, [trip(**dict(zip(names, row, strict=True))) for row in BOUNDARY_TRIPS])
 
 
@@ -117,7 +117,8 @@ def test_a_metric_query_regroups_at_a_time_grain(datasets):
 def test_publishing_a_report_again_replaces_it_and_keeps_bands_in_order(warehouse, raw):
     publish_report(warehouse, conform_trips(raw), "fare_analysis")
     publish_report(warehouse, trips_of_period(raw), "fare_analysis")
-    assert tuples(warehouse.read("fare_amount_distribution")) == [(1, "0-5", 1), (2, "5-10", 1), (3, "10-15", 1), (8, "100+", 1)]
+    bands = tuples(warehouse.read("fare_amount_distribution"))
+    assert bands == [(1, "0-5", 1), (2, "5-10", 1), (3, "10-15", 1), (8, "100+", 1)]
 
 
 def test_a_later_session_answers_charts_from_the_stored_datasets_alone(warehouse, raw, datasets):

@@ -11,7 +11,7 @@ from cabstand.schema import DROPOFF, PICKUP, TRIP_COLUMNS, conform_trips, with_u
 from tests.support import INF, NAN, trip, trip_frame, tuples
 
 EPOCH = datetime(1970, 1, 1)
-NULLABLE = {"passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_type", "congestion_surcharge", "airport_fee"}
+NULLABLE = set("passenger_count ratecodeid store_and_fwd_flag payment_type congestion_surcharge airport_fee".split())
 
 
 def test_absent_columns_are_filled_unless_nullable(spark):
@@ -22,7 +22,7 @@ def test_absent_columns_are_filled_unless_nullable(spark):
 
 
 def test_names_match_ignoring_case_and_types_are_converted(spark):
-    drifted = spark.sql("SELECT 1.25D AS Airport_fee, 2Y AS passenger_count, 7.0D AS PULocationID, double('NaN') AS VendorID")
+    drifted = spark.sql("SELECT 1.25D Airport_fee, 2Y passenger_count, 7.0D PULocationID, double('NaN') VendorID")
     conformed = conform_trips(drifted).select("airport_fee", "passenger_count", "pulocationid", "vendorid")
     assert [type_ for _, type_ in conformed.dtypes] == ["double", "double", "bigint", "bigint"]
     assert tuples(conformed) == [(1.25, 2.0, 7, 0)]

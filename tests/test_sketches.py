@@ -20,7 +20,8 @@ EXACT_ROUTES = f"""
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_distinct_routes_are_exact_while_they_fit_the_sketch(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert sorted(tuples(queries.approx_distinct_routes(spark, folder))) == duckdb_over(folder).sql(EXACT_ROUTES).fetchall()
+    exact = duckdb_over(folder).sql(EXACT_ROUTES).fetchall()
+    assert sorted(tuples(queries.approx_distinct_routes(spark, folder))) == exact
 
 
 def test_full_sketches_stay_small_close_and_unmoved_by_repeats(spark):
@@ -30,7 +31,8 @@ def test_full_sketches_stay_small_close_and_unmoved_by_repeats(spark):
     assert all(len(row.routes) < 8 * 2**SKETCH_BITS + 100 for row in sketches.collect())
 
     estimates = dict(distinct_routes(sketches).drop("trip_count").collect())
-    assert estimates == pytest.approx({"2021-01": 100_000, "2021-02": 100_000, "2021": 200_000, "ALL": 200_000}, rel=0.03)
+    exact = {"2021-01": 100_000, "2021-02": 100_000, "2021": 200_000, "ALL": 200_000}
+    assert estimates == pytest.approx(exact, rel=0.03)
     repeated = monthly_route_sketches(trips.union(trips).repartition(7))
     assert dict(distinct_routes(repeated).drop("trip_count").collect()) == estimates
 

@@ -56,8 +56,8 @@ def test_an_unreadable_file_is_named(spark, tmp_path):
 
 
 def test_the_lookup_is_matched_by_header_and_keeps_text_exactly(spark, tmp_path):
-    long_name = 'x""' * 20_000
-    lines = ['ZONE,remark,"locationid"', '"Mill, ""Old""",,007', " Île ,x,", "", f'"{long_name}",,8', "N/A,,x9", "too,short"]
+    long = 'x""' * 20_000
+    lines = ['ZONE,remark,"locationid"', '"Mill, ""Old""",,007', " Île ,x,", "", f'"{long}",,8', "N/A,,x9", "too,short"]
     (tmp_path / LOOKUP_FILE_NAME).write_text("\r\n".join(lines), "utf-8-sig")
     zones = read_lookup(spark, str(tmp_path))
     assert set(tuples(zones.where("accepted").drop("accepted"))) == {

@@ -39,7 +39,8 @@ def test_each_row_is_ingested_once(any_warehouse, deliver):
 
     deliver(any_warehouse, job, {202101: [trip(), trip(), trip(None)]})
     deliver(any_warehouse, job, {202102: [trip(), trip("2021-02-01")]})
-    assert stored_counts(any_warehouse) == {(202101, 202101): 2, (202101, 197001): 1, (202102, 202101): 1, (202102, 202102): 1}
+    expected = {(202101, 202101): 2, (202101, 197001): 1, (202102, 202101): 1, (202102, 202102): 1}
+    assert stored_counts(any_warehouse) == expected
 
 
 def test_a_table_of_several_files_streams_in_bounded_batches(warehouse, tmp_path):

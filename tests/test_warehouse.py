@@ -6,16 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.functions.times import Period
+from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.schema import PICKUP, ZONE_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.sources.storage import StoragePath
 from cabstand.warehouse import queries, table
-from cabstand.warehouse.catalog import BY_PICKUP_AND_SOURCE_MONTH, DISTRICT_FEE_VERSION, open_warehouse, scratch_warehouse
+from cabstand.warehouse.catalog import (
+    BY_PICKUP_AND_SOURCE_MONTH,
+    DISTRICT_FEE_VERSION,
+    open_warehouse,
+    scratch_warehouse,
+)
 from cabstand.warehouse.inspection import clustering_report, table_health
-from cabstand.warehouse.table import StoredTable
+from cabstand.warehouse.table import IncompleteChangeError, StoredTable
 from cabstand.warehouse.upkeep import compact, compact_trips, drop_pickup_month, merge_corrections
-from tests.support import data_files, duckdb_over, executed_plan, local_path, stored_counts, trip, trip_frame, tuples, write_table
+from tests.support import data_files, executed_plan, local_path, stored_counts, trip, trip_frame, tuples, write_table
 
 JANUARY, FEBRUARY, MARCH = trip("2021-01-10"), trip("2021-02-10"), trip("2021-03-10")
 LATE_JANUARY = trip("2021-01-31", source_month=202102)
@@ -69,7 +74,7 @@ def test_files_are_sorted_and_a_broken_order_is_noticed(warehouse):
 
 def test_clustered_trips_are_all_there(spark, awkward_dir):
     found = queries.write_clustered_trips(spark, awkward_dir).collect()
-    assert [(sum(row.row_count for row in found),)] == duckdb_over(awkward_dir).sql("SELECT count(*) FROM trips_raw").fetchall()
+    assert sum(row.row_count for row in found) == pq.read_metadata(f"{awkward_dir}/trips_raw.parquet").num_rows
     assert all(row.out_of_order == 0 and row.file_count >= 1 for row in found)
 
 
@@ -120,7 +125,8 @@ def test_compaction_merges_only_fragmented_months(warehouse):
 
 
 def test_a_large_month_of_equal_rows_is_compacted_into_even_files(warehouse):
-    warehouse.trips.write(warehouse.as_stored(trip_frame(warehouse.spark, [JANUARY] * 3000)).repartition(8), rebalance=False)
+    copies = warehouse.as_stored(trip_frame(warehouse.spark, [JANUARY] * 3000))
+    warehouse.trips.append(copies.repartition(8), rebalance=False)
     size = sum(row.length for row in warehouse.trips.data_files().collect())
     compact(warehouse.trips, target_bytes=size // 2 - 1)
     rows = [pq.read_metadata(file).num_rows for file in local_path(warehouse.trips.location).rglob("*.parquet")]
@@ -153,7 +159,7 @@ def test_a_failed_write_or_check_leaves_nothing_behind(warehouse):
         (2**30, StoredTable, "_sync", 1),
     ],
 )
-def test_a_change_stopped_while_publishing_is_finished_on_reopening(spark, monkeypatch, small_bytes, owner, step, call):
+def test_a_change_stopped_while_publishing_is_finished_by_the_next(spark, monkeypatch, small_bytes, owner, step, call):
     warehouse = scratch_warehouse(spark)
     store(warehouse, JANUARY, LATE_JANUARY, FEBRUARY, MARCH)
     corrected = warehouse.as_stored(trip_frame(spark, [FEBRUARY, FEBRUARY, MARCH | {"source_month": 202102}]))
@@ -169,8 +175,13 @@ def test_a_change_stopped_while_publishing_is_finished_on_reopening(spark, monke
     monkeypatch.setattr(owner, step, stop_after_step)
     with pytest.raises(InterruptedError):
         warehouse.trips.replace_where(F.col("source_month") == 202102, corrected)
-    expected = {(202101, 202101): 1, (202102, 202102): 2, (202102, 202103): 1, (202103, 202103): 1}
-    assert stored_counts(reopen(reopen(warehouse))) == expected
+
+    later = reopen(warehouse)
+    with pytest.raises(IncompleteChangeError):
+        later.scan_trips(REPORT_PERIOD)
+    store(later, MARCH)
+    assert not later.trips.recover()
+    assert stored_counts(later) == {(202101, 202101): 1, (202102, 202102): 2, (202102, 202103): 1, (202103, 202103): 2}
 
 
 def test_a_named_change_is_made_once(warehouse):
@@ -186,7 +197,8 @@ def test_health_measures_the_files_really_stored(warehouse):
     health = {row.table_name: row for row in table_health(warehouse).collect()}
     for name, stored, rows in [("trips", warehouse.trips, 3), ("taxi_zones", warehouse.zones, 1)]:
         sizes = [file.stat().st_size for file in local_path(stored.location).rglob("*.parquet")]
-        assert (health[name].total_rows, health[name].active_parts, health[name].total_bytes) == (rows, len(sizes), sum(sizes))
+        found = health[name]
+        assert (found.total_rows, found.active_parts, found.total_bytes) == (rows, len(sizes), sum(sizes))
     assert (health["trips"].pickup_months, health["trips"].largest_month_rows) == (2, 2)
 
 
