@@ -35,6 +35,9 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()

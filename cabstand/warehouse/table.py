@@ -66,11 +66,15 @@ class StoredTable:
     def create(self, columns: str) -> None:
         """Register the table if absent. Files already at its location become its rows."""
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        existed = self.location.exists()
+        if not self.partition_by:
+            # Spark logs a stack trace whenever it reads an unpartitioned table that has no folder.
+            self.location.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
             f"LOCATION {self.location.as_sql()}"
         )
-        if self.location.exists():
+        if existed:
             self._sync()
 
     def read(self) -> DataFrame:
@@ -89,10 +93,8 @@ class StoredTable:
 
     def partitions(self) -> list[Partition]:
         """The stored partitions, from the catalog alone."""
-        if not self.location.exists():
-            return []
         if not self.partition_by:
-            return [()]
+            return [()] if self.location.names() else []
         specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [tuple(int(part.split("=")[1]) for part in spec.split("/")) for (spec,) in specs]
 
