@@ -13,6 +13,7 @@ from cabstand.functions.amounts import hundredths
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schema import TRIP_COLUMNS, is_finite_sql
 from cabstand.scratch import materialize
+from cabstand.sources.monthly_files import source_months
 from cabstand.warehouse.catalog import Warehouse
 
 
@@ -56,10 +57,8 @@ def reissue_diff(originals: DataFrame, reissued: DataFrame) -> DataFrame:
         )
     )
     lowest = versions.where("previous IS NULL")
-    # As literals, the few reissued months let the scan skip all other files.
-    months = [month for (month,) in lowest.select("source_month").collect()]
     revisions = reissued.join(versions, ["source_month", "revision"])
-    replaced = originals.where(F.col("source_month").isin(months)).join(lowest, "source_month")
+    replaced = originals.where(F.col("source_month").isin(source_months(lowest))).join(lowest, "source_month")
 
     def side(rows: DataFrame, revision: str, is_new: bool) -> DataFrame:
         return rows.selectExpr("source_month", f"{revision} AS revision", *TRIP_COLUMNS, f"{is_new} AS is_new")

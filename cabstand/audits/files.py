@@ -13,7 +13,7 @@ from cabstand.functions.amounts import hundredths
 from cabstand.functions.times import month_key
 from cabstand.schema import TRIP_FIELDS, is_finite_sql
 from cabstand.session import small_frame
-from cabstand.sources.monthly_files import MonthlyFile, group_by_layout, read_layout
+from cabstand.sources.monthly_files import MonthlyFile, read_layouts
 
 _DRIFT_COLUMNS = "column_name string, finding string, declared_type string, found_type string"
 
@@ -30,10 +30,10 @@ def _differences(layout: StructType) -> Iterator[tuple[str, str, str | None, str
 def schema_drift(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
     """Each file's missing, extra and retyped columns, with its `row_count`. Only footers are read."""
     reports = [small_frame(spark, [], f"source_month int, {_DRIFT_COLUMNS}, row_count bigint")]
-    for layout, group in group_by_layout(spark, files).items():
-        months = sorted({file.month for file in group})
-        if findings := [(month, *difference) for month in months for difference in _differences(layout)]:
-            counts = read_layout(spark, layout, group).groupBy("source_month").agg(F.count("*").alias("row_count"))
+    for layout in read_layouts(spark, files):
+        months = sorted({file.month for file in layout.files})
+        if findings := [(month, *difference) for month in months for difference in _differences(layout.schema)]:
+            counts = layout.rows.groupBy("source_month").agg(F.count("*").alias("row_count"))
             listed = small_frame(spark, findings, f"source_month int, {_DRIFT_COLUMNS}")
             reports.append(listed.join(counts, "source_month", "left").fillna({"row_count": 0}))
     return reduce(DataFrame.union, reports)

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.audits import charges, copies, files, zones
+from cabstand.audits import charges, copies, files, stability, zones
 from cabstand.audits.validation import store_validated
+from cabstand.audits.verification import verify_files
 from cabstand.schema import conform_trips
-from cabstand.sources.tables import read_all_layouts, read_period, read_table, read_zones
+from cabstand.sources.tables import (
+    read_all_layouts,
+    read_corrected,
+    read_period,
+    read_table,
+    read_zones,
+    trips_of_period,
+)
 from cabstand.warehouse.catalog import scratch_warehouse
 
 
@@ -31,6 +39,24 @@ def column_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.column_profile(read_all_layouts(spark, data_dir))
 
 
+def file_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each file's mix of payment methods, party sizes, prices, hours and zones is from the one before."""
+    return stability.mix_shift(conform_trips(read_all_layouts(spark, data_dir)))
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each reported month's trips and revenue grew as early and late rows arrived in other files."""
+    return stability.restatements(trips_of_period(read_table(spark, data_dir, "trips_raw"), keep=["source_month"]))
+
+
+def verify_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the original files, and check the table against those on offer now: corrected and recent ones too."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.append_trips(read_table(spark, data_dir, "trips_raw"))
+    corrected, recent = read_corrected(spark, data_dir), read_table(spark, data_dir, "trips_recent")
+    return verify_files(conform_trips(corrected).union(conform_trips(recent)), warehouse.trips.read())
+
+
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store well-formed trips, quarantine the rest, and count the verdicts per file."""
     return store_validated(scratch_warehouse(spark), read_table(spark, data_dir, "trips_raw"))

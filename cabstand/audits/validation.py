@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.schema import DROPOFF, PICKUP, TRIP_FIELDS, is_finite_sql
-from cabstand.session import run_concurrently
+from cabstand.session import run_together
+from cabstand.sources.monthly_files import source_months
 from cabstand.warehouse.catalog import Warehouse
 
 ACCEPTED = "accepted"
+QUARANTINE_TABLE = "quarantined_trips"
 
 # The years in which a meter's clock can be believed.
 FIRST_YEAR, LAST_YEAR = 1970, 2105
@@ -29,19 +31,22 @@ def verdict() -> Column:
 
 
 def store_validated(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Store the accepted trips of whole files, and the others unchanged in `quarantined_trips`.
+    """Store the accepted trips of whole files, and the others unchanged in `QUARANTINE_TABLE`.
 
     Both replace what the same files brought before. Returns the stored `row_count` per file and verdict.
     """
     judged, accepted = files.withColumn("verdict", verdict()), F.col("verdict") == ACCEPTED
-    quarantine = warehouse.table_for("quarantined_trips", judged, partition_by=["source_month"])
-    these_files = F.col("source_month").isin([month for (month,) in quarantine.partitions_of(files)])
-    writes = [(warehouse.trips, warehouse.as_stored(judged.where(accepted))), (quarantine, judged.where(~accepted))]
-    run_concurrently(warehouse.spark, lambda write: write[0].replace_where(these_files, write[1]), writes)
+    months = source_months(files)
+    these_files = F.col("source_month").isin(months)
+    _, quarantined = run_together(
+        warehouse.spark,
+        lambda: warehouse.trips.replace_where(these_files, warehouse.as_stored(judged.where(accepted))),
+        lambda: warehouse.set_aside(QUARANTINE_TABLE, judged.where(~accepted), months),
+    )
     return (
         warehouse.trips.read()
         .select("source_month", F.lit(ACCEPTED).alias("verdict"))
-        .union(quarantine.read().select("source_month", "verdict"))
+        .union(quarantined.select("source_month", "verdict"))
         .where(these_files)
         .groupBy("source_month", "verdict")
         .agg(F.count("*").alias("row_count"))

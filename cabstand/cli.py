@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.audits.files import schema_drift
+from cabstand.audits.verification import verify_files
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.jobs import all_jobs
 from cabstand.plans import loads
@@ -17,9 +18,9 @@ from cabstand.plans.application import RunReport, files_to_reports
 from cabstand.plans.resume import MonthOutcome, resume
 from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.reports.adhoc import register_views, run_sql
-from cabstand.reports.publish import publish_charts, publish_datasets
+from cabstand.reports.publish import Publication, publish_all
 from cabstand.session import build_session
-from cabstand.sources.monthly_files import current_files, group_by_layout, stream_files
+from cabstand.sources.monthly_files import current_files, read_files, read_layouts, stream_files
 from cabstand.streaming.ingest import apply_revisions
 from cabstand.warehouse import catalog, upkeep
 from cabstand.warehouse.inspection import table_health
@@ -107,6 +108,12 @@ def _load_new(spark: SparkSession, args: Namespace) -> loads.LoadReport:
     return loads.load_new_months(_open(spark, args), args.source)
 
 
+@_command("sync", *_WAREHOUSE, "source")
+def _sync(spark: SparkSession, args: Namespace) -> loads.LoadReport:
+    """Load the files that are new, corrected or no longer stored whole."""
+    return loads.sync_files(_open(spark, args), args.source)
+
+
 @_command("resume", *_WAREHOUSE, "source")
 def _resume(spark: SparkSession, args: Namespace) -> list[MonthOutcome]:
     """Load the months that the run log does not show as finished."""
@@ -125,11 +132,11 @@ def _reload(spark: SparkSession, args: Namespace) -> loads.LoadReport:
 @_command("watch", *_WAREHOUSE, "source", "--every", *_TABLE_RESULT)
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply files and corrections as they appear in a folder."""
-    layouts = list(group_by_layout(spark, current_files(spark, args.source)))
+    layouts = read_layouts(spark, current_files(spark, args.source))
     if len(layouts) != 1:
         raise ValueError(f"A watched folder must hold files of one layout; {args.source} has {len(layouts)}.")
     warehouse = _open(spark, args)
-    apply_revisions(warehouse, stream_files(spark, args.source, layouts[0]), args.every).awaitTermination()
+    apply_revisions(warehouse, stream_files(spark, args.source, layouts[0].schema), args.every).awaitTermination()
     return table_health(warehouse)
 
 
@@ -159,11 +166,9 @@ def _recover(spark: SparkSession, args: Namespace) -> list[str]:
 
 
 @_command("publish", *_WAREHOUSE, *_PERIOD)
-def _publish(spark: SparkSession, args: Namespace) -> list[str]:
-    """Store the ten datasets and sixteen charts."""
-    warehouse = _open(spark, args)
-    datasets = publish_datasets(warehouse, warehouse.scan_trips(Period(args.start, args.end)))
-    return [*datasets, *publish_charts(warehouse)]
+def _publish(spark: SparkSession, args: Namespace) -> Publication:
+    """Store the ten datasets and sixteen charts, scanning only the months that have changed."""
+    return publish_all(_open(spark, args), Period(args.start, args.end))
 
 
 @_command("sql", *_WAREHOUSE, "query", "--parameters", *_PERIOD, *_TABLE_RESULT)
@@ -180,6 +185,12 @@ def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
     return schema_drift(spark, current_files(spark, args.source))
 
 
+@_command("verify", *_WAREHOUSE, "source", *_TABLE_RESULT)
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check that the stored trips are those of each month's newest file."""
+    return verify_files(read_files(spark, current_files(spark, args.source)), _open(spark, args).trips.read())
+
+
 @_command("job", "name", "data_dir", *_TABLE_RESULT)
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job on a folder of input tables."""

@@ -1,122 +1,145 @@
-"""Service areas: groups of zones whose trips mostly stay inside them, found by raising modularity."""
+"""Service areas: groups of zones whose trips mostly stay inside them.
+
+They are found by the Louvain method (Blondel et al., 2008): move zones to the group that raises modularity
+most, then move whole groups, and repeat. Here all nodes choose at once, so a step is one join of the links
+with the present grouping, and no task ever holds the graph.
+"""
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.graph import louvain
 from cabstand.graph.catchments import routes_between_zones
 from cabstand.scratch import materialize
-
-# The helper travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(louvain)
-
-MAX_BLOCK_LINKS = 1_000_000
-
-
-def communities(
-    trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4, max_block_links: int = MAX_BLOCK_LINKS
-) -> DataFrame:
+from cabstand.session import run_together
+
+# A gain below this is taken for rounding error.
+_NO_GAIN = 1e-9
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """Each `node` with its trip `ends`, its `community`, its best other one as `target`, and the `gain` of going."""
+
+    nodes: DataFrame
+    modularity: float
+    best_gain: float
+    best_node: int | None
+
+    def after_moves(self, one_in: int) -> DataFrame:
+        """Every `node` and its `community` once the best node and one in `one_in` of the others have moved.
+
+        Between any two communities, nodes go only in the direction of the best move. Otherwise they would
+        often just change places.
+        """
+        border = Window.partitionBy(F.least("community", "target"), F.greatest("community", "target"))
+        open_way = F.max_by("target", F.struct("gain", "node")).over(border)
+        may_move = F.expr(f"gain > {_NO_GAIN} AND (node = {self.best_node} OR pmod(xxhash64(node), {one_in}) = 0)")
+        community = F.when(may_move & (F.col("target") == open_way), F.col("target")).otherwise(F.col("community"))
+        # Modularity only ever rises, so a name made from it has not been used before.
+        named = self.nodes.withColumn("target", F.coalesce("target", F.xxhash64("node", F.lit(self.modularity))))
+        return named.select("node", community.alias("community"))
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """`links` holds `node`, `other` and `trips` in both directions, and a link of every node to itself."""
+
+    links: DataFrame
+    all_ends: int
+    min_gain: float
+
+    def each_alone(self) -> DataFrame:
+        return self.links.where("node = other").selectExpr("node", "node AS community")
+
+    def assess(self, members: DataFrame) -> _Grouping:
+        """Measure a grouping and find each node's best move. `target` is null if it would do best alone."""
+
+        def surplus(trips: str, other_ends: str) -> str:
+            """The share of trips between a node and a community, beyond what their sizes alone would give."""
+            return f"({trips}) / {self.all_ends} - (ends / {self.all_ends}) * (({other_ends}) / {self.all_ends})"
+
+        nodes = materialize(
+            self.links.join(members.selectExpr("node AS other", "community AS option"), "other")
+            .groupBy("node", "option")
+            .agg(F.expr("sum(trips) AS trips"), F.expr("sum(trips) FILTER (WHERE node = other) AS loop"))
+            .selectExpr(
+                "*",
+                "loop IS NOT NULL AS is_own",
+                "sum(trips) OVER (PARTITION BY option) AS option_ends",
+                "sum(trips) OVER (PARTITION BY node) AS ends",
+            )
+            .withColumn("fit", F.expr(surplus("trips - coalesce(loop, 0)", "option_ends - if(is_own, ends, 0)")))
+            .groupBy("node", "ends")
+            .agg(
+                F.expr("max(option) FILTER (WHERE is_own) AS community"),
+                F.expr(f"max({surplus('trips', 'option_ends')}) FILTER (WHERE is_own) AS part"),
+                F.expr("max_by(option, struct(fit, option)) FILTER (WHERE NOT is_own AND fit > 0) AS target"),
+                F.expr("2 * (greatest(max(fit), 0) - max(fit) FILTER (WHERE is_own)) AS gain"),
+            )
+        )
+        figures = ("round(coalesce(sum(part), 0), 12)", "coalesce(max(gain), 0)", "max_by(node, struct(gain, node))")
+        return _Grouping(nodes, *nodes.selectExpr(*figures).first())
+
+    def settle(self, members: DataFrame) -> _Grouping:
+        """Move nodes until no single move gains more than `min_gain`.
+
+        Moves made together can cancel out. Then half as many are tried, down to the best one, which is sure to gain.
+        """
+        grouping, one_in = self.assess(members), 1
+        while grouping.best_gain > self.min_gain:
+            trial = self.assess(grouping.after_moves(one_in))
+            grouping, one_in = (trial, 1) if self._improves(trial, grouping) else (grouping, 2 * one_in)
+        return grouping
+
+    def search(self, members: DataFrame) -> _Grouping:
+        """Settle nodes, then their communities as wholes, until no communities merge."""
+        while True:
+            grouping = self.settle(members)
+            coarse = self._between_communities(grouping)
+            merged = coarse.settle(coarse.each_alone())
+            if not self._improves(merged, grouping):
+                return grouping
+            new_names = merged.nodes.selectExpr("node AS community", "community AS merged")
+            members = grouping.nodes.join(new_names, "community").selectExpr("node", "merged AS community")
+
+    def _improves(self, after: _Grouping, before: _Grouping) -> bool:
+        return after.modularity - before.modularity > self.min_gain / 2
+
+    def _between_communities(self, grouping: _Grouping) -> _Graph:
+        links = self.links
+        for end in ("node", "other"):
+            names = grouping.nodes.selectExpr(f"node AS {end}", "community")
+            links = links.join(names, end).drop(end).withColumnRenamed("community", end)
+        return replace(self, links=_summed(links))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return materialize(links.groupBy("node", "other").agg(F.sum("trips").alias("trips")))
+
+
+def communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Each connected zone's `trip_ends` and `community`, its group's smallest id, with the overall `modularity`.
 
-    The search starts from the boroughs and only ever improves on them. It ends when moving any one zone
-    would add no more than `min_gain`.
-    """
-    both_ways = "stack(2, pulocationid, dolocationid, dolocationid, pulocationid) AS (zone, other)"
-    links = materialize(
-        routes_between_zones(trips, zones)
-        .selectExpr(both_ways, "trips")
-        .groupBy("zone", "other")
-        .agg(F.sum("trips").alias("trips"))
-    )
-    (all_ends,) = links.agg(F.sum("trips")).first()
-    links = links.withColumn("weight", F.col("trips") / all_ends)
-    members = materialize(
-        links.groupBy("zone")
-        .agg(F.sum("trips").alias("trip_ends"), (F.sum("trips") / all_ends).alias("share"), F.count("*").alias("links"))
-        .join(zones.selectExpr("locationid AS zone", "xxhash64(borough) AS community"), "zone")
-    )
-    members, modularity = _settle(links, _regroup_in_blocks(links, members, max_block_links), min_gain)
-    names = members.groupBy("community").agg(F.min("zone").alias("name"))
-    return members.join(names, "community").selectExpr(
-        "zone AS locationid", "trip_ends", "name AS community", f"{modularity!r}D AS modularity"
-    )
-
-
-def _regroup_in_blocks(links: DataFrame, members: DataFrame, max_block_links: int) -> DataFrame:
-    """Pack whole communities into blocks of bounded size, and regroup the zones of each block in a task.
-
-    Modularity is a sum over communities, so blocks cannot undo each other's gains. A community too large
-    for a block is left to `_settle`.
+    The grouping is never worse than the boroughs, and moving any one zone would add no more than `min_gain`.
     """
-    blocks = (
-        members.groupBy("community")
-        .agg(F.sum("links").alias("links"))
-        .where(f"links <= {max_block_links}")
-        .select("community", F.floor(F.sum("links").over(Window.orderBy("community")) / max_block_links).alias("block"))
-    )
-    placed = members.join(blocks, "community")
-    regrouped = (
-        links.select("zone", "other", "weight")
-        .union(members.selectExpr("zone", "zone", "0D"))
-        .join(placed, "zone")
-        .join(placed.selectExpr("zone AS other", "block"), ["other", "block"])
-        .groupBy("block")
-        .applyInPandas(louvain.regroup_block, "zone bigint, community bigint")
-        .withColumnRenamed("community", "regrouped")
+    if min_gain <= _NO_GAIN:
+        raise ValueError(f"The least gain must be above {_NO_GAIN}, not {min_gain}.")
+    routes = routes_between_zones(trips, zones).selectExpr("pulocationid AS a", "dolocationid AS b", "trips")
+    links = _summed(routes.selectExpr("stack(4, a, b, trips, b, a, trips, a, a, 0L, b, b, 0L) AS (node, other, trips)"))
+    (all_ends,) = links.selectExpr("coalesce(sum(trips), 1)").first()
+    graph = _Graph(links, all_ends, min_gain)
+
+    boroughs = zones.selectExpr("locationid AS node", "xxhash64(borough) AS community")
+    found, by_borough = run_together(
+        trips.sparkSession, lambda: graph.search(graph.each_alone()), lambda: graph.assess(boroughs)
     )
-    return members.join(regrouped, "zone", "left").selectExpr(
-        "zone", "trip_ends", "share", "coalesce(regrouped, community) AS community"
+    if found.modularity < by_borough.modularity:
+        found = graph.search(boroughs)
+    names = found.nodes.groupBy("community").agg(F.min("node").alias("name"))
+    return found.nodes.join(names, "community").selectExpr(
+        "node AS locationid", "ends AS trip_ends", "name AS community", f"{found.modularity!r}D AS modularity"
     )
-
-
-def _best_moves(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Add each zone's part in the modularity, its best other community as `target`, and the `gain` of going there.
-
-    If no neighbouring community beats being alone, `target` is null.
-    """
-    members = materialize(members)
-    totals = members.groupBy(F.col("community").alias("option")).agg(F.sum("share").alias("option_share"))
-    is_own = "option = community"
-    return materialize(
-        links.select("zone", "other", "weight")
-        .union(members.selectExpr("zone", "zone", "0D"))
-        .join(members.selectExpr("zone AS other", "community AS option"), "other")
-        .groupBy("zone", "option")
-        .agg(F.sum("weight").alias("pull"))
-        .join(members, "zone")
-        .join(totals, "option")
-        .withColumn("fit", F.expr(f"round(pull - share * (option_share - if({is_own}, share, 0)), 14)"))
-        .groupBy(*members.columns)
-        .agg(
-            F.expr(f"max(fit) FILTER (WHERE {is_own}) - share * share AS part"),
-            F.expr(f"max_by(option, struct(fit, option)) FILTER (WHERE NOT {is_own} AND fit > 0) AS target"),
-            F.expr(f"2 * (greatest(max(fit), 0) - max(fit) FILTER (WHERE {is_own})) AS gain"),
-        )
-    )
-
-
-def _settle(links: DataFrame, members: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
-    """Move zones across the whole graph until none gains over `min_gain`. Returns them and the modularity.
-
-    Moves made together can cancel out. Then the better half is tried, down to the single best move, which
-    is sure to gain.
-    """
-
-    def assess(grouping: DataFrame) -> tuple[DataFrame, float, int]:
-        moves = _best_moves(links, grouping)
-        return moves, *moves.selectExpr("round(coalesce(sum(part), 0), 12)", f"count_if(gain > {min_gain})").first()
-
-    moves, modularity, movers = assess(members)
-    while movers:
-        chosen = moves.orderBy(F.desc("gain"), "zone").limit(movers)
-        chosen = chosen.selectExpr("zone", f"coalesce(target, xxhash64(zone, {modularity!r}D)) AS moved")
-        moved = moves.join(chosen, "zone", "left").withColumn("community", F.coalesce("moved", "community"))
-        trial = assess(moved.select(*members.columns))
-        if trial[1] > modularity:
-            moves, modularity, movers = trial
-        else:
-            movers //= 2
-    return moves, modularity

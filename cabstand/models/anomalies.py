@@ -55,29 +55,24 @@ def _deviation(name: str) -> str:
 
 
 def _fit_lines(measured: DataFrame, trim: bool) -> DataFrame:
-    """Per tariff and measure: the line's `_base` and `_slope`, and `_scale`, one over the spread around it."""
-    points = [f"if({_deviation(name)} < {_TRIM_DEVIATIONS}, {name}, NULL)" if trim else name for name in PREDICTORS]
-    pairs = ", ".join(f"{i}, {x}, {y}" for i, (x, y) in enumerate(zip(PREDICTORS.values(), points, strict=True)))
-    lines = (
-        measured.selectExpr("tariff", f"stack({len(PREDICTORS)}, {pairs}) AS (measure, x, y)")
-        .dropna()
-        .groupBy("tariff", "measure")
-        .agg(*(F.expr(f"avg({' * '.join(term)}) AS {term}") for term in ("x", "y", "xx", "xy", "yy")))
-        .selectExpr(
-            "tariff",
-            "measure",
-            "(xy - x * y) / (xx - x * x + 1e-9) AS slope",
-            "y - slope * x AS base",
-            f"1 / sqrt(yy - y * y - slope * (xy - x * y) + {_VARIANCE_FLOOR}D) AS scale",
-        )
-    )
-    return lines.groupBy("tariff").agg(
-        *(
-            F.expr(f"max({part}) FILTER (WHERE measure = {i}) AS {name}_{part}")
-            for i, name in enumerate(PREDICTORS)
-            for part in ("base", "slope", "scale")
-        )
-    )
+    """Per tariff and measure: the line's `_base` and `_slope`, and `_scale`, one over the spread around it.
+
+    All lines are fitted side by side by least squares, from the means of x, y and their products.
+    """
+    points, means, lines = [], [], []
+    for name, predictor in PREDICTORS.items():
+        x, y, xx, xy, yy, slope = (f"{name}_{term}" for term in ("x", "y", "xx", "xy", "yy", "slope"))
+        usable = f"{predictor} IS NOT NULL" + (f" AND {_deviation(name)} < {_TRIM_DEVIATIONS}" if trim else "")
+        points += [f"if({usable}, {name}, NULL) AS {y}", f"if({y} IS NULL, NULL, {predictor}) AS {x}"]
+        terms = {x: x, y: y, xx: f"{x} * {x}", xy: f"{x} * {y}", yy: f"{y} * {y}"}
+        means += [F.expr(f"avg({value}) AS {term}") for term, value in terms.items()]
+        covariance = f"({xy} - {x} * {y})"
+        lines += [
+            f"{covariance} / ({xx} - {x} * {x} + 1e-9) AS {slope}",
+            f"{y} - {slope} * {x} AS {name}_base",
+            f"1 / sqrt({yy} - {y} * {y} - {slope} * {covariance} + {_VARIANCE_FLOOR}D) AS {name}_scale",
+        ]
+    return measured.selectExpr("tariff", *points).groupBy("tariff").agg(*means).selectExpr("tariff", *lines)
 
 
 def train(trips: DataFrame, path: str) -> None:

@@ -7,21 +7,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from cabstand.functions.times import REPORT_PERIOD, Period
-from cabstand.plans.loads import LoadReport, reload_files
+from cabstand.plans.loads import LoadReport, sync_files
 from cabstand.plans.zones import ZoneReport, refresh_zones
-from cabstand.reports.publish import publish_charts, publish_datasets
-from cabstand.sources.monthly_files import current_files
+from cabstand.reports.publish import Publication, publish_all
 from cabstand.warehouse.catalog import Warehouse, open_warehouse
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run loaded into its warehouse, and the names of the tables that it published there."""
+    """What a run loaded into its warehouse, and what it published there."""
 
     warehouse: Warehouse = field(repr=False)
     zones: ZoneReport
     trips: LoadReport
-    published: list[str]
+    published: Publication
 
 
 def files_to_reports(
@@ -29,11 +28,10 @@ def files_to_reports(
 ) -> RunReport:
     """Set up the warehouse at `root`, load the folder `source` into it, and publish datasets and charts.
 
-    The newest revision of every month is stored and counted against its file. Each step replaces its own
-    earlier output, so running twice is the same as running once. `options` are those of `open_warehouse`.
+    The newest revision of every month is stored and counted against its file. Running twice is the same as
+    running once, and a later run loads and scans only what has changed. `options` are those of `open_warehouse`.
     """
     warehouse = open_warehouse(spark, root, **options)
     zones = refresh_zones(warehouse, source)
-    trips = reload_files(warehouse, current_files(spark, source))
-    datasets = publish_datasets(warehouse, warehouse.scan_trips(period))
-    return RunReport(warehouse, zones, trips, [*datasets, *publish_charts(warehouse)])
+    trips = sync_files(warehouse, source)
+    return RunReport(warehouse, zones, trips, publish_all(warehouse, period))

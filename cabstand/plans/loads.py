@@ -10,8 +10,8 @@ is unreadable or its rows do not all arrive.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.times import month_of, month_range
 from cabstand.session import small_frame
-from cabstand.sources.monthly_files import MonthlyFile, current_files, file_name, read_files
-from cabstand.warehouse.catalog import Warehouse, with_pickup_month
-from cabstand.warehouse.inspection import rows_and_revenue
-from cabstand.warehouse.table import Check, StoredTable
+from cabstand.sources.monthly_files import MonthlyFile, current_files, file_name, file_stamps, read_files, source_months
+from cabstand.warehouse.catalog import IN_OWN_MONTH, Warehouse, gather_strays, with_pickup_month
+from cabstand.warehouse.inspection import monthly_row_counts, rows_and_revenue
+from cabstand.warehouse.table import Check
 from cabstand.warehouse.upkeep import pickup_partitions
 
-_IN_MONTH = "pickup_month = source_month"
+log = logging.getLogger(__name__)
+
+# Where `backfill` sets aside the rows dated outside their file's month.
+STRAY_TABLE = "stray_trips"
+
+_SYNCED_COLUMNS = "source_month int, stamp bigint, row_count bigint"
 
 
 class RowCountError(RuntimeError):
@@ -42,15 +47,9 @@ class LoadReport:
     skipped: list[int] = field(default_factory=list)
 
 
-def _count_by(rows: DataFrame, column: str, months: Collection[int]) -> dict[int, int]:
-    """The rows with each of `months` in `column`, zero included."""
-    found = dict(rows.where(F.col(column).isin(*months)).groupBy(column).count().collect()) if months else {}
-    return {month: found.get(month, 0) for month in sorted(months)}
-
-
 def _expect_rows(expected: Mapping[int, int]) -> Check:
     def check(staged: DataFrame) -> None:
-        written = _count_by(staged, "source_month", expected)
+        written = monthly_row_counts(staged, "source_month", expected)
         if wrong := {month: (rows, expected[month]) for month, rows in written.items() if rows != expected[month]}:
             raise RowCountError(f"Rows written and rows expected differ for these months: {wrong}")
 
@@ -63,13 +62,10 @@ def _read(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> tuple[DataFrame
     return with_pickup_month(trips), sorted({file.month for file in files})
 
 
-def _gather_strays(trips: DataFrame) -> DataFrame:
-    """Arrange rows read from monthly files for writing, shuffling the strays only.
-
-    All other rows are already together by month. Scanning the files a second time for the strays is far
-    cheaper than shuffling everything, and it keeps every task from leaving tiny files in other months.
-    """
-    return trips.where(_IN_MONTH).union(trips.where(f"NOT {_IN_MONTH}").hint("rebalance", "pickup_month"))
+def _without_file(wanted: Sequence[int], found: Sequence[int]) -> list[int]:
+    if missing := sorted(set(wanted) - set(found)):
+        log.warning("These months have no file: %s", missing)
+    return missing
 
 
 def catch_up(warehouse: Warehouse, source: str, first: int, last: int) -> LoadReport:
@@ -84,9 +80,11 @@ def catch_up(warehouse: Warehouse, source: str, first: int, last: int) -> LoadRe
     if months:
         warehouse.trips.recover()
         dropped_later = F.col("pickup_month").isin(months) & (F.col("pickup_month") > F.col("source_month"))
-        surviving = _gather_strays(trips.where(~dropped_later))
+        surviving = gather_strays(trips.where(~dropped_later))
         warehouse.trips.write(surviving, replacing=pickup_partitions(warehouse, months), rebalance=False)
-    return LoadReport(_count_by(warehouse.trips.read(), "pickup_month", months), sorted(set(wanted) - set(months)))
+    stored = monthly_row_counts(warehouse.trips.read(), "pickup_month", months)
+    log.info("Replaced these pickup months of %s, which now hold: %s", warehouse.trips.name, stored)
+    return LoadReport(stored, _without_file(wanted, months))
 
 
 def load_month(warehouse: Warehouse, source: str, interval_start: date) -> int:
@@ -102,10 +100,11 @@ def reload_files(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> LoadRepo
     """Store whole files in place of all rows that earlier versions of them brought. Reports each file's rows."""
     trips, months = _read(warehouse, files)
     # No column of the files is needed for this count, so it comes from their footers.
-    rows = _count_by(trips, "source_month", months)
+    rows = monthly_row_counts(trips, "source_month", months)
     if months:
         reloaded = F.col("source_month").isin(months)
-        warehouse.trips.replace_where(reloaded, _gather_strays(trips), check=_expect_rows(rows), rebalance=False)
+        warehouse.trips.replace_where(reloaded, gather_strays(trips), check=_expect_rows(rows), rebalance=False)
+        log.info("Stored these files and rows in %s: %s", warehouse.trips.name, rows)
     return LoadReport(rows)
 
 
@@ -113,8 +112,8 @@ def stored_source_months(warehouse: Warehouse) -> set[int]:
     """The files of which any row is stored. A table divided by source month knows without a scan."""
     trips = warehouse.trips
     if "source_month" in trips.partition_by:
-        return {partition[trips.partition_by.index("source_month")] for partition in trips.partitions()}
-    return {month for (month,) in trips.read().select("source_month").distinct().collect()}
+        return set(trips.partition_values("source_month"))
+    return set(source_months(trips.read()))
 
 
 def load_new_months(warehouse: Warehouse, source: str) -> LoadReport:
@@ -125,9 +124,28 @@ def load_new_months(warehouse: Warehouse, source: str) -> LoadReport:
     return LoadReport(loaded.rows, skipped=sorted(stored & {file.month for file in offered}))
 
 
-def stray_table(warehouse: Warehouse) -> StoredTable:
-    """Where `backfill` sets aside the rows dated outside their file's month."""
-    return warehouse.table_for("stray_trips", warehouse.trips.read(), partition_by=["source_month"])
+def sync_files(warehouse: Warehouse, source: str) -> LoadReport:
+    """Store the newest revision of every month in `source`, opening only the files that need it.
+
+    A month is skipped if its file has not changed since the last sync and the table still holds as many
+    of its rows as it did then. So a monthly run costs one month, however long the history is.
+    """
+    spark, synced = warehouse.spark, warehouse.table_for("synced_files", _SYNCED_COLUMNS)
+    for table in (warehouse.trips, synced):
+        table.recover()
+    files = current_files(spark, source)
+    stamps = file_stamps(spark, files)
+    known = {month: (stamp, rows) for month, stamp, rows in synced.read().collect()}
+    stored = monthly_row_counts(warehouse.trips.read(), "source_month", known.keys() & stamps.keys())
+    unchanged = [month for month, rows in stored.items() if known[month] == (stamps[month], rows)]
+
+    loaded = reload_files(warehouse, [file for file in files if file.month not in unchanged]).rows
+    if loaded:
+        # The record comes second: if the job stops in between, the same months are replaced again.
+        known |= {month: (stamps[month], rows) for month, rows in loaded.items()}
+        record = small_frame(spark, ((month, *state) for month, state in known.items()), _SYNCED_COLUMNS)
+        synced.replace_all(record.coalesce(1))
+    return LoadReport(loaded, skipped=unchanged)
 
 
 def backfill(warehouse: Warehouse, source: str, first: int, last: int) -> LoadReport:
@@ -138,24 +156,26 @@ def backfill(warehouse: Warehouse, source: str, first: int, last: int) -> LoadRe
     """
     wanted = month_range(first, last)
     trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
-    rows = _count_by(trips, "source_month", months)
+    rows = monthly_row_counts(trips, "source_month", months)
+    strays = warehouse.set_aside(STRAY_TABLE, trips.where(f"NOT {IN_OWN_MONTH}"), months)
     if months:
-        reloaded, strays = F.col("source_month").isin(months), stray_table(warehouse)
-        strays.replace_where(reloaded, trips.where(f"NOT {_IN_MONTH}"))
-        remaining = Counter(rows)
-        remaining.subtract(_count_by(strays.read(), "source_month", months))
-        warehouse.trips.replace_where(reloaded, trips.where(_IN_MONTH), check=_expect_rows(remaining), rebalance=False)
-    return LoadReport(rows, missing=sorted(set(wanted) - set(months)))
+        set_aside = monthly_row_counts(strays, "source_month", months)
+        check = _expect_rows({month: rows[month] - set_aside[month] for month in months})
+        reloaded = F.col("source_month").isin(months)
+        warehouse.trips.replace_where(reloaded, trips.where(IN_OWN_MONTH), check=check, rebalance=False)
+        log.info("Backfilled %d rows, of which %d were strays.", sum(rows.values()), sum(set_aside.values()))
+    return LoadReport(rows, _without_file(wanted, months))
 
 
 def backfill_summary(warehouse: Warehouse, report: LoadReport) -> DataFrame:
     """Per backfilled file: the rows read, the rows and revenue now stored, and the strays set aside."""
-    stored = rows_and_revenue(warehouse.trips.read(), "source_month")
-    strays = stray_table(warehouse).read().groupBy("source_month").agg(F.count("*").alias("stray_rows"))
+    figures = small_frame(warehouse.spark, report.rows.items(), "source_month int, rows_read bigint")
+    these_files = F.col("source_month").isin(list(report.rows))
+    stored = rows_and_revenue(warehouse.trips.read().where(these_files), "source_month")
+    strays = warehouse.read(STRAY_TABLE).where(these_files).groupBy("source_month").count()
     return (
-        small_frame(warehouse.spark, report.rows.items(), "source_month int, rows_read bigint")
-        .join(stored, "source_month", "left")
+        figures.join(stored, "source_month", "left")
         .join(strays, "source_month", "left")
-        .selectExpr("source_month", "rows_read", "row_count AS rows_stored", "stray_rows", "total_revenue")
+        .selectExpr("source_month", "rows_read", "row_count AS rows_stored", "count AS stray_rows", "total_revenue")
         .fillna(0)
     )

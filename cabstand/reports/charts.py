@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cabstand.operators.top_rows import SortKey
 from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query, table_query
+from cabstand.reports.summary import build_datasets
 
 
 @dataclass(frozen=True)
@@ -95,3 +96,9 @@ def charts_of(*reports: str) -> dict[str, Chart]:
 def build_charts(charts: Mapping[str, Chart], datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Answer `charts` from `datasets` alone."""
     return {name: chart.build(datasets[chart.dataset]) for name, chart in charts.items()}
+
+
+def build_report(trips: DataFrame, report: str) -> dict[str, DataFrame]:
+    """The charts of one report, from a single scan of conformed trips. Filter the trips to filter the report."""
+    charts = charts_of(report)
+    return build_charts(charts, build_datasets(trips, {chart.dataset for chart in charts.values()}))

@@ -9,20 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.labels import fare_band_label
-from cabstand.functions.times import day_of_week, month_start
-from cabstand.reports.facts import additive_sums, measures, to_facts
+from cabstand.reports.facts import measures
 from cabstand.schema import ROUTE
-from cabstand.scratch import materialize
-from cabstand.session import run_concurrently
 
 
 def monthly_trips(facts: DataFrame) -> DataFrame:
     """Trips, revenue, mean fare and mean distance per month."""
-    return (
-        facts.groupBy(month_start("trip_date").alias("month"))
-        .agg(*measures("trip_count", "total_revenue", "avg_fare", "avg_distance"))
-        .orderBy("month")
-    )
+    figures = measures("trip_count", "total_revenue", "avg_fare", "avg_distance")
+    return facts.groupBy("month").agg(*figures).orderBy("month")
 
 
 def daily_revenue(facts: DataFrame) -> DataFrame:
@@ -33,7 +27,7 @@ def daily_revenue(facts: DataFrame) -> DataFrame:
 def payment_type_monthly(facts: DataFrame) -> DataFrame:
     """Trips and revenue per month and payment method."""
     return (
-        facts.groupBy(month_start("trip_date").alias("month"), "payment_method")
+        facts.groupBy("month", "payment_method")
         .agg(*measures("trip_count", "total_revenue"))
         .orderBy("month", "payment_method")
     )
@@ -53,7 +47,7 @@ def fare_distribution(facts: DataFrame) -> DataFrame:
 def hourly_patterns(facts: DataFrame) -> DataFrame:
     """Trips, mean fare and mean tip per hour of day and weekday."""
     return (
-        facts.groupBy("pickup_hour", day_of_week("trip_date").alias("day_of_week"))
+        facts.groupBy("pickup_hour", "day_of_week")
         .agg(*measures("trip_count", "avg_fare", "avg_tip"))
         .orderBy("day_of_week", "pickup_hour")
     )
@@ -103,37 +97,18 @@ class Dataset:
     """How to build a dataset, and the dimensions that its facts must still have."""
 
     build: Callable[[DataFrame], DataFrame]
-    grain: tuple[str, ...]
+    dimensions: tuple[str, ...]
 
 
-_BY_TIME = ("trip_date", "pickup_hour", "payment_method")
-_BY_SIZE = ("passengers", "bucket_order", "distance_miles")
-
 DATASETS = {
-    "monthly_trips": Dataset(monthly_trips, _BY_TIME),
-    "daily_revenue": Dataset(daily_revenue, _BY_TIME),
-    "payment_type_monthly": Dataset(payment_type_monthly, _BY_TIME),
-    "fare_distribution": Dataset(fare_distribution, _BY_SIZE),
-    "hourly_patterns": Dataset(hourly_patterns, _BY_TIME),
-    "top_pickup_locations": Dataset(top_pickup_locations, ROUTE),
-    "top_dropoff_locations": Dataset(top_dropoff_locations, ROUTE),
+    "monthly_trips": Dataset(monthly_trips, ("month",)),
+    "daily_revenue": Dataset(daily_revenue, ("trip_date",)),
+    "payment_type_monthly": Dataset(payment_type_monthly, ("month", "payment_method")),
+    "fare_distribution": Dataset(fare_distribution, ("bucket_order",)),
+    "hourly_patterns": Dataset(hourly_patterns, ("pickup_hour", "day_of_week")),
+    "top_pickup_locations": Dataset(top_pickup_locations, ("pulocationid",)),
+    "top_dropoff_locations": Dataset(top_dropoff_locations, ("dolocationid",)),
     "top_routes": Dataset(top_routes, ROUTE),
-    "passenger_analysis": Dataset(passenger_analysis, _BY_SIZE),
-    "distance_vs_fare": Dataset(distance_vs_fare, _BY_SIZE),
+    "passenger_analysis": Dataset(passenger_analysis, ("passengers",)),
+    "distance_vs_fare": Dataset(distance_vs_fare, ("distance_miles",)),
 }
-
-
-def build_datasets(trips: DataFrame, names: Iterable[str] = tuple(DATASETS)) -> dict[str, DataFrame]:
-    """Several datasets, from one narrow scan of `trips` for each grain among them: three for all ten.
-
-    A scan sums the facts to its grain. That summary grows with days or zones, not with trips, and the
-    datasets are read from it.
-    """
-
-    def summarize(grain: tuple[str, ...]) -> DataFrame:
-        return materialize(facts.groupBy(*grain).agg(*additive_sums()))
-
-    facts, wanted = to_facts(trips), {name: DATASETS[name] for name in names}
-    grains = sorted({dataset.grain for dataset in wanted.values()})
-    summaries = dict(zip(grains, run_concurrently(trips.sparkSession, summarize, grains), strict=True))
-    return {name: dataset.build(summaries[dataset.grain]) for name, dataset in wanted.items()}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.amounts import hundredths, rounded_mean
 from cabstand.functions.filters import plausible_distance, plausible_passengers, plausible_total
 from cabstand.functions.labels import fare_band, payment_method
+from cabstand.functions.times import day_of_week, month_start
 from cabstand.schema import PICKUP, ROUTE
 
 ADDITIVE = ("trips", "revenue_cents", "tip_cents", "distance_hundredths", "tip_ratio", "tip_ratio_trips")
@@ -21,7 +22,9 @@ def to_facts(trips: DataFrame, *keep: str) -> DataFrame:
     """One fact per conformed trip. A dimension is null for a trip too implausible to be reported by it."""
     return trips.select(
         *keep,
+        month_start().alias("month"),
         F.to_date(PICKUP).alias("trip_date"),
+        day_of_week().alias("day_of_week"),
         F.hour(PICKUP).alias("pickup_hour"),
         payment_method().alias("payment_method"),
         *ROUTE,
@@ -37,9 +40,9 @@ def to_facts(trips: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def additive_sums() -> list[Column]:
-    """Aggregates that turn a group of facts into one fact."""
-    return [F.expr(f"sum({name}) AS {name}") for name in ADDITIVE]
+def additive_sums(*names: str) -> list[Column]:
+    """Aggregates that turn a group of facts into one fact, with the named measures or else all."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names or ADDITIVE]
 
 
 def _tip_percentage() -> Column:

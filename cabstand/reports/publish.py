@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.times import REPORT_PERIOD, Period, month_start
-from cabstand.reports.charts import REPORTS, build_charts, charts_of
-from cabstand.reports.datasets import DATASETS, build_datasets, monthly_trips
+from cabstand.functions.times import REPORT_PERIOD, Period
+from cabstand.reports.charts import REPORTS, build_charts, build_report, charts_of
+from cabstand.reports.datasets import DATASETS, monthly_trips
 from cabstand.reports.facts import additive_sums, to_facts
+from cabstand.reports.summary import build_datasets, datasets_of, refresh_summary
 from cabstand.scratch import materialize
 from cabstand.warehouse.catalog import Warehouse
 
 
+@dataclass(frozen=True)
+class Publication:
+    """The tables that were published, and the YYYYMM pickup months whose trips had to be scanned for them."""
+
+    tables: list[str]
+    scanned: list[int]
+
+
 def publish_datasets(warehouse: Warehouse, trips: DataFrame) -> dict[str, DataFrame]:
     """Store all ten datasets of `trips`, each as a table of its name."""
     return warehouse.publish(build_datasets(trips))
@@ -26,9 +37,14 @@ def publish_charts(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def publish_report(warehouse: Warehouse, trips: DataFrame, report: str) -> dict[str, DataFrame]:
     """Store the charts of one report on `trips`, each as a table of its name."""
-    charts = charts_of(report)
-    datasets = build_datasets(trips, {chart.dataset for chart in charts.values()})
-    return warehouse.publish(build_charts(charts, datasets))
+    return warehouse.publish(build_report(trips, report))
+
+
+def publish_all(warehouse: Warehouse, period: Period = REPORT_PERIOD) -> Publication:
+    """Store every dataset and chart of the warehouse's own trips, scanning only months changed since last time."""
+    summary = refresh_summary(warehouse, period)
+    datasets = warehouse.publish(datasets_of(summary.rows))
+    return Publication([*datasets, *publish_charts(warehouse)], summary.scanned)
 
 
 def refresh_monthly_trips(warehouse: Warehouse, files: DataFrame, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -38,11 +54,11 @@ def refresh_monthly_trips(warehouse: Warehouse, files: DataFrame, period: Period
     the months that either version touches are recomputed, without reading any other trip. Returns the
     stored dataset with `refreshed`, which marks those months.
     """
-    # Trips outside the period get a null date and are kept, so that a file with nothing else still counts.
+    # Trips outside the period get a null month and are kept, so that a file with nothing else still counts.
     fresh = materialize(
         to_facts(files.withColumn("reported", period.holds_pickup()), "source_month", "reported")
-        .groupBy("source_month", F.when(F.col("reported"), month_start("trip_date")).alias("trip_date"))
-        .agg(*additive_sums())
+        .groupBy("source_month", F.when(F.col("reported"), F.col("month")).alias("month"))
+        .agg(*additive_sums("trips", "revenue_cents", "distance_hundredths"))
     )
     shares = warehouse.table_for("monthly_trips_by_file", fresh)
     dataset = warehouse.table_for("current_monthly_trips", monthly_trips(fresh))
@@ -50,12 +66,12 @@ def refresh_monthly_trips(warehouse: Warehouse, files: DataFrame, period: Period
         table.recover()
 
     outdated = shares.read().join(fresh, "source_month", "left_semi")
-    touched = materialize(outdated.unionByName(fresh).selectExpr("trip_date AS month").dropna().distinct())
+    months = [month for (month,) in outdated.unionByName(fresh).select("month").dropna().distinct().collect()]
+    touched = F.col("month").isin(months)
     current = shares.read().join(fresh, "source_month", "left_anti").unionByName(fresh)
-    recomputed = monthly_trips(current.join(touched, F.col("trip_date") == F.col("month"), "left_semi"))
+    recomputed = monthly_trips(current.where(touched))
 
     # The shares change last: a job that stops in between finds the same months touched when run again.
-    dataset.replace_all(dataset.read().join(touched, "month", "left_anti").unionByName(recomputed).orderBy("month"))
+    dataset.replace_all(dataset.read().where(~touched).unionByName(recomputed).orderBy("month"))
     shares.replace_all(current)
-    marks = touched.withColumn("refreshed", F.lit(True))
-    return dataset.read().join(marks, "month", "left").fillna({"refreshed": False})
+    return dataset.read().withColumn("refreshed", touched)

@@ -14,6 +14,7 @@ from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query, table_query
 from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_datasets, publish_report, refresh_monthly_trips
+from cabstand.reports.summary import datasets_of, refresh_summary
 from cabstand.schema import PICKUP, ROUTE, conform_trips
 from cabstand.sources.tables import read_latest_reissues, read_period, read_table, read_zones, trips_of_period
 from cabstand.warehouse.catalog import scratch_warehouse
@@ -143,6 +144,15 @@ def refresh_monthly_after_reissue(spark: SparkSession, data_dir: str) -> DataFra
     return refresh_monthly_trips(warehouse, conform_trips(read_latest_reissues(spark, data_dir)))
 
 
+def refresh_routes_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and summarize the trips, apply the corrected files, and rank routes by rescanning only changed months."""
+    warehouse, reissues = scratch_warehouse(spark), read_latest_reissues(spark, data_dir)
+    warehouse.append_trips(read_table(spark, data_dir, "trips_raw"))
+    refresh_summary(warehouse)
+    warehouse.replace_trips(reissues)
+    return datasets_of(refresh_summary(warehouse).rows, ["top_routes"])["top_routes"]
+
+
 def trip_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four charts on trip volume, revenue and payment methods, and list their points."""
 

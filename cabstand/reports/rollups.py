@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.amounts import hundredths
 from cabstand.functions.labels import OTHER_PAYMENT, PAYMENT_METHODS
-from cabstand.functions.times import day_of_week
 from cabstand.operators.joins import with_zone
 from cabstand.reports.chart_queries import pivot_series
 from cabstand.reports.datasets import hourly_patterns, payment_type_monthly
@@ -48,7 +47,7 @@ def filter_cube(facts: DataFrame, zones: DataFrame) -> DataFrame:
 def hourly_fare_weighted(facts: DataFrame) -> DataFrame:
     """Per hour, the mean total over all trips beside the chart's unweighted mean of weekday means."""
     return (
-        facts.groupBy("pickup_hour", day_of_week("trip_date"))
+        facts.groupBy("pickup_hour", "day_of_week")
         .agg(*additive_sums(), *measures("avg_fare"))
         .groupBy("pickup_hour")
         .agg(

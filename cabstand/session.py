@@ -27,20 +27,31 @@ DEFAULT_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("cabstand").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Left alone, Spark lists a table with one task per partition, however few cores there are.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark jobs side by side, in the caller's job group; results keep their order."""
+    """Run a Spark job for each item side by side, in the caller's job group; results keep their order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """As `run_concurrently`, for jobs that have nothing in common."""
+    return run_concurrently(spark, lambda job: job(), jobs)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows of bookkeeping as a local relation, which needs no Python worker to be read."""
     schema = StructType.fromDDL(columns)

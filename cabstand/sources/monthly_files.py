@@ -32,11 +32,22 @@ class UnreadableFileError(OSError):
 
 @dataclass(frozen=True, order=True)
 class MonthlyFile:
+    """One publication of a YYYYMM month."""
+
     month: int
     revision: int
     path: str
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Files that share a `schema`, and their `rows` with the `source_month` and `revision` of each."""
+
+    schema: StructType
+    files: list[MonthlyFile]
+    rows: DataFrame
+
+
 def file_name(month: int, revision: int = 0) -> str:
     """The name under which a YYYYMM month is published. The first publication is revision 0."""
     suffix = f".r{revision}" if revision else ""
@@ -68,19 +79,9 @@ def current_files(spark: SparkSession, source: str, months: Iterable[int] | None
     return [file for file in files if file.month in wanted and file.revision == highest[file.month]]
 
 
-def group_by_layout(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[StructType, list[MonthlyFile]]:
-    """The files under the schema that their own footers state."""
-
-    def layout_of(file: MonthlyFile) -> StructType:
-        try:
-            return spark.read.option("mergeSchema", True).parquet(file.path).schema
-        except (Py4JJavaError, PySparkException) as error:
-            raise UnreadableFileError(f"{file.path} cannot be read as Parquet.") from error
-
-    groups = defaultdict(list)
-    for file, layout in zip(files, run_concurrently(spark, layout_of, files), strict=True):
-        groups[layout].append(file)
-    return dict(groups)
+def source_months(trips: DataFrame) -> list[int]:
+    """The months of the files that brought `trips`. As literals in a filter, they let scans skip other files."""
+    return sorted(month for (month,) in trips.select("source_month").distinct().collect())
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
@@ -94,19 +95,43 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_layout(spark: SparkSession, layout: StructType, files: Sequence[MonthlyFile]) -> DataFrame:
-    """Files of one layout as they are, with their origin. A damaged or vanished file is an error."""
-    reader = spark.read.schema(layout).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    return _with_origin(reader.parquet(*(file.path for file in files)))
-
-
-def read_files(spark: SparkSession, files: Sequence[MonthlyFile], fields: Sequence[Field] = TRIP_FIELDS) -> DataFrame:
-    """Files of any layouts as one table: `source_month`, then `fields`.
+def read_layouts(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[Layout]:
+    """The files as they are, grouped by the columns that their own footers state.
 
     One Parquet scan cannot mix layouts, so there is a scan for each layout, however many files share it.
+    A damaged or vanished file is an error, whatever the session's settings.
     """
-    scans = [read_layout(spark, layout, group) for layout, group in group_by_layout(spark, files).items()]
-    return reduce(DataFrame.union, (conform(scan, (SOURCE_MONTH, *fields)) for scan in scans or [spark.range(0)]))
+
+    def stated_columns(file: MonthlyFile) -> str:
+        try:
+            return StoragePath(spark, file.path).any_data_file().parquet_columns()
+        except (Py4JJavaError, PySparkException, FileNotFoundError) as error:
+            raise UnreadableFileError(f"{file.path} cannot be read as Parquet.") from error
+
+    def read(group: list[MonthlyFile]) -> Layout:
+        reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        rows = reader.parquet(*(file.path for file in group))
+        return Layout(rows.schema, group, _with_origin(rows))
+
+    groups = defaultdict(list)
+    for file, columns in zip(files, run_concurrently(spark, stated_columns, files), strict=True):
+        groups[columns].append(file)
+    return run_concurrently(spark, read, groups.values())
+
+
+def read_files(spark: SparkSession, files: Sequence[MonthlyFile], fields: Sequence[Field] = TRIP_FIELDS) -> DataFrame:
+    """Files of any layouts as one table: `source_month`, then `fields`."""
+    scans = [layout.rows for layout in read_layouts(spark, files)] or [spark.range(0)]
+    return reduce(DataFrame.union, (conform(scan, (SOURCE_MONTH, *fields)) for scan in scans))
+
+
+def file_stamps(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[int, int]:
+    """For each month, a number that changes when its file is revised or written anew. No file is opened."""
+    if not files:
+        return {}
+    parts = _with_origin(spark.read.format("binaryFile").load([file.path for file in files]))
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return dict(parts.groupBy("source_month").agg(stamp).collect())
 
 
 def stream_files(spark: SparkSession, source: str, layout: StructType | str) -> DataFrame:

@@ -5,22 +5,30 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Spark takes names that start like this for markers and checksums, not for data.
+_HIDDEN = ("_", ".")
+
 
 class StoragePath:
     """A file or folder, given as a local path or a URI such as hdfs:// or s3a://."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = hadoop_path(uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._fs.makeQualified(hadoop_path(uri))
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._fs = path.getFileSystem(self._settings)
+        self._path = self._fs.makeQualified(path)
+
+    def _at(self, path) -> StoragePath:
+        other = copy.copy(self)
+        other._path = path
+        return other
 
     def __truediv__(self, name: str) -> StoragePath:
-        child = copy.copy(self)
-        child._path = self._path.suffix(f"/{name}")
-        return child
+        return self._at(self._path.suffix(f"/{name}"))
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -47,23 +55,33 @@ class StoragePath:
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def any_data_file(self) -> StoragePath:
+        """This file, or one data file of this folder, found without going through the others."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            path = entries.next().getPath()
+            if not path.getName().startswith(_HIDDEN):
+                return self._at(path)
+        raise FileNotFoundError(f"{self} holds no data file.")
+
+    def parquet_columns(self) -> str:
+        """The columns and types that this Parquet file's footer states, as text. No Spark job is needed."""
+        file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._settings)
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._settings).build()
+        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
+            return reader.getFileMetaData().getSchema().getFields().toString()
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create the file. It is written under another name first, so it is never seen in part."""
         draft = self._path.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self._rename(draft, self._path)
 
     def move_into(self, target: StoragePath, leave: Collection[str] = ()) -> None:

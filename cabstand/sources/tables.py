@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.operators.joins import join_lookup
 from cabstand.schema import DROPOFF, TRIP_FIELDS, ZONE_FIELDS, conform
+from cabstand.sources.monthly_files import source_months
 
 # One table for each layout that the monthly files have had, oldest first.
 TRIP_TABLES = ("trips_legacy", "trips_raw", "trips_recent")
@@ -54,6 +55,13 @@ def read_latest_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_lookup(reissued, highest, ["source_month", "revision"], "left_semi")
 
 
+def read_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`trips_raw` with each month that was published again replaced by its highest revision."""
+    reissues = read_latest_reissues(spark, data_dir).drop("revision")
+    replaced = F.col("source_month").isin(source_months(reissues))
+    return read_table(spark, data_dir, "trips_raw").where(~replaced).unionByName(reissues)
+
+
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed zone lookup."""
     return conform(read_table(spark, data_dir, "taxi_zones"), ZONE_FIELDS)

@@ -12,16 +12,16 @@ from cabstand.functions.times import month_key
 from cabstand.schema import EPOCH, PICKUP, TRIP_COLUMNS, TRIP_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.streaming.sinks import start_stream
-from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, Warehouse
+from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, Warehouse, gather_strays
 
 
-def ingest(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Conform every row of a stream and append it to the trip table."""
+def ingest(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Conform every row of a stream of monthly files and append it to the trip table."""
 
     def append(batch: DataFrame, name: str) -> None:
-        warehouse.trips.append(batch, once=name)
+        warehouse.trips.append(gather_strays(batch), once=name, rebalance=False)
 
-    return start_stream(warehouse, "ingest", warehouse.as_stored(trips), append, interval)
+    return start_stream(warehouse, "ingest", warehouse.as_stored(files), append, interval)
 
 
 def pass_first_copies(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -65,7 +65,7 @@ def apply_revisions(warehouse: Warehouse, files: DataFrame, interval: str | None
             winners = small_frame(warehouse.spark, newer.items(), columns)
             trips = warehouse.as_stored(batch.join(winners, winners.columns, "left_semi"))
             # The record comes second: if the job stops in between, the batch replaces the same months again.
-            warehouse.trips.replace_where(F.col("source_month").isin(*newer), trips)
+            warehouse.trips.replace_where(F.col("source_month").isin(*newer), gather_strays(trips), rebalance=False)
             applied.append(winners.coalesce(1), once=name)
 
     return start_stream(warehouse, "revisions", files, replace_outdated, interval)

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +17,12 @@ from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.table import StoredTable
 
 
+def monthly_row_counts(rows: DataFrame, column: str, months: Collection[int]) -> dict[int, int]:
+    """The rows with each of the YYYYMM `months` in `column`, zero included."""
+    found = dict(rows.where(F.col(column).isin(*months)).groupBy(column).count().collect()) if months else {}
+    return {month: found.get(month, 0) for month in sorted(months)}
+
+
 def rows_and_revenue(trips: DataFrame, *keys: str) -> DataFrame:
     """Control totals of conformed trips: `row_count` and `total_revenue` per `keys`."""
     return trips.groupBy(*keys).agg(F.count("*").alias("row_count"), exact_sum("total_amount").alias("total_revenue"))
@@ -22,27 +33,35 @@ def trip_ledger(warehouse: Warehouse) -> DataFrame:
     return rows_and_revenue(warehouse.trips.read(), "source_month", "pickup_month")
 
 
+def pickup_range(warehouse: Warehouse) -> DataFrame:
+    """The `earliest_trip` and `latest_trip`, null without trips. Only the first and last month are read."""
+    months = warehouse.trips.partition_values("pickup_month")
+    outermost = warehouse.trips.read().where(F.col("pickup_month").isin(months[:1] + months[-1:]))
+    return outermost.agg(F.min(PICKUP).alias("earliest_trip"), F.max(PICKUP).alias("latest_trip"))
+
+
 def table_health(warehouse: Warehouse) -> DataFrame:
-    """For the trip and zone tables: rows, time range, spread of rows over months, data files and disk use."""
+    """For the trip and zone tables: rows, time range, spread of rows over months, data files and disk use.
 
-    def files_of(table: StoredTable, name: str) -> DataFrame:
-        return table.data_files().selectExpr(f"'{name}' AS table_name", "count(*) AS files", "sum(length) AS bytes")
+    Rows are counted from the files' footers and sizes come from their listing, so this is cheap on any table.
+    """
 
-    months = (
-        warehouse.trips.read()
-        .groupBy(F.lit("trips").alias("table_name"), "pickup_month")
-        .agg(F.count("*").alias("rows"), F.min(PICKUP).alias("earliest"), F.max(PICKUP).alias("latest"))
-    )
-    zones = warehouse.zones.read().selectExpr("'taxi_zones' AS table_name", "count(*) AS rows")
-    files = files_of(warehouse.trips, "trips").union(files_of(warehouse.zones, "taxi_zones"))
+    def disk_use(table: StoredTable) -> DataFrame:
+        return table.data_files().selectExpr("count(*) AS files", "sum(length) AS bytes")
+
+    trips, zones, rows = warehouse.trips, warehouse.zones, F.count("*").alias("rows")
+    figures = {
+        "trips": [trips.read().groupBy("pickup_month").agg(rows), pickup_range(warehouse), disk_use(trips)],
+        "taxi_zones": [zones.read().agg(rows), disk_use(zones)],
+    }
+    named = (part.withColumn("table_name", F.lit(name)) for name, parts in figures.items() for part in parts)
     return (
-        months.unionByName(zones, allowMissingColumns=True)
-        .unionByName(files, allowMissingColumns=True)
+        reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
         .groupBy("table_name")
         .agg(
             F.expr("coalesce(sum(rows), 0) AS total_rows"),
-            F.min("earliest").alias("earliest_trip"),
-            F.max("latest").alias("latest_trip"),
+            F.min("earliest_trip").alias("earliest_trip"),
+            F.max("latest_trip").alias("latest_trip"),
             F.count("pickup_month").alias("pickup_months"),
             F.expr("max(rows) FILTER (WHERE pickup_month IS NOT NULL) AS largest_month_rows"),
             F.sum("files").alias("active_parts"),
@@ -52,28 +71,49 @@ def table_health(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _ordered_runs(stored_trips: DataFrame) -> DataFrame:
+    """Collapse each stretch of a file in which the zone stays and pickups do not go back, as it is scanned.
+
+    A run has its `file`, the `row_index` where it starts, its `rows`, and its `first` and `last` pickup.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            file, index, zone, pickup = (column.to_numpy() for column in batch.columns[:4])
+            adjacent = (file[1:] == file[:-1]) & (index[1:] == index[:-1] + 1)
+            continues = adjacent & (zone[1:] == zone[:-1]) & (pickup[1:] >= pickup[:-1])
+            starts = np.flatnonzero(np.r_[True, ~continues])
+            ends = np.r_[starts[1:], len(batch)]
+            runs = batch.take(starts).append_column("last", batch["first"].take(ends - 1))
+            yield runs.append_column("rows", pa.array(ends - starts))
+
+    placed = stored_trips.selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.row_index",
+        "pulocationid",
+        f"{PICKUP} AS first",
+        "pickup_month",
+    )
+    return placed.mapInArrow(collapse, f"{placed.schema.toDDL()}, last timestamp_ntz, rows bigint")
+
+
 def clustering_report(warehouse: Warehouse) -> DataFrame:
-    """Per pickup month: its rows, zones, time range and files, and the rows that break their file's sort order."""
-    position = F.struct(*warehouse.trips.sort_by)
-    previous = F.lag(position).over(Window.partitionBy("pickup_month", "file").orderBy("row_index"))
+    """Per pickup month: its rows, zones, time range and files, and the rows that break their file's sort order.
+
+    Only the first row of a run can be out of order, so runs are shuffled and compared, not trips.
+    """
+    in_file = Window.partitionBy("pickup_month", "file").orderBy("row_index")
+    previous = F.lag(F.expr("struct(pulocationid, last AS pickup)")).over(in_file)
     return (
-        warehouse.trips.read()
-        .selectExpr("*", "xxhash64(_metadata.file_path) AS file", "_metadata.row_index")
-        .withColumn("misplaced", position < previous)
-        .groupBy("pickup_month", "file", "pulocationid")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min(PICKUP).alias("first"),
-            F.max(PICKUP).alias("last"),
-            F.count_if("misplaced").alias("misplaced"),
-        )
+        _ordered_runs(warehouse.trips.read())
+        .withColumn("misplaced", F.expr("struct(pulocationid, first AS pickup)") < previous)
         .groupBy("pickup_month")
         .agg(
             F.sum("rows").alias("row_count"),
             F.count_distinct("pulocationid").alias("zone_count"),
             F.min("first").alias("first_pickup"),
             F.max("last").alias("last_pickup"),
-            F.sum("misplaced").alias("out_of_order"),
+            F.count_if("misplaced").alias("out_of_order"),
             F.count_distinct("file").alias("file_count"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.schema import ROW_POSITION
+from cabstand.scratch import materialize
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.table import StoredTable
 
@@ -26,7 +27,7 @@ def write_shards(warehouse: Warehouse, trips: DataFrame, shards: int) -> StoredT
 
 def shard_balance(table: StoredTable, shards: int) -> DataFrame:
     """Per shard, empty ones too: `rows_on_shard`, and `hot_zone_rows` of the overall busiest pickup zone."""
-    counts = table.read().groupBy("shard", "pulocationid").count()
+    counts = materialize(table.read().groupBy("shard", "pulocationid").count())
     hottest = counts.groupBy("pulocationid").agg(F.sum("count").alias("hot")).orderBy(F.desc("hot"), "pulocationid")
     found = (
         counts.join(hottest.limit(1), "pulocationid", "left")

@@ -11,20 +11,27 @@ at a time, and plain Parquet gives readers no snapshot while partitions are bein
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cabstand.sources.storage import StoragePath, WorkFolder
 
+log = logging.getLogger(__name__)
+
 # The integer values of the partition columns. An unpartitioned table has the one partition ().
 Partition = tuple[int, ...]
 Check = Callable[[DataFrame], None]
 
 MAX_ROWS_PER_FILE = 20_000_000
 
+# Trips take about 30% less room than with the default codec, and no longer to write.
+COMPRESSION = "zstd"
+
 # Swapping takes a statement for each partition, so ones this small are copied in a single job instead.
 SMALL_PARTITION_BYTES = 4 * 1024**2
 
@@ -98,6 +105,11 @@ class StoredTable:
         specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [tuple(int(part.split("=")[1]) for part in spec.split("/")) for (spec,) in specs]
 
+    def partition_values(self, column: str) -> list[int]:
+        """The stored values of one partition column, ascending."""
+        position = self.partition_by.index(column)
+        return sorted({partition[position] for partition in self.partitions()})
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which `rows` belong."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
@@ -146,7 +158,7 @@ class StoredTable:
         if once and self._applied_marker(once).exists():
             return
         schema = self.read().schema
-        rows = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))
+        rows = rows.selectExpr(*map(self._stored_value, schema))
         if rebalance and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
 
@@ -166,6 +178,7 @@ class StoredTable:
     def recover(self) -> bool:
         """Finish a change that stopped while being published, and say if there was one. For the writer only."""
         if plan := self._unfinished_plan():
+            log.warning("Finishing the interrupted change %s of %s.", plan.name, self.name)
             self._publish(plan)
         return plan is not None
 
@@ -207,10 +220,17 @@ class StoredTable:
         self._sync()
         self._applied_marker(plan.name).write_text("")
 
+    def _stored_value(self, field: StructField) -> str:
+        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+        if field.name in self.partition_by:
+            value = f"coalesce({value}, raise_error('Every row needs a {field.name}.'))"
+        return f"{value} AS {field.name}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if order := [*self.partition_by, *self.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        return rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self.partition_by)
+        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, compression=COMPRESSION)
+        return writer.partitionBy(*self.partition_by)
 
     def _empty(self, partition: Partition) -> None:
         spec = f"PARTITION ({', '.join(self._pairs(partition))})" if partition else ""

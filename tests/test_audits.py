@@ -1,7 +1,12 @@
 import math
+from datetime import date
+
+import pytest
 
 from cabstand.audits.copies import deduplicate, first_deliveries
+from cabstand.audits.stability import mix_shift, restatements
 from cabstand.audits.validation import store_validated
+from cabstand.audits.verification import verify_files
 from cabstand.schema import PICKUP
 from tests.support import NAN, trip, trip_frame, tuples
 
@@ -25,3 +30,35 @@ def test_only_exact_copies_are_removed_and_the_output_has_none(warehouse):
     trips = trip_frame(warehouse.spark, [odd] * 3 + [odd | {"source_month": 202102}] * 2 + distinct)
     assert sorted(tuples(deduplicate(warehouse, trips))) == [(202101, 7, 5, 0, 2), (202102, 2, 0, 2, 0)]
     assert [row.copies for row in first_deliveries(warehouse.read("deduplicated_trips")).collect()] == [1] * 5
+
+
+@pytest.mark.parametrize(
+    ("delivered", "stored", "finding"),
+    [
+        ([trip(), trip(total=5.0)], [trip(total=5.0), trip()], "ok"),
+        ([trip(store_and_fwd_flag="n")], [trip()], "differs"),
+        ([trip()] * 2, [trip(route=(2, 1))] * 2, "differs"),
+        ([trip(airport_fee=None)], [trip(congestion_surcharge=None)], "differs"),
+        ([trip()], [], "not_loaded"),
+        ([], [trip()], "no_file"),
+    ],
+)
+def test_verification_sees_changes_that_leave_counts_and_revenue_alone(spark, delivered, stored, finding):
+    (row,) = verify_files(trip_frame(spark, delivered), trip_frame(spark, stored)).collect()
+    assert (row.file_rows, row.stored_rows, row.finding) == (len(delivered), len(stored), finding)
+
+
+def test_a_month_is_restated_by_early_and_late_rows(spark):
+    trips = [trip(source_month=202012), trip(), trip(), trip(source_month=202103, total=-10.0)]
+    assert sorted(tuples(restatements(trip_frame(spark, trips)))) == [
+        (date(2021, 1, 1), 202012, 1, 1, 10.0, 0.25),
+        (date(2021, 1, 1), 202101, 2, 3, 30.0, 0.75),
+        (date(2021, 1, 1), 202103, 1, 4, 20.0, 1.0),
+    ]
+
+
+def test_a_mix_is_compared_with_the_file_just_before_it(spark):
+    codes = {202101: [1, 2], 202102: [1, 1, 2, 2], 202105: [1, 1, 1, None], 202106: [2]}
+    trips = [trip(source_month=month, payment_type=code) for month in codes for code in codes[month]]
+    shifts = mix_shift(trip_frame(spark, trips), ["payment_method"]).drop("dimension")
+    assert sorted(tuples(shifts)) == [(202101, 2, None), (202102, 2, 0.0), (202105, 2, 0.5), (202106, 1, 1.0)]

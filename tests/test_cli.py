@@ -38,7 +38,9 @@ def test_loading_querying_and_upkeep(run, source):
         WHERE payment_type = :type GROUP BY zone_name
     """
     assert "Mill2" in run("sql", question, "--parameters", '{"type": 1}')
+    assert "differs" in run("verify", source)
     assert "{202102: 2}" in run("reload", source, "202102")
+    assert "differs" not in run("verify", source)
     with pytest.raises(FileNotFoundError, match="202103"):
         run("reload", source, "202102", "202103")
 
@@ -48,6 +50,7 @@ def test_loading_querying_and_upkeep(run, source):
     [
         (["catch-up", "202101", "202103"], "missing=[202103]"),
         (["backfill", "202101", "202102", "--split-by-source"], "{202101: 2, 202102: 2}"),
+        (["sync"], "{202101: 2, 202102: 2}"),
         (["resume"], "action='loaded'"),
         (["watch"], "2021-02-01 00:00:00"),
     ],

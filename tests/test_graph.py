@@ -78,13 +78,8 @@ def test_components_of_a_long_chain_a_cycle_and_a_loner(spark):
     assert sorted(tuples(found)) == sorted(expected)
 
 
-@pytest.mark.parametrize(
-    ("tables", "max_block_links", "least_improvement"),
-    [("small_dir", 10**6, 0.04), ("small_dir", 1000, 0.01), ("awkward_dir", 10**6, 0), ("awkward_dir", 1, 0)],
-)
-def test_communities_beat_boroughs_and_no_move_helps(spark, request, tables, max_block_links, least_improvement):
-    folder = request.getfixturevalue(tables)
-    trips, zones = read_period(spark, folder), read_zones(spark, folder)
+def assert_communities_are_settled(trips, zones, least_improvement):
+    """They beat the boroughs, no single move helps, and their figures are right. Returns each zone's community."""
     boroughs = dict(zones.select("locationid", "borough").collect())
     ids, matrix = trip_matrix([(a, b) for a, b in tuples(trips.select(*ROUTE)) if a != b and {a, b} <= set(boroughs)])
     weights = (matrix + matrix.T) / (2 * matrix.sum())
@@ -93,7 +88,7 @@ def test_communities_beat_boroughs_and_no_move_helps(spark, request, tables, max
     def modularity(groups):
         return surplus[np.equal.outer(groups, groups)].sum()
 
-    found = np.array(sorted(tuples(communities(trips, zones, 0.001, max_block_links))))
+    found = np.array(sorted(tuples(communities(trips, zones, 0.001))))
     groups = found[:, 2]
     assert (found[:, 0] == ids).all() and (found[:, 1] == (matrix + matrix.T).sum(axis=0)).all()
     assert all(found[groups == group, 0].min() == group for group in groups)
@@ -101,6 +96,19 @@ def test_communities_beat_boroughs_and_no_move_helps(spark, request, tables, max
     assert modularity(groups) >= modularity([boroughs[zone] for zone in ids]) + least_improvement
     moves = (np.where(found[:, 0] == zone, group, groups) for zone in ids for group in {*groups, -1})
     assert max(map(modularity, moves)) <= modularity(groups) + 0.001
+    return dict(zip(ids, groups, strict=True))
+
+
+@pytest.mark.parametrize(("tables", "improvement"), [("small_dir", 0.04), ("medium_dir", 0.04), ("awkward_dir", 0)])
+def test_communities_beat_boroughs_and_no_move_helps(spark, request, tables, improvement):
+    folder = request.getfixturevalue(tables)
+    assert_communities_are_settled(read_period(spark, folder), read_zones(spark, folder), improvement)
+
+
+def test_a_ring_of_equal_links_settles_and_does_not_fall_behind_ideal_boroughs(spark):
+    ring = small_frame(spark, [(zone, (zone + 1) % 16) for zone in range(16)], ROUTE_COLUMNS)
+    zones = small_frame(spark, [(zone, "ABCD"[zone // 4]) for zone in range(16)], "locationid bigint, borough string")
+    assert len(set(assert_communities_are_settled(ring, zones, -1e-12).values())) == 4
 
 
 def test_communities_do_not_depend_on_partitioning(spark, small_dir):

@@ -14,6 +14,7 @@ from cabstand.sources.monthly_files import UnreadableFileError, current_files, f
 from cabstand.sources.zone_lookup import LOOKUP_FILE_NAME
 from cabstand.warehouse.catalog import scratch_warehouse
 from cabstand.warehouse.table import StoredTable
+from cabstand.warehouse.upkeep import drop_pickup_month
 from tests.support import FILE_COLUMNS, data_files, stored_counts, trip, trip_frame, tuples, write_month
 
 JANUARY, FEBRUARY, MARCH, APRIL = (trip(f"2021-0{month}-10") for month in (1, 2, 3, 4))
@@ -98,6 +99,26 @@ def test_only_new_months_are_opened(any_warehouse, source, tmp_path):
     assert data_files(any_warehouse.trips) == files
 
 
+def test_a_sync_reloads_rewritten_files_and_incomplete_months_only(any_warehouse, source):
+    assert loads.sync_files(any_warehouse, source) == loads.LoadReport({202101: 3, 202102: 3, 202104: 1})
+    counts, files = stored_counts(any_warehouse), data_files(any_warehouse.trips)
+    assert loads.sync_files(any_warehouse, source) == loads.LoadReport({}, skipped=[202101, 202102, 202104])
+    assert data_files(any_warehouse.trips) == files
+
+    drop_pickup_month(any_warehouse, 202103)
+    write_month(source, 202104, [APRIL | {"total_amount": 11.0}])
+    assert loads.sync_files(any_warehouse, source) == loads.LoadReport({202102: 3, 202104: 1}, skipped=[202101])
+    assert stored_counts(any_warehouse) == counts
+    assert tuples(any_warehouse.trips.read().where("source_month = 202104").select("total_amount")) == [(11.0,)]
+
+
+def test_a_backfill_keeps_the_strays_of_files_outside_its_range(warehouse, source):
+    for first, last in [(201901, 201902), (202101, 202101), (202102, 202102), (202101, 202101)]:
+        loads.backfill(warehouse, source, first, last)
+    strays = warehouse.read(loads.STRAY_TABLE).select("source_month", "pickup_month")
+    assert sorted(tuples(strays)) == [(202101, 202102), (202102, 202101), (202102, 202103)]
+
+
 def test_a_backfill_sets_strays_aside_and_can_be_repeated(any_warehouse, source):
     write_month(source, 202105, [trip(None)])
     for _ in range(2):
@@ -137,9 +158,11 @@ def test_refreshing_replaces_all_zones_unless_the_lookup_is_absent(warehouse, tm
 def test_running_the_application_again_replaces_its_outputs(spark, source, tmp_path):
     (tmp_path / LOOKUP_FILE_NAME).write_text("LocationID,Zone\n1,Mill\n")
     root = scratch_path(spark, "warehouse")
-    assert len(set(files_to_reports(spark, source, root).published)) == 26
+    first = files_to_reports(spark, source, root)
+    assert (len(set(first.published.tables)), first.trips.rows) == (26, {202101: 3, 202102: 3, 202104: 1})
     write_month(source, 202104, [APRIL, APRIL], revision=1)
     report = files_to_reports(spark, source, root)
-    assert (report.zones.loaded, report.trips.rows) == (1, {202101: 3, 202102: 3, 202104: 2})
+    assert (report.zones.loaded, report.trips) == (1, loads.LoadReport({202104: 2}, skipped=[202101, 202102]))
+    assert (report.published.tables, report.published.scanned) == (first.published.tables, [202104])
     counts = [(date(2021, month, 1), trips) for month, trips in enumerate([3, 2, 1, 2], start=1)]
     assert tuples(report.warehouse.published("monthly_trip_count")) == counts

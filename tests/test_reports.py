@@ -3,17 +3,19 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import ParseException
 
-from cabstand.functions.times import Period
+from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.reports import queries
 from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query
 from cabstand.reports.charts import REPORTS, build_charts, charts_of
-from cabstand.reports.datasets import DATASETS, build_datasets
+from cabstand.reports.datasets import DATASETS
 from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_charts, publish_datasets, publish_report, refresh_monthly_trips
+from cabstand.reports.summary import build_datasets, datasets_of, refresh_summary, summarize
 from cabstand.schema import conform_trips
-from cabstand.sources.tables import trips_of_period
+from cabstand.sources.tables import read_period, trips_of_period
 from cabstand.warehouse.catalog import open_warehouse
+from cabstand.warehouse.upkeep import drop_pickup_month
 from tests.support import executed_plan, trip, trip_frame, tuples
 
 # Made-up trips on every boundary: pickup, passengers, distance, route, payment type, fare, tip and total.
@@ -129,6 +131,36 @@ def test_a_later_session_answers_charts_from_the_stored_datasets_alone(warehouse
         assert tuples(published[name]) == tuples(expected)
 
 
+def test_all_datasets_come_from_one_narrow_scan(spark, small_dir):
+    plan = executed_plan(summarize(read_period(spark, small_dir)))
+    assert plan.count("FileScan") == 1 and "tpep_dropoff_datetime" not in plan and "tolls_amount" not in plan
+
+
+def test_the_stored_summary_follows_any_change_and_scans_no_other_month(any_warehouse):
+    def refresh(period=REPORT_PERIOD):
+        summary = refresh_summary(any_warehouse, period)
+        direct = to_facts(any_warehouse.scan_trips(period))
+        for name, dataset in datasets_of(summary.rows, ["daily_revenue", "top_routes", "fare_distribution"]).items():
+            assert tuples(dataset) == tuples(DATASETS[name].build(direct))
+        return summary.scanned
+
+    def frame(*trips):
+        return trip_frame(any_warehouse.spark, trips)
+
+    assert refresh() == []
+    undated = trip(None, source_month=202101)
+    any_warehouse.append_trips(frame(trip("2021-01-05"), trip("2021-02-05"), trip("2021-02-25"), undated))
+    assert (refresh(), refresh()) == ([202101, 202102], [])
+    any_warehouse.append_trips(frame(trip("2021-03-05", total=7.0), trip("2021-01-31", source_month=202103)))
+    assert refresh() == [202101, 202103]
+    any_warehouse.replace_trips(frame(trip("2021-03-05", total=8.0)))
+    assert refresh() == [202101, 202103]
+    drop_pickup_month(any_warehouse, 202103)
+    assert refresh() == []
+    assert refresh(Period(datetime(2020, 1, 1), datetime(2021, 2, 10))) == [202102]
+    assert refresh() == [202102]
+
+
 def test_a_correction_refreshes_only_its_months_and_can_empty_one(warehouse):
     def refresh(*trips):
         found = refresh_monthly_trips(warehouse, conform_trips(trip_frame(warehouse.spark, trips)))

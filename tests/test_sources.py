@@ -48,6 +48,14 @@ def test_drift_is_reported_from_each_files_own_schema(spark, drifted_source):
     ]
 
 
+def test_a_column_that_only_some_parts_of_a_month_have_is_read(spark, tmp_path):
+    without_fee = {name: type_ for name, type_ in FILE_COLUMNS.items() if name != "airport_fee"}
+    for part in range(6):
+        columns = FILE_COLUMNS if part == 3 else without_fee
+        write_table(tmp_path / file_name(202101), f"part-{part}", [trip(airport_fee=1.25)], columns)
+    assert tuples(read_files(spark, list_files(spark, str(tmp_path))).selectExpr("sum(airport_fee)")) == [(1.25,)]
+
+
 def test_an_unreadable_file_is_named(spark, tmp_path):
     # Deliberately corrupt content, made up for the test.
     (tmp_path / file_name(202102)).write_text("this download was cut short")

@@ -1,5 +1,7 @@
+import random
 from collections import Counter
 from datetime import datetime
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,7 +22,17 @@ from cabstand.warehouse.catalog import (
 from cabstand.warehouse.inspection import clustering_report, table_health
 from cabstand.warehouse.table import IncompleteChangeError, StoredTable
 from cabstand.warehouse.upkeep import compact, compact_trips, drop_pickup_month, merge_corrections
-from tests.support import data_files, executed_plan, local_path, stored_counts, trip, trip_frame, tuples, write_table
+from tests.support import (
+    data_files,
+    executed_plan,
+    local_path,
+    settings,
+    stored_counts,
+    trip,
+    trip_frame,
+    tuples,
+    write_table,
+)
 
 JANUARY, FEBRUARY, MARCH = trip("2021-01-10"), trip("2021-02-10"), trip("2021-03-10")
 LATE_JANUARY = trip("2021-01-31", source_month=202102)
@@ -72,6 +84,20 @@ def test_files_are_sorted_and_a_broken_order_is_noticed(warehouse):
     assert tuples(clustering_report(reopen(warehouse)).select("out_of_order", "file_count")) == [(2, 2)]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_rows_out_of_order_are_counted_across_batch_boundaries(warehouse, batch_rows):
+    pick = random.Random(5).randrange
+    store(warehouse, *(trip(datetime(2021, 1, pick(1, 4)), route=(pick(2), 1)) for _ in range(60)))
+    (file,) = local_path(warehouse.trips.location).rglob("*.parquet")
+    mixed = pq.ParquetFile(file).read().take([pick(60) for _ in range(60)])
+    pq.write_table(mixed, file.with_name("mixed.parquet"), row_group_size=25)
+    keys = list(zip(mixed["pulocationid"].to_pylist(), mixed[PICKUP].to_pylist(), strict=True))
+
+    with settings(warehouse.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = tuples(clustering_report(reopen(warehouse)).select("row_count", "out_of_order"))
+    assert found == [(120, sum(later < earlier for earlier, later in pairwise(keys)))]
+
+
 def test_clustered_trips_are_all_there(spark, awkward_dir):
     found = queries.write_clustered_trips(spark, awkward_dir).collect()
     assert sum(row.row_count for row in found) == pq.read_metadata(f"{awkward_dir}/trips_raw.parquet").num_rows
@@ -144,6 +170,8 @@ def test_a_failed_write_or_check_leaves_nothing_behind(warehouse):
         trips.write(trips.read(), replacing=trips.partitions(), check=refuse)
     with pytest.raises(Exception, match="task failed"):
         trips.replace_all(trips.read().withColumn("extra", F.raise_error("task failed")))
+    with pytest.raises(Exception, match="needs a pickup_month"):
+        trips.append(trips.read().withColumn("pickup_month", F.lit(None)))
     assert data_files(trips) == files and (trips.work / "staged").names() == []
 
 
