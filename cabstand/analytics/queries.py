@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.analytics import places, timing, trends
 from cabstand.analytics.outliers import fare_outliers
+from cabstand.operators.spreading import spread_evenly
 from cabstand.schema import PICKUP, ROUTE
 from cabstand.sources.tables import read_period, read_table, read_zones
 from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, scratch_warehouse
@@ -14,10 +15,10 @@ from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, scratch_ware
 def enrich_trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every trip with the borough and zone name of both ends, for readers that cannot join."""
     warehouse = scratch_warehouse(spark)
-    trips = warehouse.as_stored(read_table(spark, data_dir, "trips_raw"))
+    trips = spread_evenly(warehouse.as_stored(read_table(spark, data_dir, "trips_raw")), BY_PICKUP_MONTH)
     wide = places.with_zone_names(trips, read_zones(spark, data_dir))
     table = warehouse.table_for("trips_with_zones", wide, BY_PICKUP_MONTH, TRIP_ORDER)
-    table.replace_all(wide)
+    table.replace_all(wide, rebalance=False)
     names = ("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
     return table.read().select(PICKUP, *ROUTE, "total_amount", *names)
 
@@ -74,8 +75,7 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropoff_to_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon a cab that drops off in a zone could find its next passenger there."""
-    waits = timing.waits_for_next_pickup(read_period(spark, data_dir), prompt_seconds=600)
-    return waits.withColumnRenamed("prompt", "within_10_min")
+    return timing.waits_for_next_pickup(read_period(spark, data_dir))
 
 
 def fare_outliers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.amounts import hundredths
+from cabstand.functions.filters import from_files
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schema import TRIP_COLUMNS, is_finite_sql
 from cabstand.scratch import materialize
@@ -58,7 +59,7 @@ def reissue_diff(originals: DataFrame, reissued: DataFrame) -> DataFrame:
     )
     lowest = versions.where("previous IS NULL")
     revisions = reissued.join(versions, ["source_month", "revision"])
-    replaced = originals.where(F.col("source_month").isin(source_months(lowest))).join(lowest, "source_month")
+    replaced = originals.where(from_files(source_months(lowest))).join(lowest, "source_month")
 
     def side(rows: DataFrame, revision: str, is_new: bool) -> DataFrame:
         return rows.selectExpr("source_month", f"{revision} AS revision", *TRIP_COLUMNS, f"{is_new} AS is_new")

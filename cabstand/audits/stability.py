@@ -43,12 +43,12 @@ def mix_shift(trips: DataFrame, dimensions: Sequence[str] = WATCHED_DIMENSIONS)
     The shift is the total variation distance: 0 for the same mix, 1 for nothing in common, null for the first
     file. It shows what no schema check can, such as recoded payment types or a new tariff.
     """
-    pairs = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in dimensions)
+    members = F.array(*map(F.xxhash64, dimensions))
     files = Window.partitionBy("dimension").orderBy("source_month")
     member = Window.partitionBy("dimension", "member").orderBy("file_number")
     return (
         to_facts(trips, "source_month")
-        .selectExpr("source_month", f"stack({len(dimensions)}, {pairs}) AS (dimension, member)")
+        .select("source_month", F.posexplode(members).alias("dimension", "member"))
         .groupBy("source_month", "dimension", "member")
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(files.rangeBetween(0, 0)))
@@ -59,4 +59,5 @@ def mix_shift(trips: DataFrame, dimensions: Sequence[str] = WATCHED_DIMENSIONS)
             F.count("*").alias("members"),
             F.expr("sum(greatest(share - share_before, 0)) FILTER (WHERE file_number > 1) AS shift"),
         )
+        .withColumn("dimension", F.get(F.lit(list(dimensions)), "dimension"))
     )

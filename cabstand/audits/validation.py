@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.filters import from_files
 from cabstand.schema import DROPOFF, PICKUP, TRIP_FIELDS, is_finite_sql
 from cabstand.session import run_together
 from cabstand.sources.monthly_files import source_months
@@ -37,17 +38,16 @@ def store_validated(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     judged, accepted = files.withColumn("verdict", verdict()), F.col("verdict") == ACCEPTED
     months = source_months(files)
-    these_files = F.col("source_month").isin(months)
     _, quarantined = run_together(
         warehouse.spark,
-        lambda: warehouse.trips.replace_where(these_files, warehouse.as_stored(judged.where(accepted))),
+        lambda: warehouse.replace_trips(judged.where(accepted), months),
         lambda: warehouse.set_aside(QUARANTINE_TABLE, judged.where(~accepted), months),
     )
     return (
         warehouse.trips.read()
         .select("source_month", F.lit(ACCEPTED).alias("verdict"))
         .union(quarantined.select("source_month", "verdict"))
-        .where(these_files)
+        .where(from_files(months))
         .groupBy("source_month", "verdict")
         .agg(F.count("*").alias("row_count"))
     )

@@ -1,15 +1,22 @@
-"""Plausibility tests on conformed trips.
+"""Filters on conformed trips.
 
-Loads keep every row. Each report picks the tests it needs, so refunds and outliers still count
-towards revenue.
+Loads keep every row. Each report picks the plausibility tests it needs, so refunds and outliers still
+count towards revenue.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def from_files(months: Iterable[int]) -> Column:
+    """Brought by the file of one of these YYYYMM months. As literals, they let a scan skip all other files."""
+    return F.col("source_month").isin(list(months))
+
+
 def plausible_total(below: float = 500) -> Column:
     """A positive total under `below` dollars."""
     return F.expr(f"total_amount > 0 AND total_amount < {below}")

@@ -4,24 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.scratch import materialize
+from cabstand.session import small_frame
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
+def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the uncompressed rows of a table of flat columns fit in `max_bytes`. Measured, not estimated."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, type_ in table.dtypes if type_ == "string"]
+    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
+    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= max_bytes
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table of flat columns for broadcast if its uncompressed rows fit in `max_bytes`.
+    """Mark a stored table for broadcast if it `is_small`.
 
     A larger table is joined by shuffle. Because it is a plain scan, adaptive execution can then split
     a hot key of the other side over many tasks, which it cannot do against an aggregation.
     """
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, type_ in table.dtypes if type_ == "string"]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
-    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(table) if size <= max_bytes else table.hint("merge")
+    return table.hint("broadcast" if is_small(table, max_bytes) else "merge")
+
+
+def small_lookup(spark: SparkSession, rows: Sequence[Sequence[int]], columns: str) -> DataFrame:
+    """Rows of integers as a table to join, marked for broadcast if they fit. Their size is known without a job."""
+    size = sum(8 * (len(row) + 1) for row in rows)
+    return small_frame(spark, rows, columns).hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,8 +4,8 @@
 months, and those two can lose or repeat strays when a month is loaded again. The other loads replace
 by source month, the file that a row came from, and give the same table however often they run.
 
-Every load takes any number of months in one write, and fails before changing a stored row if a file
-is unreadable or its rows do not all arrive.
+Every load takes any number of months in one scan, and fails before changing a stored row if a file is
+unreadable. Those by source month also fail if the staged rows do not add up to the files' own counts.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.filters import from_files
 from cabstand.functions.times import month_of, month_range
 from cabstand.session import small_frame
 from cabstand.sources.monthly_files import MonthlyFile, current_files, file_name, file_stamps, read_files, source_months
-from cabstand.warehouse.catalog import IN_OWN_MONTH, Warehouse, gather_strays, with_pickup_month
+from cabstand.warehouse.catalog import Warehouse, with_pickup_month
 from cabstand.warehouse.inspection import monthly_row_counts, rows_and_revenue
-from cabstand.warehouse.table import Check
+from cabstand.warehouse.staging import is_stray, stage_except, stage_files
 from cabstand.warehouse.upkeep import pickup_partitions
 
 log = logging.getLogger(__name__)
@@ -47,13 +48,10 @@ class LoadReport:
     skipped: list[int] = field(default_factory=list)
 
 
-def _expect_rows(expected: Mapping[int, int]) -> Check:
-    def check(staged: DataFrame) -> None:
-        written = monthly_row_counts(staged, "source_month", expected)
-        if wrong := {month: (rows, expected[month]) for month, rows in written.items() if rows != expected[month]}:
-            raise RowCountError(f"Rows written and rows expected differ for these months: {wrong}")
-
-    return check
+def _require_rows(expected: Mapping[int, int], staged: DataFrame) -> None:
+    written = monthly_row_counts(staged, "source_month", expected)
+    if wrong := {month: (rows, expected[month]) for month, rows in written.items() if rows != expected[month]}:
+        raise RowCountError(f"Rows written and rows expected differ for these months: {wrong}")
 
 
 def _read(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> tuple[DataFrame, list[int]]:
@@ -78,10 +76,10 @@ def catch_up(warehouse: Warehouse, source: str, first: int, last: int) -> LoadRe
     wanted = month_range(first, last)
     trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
     if months:
-        warehouse.trips.recover()
         dropped_later = F.col("pickup_month").isin(months) & (F.col("pickup_month") > F.col("source_month"))
-        surviving = gather_strays(trips.where(~dropped_later))
-        warehouse.trips.write(surviving, replacing=pickup_partitions(warehouse, months), rebalance=False)
+        with warehouse.trips.change() as change:
+            change.drop(pickup_partitions(warehouse, months))
+            stage_files(change, trips.where(~dropped_later))
     stored = monthly_row_counts(warehouse.trips.read(), "pickup_month", months)
     log.info("Replaced these pickup months of %s, which now hold: %s", warehouse.trips.name, stored)
     return LoadReport(stored, _without_file(wanted, months))
@@ -102,8 +100,10 @@ def reload_files(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> LoadRepo
     # No column of the files is needed for this count, so it comes from their footers.
     rows = monthly_row_counts(trips, "source_month", months)
     if months:
-        reloaded = F.col("source_month").isin(months)
-        warehouse.trips.replace_where(reloaded, gather_strays(trips), check=_expect_rows(rows), rebalance=False)
+        with warehouse.trips.change() as change:
+            change.drop_where(from_files(months))
+            stage_files(change, trips)
+            _require_rows(rows, change.staged())
         log.info("Stored these files and rows in %s: %s", warehouse.trips.name, rows)
     return LoadReport(rows)
 
@@ -151,26 +151,25 @@ def sync_files(warehouse: Warehouse, source: str) -> LoadReport:
 def backfill(warehouse: Warehouse, source: str, first: int, last: int) -> LoadReport:
     """Load the files from `first` to `last`, storing only the rows picked up in their own file's month.
 
-    The strays go to `stray_table`. Trips are published only if, with the strays, they add up to the rows
-    of each file, which are what is reported.
+    The strays go to `STRAY_TABLE`. Neither table changes unless the two kinds add up to the rows of each
+    file, which are what is reported.
     """
     wanted = month_range(first, last)
     trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
     rows = monthly_row_counts(trips, "source_month", months)
-    strays = warehouse.set_aside(STRAY_TABLE, trips.where(f"NOT {IN_OWN_MONTH}"), months)
-    if months:
-        set_aside = monthly_row_counts(strays, "source_month", months)
-        check = _expect_rows({month: rows[month] - set_aside[month] for month in months})
-        reloaded = F.col("source_month").isin(months)
-        warehouse.trips.replace_where(reloaded, trips.where(IN_OWN_MONTH), check=check, rebalance=False)
-        log.info("Backfilled %d rows, of which %d were strays.", sum(rows.values()), sum(set_aside.values()))
+    with warehouse.trips.change() as change:
+        change.drop_where(from_files(months))
+        strays = stage_except(change, trips, is_stray())
+        _require_rows(rows, change.staged().unionByName(strays))
+        warehouse.set_aside(STRAY_TABLE, strays, months)
+    log.info("Backfilled these files and rows into %s: %s", warehouse.trips.name, rows)
     return LoadReport(rows, _without_file(wanted, months))
 
 
 def backfill_summary(warehouse: Warehouse, report: LoadReport) -> DataFrame:
     """Per backfilled file: the rows read, the rows and revenue now stored, and the strays set aside."""
     figures = small_frame(warehouse.spark, report.rows.items(), "source_month int, rows_read bigint")
-    these_files = F.col("source_month").isin(list(report.rows))
+    these_files = from_files(report.rows)
     stored = rows_and_revenue(warehouse.trips.read().where(these_files), "source_month")
     strays = warehouse.read(STRAY_TABLE).where(these_files).groupBy("source_month").count()
     return (

@@ -16,6 +16,7 @@ from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_datasets, publish_report, refresh_monthly_trips
 from cabstand.reports.summary import datasets_of, refresh_summary
 from cabstand.schema import PICKUP, ROUTE, conform_trips
+from cabstand.sources.monthly_files import source_months
 from cabstand.sources.tables import read_latest_reissues, read_period, read_table, read_zones, trips_of_period
 from cabstand.warehouse.catalog import scratch_warehouse
 
@@ -149,7 +150,7 @@ def refresh_routes_after_reissue(spark: SparkSession, data_dir: str) -> DataFram
     warehouse, reissues = scratch_warehouse(spark), read_latest_reissues(spark, data_dir)
     warehouse.append_trips(read_table(spark, data_dir, "trips_raw"))
     refresh_summary(warehouse)
-    warehouse.replace_trips(reissues)
+    warehouse.replace_trips(reissues, source_months(reissues))
     return datasets_of(refresh_summary(warehouse).rows, ["top_routes"])["top_routes"]
 
 

@@ -80,7 +80,7 @@ def current_files(spark: SparkSession, source: str, months: Iterable[int] | None
 
 
 def source_months(trips: DataFrame) -> list[int]:
-    """The months of the files that brought `trips`. As literals in a filter, they let scans skip other files."""
+    """The months of the files that brought `trips`."""
     return sorted(month for (month,) in trips.select("source_month").distinct().collect())
 
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.filters import from_files
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.operators.joins import join_lookup
 from cabstand.schema import DROPOFF, TRIP_FIELDS, ZONE_FIELDS, conform
@@ -58,8 +59,7 @@ def read_latest_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """`trips_raw` with each month that was published again replaced by its highest revision."""
     reissues = read_latest_reissues(spark, data_dir).drop("revision")
-    replaced = F.col("source_month").isin(source_months(reissues))
-    return read_table(spark, data_dir, "trips_raw").where(~replaced).unionByName(reissues)
+    return read_table(spark, data_dir, "trips_raw").where(~from_files(source_months(reissues))).unionByName(reissues)
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabstand.functions.filters import from_files
 from cabstand.functions.times import month_key
+from cabstand.operators.joins import broadcast_if_small, small_lookup
 from cabstand.schema import EPOCH, PICKUP, TRIP_COLUMNS, TRIP_FIELDS, ddl
-from cabstand.session import small_frame
+from cabstand.session import run_together, small_frame
 from cabstand.streaming.sinks import start_stream
-from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, Warehouse, gather_strays
+from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, Warehouse
+from cabstand.warehouse.staging import stage_files
 
 
-def ingest(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Conform every row of a stream of monthly files and append it to the trip table."""
+def _append_once(warehouse: Warehouse, trips: DataFrame, name: str) -> None:
+    if not warehouse.trips.has_change(name):
+        with warehouse.trips.change(name) as change:
+            stage_files(change, trips)
 
-    def append(batch: DataFrame, name: str) -> None:
-        warehouse.trips.append(gather_strays(batch), once=name, rebalance=False)
 
-    return start_stream(warehouse, "ingest", warehouse.as_stored(files), append, interval)
+def ingest(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Conform every row of a stream of monthly files and append it to the trip table."""
+    return start_stream(warehouse, "ingest", warehouse.as_stored(files), partial(_append_once, warehouse), interval)
 
 
 def pass_first_copies(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -62,11 +68,12 @@ def apply_revisions(warehouse: Warehouse, files: DataFrame, interval: str | None
         stored = highest(applied.read())
         newer = {month: revision for month, revision in highest(batch).items() if revision > stored.get(month, -1)}
         if newer:
-            winners = small_frame(warehouse.spark, newer.items(), columns)
-            trips = warehouse.as_stored(batch.join(winners, winners.columns, "left_semi"))
+            winners = small_lookup(warehouse.spark, list(newer.items()), columns)
+            with warehouse.trips.change() as change:
+                change.drop_where(from_files(newer))
+                stage_files(change, warehouse.as_stored(batch.join(winners, winners.columns, "left_semi")))
             # The record comes second: if the job stops in between, the batch replaces the same months again.
-            warehouse.trips.replace_where(F.col("source_month").isin(*newer), gather_strays(trips), rebalance=False)
-            applied.append(winners.coalesce(1), once=name)
+            applied.append(small_frame(warehouse.spark, newer.items(), columns).coalesce(1), once=name)
 
     return start_stream(warehouse, "revisions", files, replace_outdated, interval)
 
@@ -104,9 +111,12 @@ class LateRowMonitor:
     def _route(self, batch: DataFrame, name: str) -> None:
         cutoffs = self._cutoffs_for(batch)
         verdict = f"CASE WHEN {PICKUP} IS NULL THEN 'undated' WHEN date({PICKUP}) < cutoff THEN 'late' END AS verdict"
-        judged = self.warehouse.as_stored(batch.join(cutoffs, "source_month"), keep=[verdict])
-        self.accepted.append(judged.where("verdict IS NULL"), once=name)
-        self.diverted.append(judged.where("verdict IS NOT NULL").hint("rebalance"), once=name)
+        judged = self.warehouse.as_stored(batch.join(broadcast_if_small(cutoffs), "source_month"), keep=[verdict])
+        run_together(
+            self.warehouse.spark,
+            lambda: _append_once(self.warehouse, judged.where("verdict IS NULL"), name),
+            lambda: self.diverted.append(judged.where("verdict IS NOT NULL").hint("rebalance"), once=name),
+        )
         self.cutoffs.append(cutoffs.coalesce(1), once=name)
 
     def _cutoffs_for(self, batch: DataFrame) -> DataFrame:

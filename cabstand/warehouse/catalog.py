@@ -10,11 +10,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.filters import from_files
 from cabstand.functions.times import Period, month_key
 from cabstand.schema import DISTRICT_FEE, PICKUP, SOURCE_MONTH, TRIP_FIELDS, ZONE_FIELDS, Field, conform, ddl
 from cabstand.scratch import scratch_path
 from cabstand.session import run_concurrently
-from cabstand.sources.monthly_files import source_months
 from cabstand.sources.storage import StoragePath
 from cabstand.warehouse.table import StoredTable
 
@@ -28,9 +28,6 @@ BY_PICKUP_AND_SOURCE_MONTH = ("pickup_month", "source_month")
 # Sorting files this way lets Parquet statistics skip other zones and times.
 TRIP_ORDER = ("pulocationid", PICKUP)
 
-# False for a stray: a row picked up outside the month of the file that brought it.
-IN_OWN_MONTH = "pickup_month = source_month"
-
 
 class Warehouse:
     """The tables under `root`. Get one from `open_warehouse`, which makes sure that they exist."""
@@ -63,7 +60,9 @@ class Warehouse:
         """
         rows = rows.withColumn("source_year", F.expr("CAST(source_month div 100 AS INT)"))
         table = self.table_for(name, rows, partition_by=["source_year"], sort_by=["source_month"])
-        table.replace_where(F.col("source_month").isin(list(months)), rows)
+        with table.change() as change:
+            change.drop_where(from_files(months))
+            change.add(rows.hint("rebalance", "source_month"))
         return table.read()
 
     def read(self, name: str) -> DataFrame:
@@ -99,11 +98,14 @@ class Warehouse:
 
     def append_trips(self, trips: DataFrame) -> None:
         """Conform trips and add them all to the trip table: no filter, no deduplication."""
-        self.trips.append(self.as_stored(trips))
+        with self.trips.change() as change:
+            change.add_evenly(self.as_stored(trips))
 
-    def replace_trips(self, files: DataFrame) -> None:
-        """Conform the trips of whole files and store them in place of all that those source months brought before."""
-        self.trips.replace_where(F.col("source_month").isin(source_months(files)), self.as_stored(files))
+    def replace_trips(self, trips: DataFrame, months: Collection[int]) -> None:
+        """Conform trips and store them in place of all that the files of these YYYYMM months brought before."""
+        with self.trips.change() as change:
+            change.drop_where(from_files(months))
+            change.add_evenly(self.as_stored(trips))
 
     def scan_trips(self, period: Period) -> DataFrame:
         """The stored trips of a period. Months outside it are pruned, which the time test alone cannot do."""
@@ -116,15 +118,6 @@ def with_pickup_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("pickup_month", month_key())
 
 
-def gather_strays(trips: DataFrame) -> DataFrame:
-    """Arrange rows read from monthly files for writing, shuffling the strays only.
-
-    All other rows are already together by month. Scanning the files a second time for the strays is
-    cheaper than shuffling everything, and it keeps every task from leaving tiny files in other months.
-    """
-    return trips.where(IN_OWN_MONTH).union(trips.where(f"NOT {IN_OWN_MONTH}").hint("rebalance", "pickup_month"))
-
-
 def _create_database(warehouse: Warehouse) -> None:
     spark, root = warehouse.spark, warehouse.root
     # The database gets a folder of its own, so that dropping it can never take the tables' files along.

@@ -12,20 +12,21 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from cabstand.operators.spreading import spread_evenly
 from cabstand.sources.storage import StoragePath, WorkFolder
 
 log = logging.getLogger(__name__)
 
 # The integer values of the partition columns. An unpartitioned table has the one partition ().
 Partition = tuple[int, ...]
-Check = Callable[[DataFrame], None]
 
 MAX_ROWS_PER_FILE = 20_000_000
 
@@ -33,7 +34,7 @@ MAX_ROWS_PER_FILE = 20_000_000
 COMPRESSION = "zstd"
 
 # Swapping takes a statement for each partition, so ones this small are copied in a single job instead.
-SMALL_PARTITION_BYTES = 4 * 1024**2
+SMALL_PARTITION_BYTES = 1024**2
 
 
 class IncompleteChangeError(RuntimeError):
@@ -59,6 +60,57 @@ class _Plan:
         return cls(staging, found["name"], [tuple(partition) for partition in found["replacing"]])
 
 
+class Change:
+    """Rows to add to a table and rows to take out of it. Readers see none of it while it is being put together."""
+
+    def __init__(self, table: StoredTable, staging: StoragePath):
+        self.replacing: set[Partition] = set()
+        self._table, self._staging, self._schema = table, staging, table.read().schema
+
+    def add(self, rows: DataFrame) -> None:
+        """Stage `rows` without a shuffle. Each task writes a file for each partition that it has rows of."""
+        writer = self._table.file_writer(rows.selectExpr(*map(self._stored_value, self._schema)))
+        writer.parquet(str(self._staging / "rows"), mode="append")
+
+    def add_evenly(self, rows: DataFrame) -> None:
+        """Stage `rows` that come in any order, in files of even size. They should be cheap to compute twice."""
+        self.add(spread_evenly(rows, self._table.partition_by))
+
+    def drop(self, partitions: Collection[Partition]) -> None:
+        """Take all stored rows of `partitions` out of the table."""
+        self.replacing.update(partitions)
+
+    def drop_where(self, condition: Column) -> None:
+        """Take out the stored rows that meet `condition`, rewriting only partitions that hold any."""
+        if self.replacing:
+            raise ValueError("Rows can be dropped by condition only before any others are dropped.")
+        table = self._table
+        if table.location.exists() and (touched := table.partitions_of(table.read().where(condition))):
+            self.drop(touched)
+            self.add(table.read_partitions(touched).where(~condition | condition.isNull()))
+
+    def withdraw(self, value: int) -> DataFrame:
+        """Take back the staged rows that have `value` in the first partition column, and return them."""
+        folder, withdrawn = f"{self._table.partition_by[0]}={value}", self._staging / "withdrawn"
+        if (self._staging / "rows" / folder).exists():
+            (self._staging / "rows" / folder).move_into(withdrawn / folder)
+        return self._read(withdrawn)
+
+    def staged(self) -> DataFrame:
+        """The rows staged so far, read from their files."""
+        return self._read(self._staging / "rows")
+
+    def _read(self, folder: StoragePath) -> DataFrame:
+        folder.make_folder()
+        return self._table.spark.read.schema(self._schema).parquet(str(folder))
+
+    def _stored_value(self, field: StructField) -> str:
+        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+        if field.name in self._table.partition_by:
+            value = f"coalesce({value}, raise_error('Every row needs a {field.name}.'))"
+        return f"{value} AS {field.name}"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table `name` with its files at `location`. `work` holds its staged changes."""
@@ -114,66 +166,52 @@ class StoredTable:
         """The partitions in which `rows` belong."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, **options) -> None:
-        """Add `rows`. Here and below, `options` are those of `write`."""
-        self.recover()
-        self.write(rows, **options)
-
-    def replace_all(self, rows: DataFrame, **options) -> None:
-        """Make `rows` the table's whole content."""
+    @contextmanager
+    def change(self, name: str | None = None) -> Iterator[Change]:
+        """Put a change together, and publish it unless the block raises. `has_change` then knows its `name`."""
         self.recover()
-        self.write(rows, replacing=self.partitions(), **options)
+        staging = WorkFolder(self.work / "staged")
+        change = Change(self, staging.path)
+        try:
+            yield change
+        except Exception:
+            staging.remove()
+            raise
+        plan = _Plan(staging.path, name or staging.name, sorted(change.replacing))
+        plan.record()
+        self._publish(plan)
+        staging.remove()
 
-    def replace_where(self, condition: Column, rows: DataFrame, **options) -> None:
-        """Swap the stored rows that meet `condition` for `rows`, rewriting only partitions that hold any."""
+    def has_change(self, name: str) -> bool:
+        """Whether the change of this name has been made, so that it must not be made again. For the writer only."""
         self.recover()
-        touched = self.partitions_of(self.read().where(condition)) if self.location.exists() else []
-        if touched:
-            rows = self.read_partitions(touched).where(~condition | condition.isNull()).unionByName(rows)
-        self.write(rows, replacing=touched, **options)
-
-    def drop(self, partitions: Collection[Partition]) -> None:
-        """Remove `partitions` from the catalog and their rows from storage."""
-        if partitions:
-            self.write(self.read().limit(0), replacing=partitions)
+        return self._applied_marker(name).exists()
 
     def write(
-        self,
-        rows: DataFrame,
-        replacing: Collection[Partition] = (),
-        *,
-        check: Check | None = None,
-        once: str | None = None,
-        rebalance: bool = True,
+        self, rows: DataFrame, replacing: Collection[Partition] = (), *, once: str | None = None, rebalance: bool = True
     ) -> None:
         """Empty the partitions in `replacing` and add `rows`, wherever they belong, as one change.
 
-        `check` is given the staged files and stops the change by raising. A change named by `once` is
-        skipped if it was made before. With `rebalance`, rows are brought together by partition and
-        adaptive execution splits the large ones, so that files are of even size.
-
-        Call `recover` before working out the arguments from the table.
+        A change named by `once` is skipped if it was made before. With `rebalance`, rows are brought together
+        by partition and adaptive execution splits the large ones. Call `recover` before working out the
+        arguments from the table.
         """
         self.require_complete()
-        if once and self._applied_marker(once).exists():
+        if once and self.has_change(once):
             return
-        schema = self.read().schema
-        rows = rows.selectExpr(*map(self._stored_value, schema))
-        if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        with self.change(once) as change:
+            change.drop(replacing)
+            change.add(rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows)
 
-        staging = WorkFolder(self.work / "staged")
-        try:
-            self._writer(rows).parquet(str(staging.path / "rows"))
-            if check:
-                check(self.spark.read.schema(schema).parquet(str(staging.path / "rows")))
-        except Exception:
-            staging.remove()
-            raise
-        plan = _Plan(staging.path, once or staging.name, list(replacing))
-        plan.record()
-        self._publish(plan)
-        staging.remove()
+    def append(self, rows: DataFrame, *, once: str | None = None, rebalance: bool = True) -> None:
+        """Add `rows`, as by `write`."""
+        self.recover()
+        self.write(rows, once=once, rebalance=rebalance)
+
+    def replace_all(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Make `rows` the table's whole content, as by `write`."""
+        self.recover()
+        self.write(rows, replacing=self.partitions(), rebalance=rebalance)
 
     def recover(self) -> bool:
         """Finish a change that stopped while being published, and say if there was one. For the writer only."""
@@ -187,6 +225,13 @@ class StoredTable:
         if self._unfinished_plan():
             raise IncompleteChangeError(f"{self.name} is partly changed. If its writer has stopped, recover it.")
 
+    def file_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of files that are divided, sorted and compressed as the table's are."""
+        if order := [*self.partition_by, *self.sort_by]:
+            rows = rows.sortWithinPartitions(*order)
+        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, compression=COMPRESSION)
+        return writer.partitionBy(*self.partition_by)
+
     def _applied_marker(self, change: str) -> StoragePath:
         return self.work / "applied" / change
 
@@ -212,7 +257,7 @@ class StoredTable:
                 new_files.move_into(old_files)
         if small:
             reader = self.spark.read.schema(self.read().schema).option("basePath", str(staged))
-            writer = self._writer(reader.parquet(*(str(staged / folder) for folder in small)))
+            writer = self.file_writer(reader.parquet(*(str(staged / folder) for folder in small)))
             writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.location), mode="overwrite")
         # What is left adds to partitions that are not being replaced.
         if staged.exists() and (self.partition_by or not plan.replacing):
@@ -220,18 +265,6 @@ class StoredTable:
         self._sync()
         self._applied_marker(plan.name).write_text("")
 
-    def _stored_value(self, field: StructField) -> str:
-        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-        if field.name in self.partition_by:
-            value = f"coalesce({value}, raise_error('Every row needs a {field.name}.'))"
-        return f"{value} AS {field.name}"
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if order := [*self.partition_by, *self.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, compression=COMPRESSION)
-        return writer.partitionBy(*self.partition_by)
-
     def _empty(self, partition: Partition) -> None:
         spec = f"PARTITION ({', '.join(self._pairs(partition))})" if partition else ""
         nulls = ", ".join("NULL" for column in self.read().columns if column not in self.partition_by)

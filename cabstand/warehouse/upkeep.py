@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import broadcast_if_small
-from cabstand.schema import ROW_POSITION, TRIP_KEY
+from cabstand.operators.joins import is_small
+from cabstand.operators.spreading import spread_evenly, spread_over_tasks
+from cabstand.schema import TRIP_KEY
 from cabstand.scratch import temporarily_materialized
 from cabstand.session import small_frame
 from cabstand.warehouse.catalog import Warehouse
@@ -27,8 +27,8 @@ def pickup_partitions(warehouse: Warehouse, months: Collection[int]) -> list[Par
 
 def drop_pickup_month(warehouse: Warehouse, month: int) -> None:
     """Remove every trip picked up in a YYYYMM month, whichever file brought it. An absent month is no error."""
-    warehouse.trips.recover()
-    warehouse.trips.drop(pickup_partitions(warehouse, [month]))
+    with warehouse.trips.change() as change:
+        change.drop(pickup_partitions(warehouse, [month]))
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
@@ -51,29 +51,19 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     with temporarily_materialized(last_files) as corrected_keys:
         merged = dict(corrected_keys.groupBy("pickup_month").sum("copies").collect())
         touched = pickup_partitions(warehouse, merged)
-        stored, lookup = trips.read_partitions(touched), broadcast_if_small(corrected_keys)
+        stored, small = trips.read_partitions(touched), is_small(corrected_keys)
+        lookup = corrected_keys.hint("broadcast" if small else "merge")
         known = stored.join(lookup, key).select(*key, "copies").distinct()
         updated = dict(known.groupBy("pickup_month").sum("copies").collect())
 
-        winners = corrections.join(lookup, [*key, *file], "left_semi").drop("revision")
-        trips.write(stored.join(lookup, key, "left_anti").unionByName(winners), replacing=touched)
+        kept = stored.join(lookup, key, "left_anti")
+        winners = spread_evenly(corrections.join(lookup, [*key, *file], "left_semi"), trips.partition_by)
+        # A broadcast leaves the kept rows together by month, so they are then written without any shuffle.
+        trips.write(kept.unionByName(winners.drop("revision")), replacing=touched, rebalance=not small)
     counts = [(month, updated.get(month, 0), rows - updated.get(month, 0)) for month, rows in merged.items()]
     return small_frame(warehouse.spark, counts, "pickup_month int, updated_rows bigint, inserted_rows bigint")
 
 
-def spread_over_tasks(rows: DataFrame, keys: Sequence[str], tasks: Mapping[Partition, int]) -> DataFrame:
-    """Give each value of the integer `keys` its own number of `tasks`, and deal the rows of a scan evenly to them."""
-    firsts = accumulate(tasks.values(), initial=0)
-    shares = [(*key, first, count) for (key, count), first in zip(tasks.items(), firsts)]
-    columns = ", ".join(f"{name} int" for name in (*keys, "first_task", "tasks"))
-    return (
-        rows.withColumn("position", F.expr(ROW_POSITION))
-        .join(broadcast_if_small(small_frame(rows.sparkSession, shares, columns)), list(keys))
-        .repartitionById(max(sum(tasks.values()), 1), F.expr("CAST(first_task + pmod(position, tasks) AS INT)"))
-        .select(*rows.columns)
-    )
-
-
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
     """Rewrite each partition that has at least twice the files its size needs, keeping every row and the sort order.
 

@@ -13,6 +13,7 @@ from cabstand.operators.joins import broadcast_if_small, one_row_per_zone, with_
 from cabstand.operators.quantiles import exact_quantiles
 from cabstand.operators.sampling import stratified_sample
 from cabstand.operators.spells import merge_spells, spell_pieces
+from cabstand.operators.spreading import spread_evenly
 from cabstand.operators.top_rows import SortKey, contenders, first_rows
 from cabstand.scratch import materialize
 from cabstand.session import small_frame
@@ -90,6 +91,16 @@ def test_only_a_lookup_of_measured_size_is_broadcast_and_a_hot_key_is_split_othe
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(("value", "stored"), [("0L", True), ("id", False)], ids=["copies in files", "computed rows"])
+def test_a_hot_key_is_spread_over_tasks_and_small_keys_stay_whole(spark, value, stored):
+    rows = spark.range(240_000).selectExpr("int(if(id % 2 = 0, 7, nullif(id % 81, 80))) AS key", f"{value} AS value")
+    spread = spread_evenly(materialize(rows) if stored else rows, ["key"]).withColumn("task", F.spark_partition_id())
+    placed = spread.groupBy("key", "task").count().toArrow().to_pandas()
+    assert placed["count"].sum() == 240_000 and placed.groupby("task")["count"].sum().max() < 110_000
+    tasks_per_key = placed.groupby("key").size()
+    assert tasks_per_key.pop(7) > 1 and (tasks_per_key == 1).all()
+
+
 def test_zone_lookups_neither_lose_nor_double_rows(spark):
     zones = one_row_per_zone(small_frame(spark, [(1, "A"), (1, "A"), (2, None)], "locationid bigint, borough string"))
     assert sorted(tuples(with_zone(spark.range(3), zones, "id", name="borough"))) == [(0, ""), (1, "A"), (2, "")]

@@ -80,8 +80,8 @@ def test_a_corrected_file_replaces_its_own_rows_only(any_warehouse, source):
 
 
 def test_rows_lost_on_the_way_stop_a_load_before_it_is_published(warehouse, source, monkeypatch):
-    writer = StoredTable._writer
-    monkeypatch.setattr(StoredTable, "_writer", lambda table, rows: writer(table, rows.distinct()))
+    writer = StoredTable.file_writer
+    monkeypatch.setattr(StoredTable, "file_writer", lambda table, rows: writer(table, rows.distinct()))
     with pytest.raises(loads.RowCountError, match="202101"):
         reload(warehouse, source, 202101, 202102)
     with pytest.raises(loads.RowCountError, match="202101"):

@@ -153,7 +153,7 @@ def test_the_stored_summary_follows_any_change_and_scans_no_other_month(any_ware
     assert (refresh(), refresh()) == ([202101, 202102], [])
     any_warehouse.append_trips(frame(trip("2021-03-05", total=7.0), trip("2021-01-31", source_month=202103)))
     assert refresh() == [202101, 202103]
-    any_warehouse.replace_trips(frame(trip("2021-03-05", total=8.0)))
+    any_warehouse.replace_trips(frame(trip("2021-03-05", total=8.0)), [202103])
     assert refresh() == [202101, 202103]
     drop_pickup_month(any_warehouse, 202103)
     assert refresh() == []

@@ -12,7 +12,8 @@ from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.schema import PICKUP, ZONE_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.sources.storage import StoragePath
-from cabstand.warehouse import queries, table
+from cabstand.sources.tables import read_table
+from cabstand.warehouse import queries, table, upkeep
 from cabstand.warehouse.catalog import (
     BY_PICKUP_AND_SOURCE_MONTH,
     DISTRICT_FEE_VERSION,
@@ -98,6 +99,14 @@ def test_rows_out_of_order_are_counted_across_batch_boundaries(warehouse, batch_
     assert found == [(120, sum(later < earlier for earlier, later in pairwise(keys)))]
 
 
+def test_copies_of_one_trip_are_written_by_several_tasks(any_warehouse, tmp_path):
+    folder = write_table(tmp_path, "trips_raw", [JANUARY] * 100_000 + [FEBRUARY] * 3)
+    any_warehouse.append_trips(read_table(any_warehouse.spark, folder, "trips_raw"))
+    files = local_path(any_warehouse.trips.location).rglob("*.parquet")
+    rows = sorted(pq.read_metadata(file).num_rows for file in files)
+    assert rows[0] == 3 and sum(rows[1:]) == 100_000 and max(rows) < 30_000
+
+
 def test_clustered_trips_are_all_there(spark, awkward_dir):
     found = queries.write_clustered_trips(spark, awkward_dir).collect()
     assert sum(row.row_count for row in found) == pq.read_metadata(f"{awkward_dir}/trips_raw.parquet").num_rows
@@ -124,7 +133,9 @@ def test_dropping_a_month_removes_its_files_and_no_others(any_warehouse):
     assert len(any_warehouse.trips.partitions()) == 1
 
 
-def test_merging_replaces_all_rows_of_a_key_and_can_be_repeated(any_warehouse):
+@pytest.mark.parametrize("few_corrections", [True, False])
+def test_merging_replaces_all_rows_of_a_key_and_can_be_repeated(any_warehouse, monkeypatch, few_corrections):
+    monkeypatch.setattr(upkeep, "is_small", lambda keys: few_corrections)
     store(any_warehouse, JANUARY, JANUARY, LATE_JANUARY, FEBRUARY)
     february = {file for file in data_files(any_warehouse.trips) if "pickup_month=202102" in file}
     corrections = [
@@ -163,11 +174,10 @@ def test_a_failed_write_or_check_leaves_nothing_behind(warehouse):
     store(warehouse, JANUARY)
     trips, files = warehouse.trips, data_files(warehouse.trips)
 
-    def refuse(staged):
-        raise ValueError(f"refused {staged.count()} row")
-
-    with pytest.raises(ValueError, match="refused 1 row"):
-        trips.write(trips.read(), replacing=trips.partitions(), check=refuse)
+    with pytest.raises(ValueError, match="refused 1 row"), trips.change() as change:
+        change.drop(trips.partitions())
+        change.add(trips.read())
+        raise ValueError(f"refused {change.staged().count()} row")
     with pytest.raises(Exception, match="task failed"):
         trips.replace_all(trips.read().withColumn("extra", F.raise_error("task failed")))
     with pytest.raises(Exception, match="needs a pickup_month"):
@@ -190,7 +200,7 @@ def test_a_failed_write_or_check_leaves_nothing_behind(warehouse):
 def test_a_change_stopped_while_publishing_is_finished_by_the_next(spark, monkeypatch, small_bytes, owner, step, call):
     warehouse = scratch_warehouse(spark)
     store(warehouse, JANUARY, LATE_JANUARY, FEBRUARY, MARCH)
-    corrected = warehouse.as_stored(trip_frame(spark, [FEBRUARY, FEBRUARY, MARCH | {"source_month": 202102}]))
+    corrected = trip_frame(spark, [FEBRUARY, FEBRUARY, MARCH | {"source_month": 202102}])
     original, calls = getattr(owner, step), []
 
     def stop_after_step(*args, **kwargs):
@@ -202,7 +212,7 @@ def test_a_change_stopped_while_publishing_is_finished_by_the_next(spark, monkey
     monkeypatch.setattr(table, "SMALL_PARTITION_BYTES", small_bytes)
     monkeypatch.setattr(owner, step, stop_after_step)
     with pytest.raises(InterruptedError):
-        warehouse.trips.replace_where(F.col("source_month") == 202102, corrected)
+        warehouse.replace_trips(corrected, [202102])
 
     later = reopen(warehouse)
     with pytest.raises(IncompleteChangeError):
