@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -16,6 +17,7 @@ from cabstand.jobs import all_jobs
 from cabstand.plans import loads
 from cabstand.plans.application import RunReport, files_to_reports
 from cabstand.plans.resume import MonthOutcome, resume
+from cabstand.plans.studies import ANALYSES, MODELS, Study
 from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.publish import Publication, publish_all
@@ -36,11 +38,14 @@ _ARGUMENTS = {
     "last": {"type": int, "help": "the last month, as YYYYMM"},
     "month": {"type": int, "help": "a month, as YYYYMM"},
     "months": {"type": int, "nargs": "+", "help": "months, as YYYYMM"},
-    "--start": {"type": datetime.fromisoformat, "default": REPORT_PERIOD.start, "help": "report pickups from here"},
+    "--start": {"type": datetime.fromisoformat, "default": REPORT_PERIOD.start, "help": "take pickups from here"},
     "--end": {"type": datetime.fromisoformat, "default": REPORT_PERIOD.end, "help": "until just before here"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "query": {"help": "a SELECT over trips, taxi_zones, report_trips and the ten datasets"},
     "--parameters": {"type": json.loads, "help": "a JSON object with values for the :name markers"},
+    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
+    "model": {"choices": MODELS, "metavar": "model", "help": "one of %(choices)s"},
+    "model_path": {"help": "the model's folder"},
     "name": {"choices": all_jobs(), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "the folder of input tables"},
     "--show": {"type": int, "default": 50, "help": "the rows of a result table to print"},
@@ -72,6 +77,10 @@ def _open(spark: SparkSession, args: Namespace) -> catalog.Warehouse:
     return catalog.open_warehouse(spark, args.root, **_warehouse_options(args))
 
 
+def _study(spark: SparkSession, args: Namespace) -> Study:
+    return Study.of(_open(spark, args), Period(args.start, args.end))
+
+
 @_command("set-up", *_WAREHOUSE, *_TABLE_RESULT)
 def _set_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create what is absent, then verify the tables."""
@@ -179,6 +188,24 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_sql(spark, args.query, args.parameters)
 
 
+@_command("analyze", *_WAREHOUSE, "analysis", *_PERIOD, *_TABLE_RESULT)
+def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run an analysis on the stored trips."""
+    return ANALYSES[args.analysis](_study(spark, args))
+
+
+@_command("train", *_WAREHOUSE, "model", "model_path", *_PERIOD)
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model to the stored trips and save it in a new folder."""
+    MODELS[args.model].train(_study(spark, args), args.model_path)
+
+
+@_command("score", *_WAREHOUSE, "model", "model_path", *_PERIOD, *_TABLE_RESULT)
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a saved model to the stored trips."""
+    return MODELS[args.model].score(_study(spark, args), args.model_path)
+
+
 @_command("drift", "source", *_TABLE_RESULT)
 def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
     """List how monthly files depart from the declared schema."""
@@ -208,6 +235,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cabstand").setLevel(logging.INFO)
     result = args.run(build_session(), args)
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)

@@ -1 +1 @@
-"""Load plans: which source files go into the warehouse, and which stored rows they replace."""
+"""What is run on a warehouse: loads of source files, the whole monthly run, and analyses and models by name."""

@@ -100,8 +100,12 @@ def duckdb_over(data_dir):
 
 
 def assert_matches_definition(job, spark, data_dir):
-    """The job returns the columns, types and rows of its SQL definition, in any row order."""
-    found, expected = job(spark, data_dir).toArrow(), duckdb_over(data_dir).sql(sql_definition(job)).to_arrow_table()
+    """The job returns the columns, types and rows of its SQL definition."""
+    assert_same_table(job(spark, data_dir).toArrow(), duckdb_over(data_dir).sql(sql_definition(job)).to_arrow_table())
+
+
+def assert_same_table(found, expected):
+    """Two Arrow tables have the same columns, types and rows, in any row order."""
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types), found.schema
     assert found.num_rows == expected.num_rows, (found.num_rows, expected.num_rows)
     floats = [field.name for field in found.schema if pa.types.is_floating(field.type)]

@@ -59,6 +59,15 @@ def test_other_loads(run, source, command, expected):
     assert expected in run(command[0], source, *command[1:])
 
 
+def test_reports_analyses_and_models_follow_a_run(run, source, tmp_path):
+    assert "scanned=[202101, 202102]" in run("run", source)
+    assert "scanned=[]" in run("publish")
+    assert "Mill" in run("analyze", "top_destinations_per_zone")
+    run("train", "anomalies", str(tmp_path / "model"), "--end", "2021-02-01")
+    scored = run("score", "anomalies", str(tmp_path / "model"), "--start", "2021-02-01")
+    assert "2021-02-01" in scored and "2021-01-15" not in scored
+
+
 def test_a_job_can_write_its_result(spark, small_dir, tmp_path):
     main(["job", "top_routes", small_dir, "--output", str(tmp_path / "routes")])
     assert spark.read.parquet(str(tmp_path / "routes")).count() == 25
