@@ -10,6 +10,9 @@ from cabstand.functions.times import month_start
 from cabstand.operators.joins import broadcast_if_small, with_zone
 from cabstand.reports.facts import additive_sums, measures, to_facts
 from cabstand.schema import DROPOFF, PICKUP, ROUTE
+from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, Warehouse
+from cabstand.warehouse.staging import stage_trips
+from cabstand.warehouse.table import StoredTable
 
 
 def with_zone_names(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -19,6 +22,16 @@ def with_zone_names(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return with_zone(trips, zones, "dolocationid", dropoff_borough="borough", dropoff_zone="zone_name")
 
 
+def store_with_zone_names(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> StoredTable:
+    """Replace `trips_with_zones`, a wide copy of the trips by pickup month, for readers that cannot join."""
+    wide = with_zone_names(warehouse.as_stored(trips), zones)
+    table = warehouse.table_for("trips_with_zones", wide, BY_PICKUP_MONTH, TRIP_ORDER)
+    with table.change() as change:
+        change.drop(table.partitions())
+        stage_trips(change, wide)
+    return table
+
+
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Yearly trips and fares between boroughs, with each flow's share of the trips from its pickup borough."""
     routes = to_facts(trips).groupBy(F.year("trip_date").alias("pickup_year"), *ROUTE).agg(*additive_sums())

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.analytics import places, timing, trends
 from cabstand.analytics.outliers import fare_outliers
-from cabstand.operators.spreading import spread_evenly
 from cabstand.schema import PICKUP, ROUTE
 from cabstand.sources.tables import read_period, read_table, read_zones
-from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, scratch_warehouse
+from cabstand.warehouse.catalog import scratch_warehouse
 
 
 def enrich_trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every trip with the borough and zone name of both ends, for readers that cannot join."""
-    warehouse = scratch_warehouse(spark)
-    trips = spread_evenly(warehouse.as_stored(read_table(spark, data_dir, "trips_raw")), BY_PICKUP_MONTH)
-    wide = places.with_zone_names(trips, read_zones(spark, data_dir))
-    table = warehouse.table_for("trips_with_zones", wide, BY_PICKUP_MONTH, TRIP_ORDER)
-    table.replace_all(wide, rebalance=False)
+    trips, zones = read_table(spark, data_dir, "trips_raw"), read_zones(spark, data_dir)
+    table = places.store_with_zone_names(scratch_warehouse(spark), trips, zones)
     names = ("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
     return table.read().select(PICKUP, *ROUTE, "total_amount", *names)
 

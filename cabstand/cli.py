@@ -20,13 +20,17 @@ from cabstand.plans.resume import MonthOutcome, resume
 from cabstand.plans.studies import ANALYSES, MODELS, Study
 from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.reports.adhoc import register_views, run_sql
+from cabstand.reports.charts import REPORTS, charts_of
 from cabstand.reports.publish import Publication, publish_all
+from cabstand.reports.summary import current_summary, datasets_of
 from cabstand.session import build_session
 from cabstand.sources.monthly_files import current_files, read_files, read_layouts, stream_files
 from cabstand.streaming.ingest import apply_revisions
 from cabstand.warehouse import catalog, upkeep
 from cabstand.warehouse.inspection import table_health
 
+_CHARTS = charts_of(*REPORTS)
+
 _ARGUMENTS = {
     "root": {"help": "the warehouse's folder"},
     "--database": {"default": catalog.DEFAULT_DATABASE, "help": "its name in the catalog"},
@@ -43,6 +47,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "query": {"help": "a SELECT over trips, taxi_zones, report_trips and the ten datasets"},
     "--parameters": {"type": json.loads, "help": "a JSON object with values for the :name markers"},
+    "chart": {"choices": _CHARTS, "metavar": "chart", "help": "one of %(choices)s"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
     "model": {"choices": MODELS, "metavar": "model", "help": "one of %(choices)s"},
     "model_path": {"help": "the model's folder"},
@@ -180,11 +185,19 @@ def _publish(spark: SparkSession, args: Namespace) -> Publication:
     return publish_all(_open(spark, args), Period(args.start, args.end))
 
 
+@_command("chart", *_WAREHOUSE, "chart", *_PERIOD, *_TABLE_RESULT)
+def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the table behind one chart, for any period and with the latest loads."""
+    chart, summary = _CHARTS[args.chart], current_summary(_open(spark, args), Period(args.start, args.end))
+    return chart.build(datasets_of(summary.rows, [chart.dataset])[chart.dataset])
+
+
 @_command("sql", *_WAREHOUSE, "query", "--parameters", *_PERIOD, *_TABLE_RESULT)
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer an ad-hoc query."""
-    warehouse = _open(spark, args)
-    register_views(warehouse.trips.read(), warehouse.scan_trips(Period(args.start, args.end)), warehouse.zones.read())
+    warehouse, period = _open(spark, args), Period(args.start, args.end)
+    summary = current_summary(warehouse, period).rows
+    register_views(warehouse.trips.read(), warehouse.scan_trips(period), warehouse.zones.read(), summary)
     return run_sql(spark, args.query, args.parameters)
 
 

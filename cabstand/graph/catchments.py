@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.schema import ROUTE
+from cabstand.graph.edges import routes_between_zones
 from cabstand.scratch import materialize
 
 
-def routes_between_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The `trips` of each route whose ends are two different listed zones."""
-    routes = trips.where("pulocationid != dolocationid").groupBy(*ROUTE).agg(F.count("*").alias("trips"))
-    for end in ROUTE:
-        routes = routes.join(zones.selectExpr(f"locationid AS {end}"), end, "left_semi")
-    return routes
-
-
 def strongest_links(routes: DataFrame) -> DataFrame:
     """Link each origin to the destination of whose arrivals it supplies the largest share; ties to the smaller id."""
     return (

@@ -2,7 +2,7 @@
 
 They are found by the Louvain method (Blondel et al., 2008): move zones to the group that raises modularity
 most, then move whole groups, and repeat. Here all nodes choose at once, so a step is one join of the links
-with the present grouping, and no task ever holds the graph.
+with the present grouping, over as many tasks as the links need.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.graph.catchments import routes_between_zones
+from cabstand.graph.edges import routes_between_zones, tasks_for
 from cabstand.scratch import materialize
 from cabstand.session import run_together
 
@@ -50,6 +50,7 @@ class _Graph:
 
     links: DataFrame
     all_ends: int
+    tasks: int
     min_gain: float
 
     def each_alone(self) -> DataFrame:
@@ -63,7 +64,8 @@ class _Graph:
             return f"({trips}) / {self.all_ends} - (ends / {self.all_ends}) * (({other_ends}) / {self.all_ends})"
 
         nodes = materialize(
-            self.links.join(members.selectExpr("node AS other", "community AS option"), "other")
+            self.links.coalesce(self.tasks)
+            .join(members.selectExpr("node AS other", "community AS option"), "other")
             .groupBy("node", "option")
             .agg(F.expr("sum(trips) AS trips"), F.expr("sum(trips) FILTER (WHERE node = other) AS loop"))
             .selectExpr(
@@ -80,7 +82,7 @@ class _Graph:
                 F.expr("max_by(option, struct(fit, option)) FILTER (WHERE NOT is_own AND fit > 0) AS target"),
                 F.expr("2 * (greatest(max(fit), 0) - max(fit) FILTER (WHERE is_own)) AS gain"),
             )
-        )
+        ).coalesce(self.tasks)
         figures = ("round(coalesce(sum(part), 0), 12)", "coalesce(max(gain), 0)", "max_by(node, struct(gain, node))")
         return _Grouping(nodes, *nodes.selectExpr(*figures).first())
 
@@ -130,8 +132,8 @@ def communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> D
         raise ValueError(f"The least gain must be above {_NO_GAIN}, not {min_gain}.")
     routes = routes_between_zones(trips, zones).selectExpr("pulocationid AS a", "dolocationid AS b", "trips")
     links = _summed(routes.selectExpr("stack(4, a, b, trips, b, a, trips, a, a, 0L, b, b, 0L) AS (node, other, trips)"))
-    (all_ends,) = links.selectExpr("coalesce(sum(trips), 1)").first()
-    graph = _Graph(links, all_ends, min_gain)
+    all_ends, link_count = links.selectExpr("coalesce(sum(trips), 1)", "count(*)").first()
+    graph = _Graph(links, all_ends, tasks_for(link_count), min_gain)
 
     boroughs = zones.selectExpr("locationid AS node", "xxhash64(borough) AS community")
     found, by_borough = run_together(

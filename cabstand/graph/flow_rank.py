@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.graph.edges import tasks_for
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.scratch import materialize
 
 _STEPS_PER_CHECK = 12
-_EDGES_PER_TASK = 200_000
 
 
 def _edges(trips: DataFrame, damping: float) -> DataFrame:
@@ -60,7 +60,7 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ranks = materialize(
         edges.groupBy(F.expr("dst AS locationid")).agg(*_traffic()).selectExpr("*", "1D AS score", "0D AS previous")
     )
-    tasks, edges = edges.count() // _EDGES_PER_TASK + 1, broadcast_if_small(edges)
+    tasks, edges = tasks_for(edges.count()), broadcast_if_small(edges)
 
     jump = 0.0
     while True:

@@ -2,38 +2,92 @@
 
 Adaptive execution splits a hot key by its compressed bytes, and so overlooks copies of one row, which
 take next to no space. Here rows are counted first, and a hot key is salted with its rows' positions.
+Keys are integer columns with few values, as a table's partition columns are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import small_lookup
-from cabstand.schema import ROW_POSITION
 
-# The values of the integer key columns, none of them null.
 Key = tuple[int, ...]
 
 # Between these, a task gets its core's share of the rows. The most is about 128 MiB of stored trips.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 10_000_000
 
+# Fewer rows than this are so cheap to shuffle that it is not worth avoiding.
+MIN_ROWS_IN_PLACE = 1_000_000
+
 # Starting a file takes about as long as writing this many rows.
 _ROWS_PER_FILE_START = 2_000
 
 
-def _salt(rows: DataFrame) -> Column:
-    """A hash that a task run again will repeat: of a row's place in its Parquet file, or else of its values."""
+def row_position(rows: DataFrame) -> Column:
+    """A hash of each row's place in its Parquet file, which tells equal rows apart; for other rows, of their values.
+
+    Unlike a random number, it is the same when a lost task is run again.
+    """
     try:
-        known = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType.names
+        file = rows.metadataColumn("_metadata")
     except AnalysisException:
-        known = []
-    return F.expr(ROW_POSITION) if "row_index" in known else F.xxhash64(*rows.columns)
+        file = None
+    if file is None or "row_index" not in rows.select(file).schema[0].dataType.names:
+        return F.xxhash64(*rows.columns)
+    return F.xxhash64(file["file_name"], file["file_size"], file["row_index"])
+
+
+def rows_per_task(spark: SparkSession, rows: int) -> int:
+    """How many of this many rows one task should write."""
+    fair_share = math.ceil(rows / spark.sparkContext.defaultParallelism)
+    return min(max(fair_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+
+
+@dataclass(frozen=True)
+class Census:
+    """The rows of each key, and whether they lie well enough to be written `in_place`, by the tasks that read them."""
+
+    counts: dict[Key, int]
+    in_place: bool
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], exceptions: Column | None = None) -> Census:
+    """Count rows by key and by the task that reads them. The caller will move any `exceptions` itself.
+
+    Rows lie well if at most a tenth are exceptions, no task has over 1.5 times its share, and writing the
+    rest in place gives at most twice the files that spreading would.
+    """
+    moved = F.lit(False) if exceptions is None else exceptions
+    found = (
+        rows.select(F.spark_partition_id().alias("task"), *keys, moved.alias("moved"))
+        .groupBy("task", *keys, "moved")
+        .count()
+        .withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(count) AS rows"),
+            F.expr("sum(if(moved, count, 0)) AS moved_rows"),
+            F.expr("count_if(NOT moved) AS files"),
+            F.expr("max(task_rows) AS task_rows"),
+        )
+        .collect()
+    )
+    total = sum(key.rows for key in found)
+    share = rows_per_task(rows.sparkSession, total)
+    in_place = (
+        total >= MIN_ROWS_IN_PLACE
+        and sum(key.moved_rows for key in found) <= total / 10
+        and max(key.task_rows for key in found) <= 1.5 * share
+        and sum(key.files for key in found) <= 2 * (sum(key.files > 0 for key in found) + total / share)
+    )
+    return Census({key[: len(keys)]: key.rows for key in found}, in_place)
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], slots: Mapping[Key, range], slots_per_task: int) -> DataFrame:
@@ -42,7 +96,7 @@ def _deal(rows: DataFrame, keys: Sequence[str], slots: Mapping[Key, range], slot
     lookup = small_lookup(rows.sparkSession, [(*key, own.start, len(own)) for key, own in slots.items()], columns)
     tasks = max((own[-1] for own in slots.values()), default=0) // slots_per_task + 1
     return (
-        rows.withColumn("salt", _salt(rows))
+        rows.withColumn("salt", row_position(rows))
         .join(lookup, list(keys), "left")
         .repartitionById(tasks, F.expr(f"CAST((first_slot + pmod(salt, slots)) div {slots_per_task} AS INT)"))
         .select(*rows.columns)
@@ -55,17 +109,17 @@ def spread_over_tasks(rows: DataFrame, keys: Sequence[str], tasks: Mapping[Key,
     return _deal(rows, keys, {key: range(first, first + tasks[key]) for key, first in zip(tasks, firsts)}, 1)
 
 
-def spread_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_evenly(rows: DataFrame, keys: Sequence[str], counts: Mapping[Key, int] | None = None) -> DataFrame:
     """Bring rows together by key in tasks of about equal size: small keys share one, and large keys span several.
 
-    Keys must be few, as a table's partitions are. The key columns of `rows` are computed twice.
+    Without the `counts` of the keys, they are counted here, in a pass over the key columns.
     """
-    counts = {tuple(row[:-1]): row[-1] for row in rows.groupBy(*keys).count().dropna().collect()}
+    if counts is None:
+        counts = {row[:-1]: row[-1] for row in rows.groupBy(*keys).count().collect()}
     slots, used = {}, 0
-    for key, count in sorted(counts.items()):
-        width = count + _ROWS_PER_FILE_START
+    for key in sorted(key for key in counts if None not in key):
+        width = counts[key] + _ROWS_PER_FILE_START
         middle = used + width // 2
-        slots[key] = range(used, used + width) if count > MIN_ROWS_PER_TASK else range(middle, middle + 1)
+        slots[key] = range(used, used + width) if counts[key] > MIN_ROWS_PER_TASK else range(middle, middle + 1)
         used += width
-    fair_share = math.ceil(used / rows.sparkSession.sparkContext.defaultParallelism)
-    return _deal(rows, keys, slots, min(max(fair_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK))
+    return _deal(rows, keys, slots, rows_per_task(rows.sparkSession, used))

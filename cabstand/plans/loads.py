@@ -22,9 +22,9 @@ from cabstand.functions.filters import from_files
 from cabstand.functions.times import month_of, month_range
 from cabstand.session import small_frame
 from cabstand.sources.monthly_files import MonthlyFile, current_files, file_name, file_stamps, read_files, source_months
-from cabstand.warehouse.catalog import Warehouse, with_pickup_month
+from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.inspection import monthly_row_counts, rows_and_revenue
-from cabstand.warehouse.staging import is_stray, stage_except, stage_files
+from cabstand.warehouse.staging import is_stray, stage_except, stage_files, with_pickup_month
 from cabstand.warehouse.upkeep import pickup_partitions
 
 log = logging.getLogger(__name__)

@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.reports.chart_queries import MAX_RESULT_ROWS
 from cabstand.reports.datasets import DATASETS
 from cabstand.reports.facts import to_facts
+from cabstand.reports.summary import datasets_of
 
 
-def register_views(trips: DataFrame, reported: DataFrame, zones: DataFrame) -> None:
+def register_views(trips: DataFrame, reported: DataFrame, zones: DataFrame, summary: DataFrame | None = None) -> None:
     """Expose `trips`, `taxi_zones`, the `reported` trips as `report_trips`, and their ten datasets to SQL.
 
-    The views belong to the session and replace earlier ones of the same names.
+    Given a `summary` of the reported trips, the datasets are read from that. The views belong to the
+    session and replace earlier ones of the same names.
     """
-    facts = to_facts(reported)
     views = {"trips": trips, "taxi_zones": zones, "report_trips": reported}
-    views |= {name: dataset.build(facts) for name, dataset in DATASETS.items()}
+    if summary is None:
+        facts = to_facts(reported)
+        views |= {name: dataset.build(facts) for name, dataset in DATASETS.items()}
+    else:
+        views |= datasets_of(summary)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from cabstand.reports.facts import additive_sums, to_facts
 from cabstand.schema import ROUTE
 from cabstand.scratch import materialize
 from cabstand.warehouse.catalog import Warehouse
+from cabstand.warehouse.table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +63,12 @@ def build_datasets(trips: DataFrame, names: Collection[str] = tuple(DATASETS)) -
 
 
 @dataclass(frozen=True)
-class StoredSummary:
-    """A warehouse's summary, and the YYYYMM pickup months that were scanned to bring it up to date."""
+class MonthlySummary:
+    """A warehouse's summary, the pickup months `scanned` for it, and those whose stored sums were `outdated`."""
 
     rows: DataFrame
     scanned: list[int]
+    outdated: list[int]
 
 
 def _month_stamps(warehouse: Warehouse, period: Period) -> dict[int, int]:
@@ -79,24 +81,40 @@ def _month_stamps(warehouse: Warehouse, period: Period) -> dict[int, int]:
     return dict(files.groupBy(month).agg(stamp).collect())
 
 
-def refresh_summary(warehouse: Warehouse, period: Period = REPORT_PERIOD) -> StoredSummary:
-    """Bring `SUMMARY_TABLE` in line with the stored trips of the period, whichever jobs have changed them.
+def _stored_sums(warehouse: Warehouse) -> StoredTable:
+    columns = summarize(warehouse.trips.read(), by=["pickup_month"]).selectExpr("*", "0L AS stamp")
+    return warehouse.table_for(SUMMARY_TABLE, columns, sort_by=["grain"])
 
-    Each month's sums carry the stamp of the files that they were made from, so the two cannot get out of step.
+
+def _completed(sums: StoredTable, warehouse: Warehouse, period: Period) -> MonthlySummary:
+    """The stored sums that still hold, together with new ones for the other months of the period.
+
+    Each month's sums carry the stamp of the files that they were made from, so it does not matter which job
+    has changed the trips since.
     """
-    trips, stamps = warehouse.scan_trips(period), _month_stamps(warehouse, period)
-    stamp_of = F.map_from_arrays(F.lit(list(stamps)), F.lit(list(stamps.values()))).cast("map<int, bigint>")
-
-    def sums_of(months: list[int]) -> DataFrame:
-        sums = summarize(trips.where(F.col("pickup_month").isin(months)), by=["pickup_month"])
-        return sums.withColumn("stamp", stamp_of[F.col("pickup_month")])
-
-    table = warehouse.table_for(SUMMARY_TABLE, sums_of([]), sort_by=["grain"])
-    table.recover()
-    summed = dict(table.read().select("pickup_month", "stamp").distinct().collect())
-    changed = sorted(month for month, stamp in stamps.items() if summed.get(month) != stamp)
-    if summed != stamps:
-        unchanged = table.read().where(F.col("pickup_month").isin(sorted(stamps.keys() - changed)))
-        table.replace_all(unchanged.unionByName(sums_of(changed)))
-    log.info("Summed %d of %d pickup months anew: %s", len(changed), len(stamps), changed)
-    return StoredSummary(table.read(), changed)
+    trips, stamps, month = warehouse.scan_trips(period), _month_stamps(warehouse, period), F.col("pickup_month")
+    summed = dict(sums.read().select(month, "stamp").distinct().collect())
+    valid = sorted(key for key, _ in summed.items() & stamps.items())
+    scanned, outdated = sorted(stamps.keys() - valid), sorted(summed.keys() - valid)
+
+    stamp = F.map_from_arrays(F.lit(list(stamps)), F.lit(list(stamps.values()))).cast("map<int, bigint>")[month]
+    fresh = summarize(trips.where(month.isin(scanned)), by=["pickup_month"]).withColumn("stamp", stamp)
+    return MonthlySummary(sums.read().where(month.isin(valid)).unionByName(fresh), scanned, outdated)
+
+
+def current_summary(warehouse: Warehouse, period: Period = REPORT_PERIOD) -> MonthlySummary:
+    """The summary of the period's trips as they are stored now. Only months changed since a refresh are scanned."""
+    sums = _stored_sums(warehouse)
+    sums.require_complete()
+    return _completed(sums, warehouse, period)
+
+
+def refresh_summary(warehouse: Warehouse, period: Period = REPORT_PERIOD) -> MonthlySummary:
+    """As `current_summary`, and store it as `SUMMARY_TABLE` so that those months need not be scanned again."""
+    sums = _stored_sums(warehouse)
+    sums.recover()
+    summary = _completed(sums, warehouse, period)
+    if summary.scanned or summary.outdated:
+        sums.replace_all(summary.rows)
+    log.info("Summed these pickup months anew: %s", summary.scanned)
+    return replace(summary, rows=sums.read())

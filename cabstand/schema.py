@@ -13,9 +13,6 @@ DROPOFF = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# Tells apart the rows of a Parquet scan, equal ones too, and is the same when a task is run again.
-ROW_POSITION = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.row_index)"
-
 
 @dataclass(frozen=True)
 class Field:

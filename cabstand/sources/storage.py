@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import SparkSession
 # Spark takes names that start like this for markers and checksums, not for data.
 _HIDDEN = ("_", ".")
 
+# A month can have thousands of files, and on an object store each rename is a copy.
+_CONCURRENT_RENAMES = 16
+
 
 class StoragePath:
     """A file or folder, given as a local path or a URI such as hdfs:// or s3a://."""
@@ -90,14 +94,23 @@ class StoragePath:
         A folder that `target` lacks moves in one step. `leave` names subfolders, by their relative
         paths, that stay where they are.
         """
+        moves = list(self._moves_into(target, leave))
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(lambda move: self._rename(*move), moves))
+
+    def _moves_into(self, target: StoragePath, leave: Collection[str]) -> Iterator[tuple]:
         if not leave and not target.exists():
             self._fs.mkdirs(target._path.getParent())
-            self._rename(self._path, target._path)
+            yield self._path, target._path
             return
-        for name in self.names():
-            if name not in leave:
-                below = [path.removeprefix(f"{name}/") for path in leave if path.startswith(f"{name}/")]
-                (self / name).move_into(target / name, below)
+        target.make_folder()
+        taken = set(target.names())
+        for name in set(self.names()) - set(leave):
+            below = [path.removeprefix(f"{name}/") for path in leave if path.startswith(f"{name}/")]
+            if below or name in taken:
+                yield from (self / name)._moves_into(target / name, below)
+            else:
+                yield (self / name)._path, (target / name)._path
 
     def _rename(self, source, target) -> None:
         if not self._fs.rename(source, target):

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.filters import from_files
-from cabstand.functions.times import Period, month_key
+from cabstand.functions.times import Period
 from cabstand.schema import DISTRICT_FEE, PICKUP, SOURCE_MONTH, TRIP_FIELDS, ZONE_FIELDS, Field, conform, ddl
 from cabstand.scratch import scratch_path
 from cabstand.session import run_concurrently
 from cabstand.sources.storage import StoragePath
+from cabstand.warehouse.staging import stage_trips, with_pickup_month
 from cabstand.warehouse.table import StoredTable
 
 DEFAULT_DATABASE = "taxi"
@@ -99,13 +100,13 @@ class Warehouse:
     def append_trips(self, trips: DataFrame) -> None:
         """Conform trips and add them all to the trip table: no filter, no deduplication."""
         with self.trips.change() as change:
-            change.add_evenly(self.as_stored(trips))
+            stage_trips(change, self.as_stored(trips))
 
     def replace_trips(self, trips: DataFrame, months: Collection[int]) -> None:
         """Conform trips and store them in place of all that the files of these YYYYMM months brought before."""
         with self.trips.change() as change:
             change.drop_where(from_files(months))
-            change.add_evenly(self.as_stored(trips))
+            stage_trips(change, self.as_stored(trips))
 
     def scan_trips(self, period: Period) -> DataFrame:
         """The stored trips of a period. Months outside it are pruned, which the time test alone cannot do."""
@@ -113,11 +114,6 @@ class Warehouse:
         return self.trips.read().where(period.holds_month("pickup_month") & period.holds_pickup())
 
 
-def with_pickup_month(trips: DataFrame) -> DataFrame:
-    """Add the partition column to conformed trips."""
-    return trips.withColumn("pickup_month", month_key())
-
-
 def _create_database(warehouse: Warehouse) -> None:
     spark, root = warehouse.spark, warehouse.root
     # The database gets a folder of its own, so that dropping it can never take the tables' files along.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.schema import ROW_POSITION
+from cabstand.operators.spreading import row_position
 from cabstand.scratch import materialize
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.table import StoredTable
@@ -19,7 +19,8 @@ def write_shards(warehouse: Warehouse, trips: DataFrame, shards: int) -> StoredT
     """
     if shards < 1:
         raise ValueError(f"Cannot spread trips over {shards} shards.")
-    placed = warehouse.as_stored(trips, keep=[f"CAST(pmod({ROW_POSITION}, {shards}) + 1 AS INT) AS shard"])
+    shard = (F.pmod(row_position(trips), shards) + 1).cast("int")
+    placed = warehouse.as_stored(trips.withColumn("shard", shard), keep=["shard"])
     table = warehouse.table_for("sharded_trips", placed, partition_by=["shard"])
     table.replace_all(placed, rebalance=False)
     return table

@@ -1,4 +1,4 @@
-"""Staging monthly files for the trip table in a single scan.
+"""Staging trips for a table divided by pickup month, with as little shuffling as their order allows.
 
 Nearly all rows of a file are picked up in its own month, and are written by the task that reads them.
 The strays, dated in other months, would leave a tiny file per task in each of those. So they are parked
@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.warehouse.catalog import with_pickup_month
+from cabstand.functions.times import month_key
+from cabstand.operators.spreading import spread_evenly, take_census
 from cabstand.warehouse.table import Change
 
 # Parked rows wait under this pickup month, which no date has.
 _PARKED = 0
 
 
+def with_pickup_month(trips: DataFrame) -> DataFrame:
+    """Add the partition column to conformed trips."""
+    return trips.withColumn("pickup_month", month_key())
+
+
 def is_stray() -> Column:
     """True for a row of the trip table that was picked up outside the month of its file."""
     return F.col("pickup_month") != F.col("source_month")
@@ -30,4 +36,13 @@ def stage_except(change: Change, trips: DataFrame, parked: Column) -> DataFrame:
 
 def stage_files(change: Change, trips: DataFrame) -> None:
     """Stage all trips of some monthly files."""
-    change.add_evenly(stage_except(change, trips, is_stray()))
+    change.add(spread_evenly(stage_except(change, trips, is_stray()), change.table.partition_by))
+
+
+def stage_trips(change: Change, trips: DataFrame) -> None:
+    """Stage trips that come in any order. They are counted first, and not shuffled if still in that of their files."""
+    census = take_census(trips, change.table.partition_by, exceptions=is_stray())
+    if census.in_place:
+        stage_files(change, trips)
+    else:
+        change.add(spread_evenly(trips, change.table.partition_by, census.counts))

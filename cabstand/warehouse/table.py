@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from cabstand.operators.spreading import spread_evenly
 from cabstand.sources.storage import StoragePath, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -65,17 +64,13 @@ class Change:
 
     def __init__(self, table: StoredTable, staging: StoragePath):
         self.replacing: set[Partition] = set()
-        self._table, self._staging, self._schema = table, staging, table.read().schema
+        self.table, self._staging, self._schema = table, staging, table.read().schema
 
     def add(self, rows: DataFrame) -> None:
         """Stage `rows` without a shuffle. Each task writes a file for each partition that it has rows of."""
-        writer = self._table.file_writer(rows.selectExpr(*map(self._stored_value, self._schema)))
+        writer = self.table.file_writer(rows.selectExpr(*map(self._stored_value, self._schema)))
         writer.parquet(str(self._staging / "rows"), mode="append")
 
-    def add_evenly(self, rows: DataFrame) -> None:
-        """Stage `rows` that come in any order, in files of even size. They should be cheap to compute twice."""
-        self.add(spread_evenly(rows, self._table.partition_by))
-
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take all stored rows of `partitions` out of the table."""
         self.replacing.update(partitions)
@@ -84,14 +79,13 @@ class Change:
         """Take out the stored rows that meet `condition`, rewriting only partitions that hold any."""
         if self.replacing:
             raise ValueError("Rows can be dropped by condition only before any others are dropped.")
-        table = self._table
-        if table.location.exists() and (touched := table.partitions_of(table.read().where(condition))):
+        if self.table.partitions() and (touched := self.table.partitions_of(self.table.read().where(condition))):
             self.drop(touched)
-            self.add(table.read_partitions(touched).where(~condition | condition.isNull()))
+            self.add(self.table.read_partitions(touched).where(~condition | condition.isNull()))
 
     def withdraw(self, value: int) -> DataFrame:
         """Take back the staged rows that have `value` in the first partition column, and return them."""
-        folder, withdrawn = f"{self._table.partition_by[0]}={value}", self._staging / "withdrawn"
+        folder, withdrawn = f"{self.table.partition_by[0]}={value}", self._staging / "withdrawn"
         if (self._staging / "rows" / folder).exists():
             (self._staging / "rows" / folder).move_into(withdrawn / folder)
         return self._read(withdrawn)
@@ -102,11 +96,11 @@ class Change:
 
     def _read(self, folder: StoragePath) -> DataFrame:
         folder.make_folder()
-        return self._table.spark.read.schema(self._schema).parquet(str(folder))
+        return self.table.spark.read.schema(self._schema).parquet(str(folder))
 
     def _stored_value(self, field: StructField) -> str:
         value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-        if field.name in self._table.partition_by:
+        if field.name in self.table.partition_by:
             value = f"coalesce({value}, raise_error('Every row needs a {field.name}.'))"
         return f"{value} AS {field.name}"
 
@@ -125,15 +119,13 @@ class StoredTable:
     def create(self, columns: str) -> None:
         """Register the table if absent. Files already at its location become its rows."""
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        existed = self.location.exists()
-        if not self.partition_by:
-            # Spark logs a stack trace whenever it reads an unpartitioned table that has no folder.
-            self.location.make_folder()
+        # Spark logs a stack trace whenever it reads a table that has no folder.
+        self.location.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
             f"LOCATION {self.location.as_sql()}"
         )
-        if existed:
+        if self.location.names():
             self._sync()
 
     def read(self) -> DataFrame:
@@ -272,7 +264,7 @@ class StoredTable:
 
     def _sync(self) -> None:
         """Make the catalog list exactly the partitions that are in storage."""
-        if self.partition_by and self.location.exists():
+        if self.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 

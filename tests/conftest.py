@@ -15,11 +15,15 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "4",
+        # Tests run many short queries, for which the JVM's quick compiler pays off sooner.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
         "spark.sql.maxMetadataStringLength": "2000",
         # A zone with clock changes, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and a second attempt for a failed task, as a cluster would give it.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

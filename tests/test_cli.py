@@ -62,6 +62,8 @@ def test_other_loads(run, source, command, expected):
 def test_reports_analyses_and_models_follow_a_run(run, source, tmp_path):
     assert "scanned=[202101, 202102]" in run("run", source)
     assert "scanned=[]" in run("publish")
+    assert "|2021-01-01|3 " in run("chart", "monthly_trip_count")
+    assert "|40.0" in run("sql", "SELECT sum(total_revenue) FROM daily_revenue")
     assert "Mill" in run("analyze", "top_destinations_per_zone")
     run("train", "anomalies", str(tmp_path / "model"), "--end", "2021-02-01")
     scored = run("score", "anomalies", str(tmp_path / "model"), "--start", "2021-02-01")

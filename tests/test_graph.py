@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cabstand.functions.times import duration_seconds
-from cabstand.graph import queries
+from cabstand.graph import edges, queries
 from cabstand.graph.catchments import link_components
 from cabstand.graph.communities import communities
 from cabstand.graph.flow_rank import flow_rank
@@ -12,7 +12,7 @@ from cabstand.graph.paths import fastest_paths
 from cabstand.schema import ROUTE
 from cabstand.session import small_frame
 from cabstand.sources.tables import read_period, read_zones
-from tests.support import tuples
+from tests.support import settings, tuples
 
 ROUTE_COLUMNS = "pulocationid bigint, dolocationid bigint"
 
@@ -111,6 +111,9 @@ def test_a_ring_of_equal_links_settles_and_does_not_fall_behind_ideal_boroughs(s
     assert len(set(assert_communities_are_settled(ring, zones, -1e-12).values())) == 4
 
 
-def test_communities_do_not_depend_on_partitioning(spark, small_dir):
-    shuffled = communities(read_period(spark, small_dir).repartition(5), read_zones(spark, small_dir))
-    assert sorted(tuples(shuffled)) == sorted(tuples(queries.zone_communities(spark, small_dir)))
+def test_communities_do_not_depend_on_partitioning(spark, small_dir, monkeypatch):
+    expected = sorted(tuples(queries.zone_communities(spark, small_dir)))
+    monkeypatch.setattr(edges, "EDGES_PER_TASK", 500)
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = communities(read_period(spark, small_dir).repartition(5), read_zones(spark, small_dir))
+        assert sorted(tuples(shuffled)) == expected

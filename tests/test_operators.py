@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from cabstand.operators.joins import broadcast_if_small, one_row_per_zone, with_
 from cabstand.operators.quantiles import exact_quantiles
 from cabstand.operators.sampling import stratified_sample
 from cabstand.operators.spells import merge_spells, spell_pieces
-from cabstand.operators.spreading import spread_evenly
+from cabstand.operators.spreading import row_position, spread_evenly, take_census
 from cabstand.operators.top_rows import SortKey, contenders, first_rows
 from cabstand.scratch import materialize
 from cabstand.session import small_frame
@@ -101,6 +102,34 @@ def test_a_hot_key_is_spread_over_tasks_and_small_keys_stay_whole(spark, value,
     assert tasks_per_key.pop(7) > 1 and (tasks_per_key == 1).all()
 
 
+@pytest.mark.parametrize(
+    ("key", "exceptions", "tasks", "in_place"),
+    [
+        ("id div 100000", "id % 100 = 0", 4, True),
+        ("id % 20", "false", 4, False),
+        ("id div 100000", "id % 3 = 0", 4, False),
+        ("id div 100000", "false", 2, False),
+    ],
+    ids=["in order", "mixed", "many exceptions", "too few tasks"],
+)
+def test_only_rows_that_lie_well_are_left_in_place(spark, key, exceptions, tasks, in_place):
+    rows = spark.range(2_000_000, numPartitions=tasks).selectExpr("id", f"int({key}) AS key")
+    census = take_census(rows, ["key"], F.expr(exceptions))
+    assert (census.counts, census.in_place) == ({(number,): 100_000 for number in range(20)}, in_place)
+
+
+def test_positions_tell_equal_rows_apart_however_their_file_is_split(spark, tmp_path):
+    pq.write_table(pa.table({"value": [0] * 1000}), tmp_path / "equal.parquet", row_group_size=100)
+
+    def positions():
+        rows = spark.read.parquet(str(tmp_path))
+        return set(tuples(rows.select(row_position(rows))))
+
+    whole = positions()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        assert len(whole) == 1000 and positions() == whole
+
+
 def test_zone_lookups_neither_lose_nor_double_rows(spark):
     zones = one_row_per_zone(small_frame(spark, [(1, "A"), (1, "A"), (2, None)], "locationid bigint, borough string"))
     assert sorted(tuples(with_zone(spark.range(3), zones, "id", name="borough"))) == [(0, ""), (1, "A"), (2, "")]

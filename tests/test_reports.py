@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from cabstand.reports.charts import REPORTS, build_charts, charts_of
 from cabstand.reports.datasets import DATASETS
 from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_charts, publish_datasets, publish_report, refresh_monthly_trips
-from cabstand.reports.summary import build_datasets, datasets_of, refresh_summary, summarize
+from cabstand.reports.summary import build_datasets, current_summary, datasets_of, refresh_summary, summarize
 from cabstand.schema import conform_trips
 from cabstand.sources.tables import read_period, trips_of_period
 from cabstand.warehouse.catalog import open_warehouse
@@ -138,7 +139,10 @@ def test_all_datasets_come_from_one_narrow_scan(spark, small_dir):
 
 def test_the_stored_summary_follows_any_change_and_scans_no_other_month(any_warehouse):
     def refresh(period=REPORT_PERIOD):
+        unstored = current_summary(any_warehouse, period)
+        rows = Counter(tuples(unstored.rows))
         summary = refresh_summary(any_warehouse, period)
+        assert (unstored.scanned, rows) == (summary.scanned, Counter(tuples(summary.rows)))
         direct = to_facts(any_warehouse.scan_trips(period))
         for name, dataset in datasets_of(summary.rows, ["daily_revenue", "top_routes", "fare_distribution"]).items():
             assert tuples(dataset) == tuples(DATASETS[name].build(direct))

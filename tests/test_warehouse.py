@@ -6,9 +6,11 @@ from itertools import pairwise
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import REPORT_PERIOD, Period
+from cabstand.operators import spreading
 from cabstand.schema import PICKUP, ZONE_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.sources.storage import StoragePath
@@ -107,6 +109,14 @@ def test_copies_of_one_trip_are_written_by_several_tasks(any_warehouse, tmp_path
     assert rows[0] == 3 and sum(rows[1:]) == 100_000 and max(rows) < 30_000
 
 
+def test_trips_in_file_order_are_written_in_place_with_their_strays_apart(any_warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "MIN_ROWS_IN_PLACE", 1)
+    trips = [JANUARY] * 20 + [LATE_JANUARY, trip(None, source_month=202102)] + [FEBRUARY] * 20
+    any_warehouse.append_trips(read_table(any_warehouse.spark, write_table(tmp_path, "trips_raw", trips), "trips_raw"))
+    expected = {(202101, 202101): 20, (202102, 202101): 1, (202102, 197001): 1, (202102, 202102): 20}
+    assert (stored_counts(any_warehouse), len(data_files(any_warehouse.trips))) == (expected, 4)
+
+
 def test_clustered_trips_are_all_there(spark, awkward_dir):
     found = queries.write_clustered_trips(spark, awkward_dir).collect()
     assert sum(row.row_count for row in found) == pq.read_metadata(f"{awkward_dir}/trips_raw.parquet").num_rows
@@ -222,6 +232,17 @@ def test_a_change_stopped_while_publishing_is_finished_by_the_next(spark, monkey
     assert stored_counts(later) == {(202101, 202101): 1, (202102, 202102): 2, (202102, 202103): 1, (202103, 202103): 2}
 
 
+def test_tasks_that_fail_partway_through_writing_lose_and_double_nothing(warehouse):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test.")
+
+    numbers = warehouse.table_for("numbers", "id bigint")
+    numbers.append(warehouse.spark.range(50_000).mapInArrow(lose_first_attempt, "id bigint"))
+    assert tuples(numbers.read().selectExpr("count(*)", "count(DISTINCT id)")) == [(50_000, 50_000)]
+
+
 def test_a_named_change_is_made_once(warehouse):
     for name in ("first", "first", "second"):
         warehouse.trips.append(warehouse.as_stored(trip_frame(warehouse.spark, [JANUARY])), once=name)
