@@ -10,6 +10,7 @@ from cabstand.schema import DROPOFF, PICKUP, TRIP_FIELDS, is_finite_sql
 from cabstand.session import run_together
 from cabstand.sources.monthly_files import source_months
 from cabstand.warehouse.catalog import Warehouse
+from cabstand.warehouse.staging import stage_trips
 
 ACCEPTED = "accepted"
 QUARANTINE_TABLE = "quarantined_trips"
@@ -38,11 +39,16 @@ def store_validated(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     judged, accepted = files.withColumn("verdict", verdict()), F.col("verdict") == ACCEPTED
     months = source_months(files)
-    _, quarantined = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace_trips(judged.where(accepted), months),
-        lambda: warehouse.set_aside(QUARANTINE_TABLE, judged.where(~accepted), months),
-    )
+
+    def store_accepted() -> None:
+        with warehouse.trips.change() as change:
+            change.drop_where(from_files(months))
+            stage_trips(change, warehouse.as_stored(judged, keep=["verdict"]), only=accepted)
+
+    def store_rejected() -> DataFrame:
+        return warehouse.set_aside(QUARANTINE_TABLE, judged.where(~accepted), months)
+
+    _, quarantined = run_together(warehouse.spark, store_accepted, store_rejected)
     return (
         warehouse.trips.read()
         .select("source_month", F.lit(ACCEPTED).alias("verdict"))

@@ -21,12 +21,18 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `on_batch` with each batch and a name for it, which is the same if the batch is delivered again."""
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        # A new checkpoint counts from 0 again but has a new id, so its batches are not taken for repeats.
+        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        on_batch(batch, f"{name}-{checkpoint_id}-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.queryName(f"{warehouse.database}_{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", str(warehouse.root / f"_streams/{name}"))
-        .foreachBatch(lambda batch, number: on_batch(batch, f"{name}-{number}"))
+        .foreachBatch(deliver)
         .trigger(**trigger)
         .start()
     )

@@ -39,9 +39,14 @@ def stage_files(change: Change, trips: DataFrame) -> None:
     change.add(spread_evenly(stage_except(change, trips, is_stray()), change.table.partition_by))
 
 
-def stage_trips(change: Change, trips: DataFrame) -> None:
-    """Stage trips that come in any order. They are counted first, and not shuffled if still in that of their files."""
+def stage_trips(change: Change, trips: DataFrame, only: Column | None = None) -> None:
+    """Stage trips that come in any order. They are counted first, and not shuffled if still in that of their files.
+
+    A filter that few trips fail is best passed as `only`, which spares the count from reading its columns.
+    """
     census = take_census(trips, change.table.partition_by, exceptions=is_stray())
+    if only is not None:
+        trips = trips.where(only)
     if census.in_place:
         stage_files(change, trips)
     else:

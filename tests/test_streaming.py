@@ -43,6 +43,14 @@ def test_each_row_is_ingested_once(any_warehouse, deliver):
     assert stored_counts(any_warehouse) == expected
 
 
+def test_batches_of_a_new_checkpoint_are_not_taken_for_repeats(warehouse, tmp_path):
+    for month in (202101, 202102):
+        source = write_month(tmp_path / str(month), month, [trip()])
+        ingest.ingest(warehouse, stream_files(warehouse.spark, source, ddl(TRIP_FIELDS))).awaitTermination()
+        local_path(warehouse.root / "_streams").rename(local_path(warehouse.root / f"_streams-of-{month}"))
+    assert stored_counts(warehouse) == {(202101, 202101): 1, (202102, 202101): 1}
+
+
 def test_a_table_of_several_files_streams_in_bounded_batches(warehouse, tmp_path):
     for part in ("part-0", "part-1"):
         write_table(tmp_path / "trips_raw.parquet", part, [trip()])
