@@ -42,6 +42,7 @@ def _walk(ranks: DataFrame, edges: DataFrame, jump: float, tasks: int) -> DataFr
         leaving = before.coalesce(tasks).selectExpr("locationid AS src", "score", "jump")
         return leaving.join(edges, "src").groupBy(zone).agg(*arrivals, *extras)
 
+    # As a column rather than a literal in every step, it lets all steps share their generated code.
     ranks = ranks.withColumn("jump", F.lit(jump))
     for _ in range(_STEPS_PER_CHECK - 1):
         ranks = step(ranks)

@@ -29,19 +29,15 @@ def train(
     cells do not grow with the trips. A route's correction counts half once it has `route_prior` trips.
     """
     features = [*categories, *numbers]
-
-    def cells_by(*keys: str) -> DataFrame:
-        mean_label = F.expr("sum(label * trips) / sum(trips) AS label")
-        return examples.groupBy(*keys).agg(mean_label, F.sum("trips").alias("trips"))
-
-    cells = materialize(cells_by(*features))
+    mean_label = F.expr("sum(label * trips) / sum(trips) AS label")
+    cells = materialize(examples.groupBy(*features).agg(mean_label, F.sum("trips").alias("trips")))
     ridge = LinearRegression(weightCol="trips", regParam=0.5 / training_weight(cells), standardization=False)
     model = Pipeline(stages=[*encoding_stages(categories, numbers), ridge]).fit(cells)
 
-    if ends := [end for end in ROUTE if end not in features]:
-        cells = cells_by(*features, *ends)
+    # Cells that also kept routes apart would be nearly as many as the examples, so those are scored as they are read.
+    with_routes = cells if set(ROUTE) <= set(features) else examples
     correction = F.expr(f"sum((label - prediction) * trips) / (sum(trips) + {route_prior}) AS correction")
-    routes = model.transform(cells).groupBy(*ROUTE).agg(correction)
+    routes = model.transform(with_routes).groupBy(*ROUTE).agg(correction)
     outputs = {"regression": model.write(), "routes": routes.write.format("parquet")}
     run_concurrently(examples.sparkSession, lambda name: outputs[name].save(f"{path}/{name}"), outputs)
 
