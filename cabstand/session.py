@@ -15,11 +15,15 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Adaptive execution is what splits a hot month on write and a hot key in a shuffled join.
 DEFAULT_SETTINGS = {
+    # Adaptive execution is what splits a hot key in a shuffled join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load or a stream's batch runs many small queries, whose generated code should still be there next time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every write would list all files of its table just to register the partitions.
+    "spark.sql.hive.gatherFastStats": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

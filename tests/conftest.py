@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         # Tests run many short queries, for which the JVM's quick compiler pays off sooner.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "3g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.maxMetadataStringLength": "2000",
         # A zone with clock changes, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
