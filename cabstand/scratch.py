@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return _local_folder().name
 
@@ -44,14 +44,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+class Workspace:
+    """The intermediate results of one job. They are removed when its `with` block ends, however it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = WorkFolder(StoragePath(spark, shared_folder(spark)))
+        self._latest: dict[str, WorkFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As `materialize`, but the copy lasts only as long as the workspace."""
+        return _write_and_read(rows, str(WorkFolder(self._folder.path).path))
+
+    def advance(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the next value of the loop variable `name`, then remove its previous one."""
+        step = WorkFolder(self._folder.path)
+        stored = _write_and_read(rows, str(step.path))
+        if name in self._latest:
+            self._latest[name].remove()
+        self._latest[name] = step
+        return stored
+
+
 @contextmanager
 def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but the copy is removed afterwards. For jobs that repeat without end."""
-    folder = WorkFolder(StoragePath(rows.sparkSession, shared_folder(rows.sparkSession)))
-    try:
-        yield _write_and_read(rows, str(folder.path))
-    finally:
-        folder.remove()
+    with Workspace(rows.sparkSession) as work:
+        yield work.store(rows)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
