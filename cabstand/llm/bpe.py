@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.corpus import document_id, whole_text
-from cabstand.llm.prefix_bpe import PrefixTable, Vocabulary
-from cabstand.llm.token_ids import ID_BYTES, ID_TYPE, WORD_BREAK, WordCache, broadcast_vocabulary, pack_ids
+from cabstand.llm.prefix_bpe import Vocabulary
+from cabstand.llm.token_ids import ID_BYTES, ID_TYPE, SPLIT_PATTERN, WORD_BREAK, WordCache, broadcast_vocabulary
 from cabstand.llm.words import offsets_of, text_slices
 
-# The pieces that byte-level vocabularies encode separately: contractions, letters, digits, other marks, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _find_pieces = regex.compile(SPLIT_PATTERN).findall
 _find_last_break = regex.compile(r"(?r) (?=\S)").search
 
@@ -38,7 +36,7 @@ def encode(docs: DataFrame, ranks_path: str, *, decoded: bool = False) -> DataFr
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file.value)
         for batch in text_slices(batches):
-            ids = [codec.encode(text) for text in batch["text"].to_pylist()]
+            ids = codec.encode_all(batch["text"].to_pylist())
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
             yield encoded.append_column("decoded", codec.decode_all(ids)) if decoded else encoded
 
@@ -90,15 +88,10 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._tokens = pa.array(map(vocabulary.tokens.get, range(max(vocabulary.tokens) + 1)), pa.binary())
-        self._lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
-        self.encode = WordCache(lambda words: map(self._encode_pieces, words)).encode
+        self.encode_all = WordCache(self._encode, vocabulary.lengths).encode_all
 
-    def _encode_pieces(self, text: str) -> bytes:
-        ids = []
-        for piece in map(str.encode, _find_pieces(text)):
-            whole = self._vocabulary.ranks.get(piece)
-            ids += PrefixTable(self._vocabulary).append(piece).ids() if whole is None else [whole]
-        return pack_ids(ids)
+    def _encode(self, texts: list[str]) -> np.ndarray:
+        return self._vocabulary.encode_pieces(list(map(str.encode, chain.from_iterable(map(_find_pieces, texts)))))
 
     def decode_all(self, encodings: list[bytes]) -> pa.Array:
         tokens = self._tokens.take(np.frombuffer(b"".join(encodings), ID_TYPE))
@@ -113,9 +106,10 @@ class Codec:
         end = min(start + length, len(text))
         before, after = _find_last_break(text, 0, start), WORD_BREAK.search(text, end)
         left, right = before.start() if before else 0, after.start() if after else len(text)
-        token_starts = offsets_of(self._lengths[np.frombuffer(ids, ID_TYPE)])
+        token_starts = offsets_of(self._vocabulary.lengths[np.frombuffer(ids, ID_TYPE)])
         first, last = ID_BYTES * np.searchsorted(token_starts, [len(text[:at].encode()) for at in (left, right)])
-        return ids[:first] + self.encode(text[left:start] + replacement + text[end:right]) + ids[last:]
+        (middle,) = self.encode_all([text[left:start] + replacement + text[end:right]])
+        return ids[:first] + middle + ids[last:]
 
 
 @lru_cache(maxsize=1)

@@ -82,7 +82,7 @@ def _legal_lines(text: Column) -> Column:
 
 
 def _match(notices: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float, work: Workspace) -> DataFrame:
-    """The best `license` and `cosine` of each `digest`, for its notice as a whole or else for one paragraph of it.
+    """The best `license` and `cosine` of each `digest`, for its whole notice or else for one run of legal lines.
 
     Vectors are rows of terms, so the dot products are a join with the templates' terms. Document frequencies are those
     among the templates, which makes a file's result independent of the corpus around it.
@@ -91,7 +91,7 @@ def _match(notices: DataFrame, templates: Mapping[str, Sequence[str]], min_cosin
     weights = work.store(weights)
     rarity = broadcast_if_small(work.store(weights.select("term", "idf").distinct()))
 
-    views = F.array_distinct(F.array_prepend(F.split("notice", r"\n\s*\n"), F.col("notice")))
+    views = F.array_distinct(F.array_prepend(F.split(_legal_lines(F.col("notice")), "\n\n"), F.col("notice")))
     terms = _term_frequencies(notices.select("digest", F.posexplode(views).alias("view", "notice")), "digest", "view")
     terms = terms.join(rarity, "term", "left").withColumn("idf", F.coalesce("idf", F.lit(unseen)))
     vectors = terms.select("digest", "view", "term", _unit_weight("digest", "view").alias("own_weight"))

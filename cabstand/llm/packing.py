@@ -6,10 +6,7 @@ sorts each group by decreasing length, so a task places pieces as they stream by
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -17,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from cabstand.llm.corpus import document_id, whole_text
-from cabstand.llm.token_ids import ID_BYTES, WordCache, broadcast_vocabulary, pack_ids
+from cabstand.llm.token_ids import ID_BYTES, broadcast_vocabulary, pack_ids
+from cabstand.llm.tokenizer_files import text_encoder
 from cabstand.llm.words import text_slices
 
 SEQUENCE_TOKENS = 1024
@@ -54,11 +51,11 @@ def cut_documents(
     definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, separator = _encoder(definition.value), pack_ids([separator_id])
+        encode_all, separator = text_encoder(definition.value), pack_ids([separator_id])
         for batch in text_slices(batches):
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encode(text) + separator
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode_all(batch["text"].to_pylist())):
+                ids = encoded + separator
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, capacity):
                     end = min(start + capacity, total)
@@ -135,32 +132,3 @@ class TournamentBins:
         self._room = [0] * len(bins) + bins
         for node in range(len(bins) - 1, 0, -1):
             self._room[node] = max(self._room[2 * node], self._room[2 * node + 1])
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> Callable[[str], bytes]:
-    """Built once per worker process. Spark already runs a task per core, so the tokenizer gets no threads."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_all(texts: list[str]) -> list[bytes]:
-        return [pack_ids(found.ids) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    if _encodes_word_by_word(json.loads(definition)):
-        return WordCache(encode_all).encode
-    return lambda text: encode_all([text])[0]
-
-
-def _encodes_word_by_word(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, under which a word has the same ids wherever it stands."""
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings.get("normalizer")
-        and all(token["special"] for token in settings.get("added_tokens", []))
-    )

@@ -11,9 +11,18 @@ from __future__ import annotations
 import base64
 from collections.abc import Mapping
 from functools import lru_cache
+from itertools import chain
 from math import inf
 
 import ahocorasick
+import numpy as np
+
+from cabstand.llm.words import offsets_of
+
+# Pieces up to this long advance side by side, a byte per step. Longer ones are rare, and are better off alone.
+_LOCKSTEP_BYTES = 64
+
+_MEMO_BITS = 21
 
 
 class Vocabulary:
@@ -25,13 +34,15 @@ class Vocabulary:
         self.ranks = dict(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.lengths = np.array([len(self.tokens.get(rank, b"")) for rank in range(max(self.tokens) + 1)])
         self._halves: dict[int, tuple[int, int]] = {}
         self.endings = ahocorasick.Automaton()
         for rank, token in sorted(self.tokens.items()):
             if len(token) == 1 or self._find_halves(rank, token):
-                self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+                self.endings.add_word(token.decode("latin-1"), rank)
         self.endings.make_automaton()
-        self.can_follow = lru_cache(maxsize=300_000)(self._stay_apart)
+        self.can_follow = lru_cache(maxsize=50_000)(self._stay_apart)
+        self._memo = np.full(2**_MEMO_BITS, -1)
 
     @classmethod
     def parse(cls, rank_file: bytes) -> Vocabulary:
@@ -39,6 +50,48 @@ class Vocabulary:
         lines = (line.split() for line in rank_file.splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
+    def encode_pieces(self, pieces: list[bytes]) -> np.ndarray:
+        """The ids of non-empty pieces, each encoded on its own, one after another."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        bounds, short = offsets_of(sizes), sizes <= _LOCKSTEP_BYTES
+        last = np.zeros(bounds[-1], np.int64)
+        joined = b"".join([piece for piece in pieces if len(piece) <= _LOCKSTEP_BYTES])
+        last[np.repeat(short, sizes)] = self._last_tokens(joined, sizes[short])
+        for index in np.flatnonzero(~short):
+            last[bounds[index] : bounds[index + 1]] = PrefixTable(self).append(pieces[index]).last
+
+        ends_token, starts, ends = np.zeros(len(last), bool), bounds[:-1], bounds[1:]
+        while len(ends):
+            ends_token[ends - 1] = True
+            ends = ends - self.lengths[last[ends - 1]]
+            starts, ends = starts[ends > starts], ends[ends > starts]
+        return last[ends_token]
+
+    def _last_tokens(self, joined: bytes, sizes: np.ndarray) -> np.ndarray:
+        """What `PrefixTable` holds for one piece, for many: step n solves the prefixes of n bytes of them all."""
+        matches = np.fromiter(chain.from_iterable(self.endings.iter(joined.decode("latin-1"))), np.int64)
+        ends, tokens = matches[0::2], matches[1::2]
+        prefix_bytes = (np.arange(1, len(joined) + 1) - np.repeat(offsets_of(sizes)[:-1], sizes)).astype(np.uint8)[ends]
+        last, lengths = np.zeros(len(joined), np.int64), self.lengths[tokens]
+        last[ends[lengths == prefix_bytes]] = tokens[lengths == prefix_bytes]
+        inner = np.flatnonzero(lengths < prefix_bytes)
+        inner = inner[np.argsort(prefix_bytes[inner], kind="stable")]
+        for step in np.split(inner, np.flatnonzero(np.diff(prefix_bytes[inner])) + 1):
+            valid = step[self._can_each_follow(last[ends[step] - lengths[step]], tokens[step])]
+            last[ends[valid]] = tokens[valid]
+        return last
+
+    def _can_each_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`can_follow` for arrays. A hashed slot of the memo holds the latest pair seen there, and its answer."""
+        pairs = left << 31 | right
+        slots = pairs * 0x2545F4914F6CDD1D >> 64 - _MEMO_BITS
+        known = self._memo[slots]
+        unknown = np.flatnonzero(known >> 1 != pairs)
+        asked, which = np.unique(pairs[unknown], return_inverse=True)
+        answers = np.fromiter((self._stay_apart(*divmod(pair, 2**31)) for pair in asked.tolist()), bool, len(asked))
+        known[unknown] = self._memo[slots[unknown]] = (asked << 1 | answers)[which]
+        return known & 1 == 1
+
     def _find_halves(self, rank: int, token: bytes) -> bool:
         """Record the two earlier tokens that merge into this one, if merging can produce it at all."""
         for cut in range(1, len(token)):
@@ -68,39 +121,34 @@ class Vocabulary:
 
 
 class PrefixTable:
-    """The last token of the encoding of every prefix of a byte string that may grow and shrink."""
-
-    __slots__ = ("_vocabulary", "_text", "_last")
+    """The `last` token of the encoding of every prefix of a byte string that may grow and shrink."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._text = ""
-        self._last: list[tuple[int, int]] = []
+        self.last: list[int] = []
 
     def append(self, data: bytes) -> PrefixTable:
         """Add bytes. Only the new prefixes are worked out."""
-        last, can_follow = self._last, self._vocabulary.can_follow
-        solved = len(last)
+        last, vocabulary = self.last, self._vocabulary
         self._text += data.decode("latin-1")
-        for end, candidate in self._vocabulary.endings.iter(self._text, max(0, solved - self._vocabulary.longest)):
-            if end == solved:
-                token, length = candidate
-                if length > end or can_follow(last[end - length][0], token):
-                    last.append(candidate)
-                    solved += 1
+        for end, token in vocabulary.endings.iter(self._text, max(0, len(last) - vocabulary.longest)):
+            if end == len(last):
+                before = end - len(vocabulary.tokens[token])
+                if before < 0 or vocabulary.can_follow(last[before], token):
+                    last.append(token)
         return self
 
     def truncate(self, length: int) -> PrefixTable:
         """Keep the first `length` bytes. Nothing has to be worked out again."""
         self._text = self._text[:length]
-        del self._last[length:]
+        del self.last[length:]
         return self
 
     def ids(self) -> list[int]:
         """The encoding of all the bytes, read backwards from the table."""
-        found, end = [], len(self._last)
+        found, end = [], len(self.last)
         while end:
-            token, length = self._last[end - 1]
-            found.append(token)
-            end -= length
+            found.append(self.last[end - 1])
+            end -= len(self._vocabulary.tokens[found[-1]])
         return found[::-1]

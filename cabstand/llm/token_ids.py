@@ -8,20 +8,26 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
+from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.llm.words import offsets_of
+
 ID_BYTES = 4
 ID_TYPE = "<u4"
 
 MAX_VOCABULARY_BYTES = 64 * 1024**2
 
-# A space before a visible character. Byte-level tokenizers always begin a new piece there.
+# The pieces that byte-level vocabularies encode separately: contractions, letters, digits, other marks, white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A space before a visible character. A new piece always begins there.
 WORD_BREAK = re.compile(r" (?=\S)")
 
 
@@ -48,24 +54,43 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 
 class WordCache:
-    """Encodes a text from `WORD_BREAK` to `WORD_BREAK`, remembering the ids of up to `capacity` short words."""
+    """Encodes texts from `WORD_BREAK` to `WORD_BREAK`, remembering the ids of up to `capacity` short words.
+
+    `encode` gives the ids of some texts one after another, and `token_bytes` the length of each id's token.
+    """
 
     LONGEST_WORD = 32
+    _WORDS_PER_TEXT = 1000
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[bytes]], capacity: int = 600_000):
-        self._encode_all, self._capacity = encode_all, capacity
+    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, capacity: int = 600_000):
+        self._encode, self._token_bytes, self._capacity = encode, token_bytes, capacity
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        opening, *words = WORD_BREAK.split(text)
-        found = list(map(self._known.get, words))
-        gaps = [index for index, ids in enumerate(found) if ids is None]
-        opening_ids, *fresh = self._encode_all([opening, *(" " + words[index] for index in gaps)])
-        for index, ids in zip(gaps, fresh, strict=True):
-            found[index] = ids
-            if len(words[index]) <= self.LONGEST_WORD:
-                self._known[words[index]] = ids
-        if len(self._known) > self._capacity:
-            # The words met first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        return opening_ids + b"".join(found)
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        openings, found, gaps = [], [], []
+        for text in texts:
+            opening, *words = WORD_BREAK.split(text)
+            openings.append(opening)
+            found.append(list(map(self._known.get, words)))
+            gaps.append({index: words[index] for index, ids in enumerate(found[-1]) if ids is None})
+
+        missing = list(dict.fromkeys(chain.from_iterable(own.values() for own in gaps)))
+        encoded = self._encode_together(openings, [f" {word}" for word in missing])
+        fresh = dict(zip(missing, encoded[len(openings) :], strict=True))
+        for ids, own in zip(found, gaps):
+            for index, word in own.items():
+                ids[index] = fresh[word]
+
+        self._known.update((word, ids) for word, ids in fresh.items() if len(word) <= self.LONGEST_WORD)
+        # The words met first are mostly the common ones, so the latest are forgotten.
+        for _ in range(len(self._known) - self._capacity):
+            self._known.popitem()
+        return [opening + b"".join(ids) for opening, ids in zip(encoded, found)]
+
+    def _encode_together(self, openings: list[str], words: list[str]) -> list[bytes]:
+        """Words are encoded many to a text, which is far quicker, and told apart again by their lengths."""
+        joined = ["".join(words[at : at + self._WORDS_PER_TEXT]) for at in range(0, len(words), self._WORDS_PER_TEXT)]
+        ids = self._encode(openings + joined).astype(ID_TYPE)
+        part_starts = offsets_of(list(map(len, map(str.encode, openings + words))))
+        bounds, packed = ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), part_starts), ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
