@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.corpus import document_id, whole_text
 from cabstand.llm.prefix_bpe import Vocabulary
-from cabstand.llm.token_ids import ID_BYTES, ID_TYPE, SPLIT_PATTERN, WORD_BREAK, WordCache, broadcast_vocabulary
+from cabstand.llm.token_ids import ID_BYTES, ID_TYPE, SPLIT_PATTERN, WordCache, broadcast_vocabulary
 from cabstand.llm.words import offsets_of, text_slices
 
 _find_pieces = regex.compile(SPLIT_PATTERN).findall
+
+# A space before a visible character always begins a new piece, so an edit changes no token beyond one.
+_find_next_break = regex.compile(r" (?=\S)").search
 _find_last_break = regex.compile(r"(?r) (?=\S)").search
 
 
@@ -36,9 +39,9 @@ def encode(docs: DataFrame, ranks_path: str, *, decoded: bool = False) -> DataFr
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file.value)
         for batch in text_slices(batches):
-            ids = codec.encode_all(batch["text"].to_pylist())
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
-            yield encoded.append_column("decoded", codec.decode_all(ids)) if decoded else encoded
+            ids = codec.encode_all(batch["text"])
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield encoded.append_column("decoded", codec.decode_all(ids.to_pylist())) if decoded else encoded
 
     columns = "doc_id long, ids binary" + (", decoded binary" if decoded else "")
     return docs.select(document_id(), whole_text().alias("text")).mapInArrow(encode_batches, columns)
@@ -104,11 +107,11 @@ class Codec:
         text = self.decode_all([ids])[0].as_py().decode()
         start = len(text) if start is None else min(max(start, 0), len(text))
         end = min(start + length, len(text))
-        before, after = _find_last_break(text, 0, start), WORD_BREAK.search(text, end)
+        before, after = _find_last_break(text, 0, start), _find_next_break(text, end)
         left, right = before.start() if before else 0, after.start() if after else len(text)
         token_starts = offsets_of(self._vocabulary.lengths[np.frombuffer(ids, ID_TYPE)])
         first, last = ID_BYTES * np.searchsorted(token_starts, [len(text[:at].encode()) for at in (left, right)])
-        (middle,) = self.encode_all([text[left:start] + replacement + text[end:right]])
+        (middle,) = self.encode_all(pa.array([text[left:start] + replacement + text[end:right]])).to_pylist()
         return ids[:first] + middle + ids[last:]
 
 

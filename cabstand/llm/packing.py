@@ -54,7 +54,7 @@ def cut_documents(
         encode_all, separator = text_encoder(definition.value), pack_ids([separator_id])
         for batch in text_slices(batches):
             pieces = []
-            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode_all(batch["text"].to_pylist())):
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode_all(batch["text"]).to_pylist()):
                 ids = encoded + separator
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, capacity):

@@ -6,18 +6,19 @@ A sequence of ids is a binary value of little-endian unsigned 32-bit integers, w
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Callable, Sequence
-from itertools import chain, pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm.words import offsets_of
+from cabstand.llm.words import distinct_strings, offsets_of, utf8_bytes
 
 ID_BYTES = 4
 ID_TYPE = "<u4"
@@ -27,8 +28,8 @@ MAX_VOCABULARY_BYTES = 64 * 1024**2
 # The pieces that byte-level vocabularies encode separately: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space before a visible character. A new piece always begins there.
-WORD_BREAK = re.compile(r" (?=\S)")
+# Bytes that begin no white space character. A space before one of them always begins a new piece.
+_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -54,7 +55,7 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 
 class WordCache:
-    """Encodes texts from `WORD_BREAK` to `WORD_BREAK`, remembering the ids of up to `capacity` short words.
+    """Encodes texts word by word, each with the space before it, and remembers the ids of `capacity` short words.
 
     `encode` gives the ids of some texts one after another, and `token_bytes` the length of each id's token.
     """
@@ -62,33 +63,39 @@ class WordCache:
     LONGEST_WORD = 32
     _WORDS_PER_TEXT = 1000
 
-    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, capacity: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, capacity: int = 500_000):
         self._encode, self._token_bytes, self._capacity = encode, token_bytes, capacity
         self._known: dict[str, bytes] = {}
 
-    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
-        openings, found, gaps = [], [], []
-        for text in texts:
-            opening, *words = WORD_BREAK.split(text)
-            openings.append(opening)
-            found.append(list(map(self._known.get, words)))
-            gaps.append({index: words[index] for index, ids in enumerate(found[-1]) if ids is None})
-
-        missing = list(dict.fromkeys(chain.from_iterable(own.values() for own in gaps)))
-        encoded = self._encode_together(openings, [f" {word}" for word in missing])
-        fresh = dict(zip(missing, encoded[len(openings) :], strict=True))
-        for ids, own in zip(found, gaps):
-            for index, word in own.items():
-                ids[index] = fresh[word]
-
-        self._known.update((word, ids) for word, ids in fresh.items() if len(word) <= self.LONGEST_WORD)
-        # The words met first are mostly the common ones, so the latest are forgotten.
-        for _ in range(len(self._known) - self._capacity):
-            self._known.popitem()
-        return [opening + b"".join(ids) for opening, ids in zip(encoded, found)]
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. A word is looked up once, however often the texts have it."""
+        data, text_starts = utf8_bytes(texts)
+        begins_word = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        begins_word[spaces[_VISIBLE[data[spaces + 1]]]] = begins_word[text_starts] = True
+        bounds = np.flatnonzero(begins_word)
+        words = distinct_strings(data, bounds)
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        per_text = pa.LargeListArray.from_arrays(np.searchsorted(bounds, text_starts), ids.take(words.indices))
+        return pc.binary_join(per_text, b"")
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        found, openings, spaced = list(map(self._known.get, words)), [], []
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            word = words[index]
+            (spaced if word[0] == " " and word[1:2].strip() else openings).append(index)
+        fresh = self._encode_together(*([words[index] for index in kind] for kind in (openings, spaced)))
+        # The words met first are mostly the common ones, so a full cache forgets the latest quarter.
+        if len(self._known) >= self._capacity:
+            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
+        for index, ids in zip(openings + spaced, fresh, strict=True):
+            found[index] = ids
+            if len(words[index]) <= self.LONGEST_WORD:
+                self._known[words[index]] = ids
+        return found
 
     def _encode_together(self, openings: list[str], words: list[str]) -> list[bytes]:
-        """Words are encoded many to a text, which is far quicker, and told apart again by their lengths."""
+        """Words after a space are encoded many to a text, which is far quicker, and told apart by their lengths."""
         joined = ["".join(words[at : at + self._WORDS_PER_TEXT]) for at in range(0, len(words), self._WORDS_PER_TEXT)]
         ids = self._encode(openings + joined).astype(ID_TYPE)
         part_starts = offsets_of(list(map(len, map(str.encode, openings + words))))

@@ -9,6 +9,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -20,7 +21,7 @@ _TO_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE)), start=0x100)
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> Callable[[list[str]], list[bytes]]:
+def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
     """The packed ids that the library gives each text, with no special token added or recognised.
 
     Built once per worker process. A plain byte-level BPE gives a word the same ids wherever it stands, so its words
@@ -42,11 +43,16 @@ def text_encoder(definition: bytes) -> Callable[[list[str]], list[bytes]]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [pack_ids(text.ids) for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_all(texts: pa.Array) -> pa.Array:
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([pack_ids(encoding.ids) for encoding in encodings], pa.binary())
+
+    return encode_all
 
 
 def _byte_level_ranks(settings: dict) -> dict[bytes, int] | None:
-    """The id of each token's bytes, if the tokenizer is a byte-level BPE without options whose ids follow its merges."""
+    """The id of each token's bytes, if the tokenizer is a plain byte-level BPE whose ids follow its merges."""
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     options = [settings.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))

@@ -30,6 +30,20 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def distinct_strings(data: np.ndarray, bounds: np.ndarray) -> pa.DictionaryArray:
+    """The strings between consecutive `bounds` of some bytes, as indices into the distinct ones."""
+    strings = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return strings.dictionary_encode()
+
+
 class Words:
     """The maximal runs of characters other than ASCII white space, numbered through the whole batch.
 
@@ -38,12 +52,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        texts = texts.cast(pa.large_string())
-        _, offset_buffer, data_buffer = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-        self.data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
-        self.text_starts = offsets - offsets[0]
-
+        self.data, self.text_starts = utf8_bytes(texts)
         in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         continues = np.zeros(len(self.data) + 1, bool)
         continues[1:-1] = in_word[1:] & in_word[:-1]
@@ -55,9 +64,7 @@ class Words:
         self.counts = np.diff(self.firsts)
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
 
-        bounds = pa.py_buffer(offsets_of(self.ends - self.starts))
-        packed = pa.LargeStringArray.from_buffers(len(self.starts), bounds, pa.py_buffer(self.data[in_word]))
-        encoded = packed.dictionary_encode()
+        encoded = distinct_strings(self.data[in_word], offsets_of(self.ends - self.starts))
         self.vocabulary, self.codes = encoded.dictionary, encoded.indices.to_numpy()
 
     def __len__(self) -> int:
