@@ -85,7 +85,7 @@ class RobustEllipsoids:
         shells = points.join(model, "scope").groupBy("scope", "start", "log_det", shell).agg(*sums)
 
         outward = "OVER (PARTITION BY scope, start ORDER BY shell)"
-        wanted = f"ceil({self._support} * sum(n) OVER (PARTITION BY scope, start)) - (sum(n) {outward} - n)"
+        wanted = f"ceil({self._support}D * sum(n) OVER (PARTITION BY scope, start)) - (sum(n) {outward} - n)"
         inner = shells.selectExpr("*", f"{wanted} AS wanted").where("wanted > 0")
         running = (f"sum({name} * least(1, wanted / n)) {outward} AS {name}" for name in self._sums())
         totals = inner.selectExpr("scope", "start", "log_det AS previous", "wanted <= n AS outermost", *running)

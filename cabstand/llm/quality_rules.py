@@ -97,9 +97,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     limit = chi_square_quantile(1 - rules.false_alarm, len(features))
     placed = described.join(chosen, "scopes", "left").join(model, "scope", "left")
-    return placed.selectExpr("doc", "counts", "base_failed", f"{ellipsoids.squared_distance()} AS squared").selectExpr(
-        "doc", "counts.*", "base_failed", "sqrt(squared) AS distance", f"NOT base_failed AND squared <= {limit}D AS kept"
-    )
+    measured = placed.selectExpr("doc", "counts.*", "base_failed", f"{ellipsoids.squared_distance()} AS squared")
+    kept = f"NOT base_failed AND squared <= {limit}D AS kept"
+    return measured.selectExpr("* EXCEPT (squared)", "sqrt(squared) AS distance", kept)
 
 
 def _scopes(rules: QualityRules) -> Column:
