@@ -2,7 +2,7 @@
 
 The estimate of a group is the mean and covariance of the share `support` of its points whose covariance has the
 least determinant. It is approached by concentration steps (Rousseeuw and Van Driessen, 1999) from two starts, the
-medians and the plain moments, and the better end is taken. A step is one aggregation: points are summed per thin
+medians and the plain moments, and the better is followed. A step is one aggregation: points are summed per thin
 shell of Mahalanobis distance, and shells are taken from the inside out. A group is thus never sorted or gathered,
 whatever its size, and as the sums are of integers the result does not depend on partitioning.
 """
@@ -22,6 +22,9 @@ from cabstand.scratch import Workspace, materialize
 # Shells per unit of ln(1 + squared distance), so that each is about 3% thick.
 _SHELLS = 32
 
+# Every start gets this many steps, and then only the best goes on.
+_TRIAL_STEPS = 2
+
 # Steps end when no group's log-determinant falls by more than this.
 _TOLERANCE = 0.01
 
@@ -46,12 +49,12 @@ class RobustEllipsoids:
         with Workspace(points.sparkSession) as work:
             model = work.advance("model", self._inverted(self._starts(points)))
             strategy = "broadcast" if is_small(model) else "merge"
-            for _ in range(self._max_steps):
-                model = work.advance("model", self._inverted(self._concentrate(points, model.hint(strategy))))
-                if model.where(f"previous - log_det > {_TOLERANCE}").isEmpty():
+            for step in range(1, _TRIAL_STEPS + self._max_steps + 1):
+                stepped = self._inverted(self._concentrate(points, model.hint(strategy)))
+                model = work.advance("model", _best_start(stepped) if step == _TRIAL_STEPS else stepped)
+                if step >= _TRIAL_STEPS and model.where(f"previous - log_det > {_TOLERANCE}").isEmpty():
                     break
-            ranked = model.selectExpr("*", "row_number() OVER (PARTITION BY scope ORDER BY log_det, start) AS place")
-            return materialize(ranked.where("place = 1").drop("place", "start", "previous")).hint(strategy)
+            return materialize(model.drop("start", "previous")).hint(strategy)
 
     def squared_distance(self) -> str:
         """SQL for the squared Mahalanobis distance, over a point joined with a row from `fit`."""
@@ -118,6 +121,11 @@ class RobustEllipsoids:
         return moments
 
 
+def _best_start(model: DataFrame) -> DataFrame:
+    ranked = model.selectExpr("*", "row_number() OVER (PARTITION BY scope ORDER BY log_det, start) AS place")
+    return ranked.where("place = 1").drop("place")
+
+
 def chi_square_cdf(value: float, dimensions: int) -> float:
     """By the series of the regularised incomplete gamma function."""
     half, shape = value / 2, dimensions / 2

@@ -57,6 +57,7 @@ def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np
 
     triples = hash_windows((owners << 32 | words.codes).view(np.uint64), 3)
     order = np.argsort(triples, kind="stable")
+    order = order[words.remaining()[order] >= 3]
     word_counts = [
         tally(passage, _KIND_OF[words.data[words.starts]], _KINDS),
         tally(passage, _KIND_OF[words.data[words.ends - 1]], _KINDS),
