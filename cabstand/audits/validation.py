@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.filters import from_files
-from cabstand.schema import DROPOFF, PICKUP, TRIP_FIELDS, is_finite_sql
+from cabstand.operators.spreading import with_position
+from cabstand.schema import DROPOFF, PICKUP, TRIP_FIELDS, is_finite_sql, with_declared_types
 from cabstand.session import run_together
 from cabstand.sources.monthly_files import source_months
 from cabstand.warehouse.catalog import Warehouse
@@ -32,18 +33,30 @@ def verdict() -> Column:
     return F.expr(f"CASE {cases} ELSE '{ACCEPTED}' END")
 
 
+def with_verdict(files: DataFrame) -> DataFrame:
+    """Raw trips of any layout with their `verdict`. A column that the layout lacks counts as null."""
+    return with_declared_types(with_position(files), TRIP_FIELDS).withColumn("verdict", verdict())
+
+
+def quarantine(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Put the rejected trips of whole files in `QUARANTINE_TABLE`, in place of earlier ones, and return the others."""
+    judged, accepted = with_verdict(files), F.col("verdict") == ACCEPTED
+    warehouse.set_aside(QUARANTINE_TABLE, judged.where(~accepted), source_months(files))
+    return judged.where(accepted).drop("verdict")
+
+
 def store_validated(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the accepted trips of whole files, and the others unchanged in `QUARANTINE_TABLE`.
 
     Both replace what the same files brought before. Returns the stored `row_count` per file and verdict.
     """
-    judged, accepted = files.withColumn("verdict", verdict()), F.col("verdict") == ACCEPTED
+    judged, accepted = with_verdict(files), F.col("verdict") == ACCEPTED
     months = source_months(files)
 
     def store_accepted() -> None:
         with warehouse.trips.change() as change:
-            change.drop_where(from_files(months))
-            stage_trips(change, warehouse.as_stored(judged, keep=["verdict"]), only=accepted)
+            change.drop_files(months)
+            stage_trips(change, warehouse.as_stored(judged.where(accepted)))
 
     def store_rejected() -> DataFrame:
         return warehouse.set_aside(QUARANTINE_TABLE, judged.where(~accepted), months)

@@ -4,28 +4,34 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.audits.files import schema_drift
+from cabstand.audits.files import month_distribution, schema_drift
+from cabstand.audits.validation import QUARANTINE_TABLE, quarantine
 from cabstand.audits.verification import verify_files
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.jobs import all_jobs
 from cabstand.plans import loads
 from cabstand.plans.application import RunReport, files_to_reports
+from cabstand.plans.attempts import Retries
+from cabstand.plans.declared import set_up_declared
+from cabstand.plans.maintenance import maintain, read_corrections
 from cabstand.plans.resume import MonthOutcome, resume
 from cabstand.plans.studies import ANALYSES, MODELS, Study
 from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.charts import REPORTS, charts_of
+from cabstand.reports.dashboards import evaluate_dashboard, save_dashboard
 from cabstand.reports.publish import Publication, publish_all
 from cabstand.reports.summary import current_summary, datasets_of
 from cabstand.session import build_session
-from cabstand.sources.monthly_files import current_files, read_files, read_layouts, stream_files
-from cabstand.streaming.ingest import apply_revisions
+from cabstand.sources.monthly_files import current_files, read_files
+from cabstand.sources.storage import StoragePath
+from cabstand.streaming.ingest import watch_folder
 from cabstand.warehouse import catalog, upkeep
 from cabstand.warehouse.inspection import table_health
 
@@ -35,7 +41,17 @@ _ARGUMENTS = {
     "root": {"help": "the warehouse's folder"},
     "--database": {"default": catalog.DEFAULT_DATABASE, "help": "its name in the catalog"},
     "--schema-version": {"type": int, "default": catalog.BASE_VERSION, "help": "apply schema steps up to this one"},
-    "--split-by-source": {"action": "store_true", "help": "in a new warehouse, keep each file's rows apart"},
+    "--split-by-source": {
+        "action": BooleanOptionalAction,
+        "default": True,
+        "help": "in a new warehouse, keep each file's rows apart so that a correction rewrites no others",
+    },
+    "--declarations": {"help": "a folder of numbered JSON files that declare further tables and their sources"},
+    "--retries": {"type": int, "default": 0, "help": "how often to try a failed month again"},
+    "--pause": {"type": float, "default": 60, "help": "the seconds to wait before each of those tries"},
+    "corrections": {"help": "the folder of corrected monthly files"},
+    "dashboard": {"help": "the dashboard's name"},
+    "definition": {"help": "a JSON file with the dashboard's datasets and charts"},
     "source": {"help": "the folder of monthly files and the zone lookup"},
     "interval_start": {"type": datetime.fromisoformat, "help": "any date or time in the month to load"},
     "first": {"type": int, "help": "the first month, as YYYYMM"},
@@ -58,6 +74,7 @@ _ARGUMENTS = {
 }
 _WAREHOUSE = ("root", "--database", "--schema-version", "--split-by-source")
 _PERIOD = ("--start", "--end")
+_RETRIES = ("--retries", "--pause")
 _TABLE_RESULT = ("--show", "--output")
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
@@ -86,10 +103,13 @@ def _study(spark: SparkSession, args: Namespace) -> Study:
     return Study.of(_open(spark, args), Period(args.start, args.end))
 
 
-@_command("set-up", *_WAREHOUSE, *_TABLE_RESULT)
+@_command("set-up", *_WAREHOUSE, "--declarations", *_TABLE_RESULT)
 def _set_up(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Create what is absent, then verify the tables."""
-    return table_health(_open(spark, args))
+    """Create what is absent, load what is new in any declared sources, then verify the tables."""
+    warehouse = _open(spark, args)
+    if args.declarations:
+        print(set_up_declared(warehouse, args.declarations))
+    return table_health(warehouse)
 
 
 @_command("run", *_WAREHOUSE, "source", *_PERIOD)
@@ -98,16 +118,19 @@ def _run(spark: SparkSession, args: Namespace) -> RunReport:
     return files_to_reports(spark, args.source, args.root, Period(args.start, args.end), **_warehouse_options(args))
 
 
-@_command("load-month", *_WAREHOUSE, "source", "interval_start")
+@_command("load-month", *_WAREHOUSE, "source", "interval_start", *_RETRIES)
 def _load_month(spark: SparkSession, args: Namespace) -> int:
     """Drop one pickup month, insert its file and count the month."""
-    return loads.load_month(_open(spark, args), args.source, args.interval_start)
+    return loads.load_month(_open(spark, args), args.source, args.interval_start, Retries(args.retries, args.pause))
 
 
-@_command("catch-up", *_WAREHOUSE, "source", "first", "last")
+@_command("catch-up", *_WAREHOUSE, "source", "first", "last", *_RETRIES)
 def _catch_up(spark: SparkSession, args: Namespace) -> loads.LoadReport:
-    """Do as load-month for a range of months."""
-    return loads.catch_up(_open(spark, args), args.source, args.first, args.last)
+    """Do as load-month for a range of months, each of which succeeds or fails on its own."""
+    report = loads.catch_up(_open(spark, args), args.source, args.first, args.last, Retries(args.retries, args.pause))
+    if report.failed:
+        raise SystemExit(str(report))
+    return report
 
 
 @_command("backfill", *_WAREHOUSE, "source", "first", "last")
@@ -128,10 +151,13 @@ def _sync(spark: SparkSession, args: Namespace) -> loads.LoadReport:
     return loads.sync_files(_open(spark, args), args.source)
 
 
-@_command("resume", *_WAREHOUSE, "source")
+@_command("resume", *_WAREHOUSE, "source", *_RETRIES)
 def _resume(spark: SparkSession, args: Namespace) -> list[MonthOutcome]:
     """Load the months that the run log does not show as finished."""
-    return resume(_open(spark, args), args.source)
+    outcomes = resume(_open(spark, args), args.source, retries=Retries(args.retries, args.pause))
+    if any(outcome.action == "failed" for outcome in outcomes):
+        raise SystemExit(str(outcomes))
+    return outcomes
 
 
 @_command("reload", *_WAREHOUSE, "source", "months")
@@ -145,12 +171,9 @@ def _reload(spark: SparkSession, args: Namespace) -> loads.LoadReport:
 
 @_command("watch", *_WAREHOUSE, "source", "--every", *_TABLE_RESULT)
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Apply files and corrections as they appear in a folder."""
-    layouts = read_layouts(spark, current_files(spark, args.source))
-    if len(layouts) != 1:
-        raise ValueError(f"A watched folder must hold files of one layout; {args.source} has {len(layouts)}.")
+    """Apply files and corrections of any layout as they appear in a folder."""
     warehouse = _open(spark, args)
-    apply_revisions(warehouse, stream_files(spark, args.source, layouts[0].schema), args.every).awaitTermination()
+    watch_folder(warehouse, args.source, args.every).awaitTermination()
     return table_health(warehouse)
 
 
@@ -172,6 +195,38 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.compact_trips(_open(spark, args))
 
 
+@_command("validate", *_WAREHOUSE, "corrections", *_TABLE_RESULT)
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Quarantine the broken rows of some files, and count the quarantine by file and reason."""
+    warehouse = _open(spark, args)
+    quarantine(warehouse, read_corrections(spark, args.corrections))
+    return warehouse.read(QUARANTINE_TABLE).groupBy("source_month", "verdict").count().orderBy("source_month")
+
+
+@_command("upsert", *_WAREHOUSE, "corrections", *_TABLE_RESULT)
+def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge corrected trips into the stored ones by their key."""
+    return upkeep.merge_corrections(_open(spark, args), read_corrections(spark, args.corrections))
+
+
+@_command("dedupe", *_WAREHOUSE)
+def _dedupe(spark: SparkSession, args: Namespace) -> dict[int, int]:
+    """Remove doubled rows from the trip table, and count them by pickup month."""
+    return upkeep.remove_doubled_trips(_open(spark, args))
+
+
+@_command("distribution", *_WAREHOUSE, *_TABLE_RESULT)
+def _distribution(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how the stored rows are spread over pickup months."""
+    return month_distribution(_open(spark, args).trips.read()).orderBy("pickup_month")
+
+
+@_command("maintain", *_WAREHOUSE, "corrections", *_TABLE_RESULT)
+def _maintain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Do validate, upsert, dedupe and distribution in turn."""
+    return maintain(_open(spark, args), read_corrections(spark, args.corrections)).orderBy("pickup_month")
+
+
 @_command("recover", *_WAREHOUSE)
 def _recover(spark: SparkSession, args: Namespace) -> list[str]:
     """Finish changes that a stopped job left half published, and list the tables concerned."""
@@ -201,6 +256,20 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_sql(spark, args.query, args.parameters)
 
 
+@_command("save-dashboard", *_WAREHOUSE, "dashboard", "definition")
+def _save_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Store your own SQL datasets and charts under a name."""
+    save_dashboard(_open(spark, args), args.dashboard, json.loads(StoragePath(spark, args.definition).read_text()))
+
+
+@_command("dashboard", *_WAREHOUSE, "dashboard", "--show")
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Publish and show the charts of a saved dashboard, from the trips stored now."""
+    for name, chart in evaluate_dashboard(_open(spark, args), args.dashboard).items():
+        print(name)
+        chart.show(args.show, truncate=False)
+
+
 @_command("analyze", *_WAREHOUSE, "analysis", *_PERIOD, *_TABLE_RESULT)
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analysis on the stored trips."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import broadcast_if_small
-from cabstand.scratch import materialize
+from cabstand.scratch import Workspace, materialize
 
 # Each of the two bounds below fails with a chance under e to the minus this.
 _LOG_ODDS = 40
@@ -24,7 +24,12 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, ident
     """
     if one_in < 1:
         raise ValueError(f"Cannot draw one row in {one_in}.")
-    sizes = materialize(
+    with Workspace(rows.sparkSession) as work:
+        return materialize(_draw(rows, strata, one_in, F.xxhash64(F.lit(seed), identity), work))
+
+
+def _draw(rows: DataFrame, strata: Sequence[str], one_in: int, random_bits: Column, work: Workspace) -> DataFrame:
+    sizes = work.store(
         rows.groupBy(*strata)
         .agg(F.count("*").alias("size"))
         .selectExpr("*", f"(size + {one_in - 1}) div {one_in} AS quota")
@@ -37,8 +42,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, ident
             "rate + slack + sqrt(slack * slack + 2 * slack * rate) AS hopeless_above",
         )
     )
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
-    candidates = materialize(
+    ticket = F.shiftrightunsigned(random_bits, 11) / 2.0**53
+    candidates = work.store(
         rows.withColumn("ticket", ticket)
         .join(broadcast_if_small(sizes), list(strata))
         .where("ticket <= hopeless_above")

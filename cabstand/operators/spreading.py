@@ -1,125 +1,131 @@
 """Dealing rows to the tasks that will write them, by count.
 
 Adaptive execution splits a hot key by its compressed bytes, and so overlooks copies of one row, which
-take next to no space. Here rows are counted first, and a hot key is salted with its rows' positions.
+take next to no space. Here rows are counted first and laid out in the order of their keys, and that line is
+cut into tasks. Where a cut goes through one key, its rows are salted with their positions.
 Keys are integer columns with few values, as a table's partition columns are.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import small_lookup
 
+log = logging.getLogger(__name__)
+
 Key = tuple[int, ...]
 
+# The column in which rows carry their `row_position` past a join or a union, which hide the files that they came from.
+POSITION = "row_position"
+
 # Between these, a task gets its core's share of the rows. The most is about 128 MiB of stored trips.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 10_000_000
 
-# Fewer rows than this are so cheap to shuffle that it is not worth avoiding.
-MIN_ROWS_IN_PLACE = 1_000_000
-
 # Starting a file takes about as long as writing this many rows.
 _ROWS_PER_FILE_START = 2_000
 
 
 def row_position(rows: DataFrame) -> Column:
-    """A hash of each row's place in its Parquet file, which tells equal rows apart; for other rows, of their values.
+    """A hash of each row's place in its Parquet file, which tells equal rows apart.
 
-    Unlike a random number, it is the same when a lost task is run again.
+    Unlike a random number, it is the same when a lost task is run again. Rows that have neither a file nor a
+    `POSITION` column get a hash of their values, and a warning.
     """
+    if POSITION in rows.columns:
+        return F.col(POSITION)
     try:
         file = rows.metadataColumn("_metadata")
     except AnalysisException:
         file = None
     if file is None or "row_index" not in rows.select(file).schema[0].dataType.names:
+        log.warning("These rows have no %s, so all copies of one will go to the same task.", POSITION)
         return F.xxhash64(*rows.columns)
     return F.xxhash64(file["file_name"], file["file_size"], file["row_index"])
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add the `POSITION` column. Call this on the scan, before any join or union."""
+    return rows.withColumn(POSITION, row_position(rows))
+
+
 def rows_per_task(spark: SparkSession, rows: int) -> int:
     """How many of this many rows one task should write."""
     fair_share = math.ceil(rows / spark.sparkContext.defaultParallelism)
     return min(max(fair_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
 
 
-@dataclass(frozen=True)
-class Census:
-    """The rows of each key, and whether they lie well enough to be written `in_place`, by the tasks that read them."""
+def spread_evenly(rows: DataFrame, keys: Sequence[str], band: Column | None = None) -> DataFrame:
+    """Bring rows together by key in tasks of about equal size: small keys share one, and large keys span several.
 
-    counts: dict[Key, int]
-    in_place: bool
+    The tasks of a large key get consecutive ranges of `band`, an integer with few values that is never null.
+    """
+    rows = _banded(rows, band)
+    counts, slots, used = _count(rows, keys, MIN_ROWS_PER_TASK), {}, 0
+    for key, count in counts.items():
+        width = count.rows + _ROWS_PER_FILE_START
+        slots[key] = range(used, used + width) if count.bands else range(used + width // 2, used + width // 2 + 1)
+        used += width
+    return _deal(rows, keys, counts, slots, rows_per_task(rows.sparkSession, used))
 
 
-def take_census(rows: DataFrame, keys: Sequence[str], exceptions: Column | None = None) -> Census:
-    """Count rows by key and by the task that reads them. The caller will move any `exceptions` itself.
+def spread_over_tasks(
+    rows: DataFrame, keys: Sequence[str], tasks: Mapping[Key, int], band: Column | None = None
+) -> DataFrame:
+    """Give each key its own number of `tasks`, and deal its rows evenly to them, in consecutive ranges of `band`."""
+    rows, slots, used = _banded(rows, band), {}, 0
+    for key, own in tasks.items():
+        slots[key] = range(used, used + own * MAX_ROWS_PER_TASK)
+        used = slots[key].stop
+    return _deal(rows, keys, _count(rows, keys, 0), slots, MAX_ROWS_PER_TASK)
 
-    Rows lie well if at most a tenth are exceptions, no task has over 1.5 times its share, and writing the
-    rest in place gives at most twice the files that spreading would.
-    """
-    moved = F.lit(False) if exceptions is None else exceptions
-    found = (
-        rows.select(F.spark_partition_id().alias("task"), *keys, moved.alias("moved"))
-        .groupBy("task", *keys, "moved")
-        .count()
-        .withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(count) AS rows"),
-            F.expr("sum(if(moved, count, 0)) AS moved_rows"),
-            F.expr("count_if(NOT moved) AS files"),
-            F.expr("max(task_rows) AS task_rows"),
-        )
-        .collect()
-    )
-    total = sum(key.rows for key in found)
-    share = rows_per_task(rows.sparkSession, total)
-    in_place = (
-        total >= MIN_ROWS_IN_PLACE
-        and sum(key.moved_rows for key in found) <= total / 10
-        and max(key.task_rows for key in found) <= 1.5 * share
-        and sum(key.files for key in found) <= 2 * (sum(key.files > 0 for key in found) + total / share)
-    )
-    return Census({key[: len(keys)]: key.rows for key in found}, in_place)
-
-
-def _deal(rows: DataFrame, keys: Sequence[str], slots: Mapping[Key, range], slots_per_task: int) -> DataFrame:
-    """Send each row to one of its key's `slots`, and each run of `slots_per_task` slots to a task of its own."""
-    columns = ", ".join([*(f"{name} int" for name in keys), "first_slot bigint", "slots bigint"])
-    lookup = small_lookup(rows.sparkSession, [(*key, own.start, len(own)) for key, own in slots.items()], columns)
-    tasks = max((own[-1] for own in slots.values()), default=0) // slots_per_task + 1
-    return (
-        rows.withColumn("salt", row_position(rows))
-        .join(lookup, list(keys), "left")
-        .repartitionById(tasks, F.expr(f"CAST((first_slot + pmod(salt, slots)) div {slots_per_task} AS INT)"))
-        .select(*rows.columns)
-    )
 
+class _Count(NamedTuple):
+    """A key's rows and, if it is large enough to be divided, the rows of each of its bands in order."""
 
-def spread_over_tasks(rows: DataFrame, keys: Sequence[str], tasks: Mapping[Key, int]) -> DataFrame:
-    """Give each key its own number of `tasks`, and deal its rows evenly to them."""
-    firsts = accumulate(tasks.values(), initial=0)
-    return _deal(rows, keys, {key: range(first, first + tasks[key]) for key, first in zip(tasks, firsts)}, 1)
+    rows: int
+    bands: list[tuple[int, int]] | None
 
 
-def spread_evenly(rows: DataFrame, keys: Sequence[str], counts: Mapping[Key, int] | None = None) -> DataFrame:
-    """Bring rows together by key in tasks of about equal size: small keys share one, and large keys span several.
+def _banded(rows: DataFrame, band: Column | None) -> DataFrame:
+    return rows.withColumns({POSITION: row_position(rows), "band": F.lit(0) if band is None else band.cast("int")})
+
+
+def _count(rows: DataFrame, keys: Sequence[str], undivided_rows: int) -> dict[Key, _Count]:
+    bands = F.expr(f"IF(sum(count) > {undivided_rows}, sort_array(collect_list(struct(band, count))), NULL)")
+    found = rows.groupBy(*keys, "band").count().groupBy(*keys).agg(F.sum("count"), bands).collect()
+    return dict(sorted((row[:-2], _Count(*row[-2:])) for row in found if None not in row[:-1]))
 
-    Without the `counts` of the keys, they are counted here, in a pass over the key columns.
+
+def _deal(
+    rows: DataFrame, keys: Sequence[str], counts: Mapping[Key, _Count], slots: Mapping[Key, range], slots_per_task: int
+) -> DataFrame:
+    """Send each row to one of its key's `slots`, and each run of `slots_per_task` slots to a task of its own.
+
+    The slots of a key that spans several tasks are shared out among its bands.
     """
-    if counts is None:
-        counts = {row[:-1]: row[-1] for row in rows.groupBy(*keys).count().collect()}
-    slots, used = {}, 0
-    for key in sorted(key for key in counts if None not in key):
-        width = counts[key] + _ROWS_PER_FILE_START
-        middle = used + width // 2
-        slots[key] = range(used, used + width) if counts[key] > MIN_ROWS_PER_TASK else range(middle, middle + 1)
-        used += width
-    return _deal(rows, keys, slots, rows_per_task(rows.sparkSession, used))
+    whole, divided = [], []
+    for key, count in counts.items():
+        own, before = slots[key], 0
+        if own[0] // slots_per_task == own[-1] // slots_per_task:
+            whole.append((*key, own.start))
+            continue
+        for band, size in count.bands:
+            share = own[before * len(own) // count.rows : (before + size) * len(own) // count.rows]
+            divided.append((*key, band, share.start, max(len(share), 1)))
+            before += size
+
+    spark, key_columns = rows.sparkSession, "".join(f"{name} int, " for name in keys)
+    by_key = small_lookup(spark, whole, f"{key_columns}slot bigint")
+    by_band = small_lookup(spark, divided, f"{key_columns}band int, first_slot bigint, slots bigint")
+    tasks = max((own[-1] for own in slots.values()), default=0) // slots_per_task + 1
+    task = F.expr(f"CAST(coalesce(slot, first_slot + pmod({POSITION}, slots)) div {slots_per_task} AS INT)")
+    placed = rows.join(by_key, list(keys), "left").join(by_band, [*keys, "band"], "left")
+    return placed.repartitionById(tasks, task).select(*rows.drop(POSITION, "band").columns)

@@ -10,6 +10,7 @@ from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.plans.loads import LoadReport, sync_files
 from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.reports.publish import Publication, publish_all
+from cabstand.sources.monthly_files import Source
 from cabstand.warehouse.catalog import Warehouse, open_warehouse
 
 
@@ -24,14 +25,15 @@ class RunReport:
 
 
 def files_to_reports(
-    spark: SparkSession, source: str, root: str, period: Period = REPORT_PERIOD, **options
+    spark: SparkSession, source: Source, root: str, period: Period = REPORT_PERIOD, **options
 ) -> RunReport:
     """Set up the warehouse at `root`, load the folder `source` into it, and publish datasets and charts.
 
     The newest revision of every month is stored and counted against its file. Running twice is the same as
-    running once, and a later run loads and scans only what has changed. `options` are those of `open_warehouse`.
+    running once, and a later run loads and scans only what has changed. Of several source folders, the first has
+    the zone lookup. `options` are those of `open_warehouse`.
     """
     warehouse = open_warehouse(spark, root, **options)
-    zones = refresh_zones(warehouse, source)
+    zones = refresh_zones(warehouse, source if isinstance(source, str) else source[0])
     trips = sync_files(warehouse, source)
     return RunReport(warehouse, zones, trips, publish_all(warehouse, period))

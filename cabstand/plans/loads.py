@@ -4,8 +4,9 @@
 months, and those two can lose or repeat strays when a month is loaded again. The other loads replace
 by source month, the file that a row came from, and give the same table however often they run.
 
-Every load takes any number of months in one scan, and fails before changing a stored row if a file is
-unreadable. Those by source month also fail if the staged rows do not add up to the files' own counts.
+A load fails before changing a stored row if a file is unreadable, and those by source month also if the
+staged rows do not add up to the files' own counts. In `catch_up` that holds for each month on its own. All
+loads log their months in the run log, from which `resume` knows what is left to do.
 """
 
 from __future__ import annotations
@@ -13,18 +14,28 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.filters import from_files
 from cabstand.functions.times import month_of, month_range
+from cabstand.operators.spreading import POSITION
+from cabstand.plans.attempts import Retries, load_each, record_attempt
 from cabstand.session import small_frame
-from cabstand.sources.monthly_files import MonthlyFile, current_files, file_name, file_stamps, read_files, source_months
+from cabstand.sources.monthly_files import (
+    MonthlyFile,
+    Source,
+    current_files,
+    file_name,
+    file_stamps,
+    read_files,
+    source_months,
+)
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.inspection import monthly_row_counts, rows_and_revenue
-from cabstand.warehouse.staging import is_stray, stage_except, stage_files, with_pickup_month
+from cabstand.warehouse.staging import is_stray, stage_except, stage_trips, with_pickup_month
 from cabstand.warehouse.upkeep import pickup_partitions
 
 log = logging.getLogger(__name__)
@@ -41,14 +52,16 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Rows per loaded YYYYMM month, months that had no file, and months that were left as they were."""
+    """Rows per loaded YYYYMM month, months without a file, months left as they were, and why any others failed."""
 
     rows: dict[int, int]
     missing: list[int] = field(default_factory=list)
     skipped: list[int] = field(default_factory=list)
+    failed: dict[int, Exception] = field(default_factory=dict)
 
 
-def _require_rows(expected: Mapping[int, int], staged: DataFrame) -> None:
+def require_rows(expected: Mapping[int, int], staged: DataFrame) -> None:
+    """Fail unless `staged` has the `expected` rows of each source month."""
     written = monthly_row_counts(staged, "source_month", expected)
     if wrong := {month: (rows, expected[month]) for month, rows in written.items() if rows != expected[month]}:
         raise RowCountError(f"Rows written and rows expected differ for these months: {wrong}")
@@ -56,7 +69,7 @@ def _require_rows(expected: Mapping[int, int], staged: DataFrame) -> None:
 
 def _read(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> tuple[DataFrame, list[int]]:
     """The files as rows of the trip table, and their months."""
-    trips = read_files(warehouse.spark, files, warehouse.trip_fields())
+    trips = read_files(warehouse.spark, files, warehouse.trip_fields(), keep=[POSITION])
     return with_pickup_month(trips), sorted({file.month for file in files})
 
 
@@ -66,44 +79,57 @@ def _without_file(wanted: Sequence[int], found: Sequence[int]) -> list[int]:
     return missing
 
 
-def catch_up(warehouse: Warehouse, source: str, first: int, last: int) -> LoadReport:
-    """For each month from `first` to `last` that has a file: drop its pickups, then insert its whole file.
+def catch_up(warehouse: Warehouse, source: Source, first: int, last: int, retries: Retries = Retries()) -> LoadReport:
+    """For each month from `first` to `last`: drop its pickups, then insert its whole file.
 
     The outcome is that of loading the months one by one in ascending order. A row would then be dropped
-    again exactly if its pickup month is loaded after its own file, so such rows are never written.
-    Reports the stored pickups of each loaded month.
+    again exactly if its pickup month is loaded after its own file, so months loaded together never write such rows.
+    A month whose file is absent or unreadable changes nothing and stops no other. Reports the stored pickups of each
+    loaded month.
     """
-    wanted = month_range(first, last)
-    trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
-    if months:
+
+    def drop_and_insert(files: Sequence[MonthlyFile]) -> None:
+        trips, months = _read(warehouse, files)
         dropped_later = F.col("pickup_month").isin(months) & (F.col("pickup_month") > F.col("source_month"))
         with warehouse.trips.change() as change:
             change.drop(pickup_partitions(warehouse, months))
-            stage_files(change, trips.where(~dropped_later))
-    stored = monthly_row_counts(warehouse.trips.read(), "pickup_month", months)
+            stage_trips(change, trips.where(~dropped_later))
+
+    wanted = month_range(first, last)
+    errors = load_each(warehouse, source, wanted, drop_and_insert, retries, "scheduled")
+    stored = monthly_row_counts(warehouse.trips.read(), "pickup_month", set(wanted) - errors.keys())
     log.info("Replaced these pickup months of %s, which now hold: %s", warehouse.trips.name, stored)
-    return LoadReport(stored, _without_file(wanted, months))
+    failed = {month: error for month, error in errors.items() if not isinstance(error, FileNotFoundError)}
+    return LoadReport(stored, _without_file(wanted, [*stored, *failed]), failed=failed)
 
 
-def load_month(warehouse: Warehouse, source: str, interval_start: date) -> int:
+def load_month(warehouse: Warehouse, source: Source, interval_start: date, retries: Retries = Retries()) -> int:
     """Load the month in which a scheduled run's interval starts, and return its stored pickups."""
     month = month_of(interval_start)
-    report = catch_up(warehouse, source, month, month)
-    if report.missing:
-        raise FileNotFoundError(f"{source} has no {file_name(month)}.")
+    report = catch_up(warehouse, source, month, month, retries)
+    if month not in report.rows:
+        raise report.failed.get(month, FileNotFoundError(f"{source} has no {file_name(month)}."))
     return report.rows[month]
 
 
 def reload_files(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> LoadReport:
+    """As `replace_files`, and log the months as loaded."""
+    started, report = datetime.now(), replace_files(warehouse, files)
+    if report.rows:
+        record_attempt(warehouse, report.rows, started)
+    return report
+
+
+def replace_files(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> LoadReport:
     """Store whole files in place of all rows that earlier versions of them brought. Reports each file's rows."""
     trips, months = _read(warehouse, files)
     # No column of the files is needed for this count, so it comes from their footers.
     rows = monthly_row_counts(trips, "source_month", months)
     if months:
         with warehouse.trips.change() as change:
-            change.drop_where(from_files(months))
-            stage_files(change, trips)
-            _require_rows(rows, change.staged())
+            change.drop_files(months)
+            stage_trips(change, trips)
+            require_rows(rows, change.staged())
         log.info("Stored these files and rows in %s: %s", warehouse.trips.name, rows)
     return LoadReport(rows)
 
@@ -116,7 +142,7 @@ def stored_source_months(warehouse: Warehouse) -> set[int]:
     return set(source_months(trips.read()))
 
 
-def load_new_months(warehouse: Warehouse, source: str) -> LoadReport:
+def load_new_months(warehouse: Warehouse, source: Source) -> LoadReport:
     """Load the files of which no row is stored yet. The others are not opened, even if they have changed."""
     warehouse.trips.recover()
     offered, stored = current_files(warehouse.spark, source), stored_source_months(warehouse)
@@ -124,7 +150,7 @@ def load_new_months(warehouse: Warehouse, source: str) -> LoadReport:
     return LoadReport(loaded.rows, skipped=sorted(stored & {file.month for file in offered}))
 
 
-def sync_files(warehouse: Warehouse, source: str) -> LoadReport:
+def sync_files(warehouse: Warehouse, source: Source) -> LoadReport:
     """Store the newest revision of every month in `source`, opening only the files that need it.
 
     A month is skipped if its file has not changed since the last sync and the table still holds as many
@@ -148,20 +174,21 @@ def sync_files(warehouse: Warehouse, source: str) -> LoadReport:
     return LoadReport(loaded, skipped=unchanged)
 
 
-def backfill(warehouse: Warehouse, source: str, first: int, last: int) -> LoadReport:
+def backfill(warehouse: Warehouse, source: Source, first: int, last: int) -> LoadReport:
     """Load the files from `first` to `last`, storing only the rows picked up in their own file's month.
 
     The strays go to `STRAY_TABLE`. Neither table changes unless the two kinds add up to the rows of each
     file, which are what is reported.
     """
-    wanted = month_range(first, last)
+    started, wanted = datetime.now(), month_range(first, last)
     trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
     rows = monthly_row_counts(trips, "source_month", months)
     with warehouse.trips.change() as change:
-        change.drop_where(from_files(months))
+        change.drop_files(months)
         strays = stage_except(change, trips, is_stray())
-        _require_rows(rows, change.staged().unionByName(strays))
+        require_rows(rows, change.staged().unionByName(strays))
         warehouse.set_aside(STRAY_TABLE, strays, months)
+    record_attempt(warehouse, months, started)
     log.info("Backfilled these files and rows into %s: %s", warehouse.trips.name, rows)
     return LoadReport(rows, _without_file(wanted, months))
 

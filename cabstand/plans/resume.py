@@ -1,76 +1,45 @@
-"""Restart a catch-up that stopped, guided by the log of load attempts."""
+"""Restart a catch-up that stopped or left months behind, guided by the log of load attempts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-from cabstand.functions.times import month_key
-from cabstand.plans.loads import reload_files
-from cabstand.session import small_frame
-from cabstand.sources.monthly_files import current_files
+from cabstand.plans.attempts import Retries, load_each, month_history
+from cabstand.plans.loads import replace_files
+from cabstand.sources.monthly_files import Source, current_files
 from cabstand.warehouse.catalog import Warehouse
-from cabstand.warehouse.table import StoredTable
-
-RUN_LOG_COLUMNS = (
-    "attempt_id bigint, data_interval_start timestamp_ntz, run_type string, try_number int, "
-    "started_at timestamp_ntz, ended_at timestamp_ntz, run_state string"
-)
 
 
 @dataclass(frozen=True)
 class MonthOutcome:
-    """What a restart did with a month: 'kept', 'redone' or, if it was never tried, 'loaded'."""
+    """What a restart did with a month: 'kept', 'redone', 'loaded' if it was never tried, or 'failed'."""
 
     month: int
     earlier_attempts: int
     action: str
 
 
-def run_log(warehouse: Warehouse) -> StoredTable:
-    """The attempts to load monthly files. An attempt is about the month in which its interval starts."""
-    return warehouse.table_for("load_runs", RUN_LOG_COLUMNS)
-
-
-def _history(attempts: DataFrame) -> dict[int, Row]:
-    """One row per attempted month. It is `done` if the attempt that started last succeeded."""
-    months = attempts.groupBy(month_key("data_interval_start").alias("month")).agg(
-        F.count("*").alias("attempts"),
-        F.expr("max_by(run_state, struct(started_at, attempt_id)) <=> 'success' AS done"),
-        F.max("attempt_id").alias("last_id"),
-        F.max("started_at").alias("last_start"),
-    )
-    return {row.month: row for row in months.collect()}
+def resume(
+    warehouse: Warehouse, source: Source, months: Sequence[int] | None = None, retries: Retries = Retries()
+) -> list[MonthOutcome]:
+    """Load each of `months`, by default all in `source`, whose latest attempt did not succeed.
 
-
-def resume(warehouse: Warehouse, source: str) -> list[MonthOutcome]:
-    """Load every file in `source` whose latest attempt did not succeed, replacing what it left behind.
-
-    Finished months are not read. The new successes are logged, so a further restart does nothing.
+    A month's whole file takes the place of whatever it left behind, and no other row is removed. Finished months
+    are not read. The new attempts are logged, so once all have succeeded a further restart does nothing.
     """
-    attempts, started = run_log(warehouse), datetime.now()
-    attempts.recover()
-    history = _history(attempts.read())
-
-    def outcome(month: int) -> MonthOutcome:
-        if month not in history:
-            return MonthOutcome(month, 0, "loaded")
-        return MonthOutcome(month, history[month].attempts, "kept" if history[month].done else "redone")
-
-    files = current_files(warehouse.spark, source)
-    outcomes = {file.month: outcome(file.month) for file in files}
-    loaded = reload_files(warehouse, [file for file in files if outcomes[file.month].action != "kept"]).rows
-    if loaded:
-        # The new attempts must sort last even if the scheduler's clock runs ahead of this machine's.
-        started = max([started, *(row.last_start for row in history.values() if row.last_start)])
-        ended = max(started, datetime.now())
-        next_id = max((row.last_id for row in history.values()), default=0) + 1
-        successes = [
-            (attempt_id, datetime(month // 100, month % 100, 1), "manual", 1, started, ended, "success")
-            for attempt_id, month in enumerate(loaded, start=next_id)
-        ]
-        attempts.append(small_frame(warehouse.spark, successes, RUN_LOG_COLUMNS).coalesce(1))
-    return list(outcomes.values())
+    history = month_history(warehouse)
+    if months is None:
+        months = sorted({file.month for file in current_files(warehouse.spark, source)})
+    unfinished = [month for month in months if month not in history or history[month].run_state != "success"]
+    failed = load_each(warehouse, source, unfinished, partial(replace_files, warehouse), retries, "manual")
+
+    def action(month: int) -> str:
+        if month not in unfinished:
+            return "kept"
+        if month in failed:
+            return "failed"
+        return "redone" if month in history else "loaded"
+
+    return [MonthOutcome(month, history[month].attempts if month in history else 0, action(month)) for month in months]

@@ -28,12 +28,16 @@ def register_views(trips: DataFrame, reported: DataFrame, zones: DataFrame, summ
         view.createOrReplaceTempView(name)
 
 
-def run_sql(
-    spark: SparkSession, query: str, parameters: Mapping[str, object] | None = None, row_limit: int = MAX_RESULT_ROWS
-) -> DataFrame:
-    """Answer a query whose `:name` markers are bound to `parameters`.
+def read_only_query(spark: SparkSession, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+    """The whole result of a query whose `:name` markers are bound to `parameters`.
 
     The text runs as a subquery, so a statement that would create, change or drop something is refused.
     """
-    subquery = f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)"
-    return spark.sql(subquery, args=dict(parameters or {})).limit(min(row_limit, MAX_RESULT_ROWS))
+    return spark.sql(f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)", args=dict(parameters or {}))
+
+
+def run_sql(
+    spark: SparkSession, query: str, parameters: Mapping[str, object] | None = None, row_limit: int = MAX_RESULT_ROWS
+) -> DataFrame:
+    """The first rows of a `read_only_query`, for a person to look at."""
+    return read_only_query(spark, query, parameters).limit(min(row_limit, MAX_RESULT_ROWS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.top_rows import SortKey, contenders, first_rows
 
-# No chart or ad-hoc query returns more rows than this.
+# No table chart or ad-hoc query returns more rows than this.
 MAX_RESULT_ROWS = 100_000
 
 # Up to this limit it is cheaper to merge the best rows of every partition than to search for the cut.
@@ -23,8 +23,8 @@ _AGGREGATES = {
     "max": "max(`{}`)",
     "min": "min(`{}`)",
     "count": "count(`{}`)",
-    "sum": "CAST(sum(CAST(`{}` AS DECIMAL(28, 10))) AS DOUBLE)",
-    "avg": "CAST(sum(CAST(`{0}` AS DECIMAL(28, 10))) AS DOUBLE) / count(`{0}`)",
+    "sum": "CAST(sum(CAST(`{}` AS DECIMAL(38, 10))) AS DOUBLE)",
+    "avg": "CAST(sum(CAST(`{0}` AS DECIMAL(38, 10))) AS DOUBLE) / count(`{0}`)",
 }
 
 
@@ -68,30 +68,33 @@ class TimeAxis:
         return (F.to_date(self.column) if self.grain == "day" else F.trunc(self.column, self.grain)).alias(self.name)
 
 
+def regroup(dataset: DataFrame, dimensions: Sequence[str | TimeAxis], metrics: Sequence[Metric]) -> DataFrame:
+    """The metrics of every group of a dataset."""
+    keys = [key.expression() if isinstance(key, TimeAxis) else key for key in dimensions]
+    return dataset.groupBy(*keys).agg(*(metric.expression() for metric in metrics))
+
+
 def metric_query(
-    dataset: DataFrame,
-    dimensions: Sequence[str | TimeAxis],
-    metrics: Sequence[Metric],
-    row_limit: int = MAX_RESULT_ROWS,
+    dataset: DataFrame, dimensions: Sequence[str | TimeAxis], metrics: Sequence[Metric], row_limit: int | None = None
 ) -> DataFrame:
-    """Regroup a dataset and keep the groups with the greatest first metric, led by their `place`.
+    """Regroup a dataset and keep the `row_limit` groups, or all, with the greatest first metric, led by their `place`.
 
-    Ties go to the smaller dimensions.
+    Ties go to the smaller dimensions. Places are given out by one task; `regroup` does without them.
     """
-    keys = [key.expression() if isinstance(key, TimeAxis) else key for key in dimensions]
-    groups = dataset.groupBy(*keys).agg(*(metric.expression() for metric in metrics))
-    order = [SortKey(metrics[0].name, descending=True), *map(SortKey, groups.columns[: len(keys)])]
-    return first_rows(groups, order, min(row_limit, MAX_RESULT_ROWS))
+    groups = regroup(dataset, dimensions, metrics)
+    order = [SortKey(metrics[0].name, descending=True), *map(SortKey, groups.columns[: len(dimensions)])]
+    return _leading(groups, order, groups.count() if row_limit is None else row_limit)
 
 
 def table_query(
     rows: DataFrame, columns: Sequence[str], order_by: Sequence[SortKey], row_limit: int = MAX_RESULT_ROWS
 ) -> DataFrame:
     """The first rows in the given order, unaggregated: their `place`, then `columns`."""
-    limit = min(row_limit, MAX_RESULT_ROWS)
-    if limit > _SHORT_LIST_ROWS:
-        rows = contenders(rows, order_by, limit)
-    return first_rows(rows, order_by, limit).select("place", *columns)
+    return _leading(rows, order_by, min(row_limit, MAX_RESULT_ROWS)).select("place", *columns)
+
+
+def _leading(rows: DataFrame, order_by: Sequence[SortKey], limit: int) -> DataFrame:
+    return first_rows(contenders(rows, order_by, limit) if limit > _SHORT_LIST_ROWS else rows, order_by, limit)
 
 
 def pivot_series(dataset: DataFrame, index: str, series: str, value: str, columns: Mapping[object, str]) -> DataFrame:

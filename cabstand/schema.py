@@ -72,16 +72,28 @@ def is_finite_sql(value: str) -> str:
     return f"abs({value}) < CAST('Infinity' AS DOUBLE)"
 
 
-def _converted(field: Field, name: str, found_type: str) -> str:
-    """SQL that converts a file's column to the declared type; unusable values become null."""
+def _retyped(field: Field, name: str, found_type: str) -> str:
+    """SQL that converts a file's column to the declared type; values that do not fit it become null."""
     if found_type == field.type:
-        value = f"`{name}`"
-    elif found_type == "timestamp":
+        return f"`{name}`"
+    if found_type == "timestamp":
         # Some writers mark wall-clock values as UTC instants. A cast would shift them to the session's zone.
-        value = f"({EPOCH} + unix_micros(`{name}`) * INTERVAL 1 MICROSECOND)"
-    else:
-        value = f"try_cast(`{name}` AS {field.type})"
-    return f"CASE WHEN {is_finite_sql(value)} THEN {value} END" if field.type == "double" else value
+        return f"CAST({EPOCH} + unix_micros(`{name}`) * INTERVAL 1 MICROSECOND AS {field.type})"
+    return f"try_cast(`{name}` AS {field.type})"
+
+
+def _declared_values(rows: DataFrame, fields: Sequence[Field]) -> dict[Field, str]:
+    """SQL for each field, from the column of its name in any case, or else null."""
+    found = {name.lower(): (name, found_type) for name, found_type in rows.dtypes}
+    return {
+        field: _retyped(field, *found[field.name]) if field.name in found else f"CAST(NULL AS {field.type})"
+        for field in fields
+    }
+
+
+def with_declared_types(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Give `rows` all of `fields` in their declared spelling and type, without filling or dropping anything."""
+    return rows.withColumns({field.name: F.expr(value) for field, value in _declared_values(rows, fields).items()})
 
 
 def _whole_second(name: str) -> Column:
@@ -94,10 +106,10 @@ def conform(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
 
     Names match ignoring case, undeclared columns are dropped, and times are cut to whole seconds.
     """
-    found = {name.lower(): (name, found_type) for name, found_type in rows.dtypes}
     columns = list(keep)
-    for field in fields:
-        value = _converted(field, *found[field.name]) if field.name in found else f"CAST(NULL AS {field.type})"
+    for field, value in _declared_values(rows, fields).items():
+        if field.type in ("double", "float"):
+            value = f"CASE WHEN {is_finite_sql(value)} THEN {value} END"
         if field.fill is not None:
             value = f"coalesce({value}, {field.fill})"
         columns.append(f"{value} AS {field.name}")

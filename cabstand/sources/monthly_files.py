@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,12 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.operators.spreading import POSITION, with_position
 from cabstand.schema import SOURCE_MONTH, TRIP_FIELDS, Field, conform
 from cabstand.session import run_concurrently
 from cabstand.sources.storage import StoragePath
 
+# A folder of monthly files, or several.
+Source = str | Sequence[str]
+
+# By default a stream passes over any file that is a week older than the newest it has seen, and says nothing.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 _PREFIX = "yellow_tripdata_"
-_FILE_NAME = re.compile(_PREFIX + r"([0-9]{4})-(0[1-9]|1[0-2])(?:\.r([0-9]+))?\.parquet")
+_DATED = r"([0-9]{4})-(0[1-9]|1[0-2])(?:[.]r([0-9]+))?[.]parquet"
 
 
 class UnreadableFileError(OSError):
@@ -41,7 +48,7 @@ class MonthlyFile:
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that share a `schema`, and their `rows` with the `source_month` and `revision` of each."""
+    """Files that share a `schema`, and their `rows` with the `source_month`, `revision` and `POSITION` of each."""
 
     schema: StructType
     files: list[MonthlyFile]
@@ -54,26 +61,31 @@ def file_name(month: int, revision: int = 0) -> str:
     return f"{_PREFIX}{month // 100:04d}-{month % 100:02d}{suffix}.parquet"
 
 
-def list_files(spark: SparkSession, source: str) -> list[MonthlyFile]:
-    """The monthly files in the folder `source` and its subfolders, by name alone. None is opened."""
-    root = StoragePath(spark, source)
-    if not root.exists():
-        raise FileNotFoundError(f"The source folder {source} does not exist.")
-    files, folders = [], [root]
-    while folders:
-        folder = folders.pop()
-        for name in folder.names():
-            if match := _FILE_NAME.fullmatch(name):
-                year, month, revision = match.groups(default="0")
-                files.append(MonthlyFile(int(year + month), int(revision), str(folder / name)))
-            elif (folder / name).is_folder():
-                folders.append(folder / name)
-    return sorted(files)
-
-
-def current_files(spark: SparkSession, source: str, months: Iterable[int] | None = None) -> list[MonthlyFile]:
+def file_at(path: str, prefix: str = _PREFIX) -> MonthlyFile | None:
+    """The publication that a path is, or is a part of, if any."""
+    if match := re.search(f"/{re.escape(prefix)}{_DATED}(?:/[^/]+)?$", path):
+        year, month, revision = match.groups(default="0")
+        return MonthlyFile(int(year + month), int(revision), path)
+    return None
+
+
+def list_files(spark: SparkSession, source: Source, prefix: str = _PREFIX) -> list[MonthlyFile]:
+    """The monthly files directly in `source`, by name alone. Subfolders, which may hold backups, are not searched."""
+    files = set()
+    for name in [source] if isinstance(source, str) else source:
+        folder = StoragePath(spark, name)
+        if not folder.exists():
+            raise FileNotFoundError(f"The source folder {name} does not exist.")
+        uri = str(folder)
+        files.update(file_at(f"{uri}/{entry}", prefix) for entry in folder.names())
+    return sorted(files - {None})
+
+
+def current_files(
+    spark: SparkSession, source: Source, months: Iterable[int] | None = None, prefix: str = _PREFIX
+) -> list[MonthlyFile]:
     """The highest revision of each month in `source`, or only of `months`."""
-    files = list_files(spark, source)
+    files = list_files(spark, source, prefix)
     highest = {file.month: file.revision for file in files}
     wanted = set(highest if months is None else months)
     return [file for file in files if file.month in wanted and file.revision == highest[file.month]]
@@ -84,9 +96,9 @@ def source_months(trips: DataFrame) -> list[int]:
     return sorted(month for (month,) in trips.select("source_month").distinct().collect())
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
+def _with_origin(rows: DataFrame, prefix: str = _PREFIX) -> DataFrame:
     """Add `source_month` and `revision` from the name of each row's file."""
-    name = f"substring_index(_metadata.file_path, '/{_PREFIX}', -1)"
+    name = f"substring_index(_metadata.file_path, '/{prefix}', -1)"
     return rows.withColumns(
         {
             "source_month": F.expr(f"CAST(replace(left({name}, 7), '-') AS INT)"),
@@ -95,34 +107,54 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_layouts(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[Layout]:
+def _stated_columns(spark: SparkSession, file: MonthlyFile) -> str:
+    try:
+        return StoragePath(spark, file.path).any_data_file().parquet_columns()
+    except (Py4JJavaError, PySparkException, FileNotFoundError) as error:
+        raise UnreadableFileError(f"{file.path} cannot be read as Parquet.") from error
+
+
+def readable_months(spark: SparkSession, files: Sequence[MonthlyFile]) -> set[int]:
+    """The months whose files have a sound footer."""
+
+    def month_if_readable(file: MonthlyFile) -> int | None:
+        try:
+            _stated_columns(spark, file)
+        except UnreadableFileError:
+            return None
+        return file.month
+
+    return set(run_concurrently(spark, month_if_readable, files)) - {None}
+
+
+def read_layouts(spark: SparkSession, files: Sequence[MonthlyFile], prefix: str = _PREFIX) -> list[Layout]:
     """The files as they are, grouped by the columns that their own footers state.
 
     One Parquet scan cannot mix layouts, so there is a scan for each layout, however many files share it.
     A damaged or vanished file is an error, whatever the session's settings.
     """
 
-    def stated_columns(file: MonthlyFile) -> str:
-        try:
-            return StoragePath(spark, file.path).any_data_file().parquet_columns()
-        except (Py4JJavaError, PySparkException, FileNotFoundError) as error:
-            raise UnreadableFileError(f"{file.path} cannot be read as Parquet.") from error
-
     def read(group: list[MonthlyFile]) -> Layout:
         reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
         rows = reader.parquet(*(file.path for file in group))
-        return Layout(rows.schema, group, _with_origin(rows))
+        return Layout(rows.schema, group, _with_origin(with_position(rows), prefix))
 
     groups = defaultdict(list)
-    for file, columns in zip(files, run_concurrently(spark, stated_columns, files), strict=True):
+    for file, columns in zip(files, run_concurrently(spark, partial(_stated_columns, spark), files), strict=True):
         groups[columns].append(file)
     return run_concurrently(spark, read, groups.values())
 
 
-def read_files(spark: SparkSession, files: Sequence[MonthlyFile], fields: Sequence[Field] = TRIP_FIELDS) -> DataFrame:
-    """Files of any layouts as one table: `source_month`, then `fields`."""
-    scans = [layout.rows for layout in read_layouts(spark, files)] or [spark.range(0)]
-    return reduce(DataFrame.union, (conform(scan, (SOURCE_MONTH, *fields)) for scan in scans))
+def read_files(
+    spark: SparkSession,
+    files: Sequence[MonthlyFile],
+    fields: Sequence[Field] = TRIP_FIELDS,
+    keep: Sequence[str] = (),
+    prefix: str = _PREFIX,
+) -> DataFrame:
+    """Files of any layouts as one table: the columns in `keep`, `source_month`, then `fields`."""
+    scans = [layout.rows for layout in read_layouts(spark, files, prefix)] or [spark.range(0).toDF(POSITION)]
+    return reduce(DataFrame.union, (conform(scan, (SOURCE_MONTH, *fields), keep) for scan in scans))
 
 
 def file_stamps(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[int, int]:
@@ -139,4 +171,19 @@ def stream_files(spark: SparkSession, source: str, layout: StructType | str) ->
 
     A batch takes everything that has arrived, so a month that is renamed into the folder arrives whole.
     """
-    return _with_origin(spark.readStream.schema(layout).parquet(f"{source}/{_PREFIX}[0-9]*.parquet"))
+    reader = spark.readStream.schema(layout).options(**ANY_FILE_AGE)
+    return _with_origin(with_position(reader.parquet(f"{source}/{_PREFIX}[0-9]*.parquet")))
+
+
+def stream_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    """The `path` of each monthly file, or part of one, as it appears in `source`, whatever its layout.
+
+    No file is opened. `arrived_files` turns a batch into files to read.
+    """
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns).options(**ANY_FILE_AGE)
+    return reader.load(f"{source}/{_PREFIX}[0-9]*.parquet").select("path")
+
+
+def arrived_files(batch: DataFrame) -> list[MonthlyFile]:
+    return sorted(filter(None, (file_at(path) for (path,) in batch.collect())))

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.filters import from_files
 from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.operators.joins import join_lookup
 from cabstand.schema import DROPOFF, TRIP_FIELDS, ZONE_FIELDS, conform
-from cabstand.sources.monthly_files import source_months
+from cabstand.sources.monthly_files import ANY_FILE_AGE, source_months
 
 # One table for each layout that the monthly files have had, oldest first.
 TRIP_TABLES = ("trips_legacy", "trips_raw", "trips_recent")
@@ -29,7 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     schema = read_table(spark, data_dir, name).schema
     # The file source refuses a path that is a single file, but accepts a pattern that matches one.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE).parquet(pattern)
 
 
 def read_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def trips_of_period(raw: DataFrame, period: Period = REPORT_PERIOD, keep: Sequen
     return conform(raw.where(period.holds_pickup()), fields, keep)
 
 
-def read_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips of `REPORT_PERIOD`, as by `trips_of_period`."""
-    return trips_of_period(read_table(spark, data_dir, "trips_raw"))
+def read_period(spark: SparkSession, data_dir: str, only: Column | str = "true") -> DataFrame:
+    """The trips of `REPORT_PERIOD`, as by `trips_of_period`. `only` tests the raw values, so it reaches the scan."""
+    return trips_of_period(read_table(spark, data_dir, "trips_raw").where(only))
 
 
 def read_latest_reissues(spark: SparkSession, data_dir: str) -> DataFrame:

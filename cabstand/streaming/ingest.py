@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.functions.filters import from_files
 from cabstand.functions.times import month_key
-from cabstand.operators.joins import broadcast_if_small, small_lookup
+from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.spreading import POSITION
 from cabstand.schema import EPOCH, PICKUP, TRIP_COLUMNS, TRIP_FIELDS, ddl
+from cabstand.scratch import temporarily_materialized
 from cabstand.session import run_together, small_frame
+from cabstand.sources.monthly_files import arrived_files, read_files, stream_arrivals
 from cabstand.streaming.sinks import start_stream
 from cabstand.warehouse.catalog import BY_PICKUP_MONTH, TRIP_ORDER, Warehouse
-from cabstand.warehouse.staging import stage_files
+from cabstand.warehouse.staging import stage_trips, with_pickup_month
 
 
 def _append_once(warehouse: Warehouse, trips: DataFrame, name: str) -> None:
     if not warehouse.trips.has_change(name):
         with warehouse.trips.change(name) as change:
-            stage_files(change, trips)
+            stage_trips(change, trips)
 
 
 def ingest(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -34,48 +36,51 @@ def pass_first_copies(warehouse: Warehouse, trips: DataFrame, interval: str | No
     """Append each distinct row of a stream to `unique_trips` once, however far apart its copies arrive.
 
     Streaming state would have to hold every trip ever seen, so the table itself is the memory. Copies share
-    their pickup, so a batch is compared only with the stored months that it has pickups in. Rows are kept as
-    delivered, since conforming can make two different ones alike.
+    their pickup, so only the stored months that a batch has pickups in are read, and of those only the rows with the
+    hash of one of its own are compared in full. Rows are kept as delivered, since conforming can make two alike.
     """
     table = warehouse.table_for("unique_trips", f"{ddl(TRIP_FIELDS)}, pickup_month int", BY_PICKUP_MONTH, TRIP_ORDER)
     table.recover()
 
     def append_unseen(batch: DataFrame, name: str) -> None:
-        seen = table.read_partitions(table.partitions_of(batch) if table.partitions() else [])
-        unseen = (
-            batch.withColumn("seen", F.lit(False))
-            .unionByName(seen.withColumn("seen", F.lit(True)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_or("seen").alias("seen"))
-            .where("NOT seen")
-        )
-        table.append(unseen, once=name)
+        stored = table.read_partitions(table.partitions_of(batch) if table.partitions() else [])
+        fingerprint = F.xxhash64(*TRIP_COLUMNS).alias("fingerprint")
+        with temporarily_materialized(batch.select(fingerprint).distinct()) as arrived:
+            seen = stored.select("*", fingerprint).join(broadcast_if_small(arrived), "fingerprint", "left_semi")
+            unseen = (
+                batch.withColumn("seen", F.lit(False))
+                .unionByName(seen.drop("fingerprint").withColumn("seen", F.lit(True)))
+                .groupBy(*batch.columns)
+                .agg(F.bool_or("seen").alias("seen"))
+                .where("NOT seen")
+            )
+            table.append(unseen, once=name)
 
     dated = trips.select(*TRIP_COLUMNS, month_key(f"coalesce({PICKUP}, {EPOCH})").alias("pickup_month"))
     return start_stream(warehouse, "first_copies", dated, append_unseen, interval)
 
 
-def apply_revisions(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the highest `revision` of each `source_month` in the trip table, from whole files in any order."""
-    columns = "source_month int, revision int"
+def watch_folder(warehouse: Warehouse, source: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the highest revision of each month in the trip table, as files appear in `source` in any order.
+
+    The stream carries only the files' names. Each is read in its own layout, so the folder may be empty at first and
+    may mix layouts. A month that is a folder of parts must arrive whole, by a rename.
+    """
+    spark, columns = warehouse.spark, "source_month int, revision int"
     applied = warehouse.table_for("applied_revisions", columns)
     applied.recover()
 
-    def highest(rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy("source_month").max("revision").collect())
-
     def replace_outdated(batch: DataFrame, name: str) -> None:
-        stored = highest(applied.read())
-        newer = {month: revision for month, revision in highest(batch).items() if revision > stored.get(month, -1)}
-        if newer:
-            winners = small_lookup(warehouse.spark, list(newer.items()), columns)
+        files, stored = arrived_files(batch), dict(applied.read().groupBy("source_month").max("revision").collect())
+        if newer := {file.month: file.revision for file in files if file.revision > stored.get(file.month, -1)}:
+            winners = [file for file in files if file.revision == newer.get(file.month)]
             with warehouse.trips.change() as change:
-                change.drop_where(from_files(newer))
-                stage_files(change, warehouse.as_stored(batch.join(winners, winners.columns, "left_semi")))
+                change.drop_files(newer)
+                stage_trips(change, with_pickup_month(read_files(spark, winners, warehouse.trip_fields(), [POSITION])))
             # The record comes second: if the job stops in between, the batch replaces the same months again.
-            applied.append(small_frame(warehouse.spark, newer.items(), columns).coalesce(1), once=name)
+            applied.append(small_frame(spark, newer.items(), columns).coalesce(1), once=name)
 
-    return start_stream(warehouse, "revisions", files, replace_outdated, interval)
+    return start_stream(warehouse, "arrivals", stream_arrivals(spark, source), replace_outdated, interval)
 
 
 class LateRowMonitor:

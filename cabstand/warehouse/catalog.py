@@ -10,8 +10,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.filters import from_files
 from cabstand.functions.times import Period
+from cabstand.operators.spreading import POSITION, with_position
 from cabstand.schema import DISTRICT_FEE, PICKUP, SOURCE_MONTH, TRIP_FIELDS, ZONE_FIELDS, Field, conform, ddl
 from cabstand.scratch import scratch_path
 from cabstand.session import run_concurrently
@@ -42,16 +42,16 @@ class Warehouse:
         self.trips = self._table("trips", layout, TRIP_ORDER)
         self.zones = self._table("taxi_zones", (), ("locationid",))
 
-    def _table(self, name: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> StoredTable:
-        location, work = self.root / name, self.root / f"_changes/{name}"
+    def _table(self, name: str, partition_by: Sequence[str], sort_by: Sequence[str], under: str = "") -> StoredTable:
+        location, work = self.root / f"{under}{name}", self.root / f"_changes/{name}"
         return StoredTable(self.spark, f"{self.database}.{name}", location, work, partition_by, sort_by)
 
     def table_for(
         self, name: str, columns: DataFrame | str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> StoredTable:
-        """A further table with the columns of a DataFrame or of a DDL list, created empty if absent."""
+        """A further table with the columns of a DataFrame or of a DDL list, created or widened if need be."""
         table = self._table(name, partition_by, sort_by)
-        table.create(columns if isinstance(columns, str) else ddl([Field(*column) for column in columns.dtypes]))
+        table.create(columns if isinstance(columns, str) else _columns_of(columns))
         return table
 
     def set_aside(self, name: str, rows: DataFrame, months: Collection[int]) -> DataFrame:
@@ -62,7 +62,7 @@ class Warehouse:
         rows = rows.withColumn("source_year", F.expr("CAST(source_month div 100 AS INT)"))
         table = self.table_for(name, rows, partition_by=["source_year"], sort_by=["source_month"])
         with table.change() as change:
-            change.drop_where(from_files(months))
+            change.drop_files(months)
             change.add(rows.hint("rebalance", "source_month"))
         return table.read()
 
@@ -71,22 +71,30 @@ class Warehouse:
         return self.spark.table(f"{self.database}.{name}")
 
     def publish(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store derived results as tables of these names, replacing earlier ones, and read them back."""
+        """Store derived results as tables of these names, and read them back.
+
+        An earlier result is replaced only once its successor has been computed in full.
+        """
 
         def store(name: str) -> DataFrame:
-            table = f"{self.database}.{name}"
-            results[name].write.saveAsTable(table, "parquet", "overwrite", path=str(self.root / f"published/{name}"))
-            self.spark.catalog.refreshTable(table)
-            return self.spark.table(table)
+            table, rows = self._table(name, (), (), under="published/"), results[name]
+            if self.spark.catalog.tableExists(table.name) and table.read().dtypes != rows.dtypes:
+                self.spark.sql(f"DROP TABLE {table.name}")
+            table.create(_columns_of(rows))
+            with table.change() as change:
+                change.drop(table.partitions())
+                change.add(rows)
+            return table.read()
 
         return dict(zip(results, run_concurrently(self.spark, store, results), strict=True))
 
     def published(self, name: str) -> DataFrame:
         """A result stored by `publish`, in this session or an earlier one."""
-        table = f"{self.database}.{name}"
-        if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, str(self.root / f"published/{name}"), "parquet")
-        return self.spark.table(table)
+        table = self._table(name, (), (), under="published/")
+        table.require_complete()
+        if not self.spark.catalog.tableExists(table.name):
+            self.spark.catalog.createTable(table.name, str(table.location), "parquet")
+        return table.read()
 
     def trip_fields(self) -> tuple[Field, ...]:
         """The declared trip columns and the nullable ones that schema steps have added since."""
@@ -94,8 +102,8 @@ class Warehouse:
         return (*TRIP_FIELDS, *(Field(name, type_) for name, type_ in self.trips.read().dtypes if name not in known))
 
     def as_stored(self, trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Trips of any layout, with their `source_month`, as rows of the trip table."""
-        return with_pickup_month(conform(trips, (SOURCE_MONTH, *self.trip_fields()), keep))
+        """Trips of any layout, with their `source_month`, as rows of the trip table with their `POSITION`."""
+        return with_pickup_month(conform(with_position(trips), (SOURCE_MONTH, *self.trip_fields()), [*keep, POSITION]))
 
     def append_trips(self, trips: DataFrame) -> None:
         """Conform trips and add them all to the trip table: no filter, no deduplication."""
@@ -105,7 +113,7 @@ class Warehouse:
     def replace_trips(self, trips: DataFrame, months: Collection[int]) -> None:
         """Conform trips and store them in place of all that the files of these YYYYMM months brought before."""
         with self.trips.change() as change:
-            change.drop_where(from_files(months))
+            change.drop_files(months)
             stage_trips(change, self.as_stored(trips))
 
     def scan_trips(self, period: Period) -> DataFrame:
@@ -114,6 +122,10 @@ class Warehouse:
         return self.trips.read().where(period.holds_month("pickup_month") & period.holds_pickup())
 
 
+def _columns_of(rows: DataFrame) -> str:
+    return ddl([Field(*column) for column in rows.drop(POSITION).dtypes])
+
+
 def _create_database(warehouse: Warehouse) -> None:
     spark, root = warehouse.spark, warehouse.root
     # The database gets a folder of its own, so that dropping it can never take the tables' files along.
@@ -134,8 +146,7 @@ def _create_zones(warehouse: Warehouse) -> None:
 
 def _add_district_fee(warehouse: Warehouse) -> None:
     """Only the catalog changes. Files written before read as null in the new column."""
-    if DISTRICT_FEE.name not in warehouse.trips.read().columns:
-        warehouse.spark.sql(f"ALTER TABLE {warehouse.trips.name} ADD COLUMNS ({ddl([DISTRICT_FEE])})")
+    warehouse.trips.create(ddl([DISTRICT_FEE]))
 
 
 # To change the schema, add a step under the next number. A step must change nothing when run again.
@@ -154,7 +165,7 @@ def open_warehouse(
     root: str,
     database: str = DEFAULT_DATABASE,
     version: int = BASE_VERSION,
-    layout: Sequence[str] = BY_PICKUP_MONTH,
+    layout: Sequence[str] = BY_PICKUP_AND_SOURCE_MONTH,
 ) -> Warehouse:
     """Apply the schema steps up to `version` in order, and return the warehouse.
 

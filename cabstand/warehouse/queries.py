@@ -8,9 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.audits.validation import QUARANTINE_TABLE
 from cabstand.functions.amounts import exact_sum
-from cabstand.functions.times import Period
-from cabstand.schema import DROPOFF, PICKUP, ROUTE
+from cabstand.functions.times import Period, month_key
+from cabstand.plans.maintenance import maintain
+from cabstand.schema import DROPOFF, EPOCH, PICKUP, ROUTE
+from cabstand.scratch import materialize
 from cabstand.session import small_frame
 from cabstand.sources.tables import read_table, read_zones
 from cabstand.warehouse import upkeep
@@ -87,6 +90,22 @@ def upsert_corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and merge the reissued trips, remove doubled rows, and account for the rows of each month."""
+    warehouse = _stored(spark, data_dir)
+    before = materialize(warehouse.trips.read().groupBy("pickup_month").agg(F.count("*").alias("rows_before")))
+    months = maintain(warehouse, read_table(spark, data_dir, "trips_reissued"))
+    rejected = warehouse.read(QUARANTINE_TABLE).groupBy(month_key(f"coalesce({PICKUP}, {EPOCH})").alias("pickup_month"))
+    counts = "rows_before", "quarantined_rows", "row_count", "source_files"
+    return (
+        months.join(before, "pickup_month", "left")
+        .join(rejected.agg(F.count("*").alias("quarantined_rows")), "pickup_month", "left")
+        .join(rows_and_revenue(warehouse.trips.read(), "pickup_month").drop("row_count"), "pickup_month")
+        .fillna(0)
+        .select("pickup_month", *counts, "row_share", "total_revenue")
+    )
+
+
 def evolve_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add `district_fee` to the stored table, append the files that carry it, and total it per file."""
     warehouse = _stored(spark, data_dir)

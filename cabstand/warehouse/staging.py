@@ -1,8 +1,8 @@
-"""Staging trips for a table divided by pickup month, with as little shuffling as their order allows.
+"""Staging trips for a table divided by pickup month.
 
-Nearly all rows of a file are picked up in its own month, and are written by the task that reads them.
-The strays, dated in other months, would leave a tiny file per task in each of those. So they are parked
-in one folder during the scan, and only they are read again and shuffled.
+Every write takes the same path: a narrow scan counts the rows by partition and pickup zone, and one shuffle deals
+them to tasks of equal size. A month that fills several files gives each a range of zones, so a filter on the zone
+skips files, and only a zone that lies on the edge between two files is salted.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import month_key
-from cabstand.operators.spreading import spread_evenly, take_census
+from cabstand.operators.spreading import spread_evenly
 from cabstand.warehouse.table import Change
 
 # Parked rows wait under this pickup month, which no date has.
 _PARKED = 0
 
+# Zone ids from here up are counted as one, so that garbled ids cannot swell the counts that are collected.
+_LAST_ZONE_BAND = 1023
+
 
 def with_pickup_month(trips: DataFrame) -> DataFrame:
     """Add the partition column to conformed trips."""
@@ -28,26 +31,16 @@ def is_stray() -> Column:
     return F.col("pickup_month") != F.col("source_month")
 
 
-def stage_except(change: Change, trips: DataFrame, parked: Column) -> DataFrame:
-    """Stage the trips that are not `parked`, and return the others. They can be read until the change ends."""
-    change.add(trips.withColumn("pickup_month", F.when(parked, _PARKED).otherwise(F.col("pickup_month"))))
-    return with_pickup_month(change.withdraw(_PARKED))
-
+def zone_band() -> Column:
+    return F.expr(f"least(greatest(pulocationid, 0), {_LAST_ZONE_BAND})")
 
-def stage_files(change: Change, trips: DataFrame) -> None:
-    """Stage all trips of some monthly files."""
-    change.add(spread_evenly(stage_except(change, trips, is_stray()), change.table.partition_by))
 
+def stage_trips(change: Change, trips: DataFrame) -> None:
+    """Stage rows of the trip table, which may come in any order."""
+    change.add(spread_evenly(trips, change.table.partition_by, zone_band()))
 
-def stage_trips(change: Change, trips: DataFrame, only: Column | None = None) -> None:
-    """Stage trips that come in any order. They are counted first, and not shuffled if still in that of their files.
 
-    A filter that few trips fail is best passed as `only`, which spares the count from reading its columns.
-    """
-    census = take_census(trips, change.table.partition_by, exceptions=is_stray())
-    if only is not None:
-        trips = trips.where(only)
-    if census.in_place:
-        stage_files(change, trips)
-    else:
-        change.add(spread_evenly(trips, change.table.partition_by, census.counts))
+def stage_except(change: Change, trips: DataFrame, parked: Column) -> DataFrame:
+    """Stage the trips that are not `parked`, and return the others. They can be read until the change ends."""
+    stage_trips(change, trips.withColumn("pickup_month", F.when(parked, _PARKED).otherwise(F.col("pickup_month"))))
+    return with_pickup_month(change.withdraw(_PARKED))

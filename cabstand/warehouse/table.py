@@ -18,8 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
+from cabstand.functions.filters import from_files
+from cabstand.session import run_concurrently
 from cabstand.sources.storage import StoragePath, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -27,14 +29,9 @@ log = logging.getLogger(__name__)
 # The integer values of the partition columns. An unpartitioned table has the one partition ().
 Partition = tuple[int, ...]
 
-MAX_ROWS_PER_FILE = 20_000_000
-
 # Trips take about 30% less room than with the default codec, and no longer to write.
 COMPRESSION = "zstd"
 
-# Swapping takes a statement for each partition, so ones this small are copied in a single job instead.
-SMALL_PARTITION_BYTES = 1024**2
-
 
 class IncompleteChangeError(RuntimeError):
     """A change to the table is only partly published."""
@@ -45,18 +42,20 @@ class _Plan:
     """A change whose rows are staged and checked. Once recorded, it is always carried through."""
 
     staging: StoragePath
-    name: str
+    name: str | None
     replacing: list[Partition]
+    staged: list[Partition]
 
     def record(self) -> None:
-        (self.staging / "plan.json").write_text(json.dumps({"name": self.name, "replacing": self.replacing}))
+        described = {"name": self.name, "replacing": self.replacing, "staged": self.staged}
+        (self.staging / "plan.json").write_text(json.dumps(described))
 
     @classmethod
-    def recorded_in(cls, staging: StoragePath) -> _Plan | None:
-        if not (staging / "plan.json").exists():
+    def unfinished_in(cls, staging: StoragePath) -> _Plan | None:
+        if not (staging / "plan.json").exists() or (staging / "finished").exists():
             return None
         found = json.loads((staging / "plan.json").read_text())
-        return cls(staging, found["name"], [tuple(partition) for partition in found["replacing"]])
+        return cls(staging, found["name"], *(list(map(tuple, found[key])) for key in ("replacing", "staged")))
 
 
 class Change:
@@ -67,8 +66,9 @@ class Change:
         self.table, self._staging, self._schema = table, staging, table.read().schema
 
     def add(self, rows: DataFrame) -> None:
-        """Stage `rows` without a shuffle. Each task writes a file for each partition that it has rows of."""
-        writer = self.table.file_writer(rows.selectExpr(*map(self._stored_value, self._schema)))
+        """Stage `rows` without a shuffle, as a file per task and partition. Columns that they lack are null."""
+        given = {name.lower() for name in rows.columns}
+        writer = self.table.file_writer(rows.selectExpr(*(self._stored_value(field, given) for field in self._schema)))
         writer.parquet(str(self._staging / "rows"), mode="append")
 
     def drop(self, partitions: Collection[Partition]) -> None:
@@ -83,6 +83,14 @@ class Change:
             self.drop(touched)
             self.add(self.table.read_partitions(touched).where(~condition | condition.isNull()))
 
+    def drop_files(self, months: Collection[int]) -> None:
+        """Take out the rows that the files of these YYYYMM months brought, by partition if the table allows."""
+        if "source_month" in self.table.partition_by:
+            position = self.table.partition_by.index("source_month")
+            self.drop([partition for partition in self.table.partitions() if partition[position] in months])
+        else:
+            self.drop_where(from_files(months))
+
     def withdraw(self, value: int) -> DataFrame:
         """Take back the staged rows that have `value` in the first partition column, and return them."""
         folder, withdrawn = f"{self.table.partition_by[0]}={value}", self._staging / "withdrawn"
@@ -98,8 +106,8 @@ class Change:
         folder.make_folder()
         return self.table.spark.read.schema(self._schema).parquet(str(folder))
 
-    def _stored_value(self, field: StructField) -> str:
-        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+    def _stored_value(self, field: StructField, given: Collection[str]) -> str:
+        value = f"CAST({field.name if field.name.lower() in given else 'NULL'} AS {field.dataType.simpleString()})"
         if field.name in self.table.partition_by:
             value = f"coalesce({value}, raise_error('Every row needs a {field.name}.'))"
         return f"{value} AS {field.name}"
@@ -117,7 +125,16 @@ class StoredTable:
     sort_by: Sequence[str] = ()
 
     def create(self, columns: str) -> None:
-        """Register the table if absent. Files already at its location become its rows."""
+        """Register the table if absent, with the files already at its location, and add any of `columns` it lacks.
+
+        Files written before a column was added read as null in it.
+        """
+        if self.spark.catalog.tableExists(self.name):
+            known = {name.lower() for name in self.read().columns}
+            if added := StructType([field for field in StructType.fromDDL(columns) if field.name.lower() not in known]):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+            self.spark.catalog.refreshTable(self.name)
+            return
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         # Spark logs a stack trace whenever it reads a table that has no folder.
         self.location.make_folder()
@@ -125,15 +142,22 @@ class StoredTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
             f"LOCATION {self.location.as_sql()}"
         )
-        if self.location.names():
-            self._sync()
+        if self.partition_by and self.location.names():
+            self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of `partitions`; the files of others are not listed or opened."""
-        return self.read().where(self._within(partitions))
+        return self.read().where(self.holds(partitions))
+
+    def holds(self, partitions: Collection[Partition]) -> Column:
+        """True for a row that belongs in one of `partitions`."""
+        if not partitions or not self.partition_by:
+            return F.lit(bool(partitions))
+        values = ", ".join(f"({', '.join(map(str, partition))})" for partition in partitions)
+        return F.expr(f"({', '.join(self.partition_by)}) IN ({values})")
 
     def data_files(self) -> DataFrame:
         """`path`, `length` and the partition columns of each current data file. Contents are not read."""
@@ -169,7 +193,7 @@ class StoredTable:
         except Exception:
             staging.remove()
             raise
-        plan = _Plan(staging.path, name or staging.name, sorted(change.replacing))
+        plan = _Plan(staging.path, name, sorted(change.replacing), self._partitions_in(staging.path / "rows"))
         plan.record()
         self._publish(plan)
         staging.remove()
@@ -221,61 +245,67 @@ class StoredTable:
         """A writer of files that are divided, sorted and compressed as the table's are."""
         if order := [*self.partition_by, *self.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, compression=COMPRESSION)
-        return writer.partitionBy(*self.partition_by)
+        return rows.write.options(compression=COMPRESSION).partitionBy(*self.partition_by)
 
     def _applied_marker(self, change: str) -> StoragePath:
         return self.work / "applied" / change
 
     def _unfinished_plan(self) -> _Plan | None:
         staged = self.work / "staged"
-        plans = (_Plan.recorded_in(staged / name) for name in staged.names())
-        return next((plan for plan in plans if plan and not self._applied_marker(plan.name).exists()), None)
+        return next(filter(None, (_Plan.unfinished_in(staged / name) for name in staged.names())), None)
+
+    def _partitions_in(self, folder: StoragePath) -> list[Partition]:
+        found = [()] if folder.exists() else []
+        for _ in self.partition_by:
+            found = [(*up, int(name.split("=")[1])) for up in found for name in (folder / self._folder(up)).names()]
+        return found
 
     def _publish(self, plan: _Plan) -> None:
-        """Bring staged files into the table. Every step is safe to repeat."""
-        staged, small = plan.staging / "rows", []
-        for number, partition in enumerate(plan.replacing):
-            folder, emptied = self._folder(partition), plan.staging / f"emptied-{number}"
-            new_files, old_files = staged / folder, self.location / folder
+        """Bring staged files into the table, touching only the partitions of the plan. Every step is safe to repeat."""
+        staged, replacing = plan.staging / "rows", set(plan.replacing)
+
+        def swap(partition: Partition) -> None:
+            folder = self._folder(partition)
+            emptied = plan.staging / f"emptied-{'-'.join(map(str, partition))}"
             if not emptied.exists():
-                if new_files.exists() and new_files.size() < SMALL_PARTITION_BYTES:
-                    small.append(folder)
-                    continue
-                if old_files.exists():
-                    self._empty(partition)
+                self._empty(partition)
                 emptied.write_text("")
-            if new_files.exists():
-                new_files.move_into(old_files)
-        if small:
-            reader = self.spark.read.schema(self.read().schema).option("basePath", str(staged))
-            writer = self.file_writer(reader.parquet(*(str(staged / folder) for folder in small)))
-            writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.location), mode="overwrite")
+            if (staged / folder).exists():
+                (staged / folder).move_into(self.location / folder)
+
+        run_concurrently(self.spark, swap, sorted(replacing.intersection(plan.staged)))
+        for partition in sorted(replacing.difference(plan.staged)):
+            self._drop(partition)
         # What is left adds to partitions that are not being replaced.
-        if staged.exists() and (self.partition_by or not plan.replacing):
-            staged.move_into(self.location, leave=small)
-        self._sync()
-        self._applied_marker(plan.name).write_text("")
+        if staged.exists():
+            staged.move_into(self.location)
+        self._register(plan.staged)
+        if plan.name and not self._applied_marker(plan.name).exists():
+            self._applied_marker(plan.name).write_text("")
+        (plan.staging / "finished").write_text("")
 
     def _empty(self, partition: Partition) -> None:
-        spec = f"PARTITION ({', '.join(self._pairs(partition))})" if partition else ""
+        """Overwrite a partition with no rows. Addressed by their folders, several can be emptied at once."""
+        # A partitioned write of no rows leaves no file behind, as an unpartitioned one would.
+        writer = self.spark.range(0).selectExpr("id", "id AS part").write.option("partitionOverwriteMode", "static")
+        writer.parquet(str(self.location / self._folder(partition)), "overwrite", partitionBy="part")
+
+    def _drop(self, partition: Partition) -> None:
         nulls = ", ".join("NULL" for column in self.read().columns if column not in self.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} WHERE false")
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._spec(partition)} SELECT {nulls} WHERE false")
+        if partition:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._spec(partition)}")
 
-    def _sync(self) -> None:
-        """Make the catalog list exactly the partitions that are in storage."""
-        if self.partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+    def _register(self, partitions: Collection[Partition]) -> None:
+        if self.partition_by and partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _spec(self, partition: Partition) -> str:
+        return f"PARTITION ({', '.join(self._pairs(partition))})" if partition else ""
+
     def _pairs(self, partition: Partition) -> list[str]:
         return [f"{column}={value:d}" for column, value in zip(self.partition_by, partition)]
 
     def _folder(self, partition: Partition) -> str:
         return "/".join(self._pairs(partition))
-
-    def _within(self, partitions: Collection[Partition]) -> Column:
-        if not partitions or not self.partition_by:
-            return F.lit(bool(partitions))
-        values = ", ".join(f"({', '.join(map(str, partition))})" for partition in partitions)
-        return F.expr(f"({', '.join(self.partition_by)}) IN ({values})")

@@ -1,20 +1,23 @@
-"""Changes to trips that are already stored: dropping, correcting and compacting."""
+"""Changes to trips that are already stored: dropping, correcting, deduplicating and compacting."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.copies import count_copies, expand_copies
 from cabstand.operators.joins import is_small
-from cabstand.operators.spreading import spread_evenly, spread_over_tasks
+from cabstand.operators.spreading import spread_over_tasks, with_position
 from cabstand.schema import TRIP_KEY
-from cabstand.scratch import temporarily_materialized
+from cabstand.scratch import Workspace, temporarily_materialized
 from cabstand.session import small_frame
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.inspection import rows_and_revenue
-from cabstand.warehouse.table import MAX_ROWS_PER_FILE, Partition, StoredTable
+from cabstand.warehouse.staging import stage_trips, zone_band
+from cabstand.warehouse.table import Change, Partition, StoredTable
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
@@ -56,35 +59,64 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
         known = stored.join(lookup, key).select(*key, "copies").distinct()
         updated = dict(known.groupBy("pickup_month").sum("copies").collect())
 
-        kept = stored.join(lookup, key, "left_anti")
-        winners = spread_evenly(corrections.join(lookup, [*key, *file], "left_semi"), trips.partition_by)
-        # A broadcast leaves the kept rows together by month, so they are then written without any shuffle.
-        trips.write(kept.unionByName(winners.drop("revision")), replacing=touched, rebalance=not small)
+        with trips.change() as change:
+            change.drop(touched)
+            _restage(change, with_position(stored).join(lookup, key, "left_anti"), in_place=small)
+            stage_trips(change, corrections.join(lookup, [*key, *file], "left_semi"))
     counts = [(month, updated.get(month, 0), rows - updated.get(month, 0)) for month, rows in merged.items()]
     return small_frame(warehouse.spark, counts, "pickup_month int, updated_rows bigint, inserted_rows bigint")
 
 
-def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
-    """Rewrite each partition that has at least twice the files its size needs, keeping every row and the sort order.
+def remove_doubled_trips(warehouse: Warehouse) -> dict[int, int]:
+    """Of the stored trips that are equal in every trip column, keep one, under their smallest `source_month`.
 
-    Rows are dealt to one task per file by their position, so equal rows cannot pile up. Returns the number of
-    files that every partition had before.
+    Only a hash of each row is shuffled to find the suspects, which are then compared in full. Partitions that lose
+    no row are left alone. Returns the rows removed from each pickup month.
     """
+    trips, columns = warehouse.trips, [field.name for field in warehouse.trip_fields()]
+    trips.recover()
+    fingerprint = F.xxhash64(*columns).alias("fingerprint")
+    with Workspace(warehouse.spark) as work:
+        repeated = work.store(trips.read().groupBy(fingerprint).count().where("count > 1").drop("count"))
+        small = is_small(repeated)
+        lookup = repeated.hint("broadcast" if small else "merge")
+        suspects = trips.read().select("*", fingerprint).join(lookup, "fingerprint", "left_semi").drop("fingerprint")
+        stays = F.col("source_month") == F.min("source_month").over(Window.partitionBy(*columns))
+        judged = work.store(count_copies(suspects).withColumn("stays", stays))
+        losses = judged.selectExpr("*", "copies - int(stays) AS removed").where("removed > 0")
+        if touched := trips.partitions_of(losses):
+            stored = with_position(trips.read_partitions(touched)).select("*", fingerprint)
+            with trips.change() as change:
+                change.drop(touched)
+                _restage(change, stored.join(lookup, "fingerprint", "left_anti"), in_place=small)
+                stage_trips(change, judged.where("stays").where(trips.holds(touched)))
+        return dict(losses.groupBy("pickup_month").sum("removed").collect())
+
+
+def _restage(change: Change, kept: DataFrame, in_place: bool) -> None:
+    """Stage stored rows again. After a broadcast join they still lie as their files did, and need no shuffle."""
+    if in_place:
+        change.add(kept)
+    else:
+        stage_trips(change, kept)
 
-    def per_partition(rows: DataFrame, *figures: Column) -> dict[Partition, Row]:
-        return {row[:-1]: row[-1] for row in rows.groupBy(*table.partition_by).agg(F.struct(*figures)).collect()}
 
+def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
+    """Rewrite each partition of a table of trips that has more small files than their bytes need.
+
+    A file is small below half of `target_bytes`. A rewritten partition gets as many files as its bytes need, each with
+    a range of pickup zones. Copies of a row take next to no space, so any number of them may share a file; they are
+    counted before the shuffle and expanded after it. Returns the number of files that every partition had before.
+    """
     table.recover()
-    stored = per_partition(table.data_files(), F.count("*").alias("files"), F.sum("length").alias("size"))
-    fragmented = {}
-    for partition, (row_count,) in per_partition(table.read(), F.count("*")).items():
-        # Repeated rows take next to no space, so bytes alone would put too many into one task.
-        needed = max(stored[partition].size // target_bytes, row_count // MAX_ROWS_PER_FILE) + 1
-        if stored[partition].files >= 2 * needed:
-            fragmented[partition] = needed
-    if fragmented:
-        rows = spread_over_tasks(table.read_partitions(fragmented), table.partition_by, fragmented)
-        table.write(rows, replacing=fragmented, rebalance=False)
+    small = F.col("length") < target_bytes / 2
+    fragmented = F.count_if(small) > F.ceil(F.sum(F.when(small, F.col("length"))) / target_bytes)
+    figures = F.count("*").alias("files"), F.sum("length").alias("size"), fragmented.alias("fragmented")
+    stored = {row[:-3]: row for row in table.data_files().groupBy(*table.partition_by).agg(*figures).collect()}
+    if needed := {key: math.ceil(found.size / target_bytes) for key, found in stored.items() if found.fragmented}:
+        with temporarily_materialized(count_copies(table.read_partitions(needed))) as distinct:
+            rows = expand_copies(spread_over_tasks(distinct, table.partition_by, needed, zone_band()))
+            table.write(rows, replacing=needed, rebalance=False)
     return {partition: found.files for partition, found in stored.items()}
 
 

@@ -132,6 +132,12 @@ def write_awkward_tables(folder):
     lines = [(number, *line) for number, line in enumerate(lines)][::-1]
     write_tuples("zone_csv_lines", lines, line_id=pa.int64(), edition=pa.int32(), line_text=text)
 
+    days = [None, datetime(1996, 12, 31, 23), datetime(1997, 1, 1), datetime(1999, 12, 1), datetime(2000, 1, 1)]
+    options = [None, 0, 7], [None, " x"], [None, NAN, 0.1], days, [None, "", "1"]
+    orders = [(number, *map(pick, options)) for number in range(40)]
+    columns = {"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_orderstatus": text, "o_totalprice": pa.float64()}
+    write_tuples("orders", orders, **columns, o_orderdate=time, o_orderpriority=text)
+
     noon = datetime(2024, 5, 1, 12)
     attempts = [
         (1, datetime(2024, 1, 3), "scheduled", 1, noon, noon, "success"),

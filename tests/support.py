@@ -16,7 +16,6 @@ from cabstand.schema import DROPOFF, PICKUP, TRIP_FIELDS
 from cabstand.sources.monthly_files import file_name
 
 NAN, INF = float("nan"), float("inf")
-TABLES = ("trips_raw", "trips_legacy", "trips_recent", "trips_reissued", "taxi_zones", "zone_csv_lines", "load_runs")
 
 _TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 FILE_COLUMNS = {field.name: _TYPES[field.type] for field in TRIP_FIELDS}
@@ -90,12 +89,15 @@ def data_files(table):
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
 
 
+def rows_per_file(table):
+    return sorted(pq.read_metadata(file).num_rows for file in local_path(table.location).rglob("*.parquet"))
+
+
 def duckdb_over(data_dir):
     """A connection in which each input table of the folder is a view."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

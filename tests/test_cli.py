@@ -1,6 +1,8 @@
+import json
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cabstand.cli import main
 from cabstand.sources.zone_lookup import LOOKUP_FILE_NAME
@@ -49,7 +51,7 @@ def test_loading_querying_and_upkeep(run, source):
     ("command", "expected"),
     [
         (["catch-up", "202101", "202103"], "missing=[202103]"),
-        (["backfill", "202101", "202102", "--split-by-source"], "{202101: 2, 202102: 2}"),
+        (["backfill", "202101", "202102", "--no-split-by-source"], "{202101: 2, 202102: 2}"),
         (["sync"], "{202101: 2, 202102: 2}"),
         (["resume"], "action='loaded'"),
         (["watch"], "2021-02-01 00:00:00"),
@@ -70,6 +72,31 @@ def test_reports_analyses_and_models_follow_a_run(run, source, tmp_path):
     assert "2021-02-01" in scored and "2021-01-15" not in scored
 
 
+def test_corrections_are_validated_merged_and_deduplicated(run, source, tmp_path):
+    run("sync", source)
+    corrections = write_month(tmp_path / "fixes", 202102, [trip("2021-02-01", total=7.0), trip(None)], revision=1)
+    assert "|202102      |bad_time|1 " in run("validate", corrections)
+    assert "|202101      |3 " in run("distribution")
+    assert "|202101      |2 " in run("maintain", corrections)
+    assert "|27.0" in run("sql", "SELECT sum(total_amount) FROM trips")
+    assert run("dedupe") == "{}\n"
+    assert "|197001      |0           |1 " in run("upsert", corrections)
+
+
+def test_a_saved_dashboard_is_evaluated_in_a_later_session(run, source, tmp_path):
+    def save(query):
+        charts = {"total": {"dataset": "own", "metrics": [{"column": "value", "aggregate": "sum"}]}}
+        (tmp_path / "mine.json").write_text(json.dumps({"datasets": {"own": query}, "charts": charts}))
+        run("save-dashboard", "mine", str(tmp_path / "mine.json"))
+
+    save("SELECT 1 AS value FROM trips")
+    save("SELECT total_amount AS value FROM trips")
+    with pytest.raises(AnalysisException):
+        save("DROP TABLE trips")
+    run("sync", source)
+    assert "|40.0 |" in run("dashboard", "mine")
+
+
 def test_a_job_can_write_its_result(spark, small_dir, tmp_path):
     main(["job", "top_routes", small_dir, "--output", str(tmp_path / "routes")])
     assert spark.read.parquet(str(tmp_path / "routes")).count() == 25

@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.operators.copies import count_copies, expand_copies
 from cabstand.operators.joins import broadcast_if_small, one_row_per_zone, with_zone
 from cabstand.operators.quantiles import exact_quantiles
 from cabstand.operators.sampling import stratified_sample
 from cabstand.operators.spells import merge_spells, spell_pieces
-from cabstand.operators.spreading import row_position, spread_evenly, take_census
+from cabstand.operators.spreading import row_position, spread_evenly
 from cabstand.operators.top_rows import SortKey, contenders, first_rows
 from cabstand.scratch import materialize
 from cabstand.session import small_frame
@@ -102,20 +103,18 @@ def test_a_hot_key_is_spread_over_tasks_and_small_keys_stay_whole(spark, value,
     assert tasks_per_key.pop(7) > 1 and (tasks_per_key == 1).all()
 
 
-@pytest.mark.parametrize(
-    ("key", "exceptions", "tasks", "in_place"),
-    [
-        ("id div 100000", "id % 100 = 0", 4, True),
-        ("id % 20", "false", 4, False),
-        ("id div 100000", "id % 3 = 0", 4, False),
-        ("id div 100000", "false", 2, False),
-    ],
-    ids=["in order", "mixed", "many exceptions", "too few tasks"],
-)
-def test_only_rows_that_lie_well_are_left_in_place(spark, key, exceptions, tasks, in_place):
-    rows = spark.range(2_000_000, numPartitions=tasks).selectExpr("id", f"int({key}) AS key")
-    census = take_census(rows, ["key"], F.expr(exceptions))
-    assert (census.counts, census.in_place) == ({(number,): 100_000 for number in range(20)}, in_place)
+def test_the_tasks_of_a_large_key_get_consecutive_bands_and_share_only_a_hot_one(spark):
+    rows = materialize(spark.range(200_000).selectExpr("1 AS key", "if(id % 2 = 0, 30, id % 101) AS zone"))
+    tasks = spread_evenly(rows, ["key"], F.col("zone")).select("zone", F.spark_partition_id().alias("task"))
+    ranges = sorted(tuples(tasks.groupBy("task").agg(F.min("zone"), F.max("zone"), F.count("*"))))
+    assert len(ranges) == 4 and max(count for *_, count in ranges) < 55_000
+    assert all(earlier[2] <= later[1] for earlier, later in zip(ranges, ranges[1:]))
+
+
+def test_copies_are_counted_and_expanded_again(spark):
+    rows = spark.range(25_001).selectExpr("id = 0 AS first")
+    numbered = expand_copies(count_copies(rows)).groupBy("first").agg(F.count_distinct("copy"), F.max("copy"))
+    assert sorted(tuples(numbered)) == [(False, 25_000, 24_999), (True, 1, 0)]
 
 
 def test_positions_tell_equal_rows_apart_however_their_file_is_split(spark, tmp_path):

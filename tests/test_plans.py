@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -6,23 +7,29 @@ import pytest
 from cabstand.audits.files import reload_risk
 from cabstand.plans import loads
 from cabstand.plans.application import files_to_reports
-from cabstand.plans.resume import RUN_LOG_COLUMNS, MonthOutcome, resume, run_log
+from cabstand.plans.attempts import RUN_LOG_COLUMNS, Retries, month_history, run_log
+from cabstand.plans.declared import set_up_declared
+from cabstand.plans.resume import MonthOutcome, resume
 from cabstand.plans.zones import ZoneReport, refresh_zones
 from cabstand.scratch import scratch_path
 from cabstand.session import small_frame
 from cabstand.sources.monthly_files import UnreadableFileError, current_files, file_name
 from cabstand.sources.zone_lookup import LOOKUP_FILE_NAME
-from cabstand.warehouse.catalog import scratch_warehouse
+from cabstand.warehouse.catalog import DISTRICT_FEE_VERSION, open_warehouse, scratch_warehouse
 from cabstand.warehouse.table import StoredTable
 from cabstand.warehouse.upkeep import drop_pickup_month
-from tests.support import FILE_COLUMNS, data_files, stored_counts, trip, trip_frame, tuples, write_month
+from tests.support import FILE_COLUMNS, data_files, stored_counts, trip, trip_frame, tuples, write_month, write_table
 
 JANUARY, FEBRUARY, MARCH, APRIL = (trip(f"2021-0{month}-10") for month in (1, 2, 3, 4))
 
 
 @pytest.fixture
 def source(tmp_path):
-    """January with an early stray, February in another layout with a late and an early one, and April."""
+    """January with an early stray, February in another layout with a late and an early one, and April.
+
+    A second copy of January lies in a subfolder, where no load may find it.
+    """
+    write_month(tmp_path / "backup", 202101, [JANUARY, JANUARY, FEBRUARY])
     write_month(tmp_path, 202101, [JANUARY, JANUARY, FEBRUARY])
     write_month(tmp_path, 202102, [FEBRUARY, JANUARY, MARCH], columns=FILE_COLUMNS | {"passenger_count": pa.int64()})
     return write_month(tmp_path, 202104, [APRIL])
@@ -146,6 +153,56 @@ def test_a_restart_redoes_unfinished_months_once(warehouse, source):
     assert data_files(warehouse.trips) == files
 
 
+def test_a_damaged_month_stops_no_other_and_a_restart_adds_only_that_one(warehouse, source, tmp_path):
+    february = tmp_path / file_name(202102)
+    intact = february.read_bytes()
+    # Deliberate corruption, made up for the test. The footer stays sound, so only the load itself can notice.
+    february.write_bytes(b"PAR1" + b"\xff" * 400 + intact[404:])
+    report = loads.catch_up(warehouse, source, 202101, 202104, Retries(1))
+    assert (report.rows, report.missing, list(report.failed)) == ({202101: 2, 202104: 1}, [202103], [202102])
+    history = month_history(warehouse)
+    assert (history[202102][1:], history[202104][1:]) == ((2, "failed"), (1, "success"))
+
+    february.write_bytes(intact)
+    assert [outcome.action for outcome in resume(warehouse, source)] == ["kept", "redone", "kept"]
+    assert sum(stored_counts(warehouse).values()) == 7
+
+
+def test_a_restart_after_a_clean_catch_up_changes_nothing(warehouse, source):
+    loads.catch_up(warehouse, source, 202101, 202102)
+    loads.load_new_months(warehouse, source)
+    files = data_files(warehouse.trips)
+    assert {outcome.action for outcome in resume(warehouse, source)} == {"kept"}
+    assert data_files(warehouse.trips) == files
+
+
+def test_strays_keep_a_column_that_was_added_after_their_table_was_made(warehouse, source):
+    loads.backfill(warehouse, source, 202101, 202101)
+    warehouse = open_warehouse(warehouse.spark, str(warehouse.root), warehouse.database, DISTRICT_FEE_VERSION)
+    write_month(source, 202105, [APRIL | {"district_fee": 0.75}], columns=FILE_COLUMNS | {"district_fee": pa.float64()})
+    loads.backfill(warehouse, source, 202105, 202105)
+    strays = warehouse.read(loads.STRAY_TABLE).select("source_month", "district_fee")
+    assert sorted(tuples(strays)) == [(202101, None), (202105, 0.75)]
+
+
+def test_a_declared_table_is_created_widened_and_loaded_month_by_month(warehouse, tmp_path):
+    def declare(name, **step):
+        (tmp_path / f"{name}.json").write_text(json.dumps({"table": "sales", **step}))
+
+    source = write_table(tmp_path / "in", "sales_2021-01", [{"ID": 2}, {"ID": None}], {"ID": pa.int32()})
+    columns = {"id": "bigint", "sold": "timestamp_ntz"}
+    declare("010_sales", columns=columns, divide_by={"month": "sold"}, sort_by=["id"], source=source)
+    assert set_up_declared(warehouse, str(tmp_path)) == {"sales": loads.LoadReport({202101: 2})}
+
+    declare("020_notes", columns={"note": "string"}, nullable=["note"])
+    sale = {"sold": datetime(2021, 2, 3), "note": " x"}
+    write_table(source, "sales_2021-02", [sale], {"sold": pa.timestamp("us"), "note": pa.string()})
+    assert set_up_declared(warehouse, str(tmp_path)) == {"sales": loads.LoadReport({202102: 1}, skipped=[202101])}
+    assert set_up_declared(warehouse, str(tmp_path))["sales"].rows == {}
+    stored = warehouse.spark.sql(f"SELECT month, id, note FROM {warehouse.database}.sales ORDER BY ALL")
+    assert tuples(stored) == [(197001, 0, None), (197001, 2, None), (202102, 0, " x")]
+
+
 def test_refreshing_replaces_all_zones_unless_the_lookup_is_absent(warehouse, tmp_path):
     for lines in ["9,Old,Gone,Core\n8,Old,Gone,Core", "2,North,Mill,N/A\n,South,,"]:
         (tmp_path / LOOKUP_FILE_NAME).write_text(f"LocationID,Borough,Zone,service_zone\n{lines}\nend of list\n")
@@ -160,8 +217,10 @@ def test_running_the_application_again_replaces_its_outputs(spark, source, tmp_p
     root = scratch_path(spark, "warehouse")
     first = files_to_reports(spark, source, root)
     assert (len(set(first.published.tables)), first.trips.rows) == (26, {202101: 3, 202102: 3, 202104: 1})
+    others = {file for file in data_files(first.warehouse.trips) if "source_month=202104" not in file}
     write_month(source, 202104, [APRIL, APRIL], revision=1)
     report = files_to_reports(spark, source, root)
+    assert others < data_files(report.warehouse.trips)
     assert (report.zones.loaded, report.trips) == (1, loads.LoadReport({202104: 2}, skipped=[202101, 202102]))
     assert (report.published.tables, report.published.scanned) == (first.published.tables, [202104])
     counts = [(date(2021, month, 1), trips) for month, trips in enumerate([3, 2, 1, 2], start=1)]

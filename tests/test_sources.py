@@ -15,7 +15,7 @@ def drifted_source(tmp_path):
     write_month(folder, 201812, [trip(passenger_count=3)] * 2, columns=older | {"passenger_count": pa.int32()})
     write_month(folder, 202401, [{name.capitalize(): 1 for name in ("airport_fee", "extra")}], columns=newer)
     for part in ("part-0", "part-1"):
-        write_table(folder / "2021" / file_name(202101), part, [trip(extra=0.5)], FILE_COLUMNS)
+        write_table(folder / file_name(202101), part, [trip(extra=0.5)], FILE_COLUMNS)
     return str(folder)
 
 
@@ -28,6 +28,12 @@ def test_files_are_found_by_name_and_the_highest_revision_is_current(spark, tmp_
     assert [file.month for file in current_files(spark, str(tmp_path), [202102, 202103])] == [202102]
 
 
+def test_only_the_named_folders_are_searched(spark, tmp_path):
+    source, backup = (write_month(folder, 202101, [trip()]) for folder in (tmp_path, tmp_path / "backup"))
+    assert len(current_files(spark, source)) == len(current_files(spark, [source, f"{source}/"])) == 1
+    assert len(current_files(spark, [source, backup])) == 2
+
+
 def test_an_absent_source_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "absent"))

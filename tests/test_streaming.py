@@ -1,24 +1,35 @@
 """Streams with late rows, restarts and batches that are delivered twice."""
 
+import os
+import time
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 
 from cabstand.schema import TRIP_FIELDS, ddl
 from cabstand.session import small_frame
-from cabstand.sources.monthly_files import stream_files
+from cabstand.sources.monthly_files import file_name, stream_files
 from cabstand.sources.tables import stream_table, trips_of_period
 from cabstand.streaming import ingest, live_reports
-from tests.support import NAN, local_path, stored_counts, trip, tuples, write_month, write_table
+from tests.support import FILE_COLUMNS, NAN, local_path, stored_counts, trip, tuples, write_month, write_table
+
+
+def make_older(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
 
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Publish files and run a job until it has caught up. Then lose its last commit and run it again."""
+    """Publish files and run a job until it has caught up. Then lose its last commit and run it again.
+
+    Each file seems a month older than the one before, as a file does that is renamed in from an archive.
+    """
 
     def run(warehouse, job, files, revision=0):
         for month, trips in files.items():
             write_month(tmp_path, month, trips, revision)
+            make_older(tmp_path / file_name(month, revision), days=30 * len(os.listdir(tmp_path)))
         stream = stream_files(warehouse.spark, str(tmp_path), ddl(TRIP_FIELDS))
         job(stream).awaitTermination()
 
@@ -59,6 +70,26 @@ def test_a_table_of_several_files_streams_in_bounded_batches(warehouse, tmp_path
     assert (len(query.recentProgress), stored_counts(warehouse)) == (2, {(202101, 202101): 2})
 
 
+def test_an_old_file_that_joins_a_table_later_is_streamed_too(warehouse, tmp_path):
+    for days in (0, 30):
+        write_table(tmp_path / "trips_raw.parquet", f"part-{days}", [trip()])
+        make_older(tmp_path / f"trips_raw.parquet/part-{days}.parquet", days)
+        ingest.ingest(warehouse, stream_table(warehouse.spark, str(tmp_path), "trips_raw")).awaitTermination()
+    assert stored_counts(warehouse) == {(202101, 202101): 2}
+
+
+def test_a_watched_folder_may_start_empty_and_mix_layouts(warehouse, tmp_path):
+    inbox = tmp_path / "the inbox"
+    inbox.mkdir()
+    ingest.watch_folder(warehouse, str(inbox)).awaitTermination()
+    write_month(inbox, 202101, [trip(passenger_count=2)], columns=FILE_COLUMNS | {"passenger_count": pa.int32()})
+    for part in ("part-0", "part-1"):
+        write_table(inbox / file_name(202102), part, [{"Airport_fee": 1.5}], {"Airport_fee": pa.float64()})
+    ingest.watch_folder(warehouse, str(inbox)).awaitTermination()
+    stored = warehouse.trips.read().select("source_month", "passenger_count", "airport_fee")
+    assert sorted(tuples(stored)) == [(202101, 2.0, 0.0), (202102, None, 1.5), (202102, None, 1.5)]
+
+
 def test_copies_are_recognised_after_a_restart(warehouse, deliver):
     def job(stream):
         return ingest.pass_first_copies(warehouse, stream)
@@ -69,9 +100,9 @@ def test_copies_are_recognised_after_a_restart(warehouse, deliver):
     assert sorted(row.pickup_month for row in warehouse.read("unique_trips").collect()) == [197001, 202101, 202101]
 
 
-def test_the_newest_revision_wins_in_any_order(any_warehouse, deliver):
-    def job(stream):
-        return ingest.apply_revisions(any_warehouse, stream)
+def test_the_newest_revision_wins_in_any_order(any_warehouse, deliver, tmp_path):
+    def job(_):
+        return ingest.watch_folder(any_warehouse, str(tmp_path))
 
     deliver(any_warehouse, job, {202101: [trip(), trip("2020-12-01")], 202102: [trip()]})
     deliver(any_warehouse, job, {202101: [trip()] * 3}, revision=2)

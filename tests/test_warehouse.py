@@ -9,13 +9,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from cabstand.analytics.places import store_with_zone_names
 from cabstand.functions.times import REPORT_PERIOD, Period
-from cabstand.operators import spreading
+from cabstand.plans.loads import load_month
 from cabstand.schema import PICKUP, ZONE_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.sources.storage import StoragePath
 from cabstand.sources.tables import read_table
-from cabstand.warehouse import queries, table, upkeep
+from cabstand.warehouse import queries, upkeep
 from cabstand.warehouse.catalog import (
     BY_PICKUP_AND_SOURCE_MONTH,
     DISTRICT_FEE_VERSION,
@@ -26,14 +27,17 @@ from cabstand.warehouse.inspection import clustering_report, table_health
 from cabstand.warehouse.table import IncompleteChangeError, StoredTable
 from cabstand.warehouse.upkeep import compact, compact_trips, drop_pickup_month, merge_corrections
 from tests.support import (
+    TABLE_COLUMNS,
     data_files,
     executed_plan,
     local_path,
+    rows_per_file,
     settings,
     stored_counts,
     trip,
     trip_frame,
     tuples,
+    write_month,
     write_table,
 )
 
@@ -109,12 +113,39 @@ def test_copies_of_one_trip_are_written_by_several_tasks(any_warehouse, tmp_path
     assert rows[0] == 3 and sum(rows[1:]) == 100_000 and max(rows) < 30_000
 
 
-def test_trips_in_file_order_are_written_in_place_with_their_strays_apart(any_warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(spreading, "MIN_ROWS_IN_PLACE", 1)
+def test_copies_of_one_trip_are_also_divided_after_joins_and_unions(warehouse, tmp_path):
+    spark, copies = warehouse.spark, [JANUARY | {"revision": 1}] * 100_000
+    load_month(warehouse, write_month(tmp_path, 202101, copies), datetime(2021, 1, 1))
+    assert max(rows_per_file(warehouse.trips)) < 30_000
+
+    trips = read_table(spark, write_table(tmp_path, "again", copies, TABLE_COLUMNS | {"revision": pa.int32()}), "again")
+    merge_corrections(warehouse, trips)
+    enriched = store_with_zone_names(warehouse, trips, small_frame(spark, [(1, "", "", "")], ddl(ZONE_FIELDS)))
+    for rows in map(rows_per_file, (warehouse.trips, enriched)):
+        assert sum(rows) == 100_000 and max(rows) < 30_000
+
+
+def test_the_files_of_a_month_overlap_in_zones_only_at_their_edges(warehouse, tmp_path):
+    def zone_ranges():
+        files = local_path(warehouse.trips.location).rglob("*.parquet")
+        zones = [pq.ParquetFile(file).read()["pulocationid"].to_pylist() for file in files]
+        return [bound for bounds in sorted((min(own), max(own)) for own in zones) for bound in bounds]
+
+    folder = write_table(tmp_path, "trips_raw", [trip(route=(zone, 1)) for zone in range(200)] * 300)
+    warehouse.append_trips(read_table(warehouse.spark, folder, "trips_raw"))
+    assert len(zone_ranges()) > 4 and zone_ranges() == sorted(zone_ranges())
+
+    warehouse.append_trips(read_table(warehouse.spark, folder, "trips_raw"))
+    compact(warehouse.trips, target_bytes=sum(row.length for row in warehouse.trips.data_files().collect()) // 2 + 1)
+    assert len(zone_ranges()) == 4 and zone_ranges() == sorted(zone_ranges())
+
+
+def test_strays_get_one_file_in_each_of_their_months(any_warehouse, tmp_path):
     trips = [JANUARY] * 20 + [LATE_JANUARY, trip(None, source_month=202102)] + [FEBRUARY] * 20
     any_warehouse.append_trips(read_table(any_warehouse.spark, write_table(tmp_path, "trips_raw", trips), "trips_raw"))
     expected = {(202101, 202101): 20, (202102, 202101): 1, (202102, 197001): 1, (202102, 202102): 20}
-    assert (stored_counts(any_warehouse), len(data_files(any_warehouse.trips))) == (expected, 4)
+    files = data_files(any_warehouse.trips)
+    assert (stored_counts(any_warehouse), len(files)) == (expected, len(any_warehouse.trips.partitions()))
 
 
 def test_clustered_trips_are_all_there(spark, awkward_dir):
@@ -171,14 +202,41 @@ def test_compaction_merges_only_fragmented_months(warehouse):
     assert {row.out_of_order for row in clustering_report(warehouse).collect()} == {0}
 
 
-def test_a_large_month_of_equal_rows_is_compacted_into_even_files(warehouse):
-    copies = warehouse.as_stored(trip_frame(warehouse.spark, [JANUARY] * 3000))
-    warehouse.trips.append(copies.repartition(8), rebalance=False)
+def test_a_large_month_of_one_zone_is_compacted_into_even_files(warehouse):
+    alike = warehouse.as_stored(trip_frame(warehouse.spark, [JANUARY | {"extra": extra} for extra in range(3000)]))
+    warehouse.trips.append(alike.repartition(8), rebalance=False)
     size = sum(row.length for row in warehouse.trips.data_files().collect())
     compact(warehouse.trips, target_bytes=size // 2 - 1)
-    rows = [pq.read_metadata(file).num_rows for file in local_path(warehouse.trips.location).rglob("*.parquet")]
+    rows = rows_per_file(warehouse.trips)
     assert sum(rows) == 3000 and len(rows) == 3 and min(rows) > 850
 
+    # Two tiny files beside three full ones are far from doubling their number, and are merged all the same.
+    largest = max(row.length for row in warehouse.trips.data_files().collect())
+    for _ in range(2):
+        store(warehouse, LATE_JANUARY)
+    compact(warehouse.trips, target_bytes=int(1.9 * largest))
+    assert sum(rows_per_file(warehouse.trips)) == 3002 and min(rows_per_file(warehouse.trips)) > 850
+
+
+@pytest.mark.parametrize("few_copies", [True, False])
+def test_doubled_rows_are_removed_and_other_months_left_alone(any_warehouse, monkeypatch, few_copies):
+    monkeypatch.setattr(upkeep, "is_small", lambda keys: few_copies)
+    # These two differ only in which column is null, so their hashes are equal.
+    alike = [MARCH | {"congestion_surcharge": None}, MARCH | {"airport_fee": None}]
+    store(any_warehouse, JANUARY, JANUARY | {"source_month": 202102}, LATE_JANUARY, FEBRUARY, FEBRUARY, *alike)
+    march = {file for file in data_files(any_warehouse.trips) if "pickup_month=202103" in file}
+    assert upkeep.remove_doubled_trips(any_warehouse) == {202101: 1, 202102: 1}
+    expected = {(202101, 202101): 1, (202102, 202101): 1, (202102, 202102): 1, (202103, 202103): 2}
+    assert stored_counts(any_warehouse) == expected and march < data_files(any_warehouse.trips)
+
+
+def test_a_failed_publication_leaves_the_last_result_readable(warehouse):
+    warehouse.publish({"result": warehouse.spark.range(2)})
+    with pytest.raises(Exception, match="task failed"):
+        warehouse.publish({"result": warehouse.spark.range(2).selectExpr("bigint(raise_error('task failed')) AS id")})
+    assert sorted(tuples(reopen(warehouse).published("result"))) == [(0,), (1,)]
+    assert tuples(warehouse.publish({"result": warehouse.spark.sql("SELECT 'new' AS other")})["result"]) == [("new",)]
+
 
 def test_a_failed_write_or_check_leaves_nothing_behind(warehouse):
     store(warehouse, JANUARY)
@@ -196,20 +254,20 @@ def test_a_failed_write_or_check_leaves_nothing_behind(warehouse):
 
 
 @pytest.mark.parametrize(
-    ("small_bytes", "owner", "step", "call"),
+    ("owner", "step", "call"),
     [
-        (0, StoredTable, "_empty", 1),
-        (0, StoredTable, "_empty", 2),
-        (0, StoragePath, "move_into", 1),
-        (0, StoragePath, "write_text", 2),
-        (2**30, StoragePath, "write_text", 1),
-        (2**30, StoragePath, "move_into", 1),
-        (2**30, StoredTable, "_sync", 1),
+        (StoragePath, "write_text", 1),
+        (StoredTable, "_empty", 1),
+        (StoredTable, "_empty", 2),
+        (StoragePath, "write_text", 2),
+        (StoragePath, "move_into", 1),
+        (StoredTable, "_drop", 1),
+        (StoredTable, "_register", 1),
     ],
 )
-def test_a_change_stopped_while_publishing_is_finished_by_the_next(spark, monkeypatch, small_bytes, owner, step, call):
+def test_a_change_stopped_while_publishing_is_finished_by_the_next(spark, monkeypatch, owner, step, call):
     warehouse = scratch_warehouse(spark)
-    store(warehouse, JANUARY, LATE_JANUARY, FEBRUARY, MARCH)
+    store(warehouse, JANUARY, LATE_JANUARY, FEBRUARY, MARCH, trip("2020-12-01", source_month=202102))
     corrected = trip_frame(spark, [FEBRUARY, FEBRUARY, MARCH | {"source_month": 202102}])
     original, calls = getattr(owner, step), []
 
@@ -219,7 +277,6 @@ def test_a_change_stopped_while_publishing_is_finished_by_the_next(spark, monkey
         if len(calls) == call:
             raise InterruptedError
 
-    monkeypatch.setattr(table, "SMALL_PARTITION_BYTES", small_bytes)
     monkeypatch.setattr(owner, step, stop_after_step)
     with pytest.raises(InterruptedError):
         warehouse.replace_trips(corrected, [202102])
