@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.amounts import hundredths
 from cabstand.functions.filters import plausible_distance, plausible_passengers, plausible_total
 from cabstand.functions.times import month_start
+from cabstand.operators.joins import join_lookup
 from cabstand.schema import TRIP_KEY
 
 # The charges that should add up to the total amount.
@@ -56,23 +57,25 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """Per month, the refunds that cancel a trip of the same key and opposite total, and the trips really sold.
 
     Among rows of one key and amount, the pairs are as many as the scarcer sign. So both signs are counted,
-    and no pair is ever formed.
+    and no pair is ever formed. Only the rows whose key has a refund are shuffled; the others are just counted.
     """
-    cents = hundredths("total_amount")
-    return (
-        trips.groupBy(*TRIP_KEY, F.abs(cents).alias("cents"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr("count_if(total_amount < 0) AS refunds"),
-            F.expr("least(count_if(total_amount < 0), count_if(total_amount > 0)) AS pairs"),
-        )
+    keyed = trips.withColumn("key", F.xxhash64(*TRIP_KEY))
+    refunded = join_lookup(keyed, keyed.where("total_amount < 0").select("key").distinct(), ["key"], "left_semi")
+    pairs = (
+        refunded.groupBy(*TRIP_KEY, F.abs(hundredths("total_amount")).alias("cents"))
+        .agg(F.expr("least(count_if(total_amount < 0), count_if(total_amount > 0)) AS pairs"))
         .groupBy(month_start().alias("month"))
-        .agg(
-            F.sum("rows").alias("trip_count"),
-            F.sum("refunds").alias("refund_rows"),
-            F.sum("pairs").alias("matched_pairs"),
-            F.expr("sum(refunds - pairs) AS unmatched_refunds"),
-            F.expr("sum(pairs * cents) / 100 AS cancelled_amount"),
-            F.expr("sum(rows - refunds - pairs) AS net_trips"),
+        .agg(F.sum("pairs").alias("matched_pairs"), F.expr("sum(pairs * cents) / 100 AS cancelled_amount"))
+    )
+    return (
+        trips.groupBy(month_start().alias("month"))
+        .agg(F.count("*").alias("trip_count"), F.expr("count_if(total_amount < 0) AS refund_rows"))
+        .join(pairs, "month", "left")
+        .fillna(0)
+        .selectExpr(
+            "* EXCEPT (cancelled_amount)",
+            "refund_rows - matched_pairs AS unmatched_refunds",
+            "cancelled_amount",
+            "trip_count - refund_rows - matched_pairs AS net_trips",
         )
     )

@@ -19,13 +19,9 @@ from cabstand.warehouse.catalog import Warehouse
 
 
 def first_deliveries(trips: DataFrame) -> DataFrame:
-    """One copy of each row, under the earliest `source_month` that has it, with its `copies` in that file."""
-    return (
-        trips.groupBy(*TRIP_COLUMNS, "source_month")
-        .count()
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.min("source_month").alias("source_month"), F.min_by("count", "source_month").alias("copies"))
-    )
+    """One copy of each row, under the earliest `source_month` that has it, with all its `copies` and `last_month`."""
+    months = F.min("source_month").alias("source_month"), F.max("source_month").alias("last_month")
+    return trips.groupBy(*TRIP_COLUMNS).agg(*months, F.count("*").alias("copies"))
 
 
 def deduplicate(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
@@ -33,13 +29,20 @@ def deduplicate(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     kept = first_deliveries(trips)
     table = warehouse.table_for("deduplicated_trips", kept, sort_by=["source_month"])
     table.replace_all(kept)
-    stored = table.read().groupBy("source_month").agg(F.count("*").alias("rows_kept"), F.sum("copies").alias("copies"))
+    stored = table.read().groupBy("source_month").agg(F.count("*").alias("rows_kept"))
+
+    # Only the few rows that span files are looked up again, to see which files resent them.
+    row = F.struct(*TRIP_COLUMNS).alias("row")
+    spanning = broadcast_if_small(materialize(table.read().where("last_month > source_month")))
+    first_seen = trips.select("source_month", row).join(spanning.select(row, F.expr("source_month AS first")), "row")
+    resent = first_seen.where("source_month > first").groupBy("source_month").agg(F.count("*").alias("resent_rows"))
     return (
         trips.groupBy("source_month")
         .agg(F.count("*").alias("rows_in"))
         .join(stored, "source_month", "left")
+        .join(resent, "source_month", "left")
         .fillna(0)
-        .selectExpr("* EXCEPT (copies)", "rows_in - copies AS resent_rows", "copies - rows_kept AS repeats_in_file")
+        .selectExpr("*", "rows_in - rows_kept - resent_rows AS repeats_in_file")
     )
 
 

@@ -2,6 +2,9 @@
 
 Files hold these as doubles, whose sums depend on the order of addition. Adding whole hundredths
 instead gives the same figure on any cluster and lets partial sums be stored and combined.
+
+The hundredths are doubles too, which no garbled amount can overflow. Their sums are exact up to 2**53, or
+90 trillion dollars in one group, beyond which a result in dollars could not show its cents anyway.
 """
 
 from __future__ import annotations
@@ -11,13 +14,14 @@ from pyspark.sql import functions as F
 
 
 def hundredths(name: str) -> Column:
-    """A finite column at its nearest hundredth, as an integer: cents, for money."""
-    return F.expr(f"CAST(rint({name} * 100) AS BIGINT)")
+    """A finite column at its nearest hundredth, as a whole number: cents, for money."""
+    return F.expr(f"rint({name} * 100) + 0D")
 
 
 def rounded_mean(total_hundredths: Column, count: Column) -> Column:
     """The mean in whole units, rounded half to even at two decimals."""
-    return F.rint(total_hundredths / count).cast("bigint") / 100
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(total_hundredths / count) / 100 + 0.0
 
 
 def exact_sum(name: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.graph.edges import routes_between_zones
-from cabstand.scratch import materialize
+from cabstand.scratch import Workspace, materialize
 
 
 def strongest_links(routes: DataFrame) -> DataFrame:
@@ -25,17 +25,17 @@ def link_components(links: DataFrame) -> DataFrame:
     component. Every zone looks twice as far ahead at each step, until its far end is on that cycle and has
     seen all of it; the cycle's smallest id then names the component.
     """
-    walks = materialize(links.selectExpr("*", "coalesce(linked_to, locationid) AS far_end", "locationid AS lowest"))
-    while True:
-        ahead = walks.selectExpr("locationid AS far_end", "far_end AS further", "lowest AS lowest_ahead")
-        walks = materialize(
-            walks.join(ahead, "far_end").selectExpr(
-                *links.columns, "further AS far_end", "least(lowest, lowest_ahead) AS lowest", "lowest_ahead AS cycle"
-            )
-        )
-        neighbours = walks.selectExpr("locationid AS linked_to", "cycle AS neighbours_cycle")
-        if walks.join(neighbours, "linked_to").where("cycle != neighbours_cycle").isEmpty():
-            break
+    start = links.selectExpr("*", "coalesce(linked_to, locationid) AS far_end", "locationid AS lowest")
+    doubled = "further AS far_end", "least(lowest, lowest_ahead) AS lowest", "lowest_ahead AS cycle"
+    with Workspace(links.sparkSession) as work:
+        walks = work.advance("walks", start)
+        while True:
+            ahead = walks.selectExpr("locationid AS far_end", "far_end AS further", "lowest AS lowest_ahead")
+            walks = work.advance("walks", walks.join(ahead, "far_end").selectExpr(*links.columns, *doubled))
+            neighbours = walks.selectExpr("locationid AS linked_to", "cycle AS neighbours_cycle")
+            if walks.join(neighbours, "linked_to").where("cycle != neighbours_cycle").isEmpty():
+                break
+        walks = materialize(walks)
     components = walks.groupBy("cycle").agg(
         F.min("locationid").alias("catchment"), F.count("*").alias("catchment_zones")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.graph.edges import routes_between_zones, tasks_for
-from cabstand.scratch import materialize
+from cabstand.scratch import Workspace, materialize
 from cabstand.session import run_together
 
 # A gain below this is taken for rounding error.
@@ -52,6 +52,7 @@ class _Graph:
     all_ends: int
     tasks: int
     min_gain: float
+    work: Workspace
 
     def each_alone(self) -> DataFrame:
         return self.links.where("node = other").selectExpr("node", "node AS community")
@@ -63,7 +64,7 @@ class _Graph:
             """The share of trips between a node and a community, beyond what their sizes alone would give."""
             return f"({trips}) / {self.all_ends} - (ends / {self.all_ends}) * (({other_ends}) / {self.all_ends})"
 
-        nodes = materialize(
+        nodes = self.work.store(
             self.links.coalesce(self.tasks)
             .join(members.selectExpr("node AS other", "community AS option"), "other")
             .groupBy("node", "option")
@@ -116,11 +117,11 @@ class _Graph:
         for end in ("node", "other"):
             names = grouping.nodes.selectExpr(f"node AS {end}", "community")
             links = links.join(names, end).drop(end).withColumnRenamed("community", end)
-        return replace(self, links=_summed(links))
+        return replace(self, links=self.work.store(_summed(links)))
 
 
 def _summed(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node", "other").agg(F.sum("trips").alias("trips")))
+    return links.groupBy("node", "other").agg(F.sum("trips").alias("trips"))
 
 
 def communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
@@ -130,10 +131,16 @@ def communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> D
     """
     if min_gain <= _NO_GAIN:
         raise ValueError(f"The least gain must be above {_NO_GAIN}, not {min_gain}.")
+    with Workspace(trips.sparkSession) as work:
+        return materialize(_best_grouping(trips, zones, min_gain, work))
+
+
+def _best_grouping(trips: DataFrame, zones: DataFrame, min_gain: float, work: Workspace) -> DataFrame:
     routes = routes_between_zones(trips, zones).selectExpr("pulocationid AS a", "dolocationid AS b", "trips")
-    links = _summed(routes.selectExpr("stack(4, a, b, trips, b, a, trips, a, a, 0L, b, b, 0L) AS (node, other, trips)"))
+    both_ways = routes.selectExpr("stack(4, a, b, trips, b, a, trips, a, a, 0L, b, b, 0L) AS (node, other, trips)")
+    links = work.store(_summed(both_ways))
     all_ends, link_count = links.selectExpr("coalesce(sum(trips), 1)", "count(*)").first()
-    graph = _Graph(links, all_ends, tasks_for(link_count), min_gain)
+    graph = _Graph(links, all_ends, tasks_for(link_count), min_gain, work)
 
     boroughs = zones.selectExpr("locationid AS node", "xxhash64(borough) AS community")
     found, by_borough = run_together(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.graph.edges import tasks_for
 from cabstand.operators.joins import broadcast_if_small
-from cabstand.scratch import materialize
+from cabstand.scratch import Workspace, materialize
 
 _STEPS_PER_CHECK = 12
 
@@ -57,10 +57,13 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"Damping must be at least 0 and below 1, not {damping}.")
-    edges = materialize(_edges(trips, damping))
-    ranks = materialize(
-        edges.groupBy(F.expr("dst AS locationid")).agg(*_traffic()).selectExpr("*", "1D AS score", "0D AS previous")
-    )
+    with Workspace(trips.sparkSession) as work:
+        return materialize(_converge(work.store(_edges(trips, damping)), damping, tolerance, work))
+
+
+def _converge(edges: DataFrame, damping: float, tolerance: float, work: Workspace) -> DataFrame:
+    traffic = edges.groupBy(F.expr("dst AS locationid")).agg(*_traffic())
+    ranks = work.advance("ranks", traffic.selectExpr("*", "1D AS score", "0D AS previous"))
     tasks, edges = tasks_for(edges.count()), broadcast_if_small(edges)
 
     jump = 0.0
@@ -74,5 +77,5 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         last_jump, jump = jump, ((1 - damping) * total + damping * stuck) / zones
         if (change + zones * abs(jump - last_jump)) / (1 - damping) < tolerance * total:
             break
-        ranks = materialize(_walk(ranks, edges, jump, tasks))
+        ranks = work.advance("ranks", _walk(ranks, edges, jump, tasks))
     return ranks.select("locationid", "pickups", "dropoffs", (F.col("score") / total).alias("score"))

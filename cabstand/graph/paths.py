@@ -11,7 +11,7 @@ from cabstand.functions.times import duration_seconds
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.operators.quantiles import exact_quantiles
 from cabstand.schema import ROUTE
-from cabstand.scratch import materialize
+from cabstand.scratch import Workspace, materialize
 
 # A path's cost is its seconds times this plus its legs, so the least cost is the fastest and then the shortest.
 _SECOND = 2**20
@@ -31,21 +31,27 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     Every part of a best path is a best path. So once all those of up to n legs are known, the ones of up to
     2n legs start with one of exactly n. The reach doubles at each step, and only those paths are extended.
     """
-    paths = materialize(legs.selectExpr(*ROUTE, f"seconds * {_SECOND} + 1 AS cost", "seconds AS direct_seconds"))
+    direct = legs.selectExpr(*ROUTE, f"seconds * {_SECOND} + 1 AS cost", "seconds AS direct_seconds")
+    with Workspace(legs.sparkSession) as work:
+        return materialize(_extend(direct, work)).selectExpr(
+            *ROUTE, f"cost div {_SECOND} AS best_seconds", f"int(cost % {_SECOND}) AS legs", "direct_seconds"
+        )
+
+
+def _extend(direct: DataFrame, work: Workspace) -> DataFrame:
+    paths = work.advance("paths", direct)
     reach = 1
     while not (longest := paths.where(f"cost % {_SECOND} = {reach}")).isEmpty():
         heads = broadcast_if_small(longest.selectExpr("pulocationid", "dolocationid AS via", "cost AS head"))
         # The join multiplies rows, so it is spread over more tasks than the size of its input suggests.
         extended = (
-            paths.repartition(legs.sparkSession.sparkContext.defaultParallelism, "dolocationid")
+            paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "dolocationid")
             .selectExpr("pulocationid AS via", "dolocationid", "cost AS tail")
             .join(heads, "via")
             .where("pulocationid != dolocationid")
             .selectExpr(*ROUTE, "head + tail AS cost", "NULL AS direct_seconds")
         )
         best = [F.min(name).alias(name) for name in ("cost", "direct_seconds")]
-        paths = materialize(paths.union(extended).groupBy(*ROUTE).agg(*best))
+        paths = work.advance("paths", paths.union(extended).groupBy(*ROUTE).agg(*best))
         reach *= 2
-    return paths.selectExpr(
-        *ROUTE, f"cost div {_SECOND} AS best_seconds", f"int(cost % {_SECOND}) AS legs", "direct_seconds"
-    )
+    return paths

@@ -75,9 +75,13 @@ def _fit_lines(measured: DataFrame, trim: bool) -> DataFrame:
     return measured.selectExpr("tariff", *points).groupBy("tariff").agg(*means).selectExpr("tariff", *lines)
 
 
-def train(trips: DataFrame, path: str) -> None:
-    """Save each route's usual distance and each tariff's lines."""
-    moved = trips.where("trip_distance > 0 AND trip_distance < 100")
+def train(trips: DataFrame, path: str, max_miles: float = 100) -> None:
+    """Save each route's usual distance and each tariff's lines.
+
+    A distance of `max_miles` or more is taken for a meter fault and does not count towards what is usual for its
+    route; pass infinity to count them all. Such trips are scored like any other.
+    """
+    moved = trips.where((F.col("trip_distance") > 0) & (F.col("trip_distance") < max_miles))
     moved.groupBy(*ROUTE).agg(F.expr(f"avg({_scaled('trip_distance')}) AS route")).write.parquet(f"{path}/routes")
     measured = _measured(trips, path)
     first_fit = broadcast_if_small(materialize(_fit_lines(measured, trim=False)))

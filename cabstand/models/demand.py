@@ -65,17 +65,17 @@ def _with_features(days: DataFrame) -> DataFrame:
     return days.withColumn("features", array_to_vector(F.array(*map(F.expr, recent + weekdays))))
 
 
-def train(days: DataFrame, path: str) -> None:
+def train(days: DataFrame, path: str, surge_factor: float = 4, surge_allowance: float = 10) -> None:
     """Fit one linear model for all zones to rows of `zone_days`.
 
-    Days weigh by the inverse of their expected variance, and a surge counts as a few times the usual level,
-    so that neither the busiest zone nor a single freak day decides the fit.
+    Days weigh by the inverse of their expected variance, and a day counts as at most `surge_factor` times its zone's
+    usual level plus `surge_allowance` trips, so that neither the busiest zone nor a freak day decides the fit.
     """
     if days.isEmpty():
         raise ValueError("There are no days to learn from.")
     examples = _with_features(days).selectExpr(
         "features",
-        "least(actual_trips, 10 + 4 * level) AS label",
+        f"least(actual_trips, double('{surge_allowance}') + {surge_factor} * level) AS label",
         "1 / (1 + level + pow(greatest(level, zone_1, zone_7) / 10, 2)) AS weight",
     )
     LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(examples).save(path)

@@ -8,21 +8,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cabstand.operators.top_rows import SortKey
-from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query, table_query
+from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query, regroup, table_query
+from cabstand.reports.facts import sums_behind
 from cabstand.reports.summary import build_datasets
 
 
 @dataclass(frozen=True)
 class SeriesChart:
-    """One metric along dimensions, presented in the order of the dimensions."""
+    """One metric along dimensions, presented in the order of the dimensions. Without a limit it has every point."""
 
     dataset: str
     dimensions: Sequence[str | TimeAxis]
     metric: Metric
-    row_limit: int
+    row_limit: int | None = None
+
+    @property
+    def measures(self) -> Sequence[str]:
+        return [self.metric.column]
 
     def build(self, dataset: DataFrame) -> DataFrame:
-        points = metric_query(dataset, self.dimensions, [self.metric], self.row_limit).drop("place")
+        if self.row_limit is None:
+            points = regroup(dataset, self.dimensions, [self.metric])
+        else:
+            points = metric_query(dataset, self.dimensions, [self.metric], self.row_limit).drop("place")
         return points.orderBy(*points.columns[: len(self.dimensions)])
 
 
@@ -35,17 +43,22 @@ class RankingChart:
     metric: Metric
     row_limit: int
 
+    @property
+    def measures(self) -> Sequence[str]:
+        return [self.metric.column]
+
     def build(self, dataset: DataFrame) -> DataFrame:
         return metric_query(dataset, [self.dimension], [self.metric], self.row_limit)
 
 
 @dataclass(frozen=True)
 class TableChart:
-    """The dataset's own rows, in their places."""
+    """The dataset's own rows with all its `measures`, in their places."""
 
     dataset: str
     order_by: Sequence[SortKey]
     row_limit: int
+    measures: Sequence[str]
 
     def build(self, dataset: DataFrame) -> DataFrame:
         return table_query(dataset, dataset.columns, self.order_by, self.row_limit)
@@ -54,36 +67,37 @@ class TableChart:
 Chart = SeriesChart | RankingChart | TableChart
 
 _TRIPS = Metric("trip_count")
+_MEANS = ("trip_count", "avg_fare", "avg_distance")
 _BANDS = ("bucket_order", "fare_bucket")
 _BUSIEST_FIRST = (SortKey("trip_count", descending=True), SortKey("pulocationid"), SortKey("dolocationid"))
 
-# Each report's charts: dataset, dimensions, metric and row limit.
+# Each report's charts: dataset, dimensions, metric and, where only the leaders are shown, a row limit.
 REPORTS: dict[str, dict[str, Chart]] = {
     "trip_volume": {
-        "monthly_trip_count": SeriesChart("monthly_trips", [TimeAxis("month", "month")], _TRIPS, 100),
-        "monthly_revenue_trend": SeriesChart("monthly_trips", ["month"], Metric("total_revenue"), 100),
-        "daily_trip_count": SeriesChart("daily_revenue", ["trip_date"], _TRIPS, 2000),
-        "payment_methods_over_time": SeriesChart("payment_type_monthly", ["month", "payment_method"], _TRIPS, 500),
+        "monthly_trip_count": SeriesChart("monthly_trips", [TimeAxis("month", "month")], _TRIPS),
+        "monthly_revenue_trend": SeriesChart("monthly_trips", ["month"], Metric("total_revenue")),
+        "daily_trip_count": SeriesChart("daily_revenue", ["trip_date"], _TRIPS),
+        "payment_methods_over_time": SeriesChart("payment_type_monthly", ["month", "payment_method"], _TRIPS),
     },
     "fare_analysis": {
-        "fare_amount_distribution": SeriesChart("fare_distribution", _BANDS, _TRIPS, 20),
-        "tip_pct_by_fare_bucket": SeriesChart("fare_distribution", _BANDS, Metric("avg_tip_pct"), 20),
+        "fare_amount_distribution": SeriesChart("fare_distribution", _BANDS, _TRIPS),
+        "tip_pct_by_fare_bucket": SeriesChart("fare_distribution", _BANDS, Metric("avg_tip_pct")),
         # A mean of weekday means: a quiet Sunday weighs as much as a busy Friday.
-        "avg_fare_by_hour": SeriesChart("hourly_patterns", ["pickup_hour"], Metric("avg_fare", "avg"), 24),
-        "avg_fare_over_time": SeriesChart("monthly_trips", ["month"], Metric("avg_fare"), 100),
+        "avg_fare_by_hour": SeriesChart("hourly_patterns", ["pickup_hour"], Metric("avg_fare", "avg")),
+        "avg_fare_over_time": SeriesChart("monthly_trips", ["month"], Metric("avg_fare")),
     },
     "geographic": {
         "top_pickups_by_count": RankingChart("top_pickup_locations", "pulocationid", _TRIPS, 30),
         "top_dropoffs_by_count": RankingChart("top_dropoff_locations", "dolocationid", _TRIPS, 30),
-        "busiest_routes": TableChart("top_routes", _BUSIEST_FIRST, 25),
+        "busiest_routes": TableChart("top_routes", _BUSIEST_FIRST, 25, _MEANS),
         # Among the busiest zones only, so a quiet zone with high fares is not in it.
         "revenue_by_pickup": RankingChart("top_pickup_locations", "pulocationid", Metric("total_revenue"), 15),
     },
     "passenger_distance": {
-        "trips_by_passengers": SeriesChart("passenger_analysis", ["passengers"], _TRIPS, 10),
+        "trips_by_passengers": SeriesChart("passenger_analysis", ["passengers"], _TRIPS),
         "fare_vs_distance": SeriesChart("distance_vs_fare", ["distance_miles"], Metric("avg_fare"), 50),
-        "volume_heatmap": SeriesChart("hourly_patterns", ["pickup_hour", "day_of_week"], _TRIPS, 200),
-        "passenger_summary": TableChart("passenger_analysis", [SortKey("passengers")], 10),
+        "volume_heatmap": SeriesChart("hourly_patterns", ["pickup_hour", "day_of_week"], _TRIPS),
+        "passenger_summary": TableChart("passenger_analysis", [SortKey("passengers")], 10, (*_MEANS, "avg_tip")),
     },
 }
 
@@ -101,4 +115,6 @@ def build_charts(charts: Mapping[str, Chart], datasets: Mapping[str, DataFrame])
 def build_report(trips: DataFrame, report: str) -> dict[str, DataFrame]:
     """The charts of one report, from a single scan of conformed trips. Filter the trips to filter the report."""
     charts = charts_of(report)
-    return build_charts(charts, build_datasets(trips, {chart.dataset for chart in charts.values()}))
+    # Rankings are cut by their trip counts, whatever they show.
+    sums = sums_behind({"trip_count"}.union(*(chart.measures for chart in charts.values())))
+    return build_charts(charts, build_datasets(trips, {chart.dataset for chart in charts.values()}, sums))

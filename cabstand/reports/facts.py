@@ -6,6 +6,9 @@ single trips, from a summary that several datasets share, or from stored partial
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,24 +48,34 @@ def additive_sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names or ADDITIVE]
 
 
-def _tip_percentage() -> Column:
+class _Measure(NamedTuple):
+    formula: Callable[..., Column]
+    sums: tuple[str, ...]
+
+
+def _tip_percentage(ratios: Column, trips: Column) -> Column:
     # Ratios cannot be added exactly. Dropping the last digits first keeps a true tie a tie.
-    tenths = F.round(F.try_divide(F.sum("tip_ratio"), F.sum("tip_ratio_trips")) * 1000, 8)
-    return F.rint(tenths).cast("bigint") / 10
+    tenths = F.round(F.try_divide(ratios, trips) * 1000, 8)
+    return F.rint(tenths) / 10 + 0.0
 
 
 # "Fare" in a report is the total amount; only the tip percentage is taken of the metered fare.
 _MEASURES = {
-    "trip_count": lambda: F.sum("trips"),
-    "total_revenue": lambda: F.sum("revenue_cents") / 100,
-    "total_tips": lambda: F.sum("tip_cents") / 100,
-    "avg_fare": lambda: rounded_mean(F.sum("revenue_cents"), F.sum("trips")),
-    "avg_tip": lambda: rounded_mean(F.sum("tip_cents"), F.sum("trips")),
-    "avg_distance": lambda: rounded_mean(F.sum("distance_hundredths"), F.sum("trips")),
-    "avg_tip_pct": _tip_percentage,
+    "trip_count": _Measure(lambda trips: trips, ("trips",)),
+    "total_revenue": _Measure(lambda cents: cents / 100, ("revenue_cents",)),
+    "total_tips": _Measure(lambda cents: cents / 100, ("tip_cents",)),
+    "avg_fare": _Measure(rounded_mean, ("revenue_cents", "trips")),
+    "avg_tip": _Measure(rounded_mean, ("tip_cents", "trips")),
+    "avg_distance": _Measure(rounded_mean, ("distance_hundredths", "trips")),
+    "avg_tip_pct": _Measure(_tip_percentage, ("tip_ratio", "tip_ratio_trips")),
 }
 
 
 def measures(*names: str) -> list[Column]:
     """The named report measures, as aggregates over facts."""
-    return [_MEASURES[name]().alias(name) for name in names]
+    return [_MEASURES[name].formula(*map(F.sum, _MEASURES[name].sums)).alias(name) for name in names]
+
+
+def sums_behind(names: Iterable[str]) -> set[str]:
+    """The `ADDITIVE` columns that the named report measures are computed from."""
+    return {additive for name in names for additive in _MEASURES[name].sums}

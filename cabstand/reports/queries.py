@@ -8,17 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.filters import plausible_distance, plausible_total
 from cabstand.operators.top_rows import SortKey
 from cabstand.reports import datasets, rollups
 from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query, table_query
+from cabstand.reports.dashboards import evaluate_dashboard, save_dashboard
 from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_datasets, publish_report, refresh_monthly_trips
 from cabstand.reports.summary import datasets_of, refresh_summary
 from cabstand.schema import PICKUP, ROUTE, conform_trips
 from cabstand.sources.monthly_files import source_months
 from cabstand.sources.tables import read_latest_reissues, read_period, read_table, read_zones, trips_of_period
-from cabstand.warehouse.catalog import scratch_warehouse
+from cabstand.warehouse.catalog import open_warehouse, scratch_warehouse
 
 PAYMENT_SHARE_IN_BUSIEST_ZONES = """
     WITH paid AS (
@@ -35,6 +37,40 @@ PAYMENT_SHARE_IN_BUSIEST_ZONES = """
     ORDER BY trip_count DESC, pulocationid
 """
 
+# A dashboard as a user would define it.
+TOLLS_DASHBOARD = {
+    "datasets": {
+        "daily_tolls": """
+            SELECT day, coalesce(borough, '') AS borough, sum(trips) AS trips, sum(cents) / 100 AS tolls
+            FROM (
+                SELECT date(tpep_pickup_datetime) AS day, pulocationid,
+                       count(*) AS trips, sum(rint(tolls_amount * 100)) AS cents
+                FROM trips GROUP BY ALL
+            )
+            LEFT JOIN taxi_zones ON locationid = pulocationid
+            GROUP BY ALL
+        """
+    },
+    "charts": {
+        "peak_daily_trips": {
+            "dataset": "daily_tolls",
+            "dimensions": [{"column": "day", "grain": "month"}, "borough"],
+            "metrics": [{"column": "trips", "aggregate": "max"}],
+        },
+        "avg_daily_tolls": {
+            "dataset": "daily_tolls",
+            "dimensions": [{"column": "day", "grain": "year"}, "borough"],
+            "metrics": [{"column": "tolls", "aggregate": "avg"}],
+        },
+        "top_toll_days": {
+            "dataset": "daily_tolls",
+            "columns": ["day", "borough", "tolls"],
+            "order_by": [{"name": "tolls", "descending": True}, {"name": "day"}, {"name": "borough"}],
+            "row_limit": 25,
+        },
+    },
+}
+
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_facts(read_period(spark, data_dir))
@@ -57,7 +93,7 @@ def payment_type_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips and tipping spread over eight price bands."""
-    return datasets.fare_distribution(_facts(spark, data_dir))
+    return datasets.fare_distribution(to_facts(read_period(spark, data_dir, plausible_total())))
 
 
 def hourly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +123,7 @@ def passenger_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_vs_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fares and tips rise with each mile."""
-    return datasets.distance_vs_fare(_facts(spark, data_dir))
+    return datasets.distance_vs_fare(to_facts(read_period(spark, data_dir, plausible_total() & plausible_distance())))
 
 
 def metric_query_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +251,20 @@ def _stack(label: str, tables: Mapping[str, DataFrame], columns: Mapping[str, Se
     """The chosen columns of each table, one table under another, with the table's name in `label`."""
     parts = (tables[name].select(F.lit(name).alias(label), *map(F.expr, chosen)) for name, chosen in columns.items())
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def saved_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a dashboard of tolls by borough, load more trips, and evaluate it by its name alone."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.append_trips(read_table(spark, data_dir, "trips_raw"))
+    warehouse.zones.replace_all(read_zones(spark, data_dir))
+    save_dashboard(warehouse, "tolls", TOLLS_DASHBOARD)
+    warehouse.append_trips(read_table(spark, data_dir, "trips_recent"))
+
+    # Under another database name, nothing is known of the warehouse but what its folder holds.
+    charts = evaluate_dashboard(open_warehouse(spark, str(warehouse.root), f"{warehouse.database}_later"), "tolls")
+    points = (
+        chart.drop("place").toDF("x", "series", "y").selectExpr(f"'{name}' AS chart", "x", "series", "double(y) AS y")
+        for name, chart in charts.items()
+    )
+    return reduce(DataFrame.union, points)

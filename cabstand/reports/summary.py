@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.times import REPORT_PERIOD, Period, month_of
 from cabstand.reports.datasets import DATASETS
-from cabstand.reports.facts import additive_sums, to_facts
+from cabstand.reports.facts import ADDITIVE, to_facts
 from cabstand.schema import ROUTE
 from cabstand.scratch import materialize
 from cabstand.warehouse.catalog import Warehouse
@@ -34,8 +34,14 @@ GRAINS = {
 }
 
 
-def summarize(trips: DataFrame, names: Collection[str] = tuple(DATASETS), by: Sequence[str] = ()) -> DataFrame:
-    """Sum conformed trips to each `grain` that the named datasets need, keeping apart the values of `by`."""
+def summarize(
+    trips: DataFrame, names: Collection[str] = tuple(DATASETS), by: Sequence[str] = (), sums: Collection[str] = ADDITIVE
+) -> DataFrame:
+    """Sum conformed trips to each `grain` that the named datasets need, keeping apart the values of `by`.
+
+    Measures other than `sums` are null, so the columns behind them are not read.
+    """
+    figures = ((F.sum(name) if name in sums else F.lit(None).cast("double")).alias(name) for name in ADDITIVE)
     needed = {dimension for name in names for dimension in DATASETS[name].dimensions}
     grains = {grain: [name for name in dimensions if name in needed] for grain, dimensions in GRAINS.items()}
     grains = {grain: dimensions for grain, dimensions in grains.items() if dimensions}
@@ -43,7 +49,7 @@ def summarize(trips: DataFrame, names: Collection[str] = tuple(DATASETS), by: Se
     return (
         to_facts(trips, *by)
         .groupingSets([[*by, *dimensions] for dimensions in grains.values()], *by, *chain(*grains.values()))
-        .agg(label.alias("grain"), *additive_sums())
+        .agg(label.alias("grain"), *figures)
     )
 
 
@@ -57,9 +63,11 @@ def datasets_of(summary: DataFrame, names: Collection[str] = tuple(DATASETS)) ->
     return {name: build(name) for name in names}
 
 
-def build_datasets(trips: DataFrame, names: Collection[str] = tuple(DATASETS)) -> dict[str, DataFrame]:
+def build_datasets(
+    trips: DataFrame, names: Collection[str] = tuple(DATASETS), sums: Collection[str] = ADDITIVE
+) -> dict[str, DataFrame]:
     """Several datasets, all ten by default, from a single scan of conformed trips."""
-    return datasets_of(materialize(summarize(trips, names)), names)
+    return datasets_of(materialize(summarize(trips, names, sums=sums)), names)
 
 
 @dataclass(frozen=True)

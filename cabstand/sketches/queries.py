@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.labels import payment_method
 from cabstand.functions.times import month_start
+from cabstand.operators.copies import count_copies, expand_copies
 from cabstand.operators.sampling import stratified_sample
-from cabstand.operators.spreading import row_position
 from cabstand.schema import PICKUP, TRIP_FIELDS, conform
 from cabstand.sketches import summaries
-from cabstand.sources.tables import read_period, read_table, trips_of_period
+from cabstand.sources.tables import read_period
 from cabstand.warehouse.catalog import scratch_warehouse
 
 
@@ -34,8 +34,8 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A weighted 1% of the trips of every month and payment method, for quick previews of reports."""
     strata, shown = ("month", "payment_method"), (PICKUP, "pulocationid", "total_amount")
-    raw = read_table(spark, data_dir, "trips_raw")
-    trips = trips_of_period(raw.withColumn("position", row_position(raw)), keep=["position"])
-    trips = trips.select(month_start().alias("month"), payment_method().alias("payment_method"), *shown, "position")
-    sample = stratified_sample(trips, strata, 100, F.col("position"), seed)
+    trips = read_period(spark, data_dir).select(month_start().alias("month"), payment_method().alias(strata[1]), *shown)
+    # A row is known by its values and its number among their copies, so how the files are written does not matter.
+    identity = F.xxhash64(*trips.columns, "copy")
+    sample = stratified_sample(expand_copies(count_copies(trips)), strata, 100, identity, seed)
     return conform(sample, [field for field in TRIP_FIELDS if field.name in shown], keep=[*strata, "weight"])

@@ -3,12 +3,13 @@ from datetime import date
 
 import pytest
 
+from cabstand.audits.charges import match_refunds
 from cabstand.audits.copies import deduplicate, first_deliveries
 from cabstand.audits.stability import mix_shift, restatements
 from cabstand.audits.validation import store_validated
 from cabstand.audits.verification import verify_files
 from cabstand.schema import PICKUP
-from tests.support import NAN, trip, trip_frame, tuples
+from tests.support import NAN, executed_plan, trip, trip_frame, tuples
 
 
 def test_quarantined_rows_are_unchanged_and_a_rerun_replaces_both_outputs(warehouse):
@@ -24,6 +25,20 @@ def test_quarantined_rows_are_unchanged_and_a_rerun_replaces_both_outputs(wareho
     assert (warehouse.trips.read().count(), warehouse.read("quarantined_trips").count()) == (2, 4)
 
 
+def test_a_column_that_a_layout_lacks_is_validated_as_null(warehouse):
+    files = trip_frame(warehouse.spark, [trip()])
+    assert tuples(store_validated(warehouse, files.drop("airport_fee"))) == [(202101, "accepted", 1)]
+    assert tuples(store_validated(warehouse, files.drop("extra"))) == [(202101, "missing_required", 1)]
+
+
+def test_a_refund_cancels_one_trip_of_its_key_and_amount(spark):
+    totals = [10.0, 10.0, 10.0, -10.0, -10.0, 4.0, -4.0, -4.0, -7.0, 0.0]
+    trips = [*(trip(total=total) for total in totals), trip(total=7.0, route=(9, 9)), trip("2021-02-01")]
+    matched = match_refunds(trip_frame(spark, trips))
+    assert sorted(tuples(matched)) == [(date(2021, 1, 1), 11, 5, 3, 2, 24.0, 3), (date(2021, 2, 1), 1, 0, 0, 0, 0.0, 1)]
+    assert "LeftSemi, BuildRight" in executed_plan(matched)
+
+
 def test_only_exact_copies_are_removed_and_the_output_has_none(warehouse):
     odd = trip(total=NAN, vendorid=None)
     distinct = [trip(), trip("2021-01-15 12:00:00.5"), trip(total=-10.0), trip(store_and_fwd_flag="n")]

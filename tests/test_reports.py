@@ -1,5 +1,6 @@
+import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import ParseException
@@ -8,7 +9,7 @@ from cabstand.functions.times import REPORT_PERIOD, Period
 from cabstand.reports import queries
 from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query
-from cabstand.reports.charts import REPORTS, build_charts, charts_of
+from cabstand.reports.charts import REPORTS, build_charts, build_report, charts_of
 from cabstand.reports.datasets import DATASETS
 from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_charts, publish_datasets, publish_report, refresh_monthly_trips
@@ -184,3 +185,27 @@ def test_adhoc_sql_binds_parameters_caps_rows_and_only_reads(spark, raw):
     assert run_sql(spark, "SELECT * FROM range(200000) -- too many", row_limit=10**6).count() == 100_000
     with pytest.raises(ParseException):
         run_sql(spark, "DROP VIEW trips")
+
+
+def test_time_series_keep_every_point_of_a_long_period_and_survive_a_huge_amount(spark):
+    days = [trip(datetime(2010, 1, 1) + timedelta(day), payment_type=day % 5) for day in range(3400)]
+    charts = build_report(conform_trips(trip_frame(spark, [*days, trip(total=1e17)])), "trip_volume")
+    for name in ("monthly_trip_count", "daily_trip_count", "payment_methods_over_time"):
+        assert sum(row.trip_count for row in charts[name].collect()) == 3401
+    assert tuples(charts["monthly_revenue_trend"])[-1] == (date(2021, 1, 1), 1e17)
+
+
+@pytest.mark.parametrize(("limit", "rows"), [(None, 100_010), (100_005, 100_005)])
+def test_a_metric_query_honours_any_limit(spark, limit, rows):
+    assert metric_query(spark.range(100_010).selectExpr("id", "1 AS x"), ["id"], [Metric("x")], limit).count() == rows
+
+
+@pytest.mark.parametrize(
+    ("report", "columns"), [("trip_volume", 3), ("fare_analysis", 4), ("geographic", 5), ("passenger_distance", 5)]
+)
+def test_a_report_reads_only_the_columns_that_it_shows(spark, small_dir, monkeypatch, report, columns):
+    summaries = []
+    monkeypatch.setattr("cabstand.reports.summary.materialize", lambda rows: summaries.append(rows) or rows)
+    build_report(read_period(spark, small_dir), report)
+    (read,) = re.findall("ReadSchema: struct<(.*)>", executed_plan(summaries[0]))
+    assert len(read.split(",")) == columns

@@ -1,5 +1,6 @@
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from cabstand.functions.labels import payment_method
@@ -50,3 +51,9 @@ def test_the_sample_stands_for_every_stratum(spark, request, tables):
     assert (drawn <= trips[drawn.index.names].value_counts()[drawn.index]).all()
     cheap_share = sample.weight[sample.total_amount < 15].sum() / len(trips)
     assert cheap_share == pytest.approx((trips.total_amount < 15).mean(), abs=3 / math.sqrt(len(sample)))
+
+
+def test_the_sample_does_not_depend_on_how_the_rows_are_stored(spark, small_dir, tmp_path):
+    pq.write_table(pq.read_table(f"{small_dir}/trips_raw.parquet")[::-1], tmp_path / "trips_raw.parquet", 500)
+    first, second = (sorted(tuples(queries.stratified_trip_sample(spark, str(at)))) for at in (small_dir, tmp_path))
+    assert first == second
