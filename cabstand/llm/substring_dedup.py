@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -116,7 +116,7 @@ def _repeated_runs(texts: DataFrame, rules: RepeatRules, work: Workspace) -> Dat
     runs = runs.agg(
         F.min("first").alias("first"),
         F.max("end").alias("end"),
-        F.expr("min(keeper).doc.id AS kept_in"),
+        F.expr("min_by(keeper.doc.id, struct(keeper.rank, keeper.doc.id)) AS kept_in"),
         F.expr("min_by(struct(keeper.doc AS doc, keeper.first AS word, false AS forward), first) AS head"),
         F.expr("max_by(struct(keeper.doc AS doc, keeper.end AS word, true AS forward), first) AS tail"),
     )
