@@ -28,8 +28,7 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
         leaders = work.store(arcs.join(broadcast_if_few(one_hop), "via").groupBy("vertex").agg(first))
         lookup = broadcast_if_few(leaders)
         merged = relabel(merged, "component", lookup) if round_ else leaders.toDF("vertex", "component")
-        moved = relabel(relabel(edges, "a", lookup), "b", lookup).where("a != b")
-        edges = work.store(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = work.store(relabel(relabel(edges, "a", lookup), "b", lookup).where("a != b"))
 
 
 def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

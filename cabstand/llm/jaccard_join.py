@@ -75,18 +75,19 @@ def _verdicts(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     rows = materialize(texts.selectExpr("doc", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes"))
     smallest = F.expr("min(struct(doc.id IS NULL, doc)).doc")
     with Workspace(docs.sparkSession) as work:
-        originals = work.store(rows.groupBy("digest").agg(smallest.alias("doc")))
-        copies = work.store(rows.join(originals, ["digest", "doc"], "left_anti").select("doc"))
-        texts = texts.join(broadcast_if_few(copies), "doc", "left_anti")
+        originals = work.store(rows.groupBy("digest").agg(smallest.alias("original"), F.count("*").alias("rows")))
+        copied = rows.join(broadcast_if_few(originals.where("rows > 1")), "digest").where("doc != original")
+        texts = texts.join(broadcast_if_few(work.store(copied.select("doc"))), "doc", "left_anti")
         counted = count_shared_shingles(texts, join.shingle_words, rows.agg(F.sum("bytes")).first()[0] or 0)
-        nodes = work.store(counted.join(originals, "doc").withColumn("node", F.monotonically_increasing_id()))
+        distinct = counted.join(originals.selectExpr("digest", "original AS doc"), "doc")
+        nodes = work.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         hopeful = nodes.where(f"size > 0 AND 100 * shared >= {join.percent} * size").select("doc", "node")
         sets = work.store(_sets(texts.join(broadcast_if_few(hopeful), "doc"), join))
-        classed = nodes.join(_Forest(join, work).classes(sets), "node", "left")
-        classed = work.store(classed.withColumn("label", F.coalesce("label", "node")))
-        heads = work.store(classed.groupBy("label").agg(smallest.alias("head")))
-        by_text = materialize(classed.join(heads, "label").select("digest", "size", "head"))
+        classes = broadcast_if_few(work.store(_Forest(join, work).classes(sets)))
+        heads = work.store(hopeful.join(classes, "node").groupBy("label").agg(smallest.alias("head")))
+        classed = nodes.join(classes, "node", "left").join(broadcast_if_few(heads), "label", "left")
+        by_text = materialize(classed.selectExpr("digest", "size", "coalesce(head, doc) AS head"))
     headed = rows.join(by_text, "digest").selectExpr("doc", "size", "IF(size = 0, doc, head) AS head")
     return headed.selectExpr("doc", "size AS n_shingles", "head.id AS component_id", "doc = head AS kept")
 
@@ -115,7 +116,7 @@ class _Forest:
         unsettled = members.where("size(prefix) > 0")
         to_hubs = self._work.store(self._link_to_hubs(unsettled))
         others = self._link_across(relabel(unsettled, "label", broadcast_if_few(to_hubs)))
-        components = connected_components(self._work.store(others.distinct()).unionByName(to_hubs), self._work)
+        components = connected_components(self._work.store(others).unionByName(to_hubs), self._work)
         return relabel(members.select("node", "label"), "label", components)
 
     def _assign_trees(self, sets: DataFrame) -> DataFrame:
@@ -162,13 +163,13 @@ class _Forest:
         members = members.join(broadcast_if_few(self._work.store(large)), "label", "left")
         members = self._assign_trees(members.withColumn("anchor", F.expr("IF(weight IS NULL, anchor, label)")))
         owner = F.expr("IF(min(label) = max(label), min(label), tree) AS owner")
-        roots = self._work.store(members.groupBy("tree").agg(owner, F.sum("size").alias("bulk")))
+        trees = self._work.store(_plant(members, owner, F.sum("size").alias("bulk")))
 
         bounds = F.min("size").alias("size"), F.max("rest").alias("rest")
         entries = _prefix_entries(members, "tree").groupBy("shingle", "tree").agg(*bounds)
-        pairs = self._pair_trees(self._work.store(entries.join(broadcast_if_few(roots), "tree")))
-        mixed = roots.where("owner = tree").selectExpr("tree AS host", "tree AS guest")
-        return self._traverse(self._work.store(pairs.unionByName(mixed)), self._work.store(_plant(members)))
+        pairs = self._pair_trees(self._work.store(entries.join(broadcast_if_few(trees.drop("members")), "tree")))
+        mixed = trees.where("owner = tree").selectExpr("tree AS host", "tree AS guest")
+        return self._traverse(pairs.unionByName(mixed), trees.select("tree", "members"))
 
     def _pair_trees(self, entries: DataFrame) -> DataFrame:
         """The pairs of trees of different owners whose sets could reach the threshold from a shared prefix shingle.
@@ -177,9 +178,9 @@ class _Forest:
         has enough shingles left to match a set of its own size, which few entries do. The larger tree is the host.
         """
         probes = entries.where(reaches(F.col("rest"), F.col("size"), F.col("size"), self._percent))
-        owners = self._work.store(entries.select("shingle", "owner").distinct())
+        owners = broadcast_if_few(self._work.store(entries.select("shingle", "owner").distinct()))
         rivals = probes.select("shingle", F.struct("*").alias("probe")).join(owners, "shingle")
-        met = rivals.where("owner != probe.owner").join(entries, ["shingle", "owner"])
+        met = rivals.where("owner != probe.owner").join(broadcast_if_few(entries), ["shingle", "owner"])
         met = met.where(reaches(F.least("rest", "probe.rest"), F.col("size"), F.col("probe.size"), self._percent))
         sides = "struct(bulk, tree), struct(probe.bulk, probe.tree)"
         return met.selectExpr(f"greatest({sides}).tree AS host", f"least({sides}).tree AS guest").distinct()
@@ -205,8 +206,8 @@ class _Forest:
         return met.mapInArrow(traverse, from_arrow_schema(_EDGES))
 
 
-def _plant(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("tree").agg(F.collect_set(F.struct("label", "shingles")).alias("members"))
+def _plant(sets: DataFrame, *summaries: Column) -> DataFrame:
+    return sets.groupBy("tree").agg(F.collect_set(F.struct("label", "shingles")).alias("members"), *summaries)
 
 
 def _prefix_entries(members: DataFrame, *carried: str) -> DataFrame:

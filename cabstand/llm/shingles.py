@@ -53,9 +53,9 @@ def count_shared_shingles(texts: DataFrame, width: int, total_bytes: int) -> Dat
 
     messages = texts.mapInArrow(send, from_arrow_schema(_MESSAGES))
     tallies = messages.groupBy("bucket").applyInArrow(_tally_bucket, from_arrow_schema(_TALLIES))
-    sizes = F.expr("collect_set(struct(doc, size)) FILTER (WHERE doc IS NOT NULL) AS sizes")
-    summed = tallies.groupBy("version", "doc", "size").agg(F.sum("shared").alias("shared"))
-    return summed.groupBy("version").agg(sizes, F.sum("shared").alias("shared")).selectExpr("inline(sizes)", "shared")
+    # The buckets know an owner only by its version. One shuffle on that serves both sums.
+    summed = tallies.repartition("version").groupBy("version", "doc", "size").agg(F.sum("shared").alias("shared"))
+    return summed.selectExpr("doc", "size", "sum(shared) OVER (PARTITION BY version) AS shared").where("size >= 0")
 
 
 def _messages(docs: pa.StructArray, sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
