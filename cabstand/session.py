@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,9 +43,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     # Left alone, Spark lists a table with one task per partition, however few cores there are.
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    share_package(spark)
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package from where it lies, if they can see that folder.
+
+    That serves a checkout on one machine or on shared storage. Other clusters need it installed, or `--py-files`.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parent.parent)
+    known = list(filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)))
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark job for each item side by side, in the caller's job group; results keep their order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

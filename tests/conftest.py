@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "4",
-        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
         # Tests run many short queries, for which the JVM's quick compiler pays off sooner.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "3g",
