@@ -62,7 +62,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each text as `width` blocks, at least one. What is reported about a document rides on its first block."""
     texts = docs.select(document_key(), F.expr("CAST(coalesce(CAST(text AS string), '') AS binary) AS bytes"))
     last = f"CAST(greatest(length(bytes) - 1, 0) DIV {block_bytes} AS int)"
-    blocks = f"transform(sequence(0, {last}), i -> substring(bytes, i * {block_bytes} + 1, {block_bytes}))"
+    blocks = f"transform(sequence(0, {last}), i -> substring(held, i * {block_bytes} + 1, {block_bytes}))"
+    # Bound to a variable, the bytes are fetched from their row once and not for every block.
+    blocks = f"transform(array(bytes), held -> {blocks})[0]"
     cut = texts.selectExpr("doc", "unhex(sha2(bytes, 256)) AS sha256", f"{last} + 1 AS width", f"{blocks} AS blocks")
     exploded = cut.selectExpr("doc", "sha256", "width", "1L AS rows", "posexplode(blocks) AS (position, value)")
     return exploded.withColumn("sha256", F.expr("IF(position = 0, sha256, NULL)"))

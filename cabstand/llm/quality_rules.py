@@ -47,7 +47,8 @@ class QualityRules:
     repeated windows. The others are compared within their `groups`, and rejected beyond the distance that a normal
     population exceeds with probability `false_alarm`. A group of fewer than `min_group` distinct feature vectors
     cannot support an estimate; it is compared with the wider group that leaves out the last column, and so on up to
-    the whole corpus.
+    the whole corpus. Shares are noisier in short texts, so a text of n words is allowed 1 + `noise_words` / n times
+    the group's variance.
     """
 
     groups: tuple[str, ...] = ("lang", "source")
@@ -57,6 +58,7 @@ class QualityRules:
     support: float = 0.75
     false_alarm: float = 1e-6
     min_group: int = 100
+    noise_words: int = 10
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -97,7 +99,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     limit = chi_square_quantile(1 - rules.false_alarm, len(features))
     placed = described.join(chosen, "scopes", "left").join(model, "scope", "left")
-    measured = placed.selectExpr("doc", "counts.*", "base_failed", f"{ellipsoids.squared_distance()} AS squared")
+    squared = f"{ellipsoids.squared_distance()} / (1 + try_divide({rules.noise_words}, n_words)) AS squared"
+    measured = placed.selectExpr("doc", "counts.*", "base_failed", squared)
     kept = f"NOT base_failed AND squared <= {limit}D AS kept"
     return measured.selectExpr("* EXCEPT (squared)", "sqrt(squared) AS distance", kept)
 

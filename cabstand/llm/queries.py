@@ -15,6 +15,7 @@ from cabstand.llm.quality_rules import judge_quality
 from cabstand.llm.substring_dedup import find_repeats
 from cabstand.llm.token_ids import ID_BYTES, tokenizer_file
 from cabstand.llm.toxicity import ToxicityModel
+from cabstand.session import share_package
 from cabstand.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -25,7 +26,7 @@ SCORE_THRESHOLD = 0.3
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer_file(RANK_FILE), decoded=True)
+    encoded = bpe.encode(_documents(spark, sf_dir), tokenizer_file(RANK_FILE), decoded=True)
     digests = "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     return encoded.selectExpr("doc_id", f"length(ids) DIV {ID_BYTES} AS n_tokens", *digests)
 
@@ -33,13 +34,13 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, and whether it is normal enough for its language and source to be kept."""
     statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    verdicts = judge_quality(read_table(spark, sf_dir, "documents"))
+    verdicts = judge_quality(_documents(spark, sf_dir))
     return verdicts.select("doc_id", *statistics, "base_failed", "kept", "distance")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = _documents(spark, sf_dir)
     pieces = cut_documents(docs, tokenizer_file(TOKENIZER_FILE))
     described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(described, group_count(docs))
@@ -48,35 +49,40 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines and passages that an earlier one has, and the spans that were removed."""
     removed_chars = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"
-    return find_repeats(read_table(spark, sf_dir, "documents")).selectExpr(
+    return find_repeats(_documents(spark, sf_dir)).selectExpr(
         "doc_id", "size(removed) > 0 AS has_repeats", removed_chars, "removed", "text"
     )
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id is kept."""
-    return find_exact_copies(read_table(spark, sf_dir, "documents")).drop("identity")
+    return find_exact_copies(_documents(spark, sf_dir)).drop("identity")
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component under links of at least 75% Jaccard similarity in five-word shingles."""
-    return find_near_copies(read_table(spark, sf_dir, "documents"))
+    return find_near_copies(_documents(spark, sf_dir))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality by attention over its passages, learned with a fifth of the labels held out."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(0, 5)
+    docs, held_out = _documents(spark, sf_dir), in_fold(0, 5)
     labels = read_table(spark, sf_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
     return _predictions(QualityClassifier.fit(docs, labels).score(docs), held_out)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's calibrated toxicity by boosted trees, learned with a quarter of the labels held out."""
-    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 4)
+    docs, held_out = _documents(spark, sf_dir), in_fold(2, 4)
     labels = read_table(spark, sf_dir, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
     return _predictions(ToxicityModel.fit(docs, labels).score(docs), held_out)
 
 
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    share_package(spark)
+    return read_table(spark, sf_dir, "documents")
+
+
 def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

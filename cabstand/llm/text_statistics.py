@@ -51,10 +51,11 @@ def _count_characters(text: Column, character_class: str) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Windows whose hashes all differ are all different, which spares most texts the sorting of their windows."""
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
+        # Inside a lambda, a slice would first copy all the words.
+        return F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
