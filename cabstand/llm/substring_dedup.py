@@ -105,13 +105,15 @@ def _repeated_runs(texts: DataFrame, rules: RepeatRules, work: Workspace) -> Dat
     columns = f"{_DOC}, rank double, first int, end int, whole boolean, digest long, check int"
     units = work.store(texts.mapInArrow(divide, columns))
     recurring = work.store(units.groupBy("digest").count().where("count > 1").select("digest"))
-    units = work.store(units.join(broadcast_if_few(recurring), "digest", "left_semi"))
+    units = work.store(units.join(recurring.hint("merge"), "digest", "left_semi"))
     keepers = units.groupBy("digest", "check").agg(F.min(F.struct("rank", "doc", "first", "end")).alias("keeper"))
     later = units.join(work.store(keepers), ["digest", "check"]).where("doc != keeper.doc OR first != keeper.first")
+    # Once the digest is gone, nothing needs its rows together, so adaptive execution may split a hot one.
+    later = later.drop("digest", "check", "rank").distinct()
 
     in_text = Window.partitionBy("doc", "whole").orderBy("first")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    opened = later.distinct().withColumn("opens", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
+    opened = later.withColumn("opens", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
     runs = opened.withColumn("run", F.sum("opens").over(in_text)).groupBy("doc", "whole", "run")
     runs = runs.agg(
         F.min("first").alias("first"),
