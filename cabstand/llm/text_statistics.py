@@ -22,13 +22,13 @@ def text_statistics(text: Column) -> Column:
     - `n_repeat_words`, the words in windows of eight words that occur twice or more, the first time included.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": _count_characters(text, f"[{_SYMBOLS}]"),
-            "n_capitals": _count_characters(text, r"\p{Lu}"),
-            "n_marks": _count_characters(text, r"[^\p{L}\s\p{M}]"),
+            "n_symbols": _count_characters(unusual, f"[{_SYMBOLS}]"),
+            "n_capitals": _count_characters(unusual, r"\p{Lu}"),
+            "n_marks": _count_characters(unusual, r"[^\p{L}\s\p{M}]"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _repeated_words(words)).otherwise(0),
@@ -37,7 +37,10 @@ def text_statistics(text: Column) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return _once(all_words, lambda words: _once(worded_lines, lambda lines: counts(words, lines)))
+    # Most of a text is small letters and spaces, which the counts of characters need not go through again.
+    others = F.regexp_replace(text, "[a-z ]+", "")
+    parts = F.struct(all_words.alias("words"), worded_lines.alias("lines"), others.alias("unusual"))
+    return _once(parts, lambda held: counts(held["words"], held["lines"], held["unusual"]))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,7 +70,18 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    distinct_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
+    distinct_hashes = F.size(F.array_distinct(_window_hashes(words, WINDOW_WORDS)))
     windows = F.transform(starts, lambda start: F.struct(window(start).alias("text"), start.alias("start")))
     exact = _once(_once(F.sort_array(windows), repeated_starts), covered)
-    return F.when(distinct_hashes == F.size(words) - (WINDOW_WORDS - 1), 0).otherwise(exact)
+    return F.when(distinct_hashes == F.size(words), 0).otherwise(exact)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """For each word, a hash of up to `width` words from there on, made from two of half that power of two."""
+    halves = words if width == 2 else _window_hashes(words, width // 2)
+
+    def paired(firsts: Column) -> Column:
+        seconds = F.slice(firsts, width // 2 + 1, F.size(firsts))
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return _once(halves, paired)
