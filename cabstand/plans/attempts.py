@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import groupby
+from itertools import count, groupby
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ RUN_LOG_COLUMNS = (
     "attempt_id bigint, data_interval_start timestamp_ntz, run_type string, try_number int, "
     "started_at timestamp_ntz, ended_at timestamp_ntz, run_state string"
 )
+_STORED_COLUMNS = f"{RUN_LOG_COLUMNS}, error string"
 
 # Sound files are loaded this many at a time, which is the most work that a stop can undo.
 MONTHS_PER_STEP = 12
@@ -39,7 +40,7 @@ class Retries:
 
 def run_log(warehouse: Warehouse) -> StoredTable:
     """The attempts to load monthly files. An attempt is about the month in which its interval starts."""
-    return warehouse.table_for("load_runs", f"{RUN_LOG_COLUMNS}, error string")
+    return warehouse.table_for("load_runs", _STORED_COLUMNS)
 
 
 def month_history(warehouse: Warehouse) -> dict[int, Row]:
@@ -51,26 +52,35 @@ def month_history(warehouse: Warehouse) -> dict[int, Row]:
     return {row.month: row for row in months.agg(F.count("*").alias("attempts"), latest).collect()}
 
 
-def record_attempt(
-    warehouse: Warehouse,
-    months: Collection[int],
-    started: datetime,
-    run_type: str = "manual",
-    try_number: int = 1,
-    error: Exception | None = None,
-) -> None:
-    """Log an attempt at each of `months` that has just ended, in success unless there is an `error`."""
-    attempts, last_id, last_start = run_log(warehouse), None, None
-    attempts.recover()
-    if attempts.partitions():
-        last_id, last_start = attempts.read().agg(F.max("attempt_id"), F.max("started_at")).first()
-    # The new attempts must sort last even if another machine's clock runs ahead of this one's.
-    started = max(started, last_start or started)
-    outcome = ("failed", f"{type(error).__name__}: {error}".partition("\n")[0]) if error else ("success", None)
-    details = run_type, try_number, started, max(started, datetime.now()), *outcome
-    numbered = enumerate(months, start=(last_id or 0) + 1)
-    rows = [(attempt_id, datetime(month // 100, month % 100, 1), *details) for attempt_id, month in numbered]
-    attempts.append(small_frame(warehouse.spark, rows, f"{RUN_LOG_COLUMNS}, error string").coalesce(1))
+class AttemptRecorder:
+    """Numbers attempts as they end, and appends them to the run log on `flush`."""
+
+    def __init__(self, warehouse: Warehouse, run_type: str):
+        self._log, self._run_type, self._unwritten = run_log(warehouse), run_type, []
+        self._log.recover()
+        latest = self._log.read().selectExpr("max(attempt_id)", "max(started_at)")
+        last_id, last_start = latest.first() if self._log.partitions() else (None, None)
+        self._ids, self._last_start = count((last_id or 0) + 1), last_start or datetime.min
+
+    def add(self, months: Iterable[int], started: datetime, tries: int = 1, error: Exception | None = None) -> None:
+        """Note an attempt at each of `months` that has just ended, in success unless there is an `error`."""
+        # The new attempts must sort last even if another machine's clock runs ahead of this one's.
+        started = self._last_start = max(started, self._last_start)
+        outcome = ("failed", f"{type(error).__name__}: {error}".partition("\n")[0]) if error else ("success", None)
+        details = self._run_type, tries, started, max(started, datetime.now()), *outcome
+        self._unwritten += [(next(self._ids), datetime(month // 100, month % 100, 1), *details) for month in months]
+
+    def flush(self) -> None:
+        if rows := self._unwritten:
+            self._unwritten = []
+            self._log.append(small_frame(self._log.spark, rows, _STORED_COLUMNS).coalesce(1))
+
+
+def record_success(warehouse: Warehouse, months: Iterable[int], started: datetime) -> None:
+    """Log a load of `months` that has just succeeded."""
+    recorder = AttemptRecorder(warehouse, "manual")
+    recorder.add(months, started)
+    recorder.flush()
 
 
 def load_each(
@@ -84,7 +94,7 @@ def load_each(
     """Call `load` on the files of `months` in their order, log every attempt, and return the failed months' errors.
 
     Neighbouring months whose files look sound are loaded together. If that fails it has changed nothing, and they
-    are tried one by one like the others.
+    are tried one by one like the others. A success is logged at once, and a failure before the next wait or success.
     """
 
     def load_together(step: Sequence[int]) -> bool:
@@ -94,7 +104,8 @@ def load_each(
         except Exception:
             log.warning("The months %s could not be loaded together, so each is tried alone.", step)
             return False
-        record_attempt(warehouse, step, started, run_type)
+        recorder.add(step, started)
+        recorder.flush()
         return True
 
     def load_alone(month: int, try_number: int = 1) -> Exception | None:
@@ -105,17 +116,22 @@ def load_each(
             load(own)
         except Exception as raised:
             error = raised
-        record_attempt(warehouse, [month], started, run_type, try_number, error)
+        recorder.add([month], started, try_number, error)
+        if error is None or retries.pause:
+            recorder.flush()
         if error is None or try_number > retries.times:
             return error
         time.sleep(retries.pause)
         return load_alone(month, try_number + 1)
 
-    files = current_files(warehouse.spark, source, months)
+    files, recorder = current_files(warehouse.spark, source, months), AttemptRecorder(warehouse, run_type)
     sound, failed = readable_months(warehouse.spark, files), {}
-    for looks_sound, neighbours in groupby(months, sound.__contains__):
-        run = list(neighbours)
-        for step in (run[at : at + MONTHS_PER_STEP] for at in range(0, len(run), MONTHS_PER_STEP)):
-            if not (looks_sound and len(step) > 1 and load_together(step)):
-                failed |= {month: error for month in step if (error := load_alone(month))}
+    try:
+        for looks_sound, neighbours in groupby(months, sound.__contains__):
+            run = list(neighbours)
+            for step in (run[at : at + MONTHS_PER_STEP] for at in range(0, len(run), MONTHS_PER_STEP)):
+                if not (looks_sound and len(step) > 1 and load_together(step)):
+                    failed |= {month: error for month in step if (error := load_alone(month))}
+    finally:
+        recorder.flush()
     return failed

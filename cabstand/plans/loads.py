@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.filters import from_files
 from cabstand.functions.times import month_of, month_range
 from cabstand.operators.spreading import POSITION
-from cabstand.plans.attempts import Retries, load_each, record_attempt
+from cabstand.plans.attempts import Retries, load_each, record_success
 from cabstand.session import small_frame
 from cabstand.sources.monthly_files import (
     MonthlyFile,
@@ -116,7 +116,7 @@ def reload_files(warehouse: Warehouse, files: Sequence[MonthlyFile]) -> LoadRepo
     """As `replace_files`, and log the months as loaded."""
     started, report = datetime.now(), replace_files(warehouse, files)
     if report.rows:
-        record_attempt(warehouse, report.rows, started)
+        record_success(warehouse, report.rows, started)
     return report
 
 
@@ -188,7 +188,7 @@ def backfill(warehouse: Warehouse, source: Source, first: int, last: int) -> Loa
         strays = stage_except(change, trips, is_stray())
         require_rows(rows, change.staged().unionByName(strays))
         warehouse.set_aside(STRAY_TABLE, strays, months)
-    record_attempt(warehouse, months, started)
+    record_success(warehouse, months, started)
     log.info("Backfilled these files and rows into %s: %s", warehouse.trips.name, rows)
     return LoadReport(rows, _without_file(wanted, months))
 

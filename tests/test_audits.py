@@ -45,6 +45,7 @@ def test_only_exact_copies_are_removed_and_the_output_has_none(warehouse):
     trips = trip_frame(warehouse.spark, [odd] * 3 + [odd | {"source_month": 202102}] * 2 + distinct)
     assert sorted(tuples(deduplicate(warehouse, trips))) == [(202101, 7, 5, 0, 2), (202102, 2, 0, 2, 0)]
     assert [row.copies for row in first_deliveries(warehouse.read("deduplicated_trips")).collect()] == [1] * 5
+    assert executed_plan(first_deliveries(trips)).count("Exchange hashpartitioning") == 1
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from cabstand.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporarily_materialized
+from cabstand.scratch import CHECKPOINT_SETTING, Workspace, materialize, shared_folder, temporarily_materialized
+from cabstand.sources.storage import StoragePath
 from tests.support import local_path
 
 
@@ -28,3 +29,13 @@ def test_only_a_single_machine_may_leave_the_folder_unset():
     assert Path(shared_folder(session_without_a_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_without_a_folder("yarn"))
+
+
+def test_a_loop_keeps_only_its_latest_step_and_a_workspace_leaves_nothing(spark):
+    with Workspace(spark) as work:
+        fixed, step = work.store(spark.range(1)), work.advance("step", spark.range(1))
+        files = [fixed.inputFiles()[0], step.inputFiles()[0]]
+        step = work.advance("step", step.union(fixed))
+        files.append(step.inputFiles()[0])
+        assert step.count() == 2 and [StoragePath(spark, file).exists() for file in files] == [True, False, True]
+    assert not any(StoragePath(spark, file).exists() for file in files)
