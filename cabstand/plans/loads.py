@@ -23,7 +23,7 @@ from cabstand.functions.filters import from_files
 from cabstand.functions.times import month_of, month_range
 from cabstand.operators.spreading import POSITION
 from cabstand.plans.attempts import Retries, load_each, record_success
-from cabstand.session import small_frame
+from cabstand.session import run_together, small_frame
 from cabstand.sources.monthly_files import (
     MonthlyFile,
     Source,
@@ -35,7 +35,7 @@ from cabstand.sources.monthly_files import (
 )
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.inspection import monthly_row_counts, rows_and_revenue
-from cabstand.warehouse.staging import is_stray, stage_except, stage_trips, with_pickup_month
+from cabstand.warehouse.staging import is_stray, stage_aside, stage_except, stage_trips, with_pickup_month
 from cabstand.warehouse.upkeep import pickup_partitions
 
 log = logging.getLogger(__name__)
@@ -182,12 +182,19 @@ def backfill(warehouse: Warehouse, source: Source, first: int, last: int) -> Loa
     """
     started, wanted = datetime.now(), month_range(first, last)
     trips, months = _read(warehouse, current_files(warehouse.spark, source, wanted))
-    rows = monthly_row_counts(trips, "source_month", months)
     with warehouse.trips.change() as change:
         change.drop_files(months)
-        strays = stage_except(change, trips, is_stray())
-        require_rows(rows, change.staged().unionByName(strays))
-        warehouse.set_aside(STRAY_TABLE, strays, months)
+        rows, strays = run_together(
+            warehouse.spark,
+            lambda: monthly_row_counts(trips, "source_month", months),
+            lambda: stage_except(change, trips, is_stray()),
+        )
+        with warehouse.side_table(STRAY_TABLE, strays).change() as aside:
+            run_together(
+                warehouse.spark,
+                lambda: require_rows(rows, change.staged().unionByName(strays)),
+                lambda: stage_aside(aside, strays, months),
+            )
     record_success(warehouse, months, started)
     log.info("Backfilled these files and rows into %s: %s", warehouse.trips.name, rows)
     return LoadReport(rows, _without_file(wanted, months))

@@ -8,7 +8,6 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.functions.times import Period
 from cabstand.operators.spreading import POSITION, with_position
@@ -16,7 +15,7 @@ from cabstand.schema import DISTRICT_FEE, PICKUP, SOURCE_MONTH, TRIP_FIELDS, ZON
 from cabstand.scratch import scratch_path
 from cabstand.session import run_concurrently
 from cabstand.sources.storage import StoragePath
-from cabstand.warehouse.staging import stage_trips, with_pickup_month
+from cabstand.warehouse.staging import stage_aside, stage_trips, with_pickup_month
 from cabstand.warehouse.table import StoredTable
 
 DEFAULT_DATABASE = "taxi"
@@ -54,16 +53,15 @@ class Warehouse:
         table.create(columns if isinstance(columns, str) else _columns_of(columns))
         return table
 
-    def set_aside(self, name: str, rows: DataFrame, months: Collection[int]) -> DataFrame:
-        """Store the rows that the files of `months` kept out of the trip table, in place of those they left before.
+    def side_table(self, name: str, rows: DataFrame) -> StoredTable:
+        """A table for rows that were kept out of the trip table. They are few, so it is divided by year, not month."""
+        return self.table_for(name, f"{_columns_of(rows)}, source_year int", ["source_year"], ["source_month"])
 
-        Such rows are few, so their table is divided by year, not by month. Returns that table's rows.
-        """
-        rows = rows.withColumn("source_year", F.expr("CAST(source_month div 100 AS INT)"))
-        table = self.table_for(name, rows, partition_by=["source_year"], sort_by=["source_month"])
+    def set_aside(self, name: str, rows: DataFrame, months: Collection[int]) -> DataFrame:
+        """Store rows in a `side_table`, as by `stage_aside`, and return that table's rows."""
+        table = self.side_table(name, rows)
         with table.change() as change:
-            change.drop_files(months)
-            change.add(rows.hint("rebalance", "source_month"))
+            stage_aside(change, rows, months)
         return table.read()
 
     def read(self, name: str) -> DataFrame:

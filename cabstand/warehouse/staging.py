@@ -7,6 +7,8 @@ skips files, and only a zone that lies on the edge between two files is salted.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,9 @@ def stage_except(change: Change, trips: DataFrame, parked: Column) -> DataFrame:
     """Stage the trips that are not `parked`, and return the others. They can be read until the change ends."""
     stage_trips(change, trips.withColumn("pickup_month", F.when(parked, _PARKED).otherwise(F.col("pickup_month"))))
     return with_pickup_month(change.withdraw(_PARKED))
+
+
+def stage_aside(change: Change, rows: DataFrame, months: Collection[int]) -> None:
+    """Stage the rows that the files of `months` leave in a side table, in place of those that they left before."""
+    change.drop_files(months)
+    change.add(rows.withColumn("source_year", F.expr("source_month div 100")).hint("rebalance", "source_month"))
