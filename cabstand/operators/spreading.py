@@ -123,9 +123,11 @@ def _deal(
             before += size
 
     spark, key_columns = rows.sparkSession, "".join(f"{name} int, " for name in keys)
-    by_key = small_lookup(spark, whole, f"{key_columns}slot bigint")
-    by_band = small_lookup(spark, divided, f"{key_columns}band int, first_slot bigint, slots bigint")
+    placed, slot = rows.join(small_lookup(spark, whole, f"{key_columns}slot bigint"), list(keys), "left"), "slot"
+    if divided:
+        by_band = small_lookup(spark, divided, f"{key_columns}band int, first_slot bigint, slots bigint")
+        placed = placed.join(by_band, [*keys, "band"], "left")
+        slot = f"coalesce(slot, first_slot + pmod({POSITION}, slots))"
     tasks = max((own[-1] for own in slots.values()), default=0) // slots_per_task + 1
-    task = F.expr(f"CAST(coalesce(slot, first_slot + pmod({POSITION}, slots)) div {slots_per_task} AS INT)")
-    placed = rows.join(by_key, list(keys), "left").join(by_band, [*keys, "band"], "left")
-    return placed.repartitionById(tasks, task).select(*rows.drop(POSITION, "band").columns)
+    dealt = placed.repartitionById(tasks, F.expr(f"CAST({slot} div {slots_per_task} AS INT)"))
+    return dealt.selectExpr(*(f"`{name}`" for name in rows.columns if name not in (POSITION, "band")))

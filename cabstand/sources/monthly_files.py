@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -107,24 +107,22 @@ def _with_origin(rows: DataFrame, prefix: str = _PREFIX) -> DataFrame:
     )
 
 
-def _stated_columns(spark: SparkSession, file: MonthlyFile) -> str:
-    try:
-        return StoragePath(spark, file.path).any_data_file().parquet_columns()
-    except (Py4JJavaError, PySparkException, FileNotFoundError) as error:
-        raise UnreadableFileError(f"{file.path} cannot be read as Parquet.") from error
+def _stated_columns(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[str | Exception]:
+    """For each file, the columns that its footer states, or why they cannot be read."""
+    first = StoragePath(spark, files[0].path) if files else None
 
+    def read_footer(file: MonthlyFile) -> str | Exception:
+        try:
+            return first.sibling_at(file.path).any_data_file().parquet_columns()
+        except (Py4JJavaError, PySparkException, FileNotFoundError) as error:
+            return error
 
-def readable_months(spark: SparkSession, files: Sequence[MonthlyFile]) -> set[int]:
-    """The months whose files have a sound footer."""
+    return run_concurrently(spark, read_footer, files)
 
-    def month_if_readable(file: MonthlyFile) -> int | None:
-        try:
-            _stated_columns(spark, file)
-        except UnreadableFileError:
-            return None
-        return file.month
 
-    return set(run_concurrently(spark, month_if_readable, files)) - {None}
+def readable_months(spark: SparkSession, files: Sequence[MonthlyFile]) -> set[int]:
+    """The months whose files have a sound footer."""
+    return {file.month for file, columns in zip(files, _stated_columns(spark, files)) if isinstance(columns, str)}
 
 
 def read_layouts(spark: SparkSession, files: Sequence[MonthlyFile], prefix: str = _PREFIX) -> list[Layout]:
@@ -140,7 +138,9 @@ def read_layouts(spark: SparkSession, files: Sequence[MonthlyFile], prefix: str
         return Layout(rows.schema, group, _with_origin(with_position(rows), prefix))
 
     groups = defaultdict(list)
-    for file, columns in zip(files, run_concurrently(spark, partial(_stated_columns, spark), files), strict=True):
+    for file, columns in zip(files, _stated_columns(spark, files), strict=True):
+        if isinstance(columns, Exception):
+            raise UnreadableFileError(f"{file.path} cannot be read as Parquet.") from columns
         groups[columns].append(file)
     return run_concurrently(spark, read, groups.values())
 

@@ -31,6 +31,12 @@ class StoragePath:
         other._path = path
         return other
 
+    def sibling_at(self, uri: str) -> StoragePath:
+        """Another path under the same settings, which are slow to copy from the session."""
+        other = self._at(getattr(self._jvm, "org.apache.hadoop.fs.Path")(uri))
+        other._fs = other._path.getFileSystem(self._settings)
+        return other
+
     def __truediv__(self, name: str) -> StoragePath:
         return self._at(self._path.suffix(f"/{name}"))
 
