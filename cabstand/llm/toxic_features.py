@@ -65,7 +65,7 @@ class Terms(Words):
 def dense_features(texts: pa.Array, lexicons: Sequence[Lexicon], versions: np.ndarray) -> np.ndarray:
     """A row for each text, which is weighed by the lexicons' column `versions[row]`.
 
-    For all terms and for whole words alone: the greatest weight, the count and density of each tier, and the weight
+    For the longest terms alone and for all: the greatest weight, the count and density of each tier, and the weight
     near a second-person pronoun. Then the rates of such pronouns, of words in capitals, with exclamation or question
     marks, with other signs and in disguise, and the text's length.
     """
@@ -79,7 +79,8 @@ def dense_features(texts: pa.Array, lexicons: Sequence[Lexicon], versions: np.nd
 
     whole, *beginnings = (_weigh(terms, *listed, versions) for listed in zip(TERM_LENGTHS, lexicons, strict=True))
     features = []
-    for weights in np.maximum.reduce([whole, *beginnings]), whole:
+    # Of features that fit equally well a tree takes the first, so the terms least likely to match by chance lead.
+    for weights in np.maximum(whole, beginnings[-1]), np.maximum.reduce([whole, *beginnings]):
         hits, greatest = np.flatnonzero(weights >= TIERS[0]), np.zeros(len(size))
         np.maximum.at(greatest, terms.owners[hits], weights[hits])
         counts = [terms.per_text(hits[weights[hits] >= tier]) for tier in TIERS]

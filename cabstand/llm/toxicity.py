@@ -59,7 +59,7 @@ class ToxicityModel:
             lexicon = _learn_lexicon(texts, (toxic + 1) / (total + 2), max_terms)
             described = work.store(_describe(texts, lexicon))
 
-            growing = described.where("fold > 0").repartition(total // _ROWS_PER_TASK + 2)
+            growing = _in_fixed_order(described.where("fold > 0"), total // _ROWS_PER_TASK + 2)
             booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, minInstancesPerNode=3)
             grown = None if growing.isEmpty() else booster.setSeed(0).fit(growing)
             return cls(lexicon, grown, _calibrate(_with_raw_score(described.where("fold = 0"), grown)))
@@ -134,6 +134,12 @@ def _part(lexicon: pa.Table, kind: int) -> Lexicon:
     return Lexicon(rows["term"].combine_chunks().cast(pa.large_string()), weights)
 
 
+def _in_fixed_order(described: DataFrame, tasks: int) -> DataFrame:
+    """Rounding decides between splits of equal gain, so the order of the rows must not depend on how they were read."""
+    place = F.xxhash64("label", "features")
+    return described.repartitionById(tasks, F.pmod(place, F.lit(tasks)).cast("int")).sortWithinPartitions(place)
+
+
 def _with_raw_score(described: DataFrame, trees: GBTClassificationModel | None) -> DataFrame:
     if trees is None:
         return described.withColumn("raw", F.lit(0.0))
