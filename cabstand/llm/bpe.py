@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.corpus import document_id, whole_text
+from cabstand.llm.pieces import split_pieces
 from cabstand.llm.prefix_bpe import Vocabulary
-from cabstand.llm.token_ids import ID_BYTES, ID_TYPE, SPLIT_PATTERN, WordCache, broadcast_vocabulary
+from cabstand.llm.token_ids import ID_BYTES, ID_TYPE, WordCache, broadcast_vocabulary
 from cabstand.llm.words import offsets_of, text_slices
 
-_find_pieces = regex.compile(SPLIT_PATTERN).findall
-
 # A space before a visible character always begins a new piece, so an edit changes no token beyond one.
 _find_next_break = regex.compile(r" (?=\S)").search
 _find_last_break = regex.compile(r"(?r) (?=\S)").search
@@ -94,7 +93,7 @@ class Codec:
         self.encode_all = WordCache(self._encode, vocabulary.lengths).encode_all
 
     def _encode(self, texts: list[str]) -> np.ndarray:
-        return self._vocabulary.encode_pieces(list(map(str.encode, chain.from_iterable(map(_find_pieces, texts)))))
+        return self._vocabulary.encode_pieces(list(map(str.encode, chain.from_iterable(map(split_pieces, texts)))))
 
     def decode_all(self, encodings: list[bytes]) -> pa.Array:
         tokens = self._tokens.take(np.frombuffer(b"".join(encodings), ID_TYPE))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm import bpe, queries
 from cabstand.llm.prefix_bpe import PrefixTable, Vocabulary
-from cabstand.llm.token_ids import WordCache, ids_as_array, pack_ids, tokenizer_file
+from cabstand.llm.token_ids import SPLIT_PATTERN, WordCache, ids_as_array, pack_ids, tokenizer_file
 from cabstand.session import small_frame
 from cabstand.sources.tables import read_table
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -23,7 +23,7 @@ FRAGMENTS = [*"ab  \n\t'.1é漢😀\x00\x1c\x85\xa0\u2003", "'s", "'ll", "the",
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
-def library_encoding(name=queries.RANK_FILE, pattern=bpe.SPLIT_PATTERN):
+def library_encoding(name=queries.RANK_FILE, pattern=SPLIT_PATTERN):
     lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
@@ -54,6 +54,13 @@ def test_random_strings_of_tokens_are_encoded_as_by_tiktoken(pair):
     assert encoded_by(codec, texts) == [pack_ids(library.encode_ordinary(text)) for text in texts]
 
 
+def test_characters_of_any_unicode_version_are_split_as_by_tiktoken(pair):
+    codec, library = pair
+    points = [*range(0x80, 0x3000), *range(0x3000, 0xD800, 13), *range(0xE000, 0x40000, 37)]
+    texts = [f"a{chr(point)}'s 1{chr(point)}." for point in points]
+    assert encoded_by(codec, texts) == [pack_ids(library.encode_ordinary(text)) for text in texts]
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(TEXTS, st.integers(0, 60), st.integers(0, 9), TEXTS)
 def test_an_edit_gives_the_encoding_of_the_edited_text(pair, text, start, length, replacement):
