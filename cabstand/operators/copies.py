@@ -15,5 +15,19 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 def expand_copies(counted: DataFrame) -> DataFrame:
     """Each row `copies` times, with `copy` counting from 0. They are made in runs, so no long array is built."""
-    runs = counted.withColumn("copy", F.expr(f"explode(sequence(0L, copies - 1, {_RUN}L))"))
+    return _expand_runs(_runs(counted))
+
+
+def spread_copies(stored: DataFrame) -> DataFrame:
+    """As `expand_copies`, but the runs of a much copied row are dealt over the tasks. No other row is shuffled."""
+    few, many = stored.where(F.col("copies") <= _RUN), stored.where(F.col("copies") > _RUN)
+    dealt = _runs(many).repartition(stored.sparkSession.sparkContext.defaultParallelism, "copies", "copy")
+    return _expand_runs(_runs(few).unionByName(dealt))
+
+
+def _runs(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("copy", F.expr(f"explode(sequence(0L, copies - 1, {_RUN}L))"))
+
+
+def _expand_runs(runs: DataFrame) -> DataFrame:
     return runs.withColumn("copy", F.expr(f"explode(sequence(copy, least(copy + {_RUN}, copies) - 1))")).drop("copies")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.operators.copies import count_copies, expand_copies
+from cabstand.operators.copies import count_copies, expand_copies, spread_copies
 from cabstand.operators.joins import broadcast_if_small, one_row_per_zone, with_zone
 from cabstand.operators.quantiles import exact_quantiles
 from cabstand.operators.sampling import stratified_sample
@@ -132,3 +132,11 @@ def test_positions_tell_equal_rows_apart_however_their_file_is_split(spark, tmp_
 def test_zone_lookups_neither_lose_nor_double_rows(spark):
     zones = one_row_per_zone(small_frame(spark, [(1, "A"), (1, "A"), (2, None)], "locationid bigint, borough string"))
     assert sorted(tuples(with_zone(spark.range(3), zones, "id", name="borough"))) == [(0, ""), (1, "A"), (2, "")]
+
+
+def test_the_copies_of_a_hot_row_are_made_by_several_tasks(spark):
+    counted = small_frame(spark, [("hot", 200_001), ("twice", 2), (None, 1)], "name string, copies bigint")
+    made = spread_copies(counted).withColumn("task", F.spark_partition_id()).groupBy("name")
+    figures = F.count("*"), F.count_distinct("copy"), F.max("copy"), F.count_distinct("task") > 1
+    expected = {("hot", 200_001, 200_001, 200_000, True), ("twice", 2, 2, 1, False), (None, 1, 1, 0, False)}
+    assert set(tuples(made.agg(*figures))) == expected
