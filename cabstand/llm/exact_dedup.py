@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.corpus import broadcast_if_few, document_key, surviving_documents
+from cabstand.operators.copies import spread_copies
 from cabstand.scratch import Workspace, materialize
 
 BLOCK_BYTES = 2048
@@ -48,11 +49,11 @@ def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
         identities = materialize(_identities(_blocks(docs, block_bytes), work))
     groups = identities.groupBy("identity").agg(F.max("doc.id").alias("keep_id"), F.sum("rows").alias("group_size"))
     members = identities.join(broadcast_if_few(materialize(groups.where("group_size > 1"))), "identity", "left")
-    return members.selectExpr("*", "explode(sequence(1, rows)) AS repeat").selectExpr(
+    return spread_copies(members.withColumnRenamed("rows", "copies")).selectExpr(
         "doc",
         "coalesce(keep_id, doc.id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
-        "repeat = 1 AND doc.id <=> coalesce(keep_id, doc.id) AS kept",
+        "copy = 0 AND doc.id <=> coalesce(keep_id, doc.id) AS kept",
         "sha256",
         "identity",
     )
@@ -99,10 +100,12 @@ def _name_by_sorting(items: DataFrame, level: int, work: Workspace) -> DataFrame
     The ranges of the sort also cut through a run of equal values, so a hot value is shared by many tasks. Each task
     names its own runs and reports the values at the two ends of its range; those that several tasks reported then
     take the smallest of their names. That is about two rows per task whatever the data, so they are broadcast.
+    Rows repeated whole differ only in the partition that they come from, so that divides a run as well.
     """
     # Choosing the tasks' ranges samples the sort key, which had better be a number than a block of text.
-    routed = items.withColumn("route", F.xxhash64("value"))
-    ordered = routed.repartitionByRange("route", F.xxhash64("doc", "position")).sortWithinPartitions("route", "value")
+    salt = F.xxhash64("doc", "position", F.spark_partition_id())
+    routed = items.withColumns({"route": F.xxhash64("value"), "salt": salt})
+    ordered = routed.repartitionByRange("route", "salt").drop("salt").sortWithinPartitions("route", "value")
     first_name = F.expr(f"shiftleft({level << _TASK_BITS}L + spark_partition_id(), {_RANK_BITS})")
     numbered = ordered.withColumn("name", first_name)
     named = work.store(numbered.mapInArrow(_name_runs, numbered.drop("route").schema.toNullable()))

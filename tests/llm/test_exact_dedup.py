@@ -48,5 +48,14 @@ def test_odd_rows_each_get_a_verdict_and_one_of_a_group_stays(spark):
     assert Counter(tuples(remaining.select("doc_id", "text"))) == Counter(expected)
 
 
+def test_a_row_repeated_whole_is_shared_by_tasks_and_kept_once(spark):
+    docs = spark.range(0, 90_000, 1, 12).selectExpr("least(id, 9) AS doc_id", "IF(id < 8, string(id), 'same') AS text")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        verdicts = find_exact_copies(docs, block_bytes=3).withColumn("task", F.spark_partition_id())
+        figures = F.count("*"), F.count_if("kept"), F.count_distinct("task") > 2
+        found = tuples(verdicts.where("group_size > 1").groupBy("keep_id", "group_size").agg(*figures))
+    assert found == [(9, 89_992, 89_992, 1, True)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
