@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.llm.corpus import document_id, whole_text
+from cabstand.llm.corpus import broadcast_if_few, document_id, whole_text
 from cabstand.llm.token_ids import ID_BYTES, broadcast_vocabulary, pack_ids
 from cabstand.llm.tokenizer_files import text_encoder
 from cabstand.llm.words import text_slices
+from cabstand.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 
@@ -30,13 +31,19 @@ _PIECES = pa.schema({name: pa.int64() for name in ("doc_id", "start", "length",
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, seed: int = 0) -> DataFrame:
     """The pieces of `cut_documents`, each with the place that `pack_pieces` gives it."""
-    return pack_pieces(cut_documents(docs, tokenizer_path, capacity), group_count(docs), capacity, seed)
+    pieces = cut_documents(docs, tokenizer_path, capacity)
+    return pack_pieces(pieces, group_count(docs), capacity, seed, crowded_ids(docs))
 
 
 def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:
     return max(1, ceil(docs.count() / documents_per_group))
 
 
+def crowded_ids(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> DataFrame:
+    """Each `doc_id`, null included, that more rows have than a group should hold. The result is stored."""
+    return materialize(docs.groupBy(document_id()).count().where(F.col("count") > documents_per_group).drop("count"))
+
+
 def cut_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, separator_id: int = 0
 ) -> DataFrame:
@@ -66,11 +73,16 @@ def cut_documents(
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, seed: int = 0) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, seed: int = 0, crowded: DataFrame | None = None
+) -> DataFrame:
     """Give each piece a `sequence_id` and its `offset` there, replacing any columns of those names.
 
     Pieces need `doc_id`, `start` and a `length` from 1 to `capacity`; other columns travel with them. Equal lengths
     go by id and start, so the result depends on `seed` but not on partitioning. Sequence ids are not consecutive.
+
+    The exception is the pieces of the `crowded` ids, from `crowded_ids`. Nothing in them tells them apart and they
+    would swell one group, so they are dealt by the partition that they come from as well.
     """
     pieces = pieces.drop("sequence_id", "offset")
 
@@ -87,13 +99,23 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS,
             placed = pa.RecordBatch.from_struct_array(batch["piece"])
             yield placed.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
 
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups))
-    dealt = pieces.select(group.alias("group"), F.struct("*").alias("piece")).repartition("group")
+    group = F.pmod(F.xxhash64(F.lit(seed), "piece.doc_id", "piece.start", "piece.length", "salt"), F.lit(groups))
+    dealt = _salted(pieces, crowded).select(group.alias("group"), "piece").repartition("group")
     order = "group", F.desc("piece.length"), "piece.doc_id", "piece.start", "piece"
     columns = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return dealt.sortWithinPartitions(*order).mapInArrow(place, columns)
 
 
+def _salted(pieces: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """Each row as a `piece`, with a `salt` if its id is crowded. A task that is run again gives the same salt."""
+    wrapped = pieces.select(F.struct("*").alias("piece"))
+    if crowded is None or crowded.isEmpty():
+        return wrapped.withColumn("salt", F.lit(None).cast("int"))
+    keyed = wrapped.selectExpr("piece", "struct(bigint(piece.doc_id) AS doc_id) AS id", "spark_partition_id() AS part")
+    marks = broadcast_if_few(crowded.selectExpr("struct(doc_id) AS id", "true AS crowded"))
+    return keyed.join(marks, "id", "left").selectExpr("piece", "IF(crowded, part, NULL) AS salt")
+
+
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, padding_id: int = 0) -> DataFrame:
     """One row per `sequence_id`: its `ids` padded to `capacity`, `n_tokens` before padding, and `piece_offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")

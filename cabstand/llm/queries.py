@@ -9,7 +9,7 @@ from cabstand.llm import bpe
 from cabstand.llm.exact_dedup import find_exact_copies
 from cabstand.llm.jaccard_join import find_near_copies
 from cabstand.llm.labels import in_fold
-from cabstand.llm.packing import cut_documents, group_count, pack_pieces
+from cabstand.llm.packing import crowded_ids, cut_documents, group_count, pack_pieces
 from cabstand.llm.quality_classifier import QualityClassifier
 from cabstand.llm.quality_rules import judge_quality
 from cabstand.llm.substring_dedup import find_repeats
@@ -43,7 +43,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir)
     pieces = cut_documents(docs, tokenizer_file(TOKENIZER_FILE))
     described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(described, group_count(docs))
+    return pack_pieces(described, group_count(docs), crowded=crowded_ids(docs))
 
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

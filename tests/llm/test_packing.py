@@ -56,6 +56,14 @@ def test_groups_depend_on_the_seed_but_not_on_partitioning(spark):
     assert placed != sorted(pack_pieces(pieces, 5, 64, seed=1).collect())
 
 
+@pytest.mark.parametrize("hot_id", ["-1", "NULL"])
+def test_a_row_repeated_whole_is_dealt_over_the_groups(spark, hot_id):
+    docs = spark.range(0, 8192, 1, 32).selectExpr(f"IF(id % 8 = 0, id, {hot_id}) AS doc_id", "'the same' AS text")
+    pieces = pack_documents(docs, tokenizer_file(queries.TOKENIZER_FILE), 30).collect()
+    assert len(pieces) == 8192 and max(sequence_lengths(pieces)) == 30
+    assert max(Counter(piece.sequence_id % 4 for piece in pieces).values()) < 8192 / 2
+
+
 def test_every_id_of_odd_rows_lies_in_one_piece_of_one_sequence(spark):
     rows = [(1, None), (2, ""), (None, "a \n b<|endoftext|>"), (3, "twice"), (3, "twice"), (4, prose(30_000, 1))]
     placed = pack_documents(with_clashing_columns(documents(spark, rows)), tokenizer_file(queries.TOKENIZER_FILE), 100)
