@@ -3,10 +3,15 @@
 Texts are divided into units, whose normalised words are hashed. Digests are grouped over the whole corpus, the
 earliest ranked occurrence of each stays, and the others are cut out, with their offsets in the original text kept.
 
-A unit is a line or a paragraph. That alone would miss a passage pasted into the middle of a line, so stretches of
-words are units too. They begin at places chosen by their content (winnowing; Schleimer, Wilkerson and Aiken, 2003),
-such that two copies of a long enough passage always have one in common. A repeated stretch is then widened, word by
-word, for as long as it agrees with the occurrence that stays.
+A unit is a line or a paragraph. That alone would miss a passage pasted into the middle of a line, so every window of
+`passage_words` words is also judged against its own earliest occurrence. Few windows need a digest for that:
+each chooses a stretch of its words by their content (winnowing; Schleimer, Wilkerson and Aiken, 2003), so equal windows
+choose equal stretches, and the neighbouring windows that choose the same one form a block, which is a unit too.
+
+1. If a stretch occurs only once, so do all windows of its block.
+2. If a block has occurred before, so have all its windows.
+3. That leaves the first occurrences of different blocks around equal stretches. Their windows are hashed one by one
+   and grouped over the whole corpus.
 """
 
 from __future__ import annotations
@@ -23,13 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cabstand.llm.corpus import broadcast_if_few, document_key, whole_text
-from cabstand.llm.words import Words, hash_strings, hash_windows, run_starts, slice_bounds, text_slices
+from cabstand.llm.words import Words, hash_strings, hash_windows, offsets_of, run_starts, slice_bounds, text_slices
 from cabstand.scratch import Workspace, materialize
 
 # How many line ends, at least, lie between two units.
 _LINE_ENDS = {"line": 1, "paragraph": 2}
 
 _DOC = "doc struct<id: long, version: long>"
+_UNIT = f"{_DOC}, rank double, first int, end int, whole boolean, digest long, check long"
+_KEEPER = "min(struct(rank, doc, first, end)) AS keeper"
+_IS_LATER = "doc != keeper.doc OR first != keeper.first"
+_SOURCE = "struct(keeper.rank AS rank, keeper.doc.id AS id)"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kept_in": pa.int64()})
 _OUTCOME = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 
@@ -80,12 +89,12 @@ def _with_outcome(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     key = document_key(rank)
     with Workspace(docs.sparkSession) as work:
         runs = _repeated_runs(docs.select(key, rank.alias("rank"), whole_text().alias("text")), rules, work)
-        run = F.struct("first", "end", "whole", "kept_in", "before", "after")
+        run = F.struct("first", "end", "whole", "kept_in")
         repeats = materialize(runs.groupBy("doc").agg(F.collect_list(run).alias("runs")))
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        parts = (_cut(texts[start:end], runs[start:end], rules) for start, end in slice_bounds(texts))
+        parts = (_cut(texts[start:end], runs[start:end]) for start, end in slice_bounds(texts))
         return pa.concat_arrays([pa.array(part, _OUTCOME) for part in parts])
 
     rows = docs.select(key, F.struct("*").alias("row")).join(repeats.hint("merge"), "doc", "left")
@@ -97,51 +106,55 @@ def _with_outcome(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _repeated_runs(texts: DataFrame, rules: RepeatRules, work: Workspace) -> DataFrame:
-    """Runs of repeated units, from word `first` up to word `end`, with the words around the occurrences that stay."""
+    """Runs of repeated units and windows, from word `first` up to word `end`, with the earliest id that has one."""
+    in_text = Window.partitionBy("doc", "whole").orderBy("first")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    later = _later_occurrences(texts, rules, work)
+    opened = later.withColumn("opens", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
+    runs = opened.withColumn("run", F.sum("opens").over(in_text)).groupBy("doc", "whole", "run")
+    return runs.agg(F.min("first").alias("first"), F.max("end").alias("end"), F.min("source")["id"].alias("kept_in"))
+
+
+def _later_occurrences(texts: DataFrame, rules: RepeatRules, work: Workspace) -> DataFrame:
+    """The units and windows that have occurred before, each with the rank and id of its earliest `source`."""
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_units(batch, rules) for batch in text_slices(batches))
 
-    columns = f"{_DOC}, rank double, first int, end int, whole boolean, digest long, check int"
-    units = work.store(texts.mapInArrow(divide, columns))
-    recurring = work.store(units.groupBy("digest").count().where("count > 1").select("digest"))
-    units = work.store(units.join(recurring.hint("merge"), "digest", "left_semi"))
-    keepers = units.groupBy("digest", "check").agg(F.min(F.struct("rank", "doc", "first", "end")).alias("keeper"))
-    later = units.join(work.store(keepers), ["digest", "check"]).where("doc != keeper.doc OR first != keeper.first")
+    units = work.store(texts.mapInArrow(divide, _UNIT))
+    units = work.store(_with_recurring_digest(units, work))
+    keepers = work.store(units.groupBy("digest", "check", "whole").agg(F.expr(_KEEPER)))
+    windows = work.store(_later_windows(keepers.where("NOT whole"), texts, rules, work))
+
+    # The first holder of a block may itself have some of its windows from an earlier text.
+    borrowed = windows.groupBy("digest", "check").agg(F.min("source").alias("source"))
+    keepers = work.store(keepers.select("digest", "check", "keeper").join(borrowed, ["digest", "check"], "left"))
+    later = units.join(keepers.hint("merge"), ["digest", "check"]).where(_IS_LATER)
+    later = later.withColumn("source", F.coalesce("source", F.expr(_SOURCE)))
     # Once the digest is gone, nothing needs its rows together, so adaptive execution may split a hot one.
-    later = later.drop("digest", "check", "rank").distinct()
+    columns = "doc", "whole", "first", "end", "source"
+    return later.select(*columns).union(windows.select(*columns)).distinct()
 
-    in_text = Window.partitionBy("doc", "whole").orderBy("first")
-    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    opened = later.withColumn("opens", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
-    runs = opened.withColumn("run", F.sum("opens").over(in_text)).groupBy("doc", "whole", "run")
-    runs = runs.agg(
-        F.min("first").alias("first"),
-        F.max("end").alias("end"),
-        F.expr("min_by(keeper.doc.id, struct(keeper.rank, keeper.doc.id)) AS kept_in"),
-        F.expr("min_by(struct(keeper.doc AS doc, keeper.first AS word, false AS forward), first) AS head"),
-        F.expr("max_by(struct(keeper.doc AS doc, keeper.end AS word, true AS forward), first) AS tail"),
-    )
-    return _with_surroundings(work.store(runs), texts, rules, work)
 
+def _with_recurring_digest(rows: DataFrame, work: Workspace) -> DataFrame:
+    recurring = work.store(rows.groupBy("digest").count().where("count > 1").select("digest"))
+    return rows.join(recurring.hint("merge"), "digest", "left_semi")
 
-def _with_surroundings(runs: DataFrame, texts: DataFrame, rules: RepeatRules, work: Workspace) -> DataFrame:
-    """Add hashes of the words `before` the kept occurrence of a run's first stretch, and `after` that of its last."""
 
-    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, found = Words(batch["text"]), []
-            for hashes, places in zip(np.split(_normal_hashes(words), words.firsts[1:]), batch["places"].to_pylist()):
-                outward = (_outward(hashes, place["word"], place["forward"]) for place in places)
-                found += [neighbours[: rules.passage_words].tobytes() for neighbours in outward]
-            yield pa.record_batch({"place": batch["places"].flatten(), "words": pa.array(found, pa.binary())})
+def _later_windows(blocks: DataFrame, texts: DataFrame, rules: RepeatRules, work: Workspace) -> DataFrame:
+    """The windows in the `keeper` of each block that a different block has earlier, with their `source`."""
 
-    asked = runs.where("NOT whole").selectExpr("explode(array(head, tail)) AS place")
-    asked = work.store(asked.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_set("place").alias("places")))
-    sources = texts.join(broadcast_if_few(asked.select("doc")), "doc", "left_semi").join(asked.hint("merge"), "doc")
-    columns = f"place struct<{_DOC}, word int, forward boolean>, words binary"
-    found = work.store(sources.select("text", "places").mapInArrow(look_around, columns)).hint("merge")
-    return runs.join(found.toDF("head", "before"), "head", "left").join(found.toDF("tail", "after"), "tail", "left")
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_windows(batch, rules) for batch in text_slices(batches))
+
+    block = F.struct("keeper.first", "keeper.end", "whole", "digest", "check")
+    asked = work.store(_with_recurring_digest(blocks, work)).groupBy(F.col("keeper.doc").alias("doc"))
+    asked = work.store(asked.agg(F.collect_list(block).alias("blocks")))
+    holders = texts.join(broadcast_if_few(asked.select("doc")), "doc", "left_semi").join(asked.hint("merge"), "doc")
+    windows = work.store(holders.mapInArrow(divide, f"{_UNIT}, content long"))
+    keepers = windows.groupBy("digest", "content").agg(F.expr(_KEEPER), F.count("*").alias("count"))
+    later = windows.join(work.store(keepers.where("count > 1")).hint("merge"), ["digest", "content"]).where(_IS_LATER)
+    return later.selectExpr("doc", "whole", "first", "end", "digest", "check", f"{_SOURCE} AS source")
 
 
 def _normal_hashes(words: Words) -> np.ndarray:
@@ -149,43 +162,49 @@ def _normal_hashes(words: Words) -> np.ndarray:
     return hash_strings(pc.replace_substring_regex(folded, r"\pP+", ""))[words.codes]
 
 
-def _outward(hashes: np.ndarray, word: int, forward: bool) -> np.ndarray:
-    """The words on one side of the border before word number `word`, nearest first."""
-    return hashes[word:] if forward else hashes[:word][::-1]
+def _hash_ranges(hashes: np.ndarray, first: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    view = memoryview(hashes)
+    digests = (xxhash.xxh3_64_intdigest(view[at:to], seed) for at, to in zip(first.tolist(), end.tolist()))
+    return np.fromiter(digests, np.uint64, len(first)).view(np.int64)
 
 
 def _units(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
-    """The `whole` lines or paragraphs and the stretches of a batch, each with 96 bits of digest."""
+    """The `whole` lines or paragraphs and the blocks of a batch.
+
+    `digest` and `check` are independent hashes of a unit's words, but a block's `digest` covers only its stretch.
+    """
     words = Words(batch["text"])
     hashes = _normal_hashes(words)
     line_ends = np.bincount(np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A)), minlength=len(words) + 1)
     first = np.flatnonzero((line_ends[:-1] >= _LINE_ENDS[rules.unit]) | (words.positions() == 0))
-    lengths = np.diff(first, append=len(words))
-    first, lengths = first[lengths >= rules.unit_words], lengths[lengths >= rules.unit_words]
+    end = first + np.diff(first, append=len(words))
+    first, end = first[end - first >= rules.unit_words], end[end - first >= rules.unit_words]
     whole_units = len(first)
+    digests = _hash_ranges(hashes, first, end, seed=1)
     if rules.passage_words:
-        stretches = _stretch_starts(words, hashes, rules)
-        first, lengths = np.append(first, stretches), np.append(lengths, np.full(len(stretches), rules.stretch_words))
+        block_first, block_end, stretches = _blocks(words, hashes, rules)
+        first, end = np.append(first, block_first), np.append(end, block_end)
+        digests = np.append(digests, _hash_ranges(hashes, stretches, stretches + rules.stretch_words, seed=2))
 
-    view = memoryview(hashes)
-    digests = b"".join(xxhash.xxh3_128_digest(view[at : at + n]) for at, n in zip(first.tolist(), lengths.tolist()))
-    halves, owners = np.frombuffer(digests, np.int64).reshape(-1, 2), words.owners[first]
-    first = first - words.firsts[owners]
+    owners = words.owners[first]
     return pa.record_batch(
         {
             "doc": batch["doc"].take(owners),
             "rank": batch["rank"].take(owners),
-            "first": first.astype(np.int32),
-            "end": (first + lengths).astype(np.int32),
+            "first": (first - words.firsts[owners]).astype(np.int32),
+            "end": (end - words.firsts[owners]).astype(np.int32),
             "whole": np.arange(len(first)) < whole_units,
-            "digest": halves[:, 0],
-            "check": halves[:, 1].astype(np.int32),
+            "digest": digests,
+            "check": _hash_ranges(hashes, first, end),
         }
     )
 
 
-def _stretch_starts(words: Words, hashes: np.ndarray, rules: RepeatRules) -> np.ndarray:
-    """Of the stretches inside each possible passage, the one whose first words have the least hash."""
+def _blocks(words: Words, hashes: np.ndarray, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each block begins and ends, and where its stretch begins.
+
+    Of the stretches inside it, a window chooses the one whose first words have the least hash.
+    """
     choices, place_bits = rules.passage_words - rules.stretch_words + 1, np.uint64(0xFFFFFFFF)
     openings = hash_windows(hashes, 3)
     least, covered = openings & ~place_bits | np.arange(len(words), dtype=np.uint64), 1
@@ -193,49 +212,55 @@ def _stretch_starts(words: Words, hashes: np.ndarray, rules: RepeatRules) -> np.
         step = min(covered, choices - covered)
         least[:-step] = np.minimum(least[:-step], least[step:])
         covered += step
-    chosen = (least[words.remaining() >= rules.passage_words] & place_bits).astype(np.int64)
-    chosen = chosen[run_starts(chosen)]
-
-    # One word said over and over is chosen at every place. Stretches that just touch cover it equally well.
-    changes = np.cumsum(run_starts(hashes))
-    droning = changes[np.maximum(chosen - 1, 0)] == changes[chosen + rules.stretch_words - 1]
-    return chosen[~droning | (words.positions()[chosen] % rules.stretch_words == 0)]
+    windows = np.flatnonzero(words.remaining() >= rules.passage_words)
+    chosen = (least[windows] & place_bits).astype(np.int64)
+    leading = np.flatnonzero(run_starts(chosen))
+    first, counts = windows[leading], np.diff(leading, append=len(windows))
+    return first, first + counts - 1 + rules.passage_words, chosen[leading]
+
+
+def _windows(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
+    """Every window of the `blocks` of each text, with the hashes of its block and one of its own `content`."""
+    words, blocks = Words(batch["text"]), batch["blocks"].flatten()
+    starts = blocks.field("first").to_numpy()
+    counts = blocks.field("end").to_numpy() - starts - rules.passage_words + 1
+    block = np.repeat(np.arange(len(blocks)), counts)
+    first = starts[block] + np.arange(len(block)) - offsets_of(counts)[block]
+    owners = np.repeat(np.arange(len(batch)), batch["blocks"].value_lengths().to_numpy())[block]
+    at = words.firsts[owners] + first
+    return pa.record_batch(
+        {
+            "doc": batch["doc"].take(owners),
+            "rank": batch["rank"].take(owners),
+            "first": first.astype(np.int32),
+            "end": (first + rules.passage_words).astype(np.int32),
+            **{name: blocks.field(name).take(block) for name in ("whole", "digest", "check")},
+            "content": _hash_ranges(_normal_hashes(words), at, at + rules.passage_words),
+        }
+    )
 
 
-def _cut(texts: pa.Array, runs: pa.Array, rules: RepeatRules) -> list[dict | None]:
+def _cut(texts: pa.Array, runs: pa.Array) -> list[dict | None]:
     """An `_OUTCOME` for each text, or None if it stays as it is."""
     words, outcomes = Words(texts), []
-    hashes = _normal_hashes(words)
     for row, found in enumerate(runs.to_pylist()):
         own, (begin, finish) = slice(*words.firsts[row : row + 2]), words.text_starts[row : row + 2]
-        if spans := _word_spans(hashes[own], found or [], rules):
+        if found:
             data = words.data[begin:finish].tobytes()
-            outcomes.append(_cut_spans(data, words.starts[own] - begin, words.ends[own] - begin, spans))
+            outcomes.append(_cut_spans(data, words.starts[own] - begin, words.ends[own] - begin, _word_spans(found)))
         else:
             outcomes.append(None)
     return outcomes
 
 
-def _word_spans(hashes: np.ndarray, runs: list[dict], rules: RepeatRules) -> list[list]:
+def _word_spans(runs: list[dict]) -> list[list]:
     """The separate ranges of words to remove, in order, each as its first word, its end and the id that keeps it."""
-
-    def agreeing(word: int, forward: bool, kept: bytes) -> int:
-        theirs = np.frombuffer(kept, np.uint64)
-        ours = _outward(hashes, word, forward)[: len(theirs)]
-        return int(np.cumprod(ours == theirs[: len(ours)]).sum())
-
-    spans, merged = [], []
-    for run in runs:
-        first, end = run["first"], run["end"]
-        if not run["whole"]:
-            first, end = first - agreeing(first, False, run["before"]), end + agreeing(end, True, run["after"])
-        if run["whole"] or end - first >= rules.passage_words:
-            spans.append((first, end, run["whole"], run["first"], run["kept_in"]))
-    for first, end, *_, kept_in in sorted(spans):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+    merged = []
+    for run in sorted(runs, key=lambda run: (run["first"], run["end"], run["whole"])):
+        if merged and run["first"] <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], run["end"])
         else:
-            merged.append([first, end, kept_in])
+            merged.append([run["first"], run["end"], run["kept_in"]])
     return merged
 
 

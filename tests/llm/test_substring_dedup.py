@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabstand.llm.substring_dedup import RepeatRules, find_repeats, remove_repeats
@@ -18,6 +19,20 @@ def outcomes(docs, originals, rules=RepeatRules()):
     return found
 
 
+def without_earlier_windows(texts, width):
+    """By brute force: the words of each text that lie in no window of `width` words that has occurred before."""
+    seen, remaining = set(), []
+    for said in map(str.split, texts):
+        repeated = set()
+        for at in range(len(said) - width + 1):
+            window = tuple(said[at : at + width])
+            if window in seen:
+                repeated.update(range(at, at + width))
+            seen.add(window)
+        remaining.append([word for at, word in enumerate(said) if at not in repeated])
+    return remaining
+
+
 def test_whole_lines_are_kept_only_where_they_come_first(spark):
     pick, seen, expected = random.Random(8), set(), []
     texts = ["\n".join(prose(seed % 7 + 1, seed) for seed in pick.choices(range(150), k=5)) for _ in range(60)]
@@ -40,6 +55,31 @@ def test_passages_inside_lines_go_to_the_word_and_shorter_ones_stay(spark):
     assert all(span.kept_in == row.doc_id // 3 * 3 for row in found for span in row.removed)
 
 
+def test_an_earlier_excerpt_does_not_hide_a_repeated_passage(spark):
+    pick, texts = random.Random(10), []
+    for seed in range(100):
+        passage, length = words(pick.choice([50, 55, 60, 80]), seed), pick.randint(26, 49)
+        at = pick.randint(0, len(passage) - length)
+        for copy, part in enumerate([passage[at : at + length], passage, passage]):
+            texts.append(" ".join([f"a{seed}x{copy}", *part, f"b{seed}x{copy}"]))
+    found = outcomes(documents(spark, texts), texts)
+    assert [row.text.split() for row in found] == without_earlier_windows(texts, 50)
+    assert all([span.kept_in for span in row.removed] == [row.doc_id - 1] for row in found[2::3])
+
+
+@pytest.mark.parametrize("width", [6, 50])
+def test_overlapping_and_periodic_passages_match_brute_force(spark, width):
+    pick, texts = random.Random(width), []
+    sources = [words(400, 1), ["la"] * 400, words(7, 2) * 60, pick.choices(["ka", "lo"], k=400)]
+    for _ in range(80):
+        starts = pick.choices(range(300), k=3)
+        parts = (pick.choice(sources)[at : at + pick.randint(1, 2 * width)] for at in starts)
+        texts.append(" ".join(word for part in parts for word in part))
+    texts += texts[::9]
+    found = outcomes(documents(spark, texts), texts, RepeatRules(passage_words=width))
+    assert [row.text.split() for row in found] == without_earlier_windows(texts, width)
+
+
 def test_paragraphs_are_normalised_and_follow_the_ranking(spark):
     texts = ["Ｏne, two\nthree!\n\nfirst", "second\n \none  two three", "one two\nthree\nand more", "ONE two three"]
     docs = documents(spark, texts).withColumn("priority", F.expr("get(array(2, 1, 3, NULL), int(doc_id))"))
