@@ -49,9 +49,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines and passages that an earlier one has, and the spans that were removed."""
     removed_chars = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"
-    return find_repeats(_documents(spark, sf_dir)).selectExpr(
-        "doc_id", "size(removed) > 0 AS has_repeats", removed_chars, "removed", "text"
-    )
+    # Boilerplate is cut out and listed too, but does not make a text a repeat of another.
+    has_repeats = "exists(removed, span -> span.kind != 'boilerplate') AS has_repeats"
+    return find_repeats(_documents(spark, sf_dir)).selectExpr("doc_id", has_repeats, removed_chars, "removed", "text")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,15 @@ from cabstand.scratch import Workspace, materialize
 # How many line ends, at least, lie between two units.
 _LINE_ENDS = {"line": 1, "paragraph": 2}
 
+# Why words are removed. Where several reasons apply, the first is reported.
+_KINDS = ("passage", *_LINE_ENDS, "boilerplate")
+
 _DOC = "doc struct<id: long, version: long>"
 _UNIT = f"{_DOC}, rank double, first int, end int, whole boolean, digest long, check long"
 _KEEPER = "min(struct(rank, doc, first, end)) AS keeper"
 _IS_LATER = "doc != keeper.doc OR first != keeper.first"
 _SOURCE = "struct(keeper.rank AS rank, keeper.doc.id AS id)"
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kept_in": pa.int64()})
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kept_in": pa.int64(), "kind": pa.string()})
 _OUTCOME = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 
 
@@ -47,20 +51,23 @@ _OUTCOME = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 class RepeatRules:
     """What counts as a repeat.
 
-    A repeated `unit` ("line" or "paragraph") goes if it has `unit_words` words or more. Shorter ones, such as headings
-    and greetings, recur in unrelated texts by chance; set 1 to remove them too. A repeated passage of `passage_words`
-    or more goes wherever it stands; set None to hash whole units only. Documents are ranked by the numeric column
-    `rank_by`, smallest first and nulls last, and then by id.
+    A repeated `unit` ("line" or "paragraph") goes if it has `unit_words` words or more. A shorter one may recur in
+    unrelated texts by chance, so it goes, as boilerplate, if `boilerplate_docs` documents or more have it. A repeated
+    passage of `passage_words` or more goes wherever it stands; set None to hash whole units only. Documents are ranked
+    by the numeric column `rank_by`, smallest first and nulls last, and then by id.
     """
 
     unit: str = "line"
     unit_words: int = 20
     passage_words: int | None = 50
     rank_by: str = "doc_id"
+    boilerplate_docs: int = 5
 
     def __post_init__(self) -> None:
         if self.unit not in _LINE_ENDS or self.unit_words < 1 or self.passage_words in range(6):
             raise ValueError("Units are lines or paragraphs of at least one word, and passages have at least six.")
+        if self.boilerplate_docs < 1:
+            raise ValueError("Boilerplate stands in at least one document.")
 
     @property
     def stretch_words(self) -> int:
@@ -70,10 +77,11 @@ class RepeatRules:
 def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """For every row: `doc_id`, its `text` without repeats, and what was `removed`.
 
-    Each removed span has its `start` and `end` in code points of the original text and `kept_in`, the id of a document
-    that has its words earlier. Words are compared after NFKC, without case and punctuation. A repeat within one text
-    counts too. Texts without repeats come back unchanged, null and empty ones included. Rows with the same id, rank
-    and text are one document, and get the same result.
+    Each removed span has its `start` and `end` in code points of the original text, `kept_in`, the id of a document
+    that has its words earlier, and its `kind`: "passage", "line" or "paragraph" for a long unit, or "boilerplate" for
+    a short one. Words are compared after NFKC, without case and punctuation. A repeat within one text counts too.
+    Texts without repeats come back unchanged, null and empty ones included. Rows with the same id, rank and text are
+    one document, and get the same result.
     """
     return _with_outcome(docs, rules).select("row.doc_id", "text", "removed")
 
@@ -89,7 +97,7 @@ def _with_outcome(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     key = document_key(rank)
     with Workspace(docs.sparkSession) as work:
         runs = _repeated_runs(docs.select(key, rank.alias("rank"), whole_text().alias("text")), rules, work)
-        run = F.struct("first", "end", "whole", "kept_in")
+        run = F.struct("first", "end", "kind", "kept_in")
         repeats = materialize(runs.groupBy("doc").agg(F.collect_list(run).alias("runs")))
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
@@ -107,11 +115,11 @@ def _with_outcome(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 
 def _repeated_runs(texts: DataFrame, rules: RepeatRules, work: Workspace) -> DataFrame:
     """Runs of repeated units and windows, from word `first` up to word `end`, with the earliest id that has one."""
-    in_text = Window.partitionBy("doc", "whole").orderBy("first")
+    in_text = Window.partitionBy("doc", "kind").orderBy("first")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     later = _later_occurrences(texts, rules, work)
     opened = later.withColumn("opens", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
-    runs = opened.withColumn("run", F.sum("opens").over(in_text)).groupBy("doc", "whole", "run")
+    runs = opened.withColumn("run", F.sum("opens").over(in_text)).groupBy("doc", "kind", "run")
     return runs.agg(F.min("first").alias("first"), F.max("end").alias("end"), F.min("source")["id"].alias("kept_in"))
 
 
@@ -123,7 +131,10 @@ def _later_occurrences(texts: DataFrame, rules: RepeatRules, work: Workspace) ->
 
     units = work.store(texts.mapInArrow(divide, _UNIT))
     units = work.store(_with_recurring_digest(units, work))
-    keepers = work.store(units.groupBy("digest", "check", "whole").agg(F.expr(_KEEPER)))
+    short = F.expr(f"whole AND end - first < {rules.unit_words}")
+    holders = F.count_distinct(F.when(short, F.col("doc"))).alias("short_in")
+    keepers = units.groupBy("digest", "check", "whole").agg(F.expr(_KEEPER), holders)
+    keepers = work.store(keepers.where(f"short_in = 0 OR short_in >= {rules.boilerplate_docs}"))
     windows = work.store(_later_windows(keepers.where("NOT whole"), texts, rules, work))
 
     # The first holder of a block may itself have some of its windows from an earlier text.
@@ -131,8 +142,9 @@ def _later_occurrences(texts: DataFrame, rules: RepeatRules, work: Workspace) ->
     keepers = work.store(keepers.select("digest", "check", "keeper").join(borrowed, ["digest", "check"], "left"))
     later = units.join(keepers.hint("merge"), ["digest", "check"]).where(_IS_LATER)
     later = later.withColumn("source", F.coalesce("source", F.expr(_SOURCE)))
+    kind = F.when(short, "boilerplate").when(F.col("whole"), rules.unit).otherwise("passage")
     # Once the digest is gone, nothing needs its rows together, so adaptive execution may split a hot one.
-    columns = "doc", "whole", "first", "end", "source"
+    columns = "doc", kind.alias("kind"), "first", "end", "source"
     return later.select(*columns).union(windows.select(*columns)).distinct()
 
 
@@ -178,7 +190,6 @@ def _units(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
     line_ends = np.bincount(np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A)), minlength=len(words) + 1)
     first = np.flatnonzero((line_ends[:-1] >= _LINE_ENDS[rules.unit]) | (words.positions() == 0))
     end = first + np.diff(first, append=len(words))
-    first, end = first[end - first >= rules.unit_words], end[end - first >= rules.unit_words]
     whole_units = len(first)
     digests = _hash_ranges(hashes, first, end, seed=1)
     if rules.passage_words:
@@ -246,34 +257,40 @@ def _cut(texts: pa.Array, runs: pa.Array) -> list[dict | None]:
     for row, found in enumerate(runs.to_pylist()):
         own, (begin, finish) = slice(*words.firsts[row : row + 2]), words.text_starts[row : row + 2]
         if found:
-            data = words.data[begin:finish].tobytes()
-            outcomes.append(_cut_spans(data, words.starts[own] - begin, words.ends[own] - begin, _word_spans(found)))
+            data, spans = words.data[begin:finish].tobytes(), _word_spans(found, words.counts[row])
+            outcomes.append(_cut_spans(data, words.starts[own] - begin, words.ends[own] - begin, spans))
         else:
             outcomes.append(None)
     return outcomes
 
 
-def _word_spans(runs: list[dict]) -> list[list]:
-    """The separate ranges of words to remove, in order, each as its first word, its end and the id that keeps it."""
-    merged = []
-    for run in sorted(runs, key=lambda run: (run["first"], run["end"], run["whole"])):
-        if merged and run["first"] <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], run["end"])
-        else:
-            merged.append([run["first"], run["end"], run["kept_in"]])
-    return merged
+def _word_spans(runs: list[dict], count: int) -> list[list[dict]]:
+    """What is left of each run once every word belongs to only one, in order and in groups that touch."""
+    runs = sorted(runs, key=lambda run: _KINDS.index(run["kind"]), reverse=True)
+    claimed, groups = np.full(count, -1), []
+    for number, run in enumerate(runs):
+        claimed[run["first"] : run["end"]] = number
+    for first, end in pairwise([*np.flatnonzero(run_starts(claimed)).tolist(), count]):
+        if claimed[first] >= 0:
+            if not first or claimed[first - 1] < 0:
+                groups.append([])
+            groups[-1].append(runs[claimed[first]] | {"first": first, "end": end})
+    return groups
 
 
-def _cut_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, spans: list[list]) -> dict:
-    """Remove ranges of words, each with the white space on one side. The side with more line ends stays."""
+def _cut_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, groups: list[list[dict]]) -> dict:
+    """Remove groups of spans, each with the white space on one side. The side with more line ends stays."""
     kept, removed, byte, char = [], [], 0, 0
-    for first, end, kept_in in spans:
+    for spans in groups:
+        first, end = spans[0]["first"], spans[-1]["end"]
         left, right = ends[first - 1] if first else 0, starts[end] if end < len(starts) else len(data)
         before, after = data.count(b"\n", left, starts[first]), data.count(b"\n", ends[end - 1], right)
         take_before = first > 0 and (end == len(starts) or before < after)
         cut_from, cut_to = (left, ends[end - 1]) if take_before else (starts[first], right)
         kept.append(data[byte:cut_from].decode())
-        start = char + len(kept[-1])
-        byte, char = cut_to, start + len(data[cut_from:cut_to].decode())
-        removed.append({"start": start, "end": char, "kept_in": kept_in})
+        byte, char = cut_to, char + len(kept[-1])
+        borders = [cut_from, *(starts[span["first"]] for span in spans[1:]), cut_to]
+        for span, (begin, finish) in zip(spans, pairwise(borders)):
+            start, char = char, char + len(data[begin:finish].decode())
+            removed.append({"start": start, "end": char, "kept_in": span["kept_in"], "kind": span["kind"]})
     return {"text": "".join(kept) + data[byte:].decode(), "removed": removed}

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.llm.queries import texts_without_repeats
 from cabstand.llm.substring_dedup import RepeatRules, find_repeats, remove_repeats
 from tests.llm.support import documents, prose, with_clashing_columns, words
 from tests.support import tuples
@@ -43,6 +44,22 @@ def test_whole_lines_are_kept_only_where_they_come_first(spark):
     assert [row.text for row in found] == expected
 
 
+def test_short_lines_go_as_boilerplate_if_many_documents_have_them(spark, tmp_path):
+    # The footer and the greeting are made up for the test. Five documents have the one, and four the other.
+    footer, greeting, passage = "Tous droits réservés.", "Hello again\nHello again", prose(60, 99)
+    own = [f"{greeting}\n{prose(30, seed)}" for seed in range(4)]
+    texts = [f"{passage} {prose(3, 98)}\n{own[0]}\n{footer}", *(f"{text}\n{footer}" for text in own[1:])]
+    rows = [*enumerate(texts), (3, texts[3]), (4, f"first {passage}\n{footer}\nlast")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(texts_without_repeats(spark, str(tmp_path)).collect())
+    assert [row.text for row in found] == [texts[0], *own[1:], own[3], "first\nlast"]
+    assert [row.doc_id for row in found if row.has_repeats] == [4]
+    cut = [[(span.kind, text[span.start : span.end]) for span in row.removed] for row, (_, text) in zip(found, rows)]
+    assert cut[:-1] == [[]] + [[("boilerplate", f"\n{footer}")]] * 4
+    assert cut[-1] == [("passage", f" {passage}\n"), ("boilerplate", footer)]
+    assert {span.kept_in for row in found for span in row.removed} == {0}
+
+
 def test_passages_inside_lines_go_to_the_word_and_shorter_ones_stay(spark):
     pick, texts, expected = random.Random(9), [], []
     for seed, length in enumerate([49, 50, 51, 52, 60, 75, 200] * 6):
@@ -85,7 +102,7 @@ def test_paragraphs_are_normalised_and_follow_the_ranking(spark):
     docs = documents(spark, texts).withColumn("priority", F.expr("get(array(2, 1, 3, NULL), int(doc_id))"))
     found = outcomes(docs, texts, RepeatRules("paragraph", 2, None, "priority"))
     assert [row.text for row in found] == ["first", texts[1], texts[2], ""]
-    assert [tuple(span) for span in found[0].removed] == [(0, 17, 1)]
+    assert [tuple(span) for span in found[0].removed] == [(0, 17, 1, "paragraph")]
 
 
 def test_odd_rows(spark):
