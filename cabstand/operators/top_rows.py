@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.scratch import materialize
+from cabstand.session import small_frame
+
 MAX_TIED_ROWS = 1_000_000
 
 
@@ -32,6 +36,21 @@ def first_rows(rows: DataFrame, order_by: Sequence[SortKey], limit: int) -> Data
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def numbered_rows(rows: DataFrame, order_by: Sequence[SortKey]) -> DataFrame:
+    """All rows in order, led by their `place` from 1, which no single task has to give out.
+
+    Each range of the sort numbers its own rows, and the sizes of the ranges before it are added. The sorted rows are
+    stored first, since another run of the sort could choose other ranges.
+    """
+    marks = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("number")
+    ranged = materialize(rows.orderBy(*(key.order() for key in order_by)).select(*marks, F.struct("*").alias("row")))
+    parts = sorted(ranged.groupBy("part").agg(F.min("number").alias("least"), F.count("*").alias("size")).collect())
+    first_places = accumulate((part.size for part in parts), initial=1)
+    shifts = [(part.part, place - part.least) for part, place in zip(parts, first_places)]
+    shifted = ranged.join(F.broadcast(small_frame(rows.sparkSession, shifts, "part int, shift long")), "part")
+    return shifted.selectExpr("number + shift AS place", "row").orderBy("place").select("place", "row.*")
+
+
 def contenders(rows: DataFrame, order_by: Sequence[SortKey], limit: int, max_tied: int = MAX_TIED_ROWS) -> DataFrame:
     """At most `limit + max_tied` rows that are sure to include the first `limit`.
 

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.top_rows import SortKey, contenders, first_rows
+from cabstand.operators.top_rows import SortKey, contenders, first_rows, numbered_rows
 
-# No table chart or ad-hoc query returns more rows than this.
+# The most rows that an ad-hoc query returns or that one task numbers, and the default limit of `table_query`.
 MAX_RESULT_ROWS = 100_000
 
 # Up to this limit it is cheaper to merge the best rows of every partition than to search for the cut.
@@ -87,13 +87,17 @@ def metric_query(
 
 
 def table_query(
-    rows: DataFrame, columns: Sequence[str], order_by: Sequence[SortKey], row_limit: int = MAX_RESULT_ROWS
+    rows: DataFrame, columns: Sequence[str], order_by: Sequence[SortKey], row_limit: int | None = MAX_RESULT_ROWS
 ) -> DataFrame:
-    """The first rows in the given order, unaggregated: their `place`, then `columns`."""
-    return _leading(rows, order_by, min(row_limit, MAX_RESULT_ROWS)).select("place", *columns)
+    """The first `row_limit` rows in the given order, or all for None, unaggregated: their `place`, then `columns`."""
+    return _leading(rows, order_by, row_limit).select("place", *columns)
 
 
-def _leading(rows: DataFrame, order_by: Sequence[SortKey], limit: int) -> DataFrame:
+def _leading(rows: DataFrame, order_by: Sequence[SortKey], limit: int | None) -> DataFrame:
+    if limit is None:
+        return numbered_rows(rows, order_by)
+    if limit > MAX_RESULT_ROWS:
+        return numbered_rows(rows, order_by).where(F.col("place") <= limit)
     return first_rows(contenders(rows, order_by, limit) if limit > _SHORT_LIST_ROWS else rows, order_by, limit)
 
 

@@ -9,7 +9,8 @@ A definition is a JSON object. `datasets` names queries over `trips` and `taxi_z
         "busiest": {"dataset": "daily", "order_by": [{"name": "trips", "descending": true}], "row_limit": 10}}}
 
 A chart with `metrics` regroups its dataset, and keeps only the groups with the greatest first metric if it has a
-`row_limit`. A chart with `order_by` lists the dataset's own rows, or only its `columns`.
+`row_limit`. A chart with `order_by` lists the dataset's own rows, or only its `columns`: the first `row_limit` rows,
+or all if it has none.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from cabstand.operators.top_rows import SortKey
 from cabstand.reports.adhoc import read_only_query
-from cabstand.reports.chart_queries import MAX_RESULT_ROWS, Metric, TimeAxis, metric_query, regroup, table_query
+from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query, regroup, table_query
 from cabstand.scratch import Workspace
 from cabstand.sources.storage import StoragePath
 from cabstand.warehouse.catalog import Warehouse
@@ -82,7 +83,7 @@ def _charts(warehouse: Warehouse, definition: Mapping, prepare: Callable) -> dic
 def _chart(dataset: DataFrame, settings: Mapping) -> DataFrame:
     if "metrics" not in settings:
         order, columns = [SortKey(**key) for key in settings["order_by"]], settings.get("columns", dataset.columns)
-        return table_query(dataset, columns, order, settings.get("row_limit", MAX_RESULT_ROWS))
+        return table_query(dataset, columns, order, settings.get("row_limit"))
     dimensions = [axis if isinstance(axis, str) else TimeAxis(**axis) for axis in settings.get("dimensions", [])]
     metrics = [Metric(**metric) for metric in settings["metrics"]]
     if "row_limit" in settings:

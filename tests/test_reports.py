@@ -10,6 +10,7 @@ from cabstand.reports import queries
 from cabstand.reports.adhoc import register_views, run_sql
 from cabstand.reports.chart_queries import Metric, TimeAxis, metric_query
 from cabstand.reports.charts import REPORTS, build_charts, build_report, charts_of
+from cabstand.reports.dashboards import evaluate_dashboard, save_dashboard
 from cabstand.reports.datasets import DATASETS
 from cabstand.reports.facts import to_facts
 from cabstand.reports.publish import publish_charts, publish_datasets, publish_report, refresh_monthly_trips
@@ -209,3 +210,13 @@ def test_a_report_reads_only_the_columns_that_it_shows(spark, small_dir, monkeyp
     build_report(read_period(spark, small_dir), report)
     (read,) = re.findall("ReadSchema: struct<(.*)>", executed_plan(summaries[0]))
     assert len(read.split(",")) == columns
+
+
+def test_a_saved_table_chart_lists_all_rows_or_as_many_as_it_asks_for(warehouse):
+    chart = {"dataset": "numbers", "order_by": [{"name": "id", "descending": True}]}
+    charts = {"whole": chart, "most": chart | {"row_limit": 100_005}}
+    save_dashboard(warehouse, "lists", {"datasets": {"numbers": "SELECT id FROM range(100010)"}, "charts": charts})
+    found = evaluate_dashboard(warehouse, "lists")
+    expected = list(enumerate(reversed(range(100_010)), 1))
+    assert sorted(tuples(found["whole"])) == expected
+    assert sorted(tuples(found["most"])) == expected[:100_005]
