@@ -79,11 +79,11 @@ def metric_query(
 ) -> DataFrame:
     """Regroup a dataset and keep the `row_limit` groups, or all, with the greatest first metric, led by their `place`.
 
-    Ties go to the smaller dimensions. Places are given out by one task; `regroup` does without them.
+    Ties go to the smaller dimensions. Places cost a sort; `regroup` does without them.
     """
     groups = regroup(dataset, dimensions, metrics)
     order = [SortKey(metrics[0].name, descending=True), *map(SortKey, groups.columns[: len(dimensions)])]
-    return _leading(groups, order, groups.count() if row_limit is None else row_limit)
+    return _leading(groups, order, row_limit)
 
 
 def table_query(

@@ -19,7 +19,7 @@ from cabstand.schema import conform_trips
 from cabstand.sources.tables import read_period, trips_of_period
 from cabstand.warehouse.catalog import open_warehouse
 from cabstand.warehouse.upkeep import drop_pickup_month
-from tests.support import executed_plan, trip, trip_frame, tuples
+from tests.support import executed_plan, settings, trip, trip_frame, tuples
 
 # Made-up trips on every boundary: pickup, passengers, distance, route, payment type, fare, tip and total.
 BOUNDARY_TRIPS = [
@@ -220,3 +220,12 @@ def test_a_saved_table_chart_lists_all_rows_or_as_many_as_it_asks_for(warehouse)
     expected = list(enumerate(reversed(range(100_010)), 1))
     assert sorted(tuples(found["whole"])) == expected
     assert sorted(tuples(found["most"])) == expected[:100_005]
+
+
+def test_a_metric_query_without_a_limit_numbers_its_groups_in_many_tasks(spark):
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 7, 0) AS x")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = metric_query(rows, ["id"], [Metric("x")])
+        ordered = sorted(range(1000), key=lambda key: (-(key % 7), key))
+        assert tuples(found) == [(place, key, key % 7 or None) for place, key in enumerate(ordered, 1)]
+        assert not re.search("Window|SinglePartition|TakeOrdered", executed_plan(found))
