@@ -26,8 +26,9 @@ Key = tuple[int, ...]
 # The column in which rows carry their `row_position` past a join or a union, which hide the files that they came from.
 POSITION = "row_position"
 
-# Between these, a task gets its core's share of the rows. The most is about 128 MiB of stored trips.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 10_000_000
+# Between these, a task gets its core's share of the rows. It sorts them uncompressed, at many times their stored size,
+# so the most is set by memory: about 250 MB of trips. More input then means more tasks, not larger ones.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 1_000_000
 
 # Starting a file takes about as long as writing this many rows.
 _ROWS_PER_FILE_START = 2_000
