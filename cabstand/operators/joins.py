@@ -13,11 +13,15 @@ from cabstand.session import small_frame
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
+def row_bytes_sql(table: DataFrame) -> str:
+    """SQL for the uncompressed size of each row of a table of flat columns."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, type_ in table.dtypes if type_ == "string"]
+    return " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
+
+
 def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether the uncompressed rows of a table of flat columns fit in `max_bytes`. Measured, not estimated."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, type_ in table.dtypes if type_ == "string"]
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
-    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    (size,) = table.selectExpr(f"coalesce(sum({row_bytes_sql(table)}), 0)").first()
     return size <= max_bytes
 
 

@@ -3,6 +3,7 @@
 Adaptive execution splits a hot key by its compressed bytes, and so overlooks copies of one row, which
 take next to no space. Here rows are counted first and laid out in the order of their keys, and that line is
 cut into tasks. Where a cut goes through one key, its rows are salted with their positions.
+A row wider than a plain trip counts for as many as would fill its bytes, so tasks of wide rows get fewer.
 Keys are integer columns with few values, as a table's partition columns are.
 """
 
@@ -17,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import small_lookup
+from cabstand.operators.joins import row_bytes_sql, small_lookup
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,9 @@ POSITION = "row_position"
 # so the most is set by memory: about 250 MB of trips. More input then means more tasks, not larger ones.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 1_000_000
 
+# A plain trip fits in this many uncompressed bytes.
+_ROW_BYTES = 200
+
 # Starting a file takes about as long as writing this many rows.
 _ROWS_PER_FILE_START = 2_000
 
@@ -101,7 +105,9 @@ def _banded(rows: DataFrame, band: Column | None) -> DataFrame:
 
 def _count(rows: DataFrame, keys: Sequence[str], undivided_rows: int) -> dict[Key, _Count]:
     bands = F.expr(f"IF(sum(count) > {undivided_rows}, sort_array(collect_list(struct(band, count))), NULL)")
-    found = rows.groupBy(*keys, "band").count().groupBy(*keys).agg(F.sum("count"), bands).collect()
+    weight = F.greatest(F.expr(row_bytes_sql(rows.drop(POSITION, "band"))), F.lit(_ROW_BYTES))
+    weighed = rows.groupBy(*keys, "band").agg(F.ceil(F.sum(weight) / _ROW_BYTES).alias("count"))
+    found = weighed.groupBy(*keys).agg(F.sum("count"), bands).collect()
     return dict(sorted((row[:-2], _Count(*row[-2:])) for row in found if None not in row[:-1]))
 
 

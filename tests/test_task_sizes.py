@@ -2,7 +2,21 @@
 
 from pyspark.sql import functions as F
 
+from cabstand.analytics.places import store_with_zone_names
 from cabstand.operators.spreading import spread_evenly
+from cabstand.schema import ZONE_FIELDS, ddl
+from cabstand.session import small_frame
+from cabstand.sources.tables import read_table
+from tests.support import rows_per_file, trip, write_table
+
+
+def delivered(spark, folder, trips):
+    return read_table(spark, write_table(folder, "trips_raw", trips), "trips_raw")
+
+
+def assert_written_by_several_tasks(table):
+    rows = rows_per_file(table)
+    assert sum(rows) == 3000 and max(rows) < 1200, rows
 
 
 def rows_by_task(rows):
@@ -12,3 +26,9 @@ def rows_by_task(rows):
 def test_a_large_input_gets_more_tasks_than_there_are_cores(spark):
     sizes = rows_by_task(spread_evenly(spark.range(6_000_000).selectExpr("int(id % 3) AS key", "id"), ["key"]))
     assert sum(sizes) == 6_000_000 and max(sizes) < 1_010_000
+
+
+def test_long_zone_names_count_towards_the_size_of_a_task(spark, warehouse, tmp_path):
+    zones = small_frame(spark, [(1, "North", "x" * 5000, "")], ddl(ZONE_FIELDS))
+    trips = delivered(spark, tmp_path, [trip()] * 3000)
+    assert_written_by_several_tasks(store_with_zone_names(warehouse, trips, zones))
