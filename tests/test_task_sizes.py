@@ -4,10 +4,14 @@ from pyspark.sql import functions as F
 
 from cabstand.analytics.places import store_with_zone_names
 from cabstand.operators.spreading import spread_evenly
+from cabstand.plans import loads
 from cabstand.schema import ZONE_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.sources.tables import read_table
-from tests.support import rows_per_file, trip, write_table
+from tests.support import rows_per_file, trip, write_month, write_table
+
+# Made up for the tests: few trips, whose overlong flags make them too much for one task.
+BULKY = [trip(store_and_fwd_flag="x" * 5000, extra=extra) for extra in range(3000)]
 
 
 def delivered(spark, folder, trips):
@@ -32,3 +36,8 @@ def test_long_zone_names_count_towards_the_size_of_a_task(spark, warehouse, tmp_
     zones = small_frame(spark, [(1, "North", "x" * 5000, "")], ddl(ZONE_FIELDS))
     trips = delivered(spark, tmp_path, [trip()] * 3000)
     assert_written_by_several_tasks(store_with_zone_names(warehouse, trips, zones))
+
+
+def test_a_backfill_divides_a_bulky_month(warehouse, tmp_path):
+    assert loads.backfill(warehouse, write_month(tmp_path, 202101, BULKY), 202101, 202101).rows == {202101: 3000}
+    assert_written_by_several_tasks(warehouse.trips)
