@@ -41,3 +41,8 @@ def test_long_zone_names_count_towards_the_size_of_a_task(spark, warehouse, tmp_
 def test_a_backfill_divides_a_bulky_month(warehouse, tmp_path):
     assert loads.backfill(warehouse, write_month(tmp_path, 202101, BULKY), 202101, 202101).rows == {202101: 3000}
     assert_written_by_several_tasks(warehouse.trips)
+
+
+def test_an_append_divides_a_bulky_month(spark, warehouse, tmp_path):
+    warehouse.append_trips(delivered(spark, tmp_path, BULKY))
+    assert_written_by_several_tasks(warehouse.trips)
