@@ -51,3 +51,8 @@ def test_an_append_divides_a_bulky_month(spark, warehouse, tmp_path):
 def test_a_catch_up_divides_a_bulky_month(warehouse, tmp_path):
     assert loads.catch_up(warehouse, write_month(tmp_path, 202101, BULKY), 202101, 202101).rows == {202101: 3000}
     assert_written_by_several_tasks(warehouse.trips)
+
+
+def test_an_incremental_load_divides_a_bulky_month(warehouse, tmp_path):
+    assert loads.load_new_months(warehouse, write_month(tmp_path, 202101, BULKY)).rows == {202101: 3000}
+    assert_written_by_several_tasks(warehouse.trips)
