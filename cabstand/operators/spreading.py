@@ -37,6 +37,9 @@ _ROW_BYTES = 200
 # Starting a file takes about as long as writing this many rows.
 _ROWS_PER_FILE_START = 2_000
 
+# Ids from here up are counted as one, so that garbled ids cannot swell the counts that are collected.
+_LAST_ID_BAND = 1023
+
 
 def row_position(rows: DataFrame) -> Column:
     """A hash of each row's place in its Parquet file, which tells equal rows apart.
@@ -61,6 +64,11 @@ def with_position(rows: DataFrame) -> DataFrame:
     return rows.withColumn(POSITION, row_position(rows))
 
 
+def id_band(column: str) -> Column:
+    """A band that follows the order of a column of small ids. Null and negative ids count as 0."""
+    return F.expr(f"least(greatest({column}, 0), {_LAST_ID_BAND})")
+
+
 def rows_per_task(spark: SparkSession, rows: int) -> int:
     """How many of this many rows one task should write."""
     fair_share = math.ceil(rows / spark.sparkContext.defaultParallelism)

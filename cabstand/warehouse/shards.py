@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.spreading import row_position
+from cabstand.operators.spreading import row_position, spread_evenly
 from cabstand.scratch import materialize
 from cabstand.warehouse.catalog import Warehouse
 from cabstand.warehouse.table import StoredTable
@@ -15,14 +15,15 @@ def write_shards(warehouse: Warehouse, trips: DataFrame, shards: int) -> StoredT
     """Spread trips read from Parquet over the table `sharded_trips`, in folders `shard=1` to `shard=<shards>`.
 
     A row is placed by a hash of its position in its file. Values play no part, so neither a busy zone nor
-    a much repeated row tips the balance; a retried task makes the same choices; and nothing is shuffled.
+    a much repeated row tips the balance, and a retried task makes the same choices. A writer sorts its rows by
+    shard, so they are first dealt to tasks of bounded size.
     """
     if shards < 1:
         raise ValueError(f"Cannot spread trips over {shards} shards.")
     shard = (F.pmod(row_position(trips), shards) + 1).cast("int")
     placed = warehouse.as_stored(trips.withColumn("shard", shard), keep=["shard"])
     table = warehouse.table_for("sharded_trips", placed, partition_by=["shard"])
-    table.replace_all(placed, rebalance=False)
+    table.replace_all(spread_evenly(placed, table.partition_by), rebalance=False)
     return table
 
 

@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import month_key
-from cabstand.operators.spreading import spread_evenly
+from cabstand.operators.spreading import id_band, spread_evenly
 from cabstand.warehouse.table import Change
 
 # Parked rows wait under this pickup month, which no date has.
 _PARKED = 0
 
-# Zone ids from here up are counted as one, so that garbled ids cannot swell the counts that are collected.
-_LAST_ZONE_BAND = 1023
-
 
 def with_pickup_month(trips: DataFrame) -> DataFrame:
     """Add the partition column to conformed trips."""
@@ -34,7 +31,7 @@ def is_stray() -> Column:
 
 
 def zone_band() -> Column:
-    return F.expr(f"least(greatest(pulocationid, 0), {_LAST_ZONE_BAND})")
+    return id_band("pulocationid")
 
 
 def stage_trips(change: Change, trips: DataFrame) -> None:

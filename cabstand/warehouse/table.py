@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cabstand.functions.filters import from_files
+from cabstand.operators.spreading import id_band, spread_evenly
 from cabstand.session import run_concurrently
 from cabstand.sources.storage import StoragePath, WorkFolder
 
@@ -81,7 +82,8 @@ class Change:
             raise ValueError("Rows can be dropped by condition only before any others are dropped.")
         if self.table.partitions() and (touched := self.table.partitions_of(self.table.read().where(condition))):
             self.drop(touched)
-            self.add(self.table.read_partitions(touched).where(~condition | condition.isNull()))
+            kept = self.table.read_partitions(touched).where(~condition | condition.isNull())
+            self.add(spread_evenly(kept, self.table.partition_by, self._band()) if self.table.partition_by else kept)
 
     def drop_files(self, months: Collection[int]) -> None:
         """Take out the rows that the files of these YYYYMM months brought, by partition if the table allows."""
@@ -102,6 +104,11 @@ class Change:
         """The rows staged so far, read from their files."""
         return self._read(self._staging / "rows")
 
+    def _band(self) -> Column | None:
+        """Rewritten files keep to ranges of the table's first sort column, if that is an integer."""
+        leading = self.table.read().select(*self.table.sort_by[:1]).dtypes
+        return next((id_band(name) for name, type_ in leading if type_ in ("int", "bigint")), None)
+
     def _read(self, folder: StoragePath) -> DataFrame:
         folder.make_folder()
         return self.table.spark.read.schema(self._schema).parquet(str(folder))

@@ -61,7 +61,7 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
 
         with trips.change() as change:
             change.drop(touched)
-            _restage(change, with_position(stored).join(lookup, key, "left_anti"), in_place=small)
+            stage_trips(change, with_position(stored).join(lookup, key, "left_anti"))
             stage_trips(change, corrections.join(lookup, [*key, *file], "left_semi"))
     counts = [(month, updated.get(month, 0), rows - updated.get(month, 0)) for month, rows in merged.items()]
     return small_frame(warehouse.spark, counts, "pickup_month int, updated_rows bigint, inserted_rows bigint")
@@ -88,19 +88,11 @@ def remove_doubled_trips(warehouse: Warehouse) -> dict[int, int]:
             stored = with_position(trips.read_partitions(touched)).select("*", fingerprint)
             with trips.change() as change:
                 change.drop(touched)
-                _restage(change, stored.join(lookup, "fingerprint", "left_anti"), in_place=small)
+                stage_trips(change, stored.join(lookup, "fingerprint", "left_anti"))
                 stage_trips(change, judged.where("stays").where(trips.holds(touched)))
         return dict(losses.groupBy("pickup_month").sum("removed").collect())
 
 
-def _restage(change: Change, kept: DataFrame, in_place: bool) -> None:
-    """Stage stored rows again. After a broadcast join they still lie as their files did, and need no shuffle."""
-    if in_place:
-        change.add(kept)
-    else:
-        stage_trips(change, kept)
-
-
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
     """Rewrite each partition of a table of trips that has more small files than their bytes need.
 

@@ -8,6 +8,8 @@ from cabstand.plans import loads
 from cabstand.schema import ZONE_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.sources.tables import read_table
+from cabstand.warehouse import upkeep
+from cabstand.warehouse.shards import write_shards
 from tests.support import rows_per_file, trip, write_month, write_table
 
 # Made up for the tests: few trips, whose overlong flags make them too much for one task.
@@ -56,3 +58,21 @@ def test_a_catch_up_divides_a_bulky_month(warehouse, tmp_path):
 def test_an_incremental_load_divides_a_bulky_month(warehouse, tmp_path):
     assert loads.load_new_months(warehouse, write_month(tmp_path, 202101, BULKY)).rows == {202101: 3000}
     assert_written_by_several_tasks(warehouse.trips)
+
+
+def test_shards_are_not_sorted_by_the_one_task_that_reads_a_file(spark, warehouse, tmp_path):
+    assert_written_by_several_tasks(write_shards(warehouse, delivered(spark, tmp_path, BULKY), 2))
+
+
+def test_rows_that_outlast_a_dropped_file_are_rewritten_by_several_tasks(spark, warehouse, tmp_path):
+    trips = delivered(spark, tmp_path, [*BULKY, trip(source_month=202102)])
+    warehouse.trips.append(warehouse.as_stored(trips), rebalance=False)
+    with warehouse.trips.change() as change:
+        change.drop_files([202102])
+    assert_written_by_several_tasks(warehouse.trips)
+
+
+def test_rows_that_outlast_a_doubled_one_are_rewritten_by_several_tasks(spark, warehouse, tmp_path):
+    warehouse.trips.append(warehouse.as_stored(delivered(spark, tmp_path, [*BULKY, BULKY[0]])), rebalance=False)
+    assert upkeep.remove_doubled_trips(warehouse) == {202101: 1}
+    assert_written_by_several_tasks(warehouse.trips)
