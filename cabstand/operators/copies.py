@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+from statistics import median
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _RUN = 10_000
 
+# Much copied rows are found by counting rows in this many buckets of their hash.
+_BUCKETS = 16_384
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`. They are counted before the shuffle, so none can be hot."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def count_frequent_copies(rows: DataFrame) -> DataFrame:
+    """Merge only much copied rows, as by `count_copies`. Other equal rows may stay apart, each with `copies` 1.
+
+    To count every row, a task has to hold all that it reads. Here it holds a counter per bucket, and then only the
+    rows of the buckets that are over a run fuller than the median one.
+    """
+    bucket = F.pmod(F.xxhash64(*rows.columns), _BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    crowded = bucket.isin([number for number, size in sizes.items() if size > usual + _RUN])
+    return rows.where(~crowded).withColumn("copies", F.lit(1)).unionByName(count_copies(rows.where(crowded)))
+
+
 def expand_copies(counted: DataFrame) -> DataFrame:
     """Each row `copies` times, with `copy` counting from 0. They are made in runs, so no long array is built."""
     return _expand_runs(_runs(counted))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.functions.times import month_key
+from cabstand.operators.copies import count_frequent_copies
 from cabstand.operators.joins import broadcast_if_small
-from cabstand.operators.spreading import POSITION
+from cabstand.operators.spreading import POSITION, rows_per_task
 from cabstand.schema import EPOCH, PICKUP, TRIP_COLUMNS, TRIP_FIELDS, ddl
 from cabstand.scratch import temporarily_materialized
 from cabstand.session import run_together, small_frame
@@ -38,6 +39,8 @@ def pass_first_copies(warehouse: Warehouse, trips: DataFrame, interval: str | No
     Streaming state would have to hold every trip ever seen, so the table itself is the memory. Copies share
     their pickup, so only the stored months that a batch has pickups in are read, and of those only the rows with the
     hash of one of its own are compared in full. Rows are kept as delivered, since conforming can make two alike.
+
+    Rows are dealt by their hash to tasks of bounded size and compared there. Only much copied rows are merged earlier.
     """
     table = warehouse.table_for("unique_trips", f"{ddl(TRIP_FIELDS)}, pickup_month int", BY_PICKUP_MONTH, TRIP_ORDER)
     table.recover()
@@ -45,12 +48,16 @@ def pass_first_copies(warehouse: Warehouse, trips: DataFrame, interval: str | No
     def append_unseen(batch: DataFrame, name: str) -> None:
         stored = table.read_partitions(table.partitions_of(batch) if table.partitions() else [])
         fingerprint = F.xxhash64(*TRIP_COLUMNS).alias("fingerprint")
-        with temporarily_materialized(batch.select(fingerprint).distinct()) as arrived:
+        fresh = count_frequent_copies(batch).select(*batch.columns, fingerprint)
+        with temporarily_materialized(fresh.select("fingerprint")) as arrived:
+            # Each row of the batch may be joined by its stored copy.
+            compared = 2 * arrived.count()
             seen = stored.select("*", fingerprint).join(broadcast_if_small(arrived), "fingerprint", "left_semi")
             unseen = (
-                batch.withColumn("seen", F.lit(False))
-                .unionByName(seen.drop("fingerprint").withColumn("seen", F.lit(True)))
-                .groupBy(*batch.columns)
+                fresh.withColumn("seen", F.lit(False))
+                .unionByName(seen.withColumn("seen", F.lit(True)))
+                .repartition(compared // rows_per_task(batch.sparkSession, compared) + 1, "fingerprint")
+                .groupBy(*fresh.columns)
                 .agg(F.bool_or("seen").alias("seen"))
                 .where("NOT seen")
             )

@@ -1,21 +1,38 @@
 """However much is written, no task has to hold more than a bounded part of it."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabstand.analytics.places import store_with_zone_names
+from cabstand.operators.copies import count_frequent_copies
 from cabstand.operators.spreading import spread_evenly
 from cabstand.plans import loads
 from cabstand.schema import ZONE_FIELDS, ddl
 from cabstand.session import small_frame
-from cabstand.sources.tables import read_table
+from cabstand.sources.tables import read_table, stream_table
+from cabstand.streaming.ingest import pass_first_copies
 from cabstand.warehouse import upkeep
 from cabstand.warehouse.shards import write_shards
-from tests.support import rows_per_file, trip, write_month, write_table
+from cabstand.warehouse.table import Change
+from tests.support import executed_plan, rows_per_file, trip, tuples, write_month, write_table
 
 # Made up for the tests: few trips, whose overlong flags make them too much for one task.
 BULKY = [trip(store_and_fwd_flag="x" * 5000, extra=extra) for extra in range(3000)]
 
 
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The executed plan of each set of rows that is staged for a table."""
+    plans, add = [], Change.add
+
+    def record_and_add(change, rows):
+        plans.append(executed_plan(rows))
+        add(change, rows)
+
+    monkeypatch.setattr(Change, "add", record_and_add)
+    return plans
+
+
 def delivered(spark, folder, trips):
     return read_table(spark, write_table(folder, "trips_raw", trips), "trips_raw")
 
@@ -76,3 +93,24 @@ def test_rows_that_outlast_a_doubled_one_are_rewritten_by_several_tasks(spark, w
     warehouse.trips.append(warehouse.as_stored(delivered(spark, tmp_path, [*BULKY, BULKY[0]])), rebalance=False)
     assert upkeep.remove_doubled_trips(warehouse) == {202101: 1}
     assert_written_by_several_tasks(warehouse.trips)
+
+
+def test_only_much_copied_rows_are_merged_and_none_is_lost(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 6, id div 2, NULL) AS value")
+    counted = sorted(tuples(count_frequent_copies(rows)), key=str)
+    assert counted == [(0, 1), (0, 1), (1, 1), (1, 1), (2, 1), (2, 1), (None, 29_994)]
+    assert tuples(count_frequent_copies(rows.limit(0))) == []
+
+
+def test_streamed_rows_are_dealt_to_tasks_before_they_are_compared(spark, warehouse, tmp_path, staged_plans):
+    folder = write_table(tmp_path, "trips_raw", [trip(extra=extra) for extra in (0.0, -0.0, 1.0, 1.0, None, None)])
+    pass_first_copies(warehouse, stream_table(spark, folder, "trips_raw")).awaitTermination()
+    (plan,) = staged_plans
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
+    assert sorted(tuples(warehouse.read("unique_trips").select("extra")), key=str) == [(0.0,), (1.0,), (None,)]
+
+
+def test_a_much_copied_row_of_a_stream_is_passed_on_once(spark, warehouse, tmp_path):
+    folder = write_table(tmp_path, "trips_raw", [trip()] * 12_000 + [trip(extra=1.0)] * 2)
+    pass_first_copies(warehouse, stream_table(spark, folder, "trips_raw")).awaitTermination()
+    assert sorted(tuples(warehouse.read("unique_trips").select("extra"))) == [(0.0,), (1.0,)]
