@@ -8,9 +8,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.copies import count_copies, expand_copies
+from cabstand.operators.copies import count_copies, count_frequent_copies, expand_copies
 from cabstand.operators.joins import is_small
-from cabstand.operators.spreading import spread_over_tasks, with_position
+from cabstand.operators.spreading import POSITION, spread_over_tasks, with_position
 from cabstand.schema import TRIP_KEY
 from cabstand.scratch import Workspace, temporarily_materialized
 from cabstand.session import small_frame
@@ -97,8 +97,9 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[P
     """Rewrite each partition of a table of trips that has more small files than their bytes need.
 
     A file is small below half of `target_bytes`. A rewritten partition gets as many files as its bytes need, each with
-    a range of pickup zones. Copies of a row take next to no space, so any number of them may share a file; they are
-    counted before the shuffle and expanded after it. Returns the number of files that every partition had before.
+    a range of pickup zones. Copies of a row take next to no space, so any number of them may share a file; those of a
+    much copied row are counted before the shuffle and expanded after it. Other rows go straight into the shuffle, so
+    no task holds more than the one file that it writes. Returns the number of files that every partition had before.
     """
     table.recover()
     small = F.col("length") < target_bytes / 2
@@ -106,9 +107,9 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[P
     figures = F.count("*").alias("files"), F.sum("length").alias("size"), fragmented.alias("fragmented")
     stored = {row[:-3]: row for row in table.data_files().groupBy(*table.partition_by).agg(*figures).collect()}
     if needed := {key: math.ceil(found.size / target_bytes) for key, found in stored.items() if found.fragmented}:
-        with temporarily_materialized(count_copies(table.read_partitions(needed))) as distinct:
-            rows = expand_copies(spread_over_tasks(distinct, table.partition_by, needed, zone_band()))
-            table.write(rows, replacing=needed, rebalance=False)
+        counted = count_frequent_copies(table.read_partitions(needed)).withColumn(POSITION, F.xxhash64("*"))
+        rows = expand_copies(spread_over_tasks(counted, table.partition_by, needed, zone_band()))
+        table.write(rows, replacing=needed, rebalance=False)
     return {partition: found.files for partition, found in stored.items()}
 
 

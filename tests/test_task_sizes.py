@@ -114,3 +114,13 @@ def test_a_much_copied_row_of_a_stream_is_passed_on_once(spark, warehouse, tmp_p
     folder = write_table(tmp_path, "trips_raw", [trip()] * 12_000 + [trip(extra=1.0)] * 2)
     pass_first_copies(warehouse, stream_table(spark, folder, "trips_raw")).awaitTermination()
     assert sorted(tuples(warehouse.read("unique_trips").select("extra"))) == [(0.0,), (1.0,)]
+
+
+@pytest.mark.parametrize("copies", [2, 12_000])
+def test_compaction_holds_only_much_copied_rows_before_its_shuffle(spark, warehouse, tmp_path, staged_plans, copies):
+    warehouse.append_trips(delivered(spark, tmp_path / "first", [trip()] * copies))
+    warehouse.append_trips(delivered(spark, tmp_path / "second", [trip(extra=1.0)]))
+    assert upkeep.compact(warehouse.trips) == {(202101,): 2}
+    assert warehouse.trips.name in staged_plans[-1] and ("Aggregate" in staged_plans[-1]) == (copies > 2)
+    assert sorted(tuples(warehouse.trips.read().groupBy("extra").count())) == [(0.0, copies), (1.0, 1)]
+    assert rows_per_file(warehouse.trips) == [copies + 1]
