@@ -46,6 +46,10 @@ def stage_except(change: Change, trips: DataFrame, parked: Column) -> DataFrame:
 
 
 def stage_aside(change: Change, rows: DataFrame, months: Collection[int]) -> None:
-    """Stage the rows that the files of `months` leave in a side table, in place of those that they left before."""
+    """Stage the rows that the files of `months` leave in a side table, in place of those that they left before.
+
+    A broken file can leave any number of them, so they are dealt to tasks by count, as trips are.
+    """
     change.drop_files(months)
-    change.add(rows.withColumn("source_year", F.expr("source_month div 100")).hint("rebalance", "source_month"))
+    rows = rows.withColumn("source_year", F.expr("source_month div 100"))
+    change.add(spread_evenly(rows, change.table.partition_by, F.col("source_month")))

@@ -62,6 +62,13 @@ def test_a_backfill_divides_a_bulky_month(warehouse, tmp_path):
     assert_written_by_several_tasks(warehouse.trips)
 
 
+def test_a_backfill_divides_the_copies_of_a_stray(warehouse, tmp_path):
+    source = write_month(tmp_path, 202102, [trip("2021-02-15 12:00"), *[BULKY[0]] * 3000])
+    assert loads.backfill(warehouse, source, 202102, 202102).rows == {202102: 3001}
+    assert_written_by_several_tasks(warehouse.side_table(loads.STRAY_TABLE, warehouse.trips.read()))
+    assert rows_per_file(warehouse.trips) == [1]
+
+
 def test_an_append_divides_a_bulky_month(spark, warehouse, tmp_path):
     warehouse.append_trips(delivered(spark, tmp_path, BULKY))
     assert_written_by_several_tasks(warehouse.trips)
