@@ -183,7 +183,7 @@ def refresh_monthly_after_reissue(spark: SparkSession, data_dir: str) -> DataFra
 
 def refresh_routes_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and summarize the trips, apply the corrected files, and rank routes by rescanning only changed months."""
-    warehouse, reissues = scratch_warehouse(spark), read_latest_reissues(spark, data_dir)
+    warehouse, reissues = scratch_warehouse(spark), read_latest_reissues(spark, data_dir, positions=True)
     warehouse.append_trips(read_table(spark, data_dir, "trips_raw"))
     refresh_summary(warehouse)
     warehouse.replace_trips(reissues, source_months(reissues))

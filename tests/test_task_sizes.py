@@ -1,5 +1,6 @@
 """However much is written, no task has to hold more than a bounded part of it."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,14 +8,15 @@ from cabstand.analytics.places import store_with_zone_names
 from cabstand.operators.copies import count_frequent_copies
 from cabstand.operators.spreading import spread_evenly
 from cabstand.plans import loads
-from cabstand.schema import ZONE_FIELDS, ddl
+from cabstand.reports import queries as reports
+from cabstand.schema import ROUTE, ZONE_FIELDS, ddl
 from cabstand.session import small_frame
 from cabstand.sources.tables import read_table, stream_table
 from cabstand.streaming.ingest import pass_first_copies
 from cabstand.warehouse import upkeep
 from cabstand.warehouse.shards import write_shards
 from cabstand.warehouse.table import Change
-from tests.support import executed_plan, rows_per_file, trip, tuples, write_month, write_table
+from tests.support import TABLE_COLUMNS, executed_plan, rows_per_file, trip, tuples, write_month, write_table
 
 # Made up for the tests: few trips, whose overlong flags make them too much for one task.
 BULKY = [trip(store_and_fwd_flag="x" * 5000, extra=extra) for extra in range(3000)]
@@ -69,6 +71,15 @@ def test_a_backfill_divides_the_copies_of_a_stray(warehouse, tmp_path):
     assert rows_per_file(warehouse.trips) == [1]
 
 
+def test_a_refresh_of_routes_divides_the_copies_of_a_reissued_trip(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "scratch_warehouse", lambda _: warehouse)
+    reissued = [trip(revision=1), *[BULKY[0] | {"revision": 2}] * 3000]
+    write_table(tmp_path, "trips_reissued", reissued, TABLE_COLUMNS | {"revision": pa.int32()})
+    routes = reports.refresh_routes_after_reissue(spark, write_table(tmp_path, "trips_raw", [trip()]))
+    assert tuples(routes.select(*ROUTE, "trip_count")) == [(1, 2, 3000)]
+    assert_written_by_several_tasks(warehouse.trips)
+
+
 def test_an_append_divides_a_bulky_month(spark, warehouse, tmp_path):
     warehouse.append_trips(delivered(spark, tmp_path, BULKY))
     assert_written_by_several_tasks(warehouse.trips)
