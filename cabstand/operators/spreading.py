@@ -27,6 +27,9 @@ Key = tuple[int, ...]
 # The column in which rows carry their `row_position` past a join or a union, which hide the files that they came from.
 POSITION = "row_position"
 
+# Working columns begin with an underscore, since rows that are stored as delivered may bring columns of their own.
+_BAND = "_band"
+
 # Between these, a task gets its core's share of the rows. It sorts them uncompressed, at many times their stored size,
 # so the most is set by memory: about 250 MB of trips. More input then means more tasks, not larger ones.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 1_000_000
@@ -108,13 +111,13 @@ class _Count(NamedTuple):
 
 
 def _banded(rows: DataFrame, band: Column | None) -> DataFrame:
-    return rows.withColumns({POSITION: row_position(rows), "band": F.lit(0) if band is None else band.cast("int")})
+    return rows.withColumns({POSITION: row_position(rows), _BAND: F.lit(0) if band is None else band.cast("int")})
 
 
 def _count(rows: DataFrame, keys: Sequence[str], undivided_rows: int) -> dict[Key, _Count]:
-    bands = F.expr(f"IF(sum(count) > {undivided_rows}, sort_array(collect_list(struct(band, count))), NULL)")
-    weight = F.greatest(F.expr(row_bytes_sql(rows.drop(POSITION, "band"))), F.lit(_ROW_BYTES))
-    weighed = rows.groupBy(*keys, "band").agg(F.ceil(F.sum(weight) / _ROW_BYTES).alias("count"))
+    bands = F.expr(f"IF(sum(count) > {undivided_rows}, sort_array(collect_list(struct({_BAND}, count))), NULL)")
+    weight = F.greatest(F.expr(row_bytes_sql(rows.drop(POSITION, _BAND))), F.lit(_ROW_BYTES))
+    weighed = rows.groupBy(*keys, _BAND).agg(F.ceil(F.sum(weight) / _ROW_BYTES).alias("count"))
     found = weighed.groupBy(*keys).agg(F.sum("count"), bands).collect()
     return dict(sorted((row[:-2], _Count(*row[-2:])) for row in found if None not in row[:-1]))
 
@@ -138,11 +141,11 @@ def _deal(
             before += size
 
     spark, key_columns = rows.sparkSession, "".join(f"{name} int, " for name in keys)
-    placed, slot = rows.join(small_lookup(spark, whole, f"{key_columns}slot bigint"), list(keys), "left"), "slot"
+    placed, slot = rows.join(small_lookup(spark, whole, f"{key_columns}_slot bigint"), list(keys), "left"), "_slot"
     if divided:
-        by_band = small_lookup(spark, divided, f"{key_columns}band int, first_slot bigint, slots bigint")
-        placed = placed.join(by_band, [*keys, "band"], "left")
-        slot = f"coalesce(slot, first_slot + pmod({POSITION}, slots))"
+        by_band = small_lookup(spark, divided, f"{key_columns}{_BAND} int, _first_slot bigint, _slots bigint")
+        placed = placed.join(by_band, [*keys, _BAND], "left")
+        slot = f"coalesce(_slot, _first_slot + pmod({POSITION}, _slots))"
     tasks = max((own[-1] for own in slots.values()), default=0) // slots_per_task + 1
     dealt = placed.repartitionById(tasks, F.expr(f"CAST({slot} div {slots_per_task} AS INT)"))
-    return dealt.selectExpr(*(f"`{name}`" for name in rows.columns if name not in (POSITION, "band")))
+    return dealt.selectExpr(*(f"`{name}`" for name in rows.columns if name not in (POSITION, _BAND)))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.analytics.places import store_with_zone_names
+from cabstand.audits.validation import QUARANTINE_TABLE, store_validated
 from cabstand.operators.copies import count_frequent_copies
 from cabstand.operators.spreading import spread_evenly
 from cabstand.plans import loads
@@ -71,6 +72,19 @@ def test_a_backfill_divides_the_copies_of_a_stray(warehouse, tmp_path):
     assert rows_per_file(warehouse.trips) == [1]
 
 
+def test_a_quarantine_divides_the_copies_of_a_rejected_trip(spark, warehouse, tmp_path):
+    files = delivered(spark, tmp_path, [trip(), *[BULKY[0] | {"vendorid": None}] * 3000])
+    verdicts = sorted(tuples(store_validated(warehouse, files)))
+    assert verdicts == [(202101, "accepted", 1), (202101, "missing_required", 3000)]
+    assert_written_by_several_tasks(warehouse.side_table(QUARANTINE_TABLE, files))
+
+
+def test_rows_that_are_dealt_to_a_quarantine_keep_their_undeclared_columns(spark, warehouse, tmp_path):
+    files = delivered(spark, tmp_path, [trip(vendorid=None)]).selectExpr("*", "'night' AS band", "7 AS slot")
+    store_validated(warehouse, files)
+    assert tuples(warehouse.read(QUARANTINE_TABLE).select("band", "slot")) == [("night", 7)]
+
+
 def test_a_refresh_of_routes_divides_the_copies_of_a_reissued_trip(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(reports, "scratch_warehouse", lambda _: warehouse)
     reissued = [trip(revision=1), *[BULKY[0] | {"revision": 2}] * 3000]
